@@ -10,16 +10,22 @@ from pyspark.sql.types import StructField, StructType
 from nestflow.functions.columns import quoted, sql_string
 from nestflow.schemas import FIELD_TYPES
 from nestflow.scratch import new_folder, unique_name
+from nestflow.storage import qualified
 
 
 class SchemaMismatchError(ValueError):
     """A table's columns are not the ones that a job expects."""
 
 
+def location_clause(spark: SparkSession, path: str) -> str:
+    """The SQL that places a table. The catalog would look for a relative path in its warehouse."""
+    return f"LOCATION {sql_string(qualified(spark, path))}"
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent, by default in the warehouse."""
-    placed = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{placed}")
+    placed = location_clause(spark, location) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {placed}")
 
 
 def new_database(spark: SparkSession) -> str:
@@ -59,7 +65,7 @@ def ensure_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     if location:
-        clauses.append(f"LOCATION {sql_string(location)}")
+        clauses.append(location_clause(spark, location))
     if not spark.catalog.tableExists(table):
         spark.sql(" ".join(clauses))
         return

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, TimestampNTZType
 
-from nestflow.functions.columns import let
+from nestflow.functions.columns import is_true, let
 from nestflow.functions.times import parse_instant
 
 # Spark's JSON parsers stop after the first value and ignore whatever follows it. Parsing
@@ -30,15 +30,29 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def parse_framed(text: Column) -> Column:
+    """The text and the end mark as one variant, from which :func:`in_frame` takes values."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def _is_closed(frame: Column) -> Column:
+    return is_true(F.try_variant_get(frame, "$[1]", "string") == END_MARK)
+
+
+def in_frame(frame: Column, path: str = "$") -> Column:
+    """The variant at a path of a framed text; null unless that is exactly one JSON value."""
+    found = F.try_variant_get(frame, "$[0]" + path.removeprefix("$"), "variant")
+    return F.when(_is_closed(frame), found)
+
+
 def parse_strict(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value."""
-    return let(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == END_MARK,
-            F.variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    return let(parse_framed(text), in_frame)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value."""
+    return _is_closed(parse_framed(text))
 
 
 def opens_object(text: Column) -> Column:
@@ -70,11 +84,6 @@ def typed(value: Column, data_type: DataType) -> Column:
     return value.try_cast(data_type)
 
 
-def typed_path(value: Column, path: str, data_type: DataType) -> Column:
-    """The value at a path such as ``$.tags[0]``; null if it is missing or does not fit."""
-    return typed(F.try_variant_get(value, path, "variant"), data_type)
-
-
 def row_as_json() -> Column:
     """The whole row as one line of JSON, with null keys written and accents unescaped."""
     return F.to_json(F.struct("*"), WRITE_OPTIONS)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.functions.columns import quoted
 from nestflow.sinks.tables import append_by_name
 from nestflow.sources.files import REJECTED_LINE, read_checked_csv, read_checked_ndjson
 
@@ -20,21 +21,23 @@ class IngestReport(NamedTuple):
 
 
 def _ingest(records: DataFrame, table: str, rejects: str) -> IngestReport:
-    """Set the rejects aside first, so that a table never holds a load whose rejects are lost."""
+    """Clean files are scanned once. Only if there are bad lines does a second scan fetch them."""
     is_rejected = F.col(REJECTED_LINE).isNotNull()
-    records = records.withColumn("_file", F.when(is_rejected, F.input_file_name())).persist()
-    accepted, rejected = Observation(), Observation()
-    count = F.count("*").alias("lines")
-    try:
+    columns = [quoted(name) for name in records.columns if name != REJECTED_LINE]
+    lines = Observation()
+    counted = records.observe(
+        lines, F.count_if(~is_rejected).alias("accepted"), F.count_if(is_rejected).alias("rejected")
+    )
+    append_by_name(counted.where(~is_rejected).select(*columns), table)
+    report = IngestReport(**lines.get)
+    if report.rejected:
+        # The CSV reader checks only the fields that a query uses, so this one must use them all.
         bad_lines = records.where(is_rejected).select(
-            F.col("_file").alias("file"), F.col(REJECTED_LINE).alias("line_text")
+            F.input_file_name().alias("file"),
+            F.col(REJECTED_LINE).alias("line_text"),
+            F.to_json(F.struct(*columns)).alias("readable_fields"),
         )
-        bad_lines.observe(rejected, count).write.mode("append").parquet(rejects)
-        good_rows = records.where(~is_rejected).drop("_file", REJECTED_LINE)
-        append_by_name(good_rows.observe(accepted, count), table)
-    finally:
-        records.unpersist()
-    report = IngestReport(accepted.get["lines"], rejected.get["lines"])
+        bad_lines.write.mode("append").parquet(rejects)
     logger.info("Appended %d records to %s and set %d lines aside", report[0], table, report[1])
     return report
 

@@ -11,27 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
-from nestflow.functions.columns import all_of, is_true, quoted, with_column_once
-from nestflow.functions.json_values import END_MARK, opens_object, parse_strict, typed_path
+from nestflow.functions.columns import all_of, is_true, with_column_once
+from nestflow.functions.json_values import in_frame, is_json, opens_object, parse_framed, typed
 from nestflow.functions.times import parse_instant
 from nestflow.schemas import TEXT, TIME, struct_of
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_OBJECT = f'{{"{END_MARK}":true}}'
 
+def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column, Column]:
+    """The rows with ``_parsed``, the value in it, and whether the text is that value and fits.
 
-def _with_end_mark(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(END_MARK, BooleanType())])
-
-
-def _parse_pair(text: Column, end: str, data_type: DataType) -> Column:
-    """Parse ``[text, end]`` into ``pair``; ``fault`` is non-null if anything went wrong."""
-    return F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(f",{end}]}}")),
-        struct_of(pair=ArrayType(data_type), fault=TEXT),
+    ``from_json`` ignores whatever follows the first value, and takes an object for an array of
+    one. Inside a frame whose end must be reached it does neither.
+    """
+    parsed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(',null],"closed":true}')),
+        struct_of(pair=ArrayType(data_type), closed=BooleanType(), fault=TEXT),
         {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"},
     )
+    value = F.get("_parsed.pair", 0)
+    is_whole = F.col("_parsed.closed") & (F.array_size("_parsed.pair") == 2)
+    is_clean = is_true(F.col("_parsed.fault").isNull() & is_whole & value.isNotNull())
+    return with_column_once(rows, "_parsed", parsed), value, is_clean
 
 
 def bind_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -44,19 +46,15 @@ def bind_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame
     times_as_text = StructType(
         [StructField(field.name, TEXT) if field.name in times else field for field in schema]
     )
-    parsed = _parse_pair(text, _END_OBJECT, _with_end_mark(times_as_text))
-    raw, end = F.get("_parsed.pair", 0), F.get("_parsed.pair", 1)
-    clean = is_true(F.col("_parsed.fault").isNull() & end[END_MARK] & raw.isNotNull())
-    is_object = clean | (opens_object(text) & parse_strict(text).isNotNull())
-
-    record = raw.dropFields(END_MARK) if schema.fields else F.struct()
-    for name in times:
-        record = record.withField(quoted(name), parse_instant(raw[name]))
+    rows, raw, is_clean = _parse(rows, text, times_as_text)
+    fields = [
+        (parse_instant(raw[name]) if name in times else raw[name]).alias(name)
+        for name in schema.names
+    ]
+    is_object = is_clean | (opens_object(text) & is_json(text))
+    rows = with_column_once(rows, "record", F.when(is_object, F.struct(*fields) if times else raw))
     times_fit = all_of(raw[name].isNull() | F.col("record")[name].isNotNull() for name in times)
-
-    rows = with_column_once(rows, "_parsed", parsed)
-    rows = with_column_once(rows, "record", F.when(is_object, record))
-    return rows.withColumn("fits", clean & times_fit).drop("_parsed")
+    return rows.withColumn("fits", is_clean & times_fit).drop("_parsed")
 
 
 def bind_arrays(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -65,25 +63,20 @@ def bind_arrays(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     ``records`` is null unless every element is an object whose values all fit. ``is_json`` says
     whether the text is JSON at all.
     """
-    parsed = _parse_pair(text, f"[{_END_OBJECT}]", ArrayType(_with_end_mark(schema)))
-    raw, end = F.get("_parsed.pair", 0), F.get(F.get("_parsed.pair", 1), 0)
-    clean = F.col("_parsed.fault").isNull() & end[END_MARK] & F.forall(raw, F.isnotnull)
-    records = F.when(clean, F.transform(raw, lambda record: record.dropFields(END_MARK)))
-
-    rows = with_column_once(rows, "_parsed", parsed)
-    rows = with_column_once(rows, "records", records).drop("_parsed")
-    return rows.withColumn("is_json", F.col("records").isNotNull() | parse_strict(text).isNotNull())
+    rows, raw, is_clean = _parse(rows, text, ArrayType(schema))
+    rows = with_column_once(rows, "records", F.when(is_clean & F.forall(raw, F.isnotnull), raw))
+    return rows.drop("_parsed").withColumn("is_json", F.col("records").isNotNull() | is_json(text))
 
 
 def with_json_paths(
     rows: DataFrame, text: Column, paths: Mapping[str, tuple[str, DataType]]
 ) -> DataFrame:
-    """Add a typed column for each ``name: (path, type)`` inside a JSON text.
+    """Add a typed column for each ``name: (path, type)``, with paths such as ``$.tags[0]``.
 
     Invalid JSON gives null in all of them; a missing path or a misfit gives null in that one.
     """
     columns = {
-        name: typed_path(F.col("_json"), path, data_type)
+        name: typed(in_frame(F.col("_frame"), path), data_type)
         for name, (path, data_type) in paths.items()
     }
-    return with_column_once(rows, "_json", parse_strict(text)).withColumns(columns).drop("_json")
+    return with_column_once(rows, "_frame", parse_framed(text)).withColumns(columns).drop("_frame")

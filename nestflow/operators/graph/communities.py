@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from nestflow.operators.graph.membership import GROUP, MembershipGraph, as_vertices
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.skew import SaltedKey
-from nestflow.scratch import materialize, materialize_and_measure
+from nestflow.scratch import materialize, materialize_and_count
 
 
 def _summed(weights: DataFrame) -> DataFrame:
-    return materialize(weights.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    return weights.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _initial_weights(graph: MembershipGraph) -> DataFrame:
@@ -79,17 +79,19 @@ def communities(graph: MembershipGraph, resolution: float = 1.0, max_levels: int
     ``max_levels``. The result does not depend on how the rows are partitioned.
     """
     chance = resolution / max(1, 2 * graph.edge_count)
-    weights = _initial_weights(graph)
+    next_weights, group_count = _initial_weights(graph), graph.edge_count
     groups = graph.groups.select(GROUP, F.col(GROUP).alias("community_id"))
-    for level in range(1, max_levels + 1):
-        hubs = SaltedKey.from_rows(weights, "source", at_most=graph.edge_count)
-        merges, measured = materialize_and_measure(_merges(weights, hubs, chance), n=F.count("*"))
-        if measured["n"] == 0:
+    for _ in range(max_levels):
+        weights, weight_count = materialize_and_count(next_weights)
+        hubs = SaltedKey.from_rows(weights, "source", at_most=weight_count)
+        merges, merge_count = materialize_and_count(_merges(weights, hubs, chance))
+        if merge_count == 0:
             break
-        by_community = SaltedKey.from_rows(groups, "community_id", at_most=graph.edge_count)
-        groups = materialize(_relabel(groups, by_community, merges))
-        if level < max_levels:
-            weights = _summed(_relabel(_relabel(weights, hubs, merges), hubs.named("target"), merges))
+        by_community = SaltedKey.from_rows(groups, "community_id", at_most=group_count)
+        groups, group_count = materialize_and_count(_relabel(groups, by_community, merges))
+        sources_merged = _relabel(weights, hubs, merges)
+        next_weights = _summed(_relabel(sources_merged, hubs.named("target"), merges))
 
     homes = groups.withColumnRenamed(GROUP, "home")
-    return as_vertices(groups, graph.by_group.named("home").join(graph.members, homes), "community_id")
+    members = graph.by_group.named("home").join(graph.members, homes)
+    return as_vertices(groups, members, "community_id")

@@ -24,7 +24,8 @@ TERRITORY_RELATIONS = (("municipio", "aglomeracao"), ("municipio", "uf"), ("uf",
 
 
 def _vertex(kind: str, entity: Entity, prefix: str = "") -> list[Column]:
-    return [F.lit(kind).alias(f"{prefix}kind"), F.col(entity.id).cast("string").alias(f"{prefix}id")]
+    vertex_id = F.col(entity.id).cast("string")
+    return [F.lit(kind).alias(f"{prefix}kind"), vertex_id.alias(f"{prefix}id")]
 
 
 def vertices(rows: DataFrame, entities: Mapping[str, Entity]) -> DataFrame:

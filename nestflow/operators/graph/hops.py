@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.operators.graph.membership import GROUP, MEMBER, MembershipGraph
-from nestflow.scratch import materialize, materialize_and_measure, new_folder
+from nestflow.scratch import materialize, materialize_and_count, new_folder
 
 
 def largest_group(graph: MembershipGraph) -> DataFrame:
@@ -30,10 +30,9 @@ def hops_from(graph: MembershipGraph, start: DataFrame) -> DataFrame:
         members = graph.by_group.join(bridges, frontier).select(MEMBER).distinct()
         neighbours = graph.by_member.join(bridges, members).select(GROUP, F.lit(hops).alias("hops"))
         nearest = neighbours.unionByName(recent).groupBy(GROUP).agg(F.min("hops").alias("hops"))
-        level, measured = materialize_and_measure(
-            nearest.where(F.col("hops") == hops), f"{folder}/{hops}", count=F.count("*")
-        )
-        if measured["count"] == 0:
+        newly_reached = nearest.where(F.col("hops") == hops)
+        level, size = materialize_and_count(newly_reached, f"{folder}/{hops}")
+        if size == 0:
             break
         frontier, recent = level, level.unionByName(frontier)
     reached = spark.read.schema(origin.schema).parquet(folder, recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.skew import SaltedKey
 from nestflow.operators.territory import memberships
-from nestflow.scratch import materialize, materialize_and_measure
+from nestflow.scratch import materialize, materialize_and_count
 
 GROUP = "aglomeracao_id"
 MEMBER = "municipio_id"
@@ -24,8 +24,7 @@ class MembershipGraph:
     """
 
     def __init__(self, served: DataFrame):
-        self.edges, measured = materialize_and_measure(memberships(served), count=F.count("*"))
-        self.edge_count: int = measured["count"]
+        self.edges, self.edge_count = materialize_and_count(memberships(served))
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -35,9 +34,13 @@ class MembershipGraph:
 
     @cached_property
     def members(self) -> DataFrame:
-        """Each member with its ``member_degree`` and ``home``, the least of its groups."""
-        figures = [F.count("*").alias("member_degree"), F.min(GROUP).alias("home")]
-        return materialize(self.edges.groupBy(MEMBER).agg(*figures))
+        """Each member with its ``member_degree``, least group (``home``) and ``last_group``."""
+        described = self.edges.groupBy(MEMBER).agg(
+            F.count("*").alias("member_degree"),
+            F.min(GROUP).alias("home"),
+            F.max(GROUP).alias("last_group"),
+        )
+        return materialize(described)
 
     @cached_property
     def bridges(self) -> DataFrame:
@@ -45,7 +48,7 @@ class MembershipGraph:
 
         Only these connect anything, and they are usually a small part of the graph.
         """
-        shared = self.members.where(F.col("member_degree") > 1)
+        shared = self.members.where(F.col("member_degree") > 1).drop("last_group")
         return materialize(self.by_member.join(self.edges, shared))
 
     @cached_property
@@ -63,6 +66,7 @@ def as_vertices(groups: DataFrame, members: DataFrame, *columns: str) -> DataFra
     """Stack rows of both sides as ``kind``, ``id`` as text, and the given columns."""
 
     def side(rows: DataFrame, kind: str, key: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("id"), *columns)
+        vertex_id = F.col(key).cast("string")
+        return rows.select(F.lit(kind).alias("kind"), vertex_id.alias("id"), *columns)
 
     return side(groups, "aglomeracao", GROUP).unionByName(side(members, "municipio", MEMBER))

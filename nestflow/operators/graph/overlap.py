@@ -33,7 +33,7 @@ def _tiles(bridges: DataFrame, groups_per_block: int) -> DataFrame:
 
 
 def shared_members(graph: MembershipGraph, groups_per_block: int = GROUPS_PER_BLOCK) -> DataFrame:
-    """Each overlapping ``first_id`` < ``second_id``, with members ``shared`` and their ``jaccard``."""
+    """Each overlapping ``first_id`` < ``second_id``, with its ``shared`` and ``jaccard``."""
     pairs = (
         _tiles(graph.bridges, groups_per_block)
         .withColumn("is_across", F.col("these") != F.col("those"))

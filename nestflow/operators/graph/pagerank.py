@@ -5,52 +5,62 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.graph.membership import GROUP, MEMBER, MembershipGraph, as_vertices
 from nestflow.operators.skew import SaltedKey
-from nestflow.scratch import materialize
+from nestflow.scratch import materialize, materialize_and_count
 
-# Scores are stored this often. In between, the iterations form one plan that shuffles the arcs once.
+# Scores are stored this often. The iterations in between form one plan, which shuffles arcs once.
 ITERATIONS_PER_PLAN = 5
 
 
-# The iterations join on one integer, whose remainder by three tells the kind of vertex.
+# The iterations join on one integer, which is even for a group and odd for a member.
 def _group_vertex() -> Column:
-    return F.col("group_number") * 3
+    return F.col("group_number") * 2
 
 
-def _bundle_vertex() -> Column:
-    return F.col("group_number") * 3 + 1
+def _member_vertex() -> Column:
+    return F.col(MEMBER).cast("long") * 2 + 1
 
 
-def _member_vertex() -> Column:
-    return F.col(MEMBER).cast("long") * 3 + 2
+def _is_bundled() -> Column:
+    """Whether a member's first and last group are all that it has."""
+    return F.col("member_degree") <= 2
 
 
-def _arcs(graph: MembershipGraph) -> DataFrame:
-    """The ``share`` of its score that each ``vertex`` passes to each ``target``.
+def _bundles(graph: MembershipGraph) -> DataFrame:
+    """One member for all those that lie in the same one or two groups, and how many they are.
 
-    The members that lie in one group alone all have the same score, so a single *bundle* vertex
-    per group stands for them. That is exact, and leaves only the shared members to iterate over.
+    Such members always have the same score, so iterating over one of them is exact. Nearly every
+    municipality is one, which shrinks the graph to about the number of agglomerations.
     """
-    bundles = (
-        graph.members.where(F.col("member_degree") == 1)
-        .groupBy(F.col("home").alias(GROUP))
-        .agg(F.count("*").cast("double").alias("back"))
+    alike = graph.members.where(_is_bundled()).groupBy("home", "last_group", "member_degree")
+    return materialize(alike.agg(F.min(MEMBER).alias(MEMBER), F.count("*").alias("size")))
+
+
+def _arcs(graph: MembershipGraph, bundles: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``vertex`` passes to each ``target``."""
+    bundled = bundles.select(
+        F.explode(F.array_distinct(F.array("home", "last_group"))).alias(GROUP),
+        MEMBER,
+        (F.col("size") / F.col("member_degree")).alias("back"),
+    )
+    single = graph.by_member.join(graph.edges, graph.members.where(~_is_bundled())).select(
+        GROUP, MEMBER, (1 / F.col("member_degree")).alias("back")
     )
-    shared = graph.bridges.select(GROUP, MEMBER, (1 / F.col("member_degree")).alias("back"))
-    ends = graph.by_group.join(shared.unionByName(bundles, allowMissingColumns=True), graph.groups)
-    group, other = _group_vertex(), F.coalesce(_member_vertex(), _bundle_vertex())
 
     def arc(vertex: Column, target: Column, share: Column) -> Column:
         return F.struct(vertex.alias("vertex"), target.alias("target"), share.alias("share"))
 
-    both_ways = F.array(arc(group, other, 1 / F.col("group_degree")), arc(other, group, F.col("back")))
-    return materialize(ends.select(F.inline(both_ways)))
+    down = arc(_group_vertex(), _member_vertex(), 1 / F.col("group_degree"))
+    up = arc(_member_vertex(), _group_vertex(), F.col("back"))
+    ends = graph.by_group.join(bundled.unionByName(single), graph.groups)
+    return ends.select(F.inline(F.array(down, up)))
 
 
 def pagerank(graph: MembershipGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each vertex (``kind, id``) with its ``degree`` and ``score``. The scores add up to 1."""
     vertex_count = max(1, graph.groups.select().union(graph.members.select()).count())
-    arcs = _arcs(graph)
-    by_vertex = SaltedKey.from_rows(arcs, "vertex", at_most=graph.edge_count)
+    bundles = _bundles(graph)
+    arcs, arc_count = materialize_and_count(_arcs(graph, bundles))
+    by_vertex = SaltedKey.from_rows(arcs, "vertex", at_most=arc_count)
     updated = (1 - damping) / vertex_count + damping * F.sum(F.col("share") * F.col("score"))
 
     scores = arcs.select("vertex").distinct().withColumn("score", F.lit(1 / vertex_count))
@@ -63,13 +73,16 @@ def pagerank(graph: MembershipGraph, iterations: int = 20, damping: float = 0.85
     def scored(rows: DataFrame, vertex: Column) -> DataFrame:
         return rows.withColumn("vertex", vertex).join(scores, "vertex").drop("vertex")
 
-    is_shared = F.col("member_degree") > 1
-    bundles = scored(graph.groups, _bundle_vertex()).select(F.col(GROUP).alias("home"), "score")
-    bundled = graph.by_group.named("home").join(graph.members.where(~is_shared), bundles)
-    members = scored(graph.members.where(is_shared), _member_vertex()).unionByName(bundled)
+    ends = F.struct("home", "last_group").alias("ends")
+    by_ends = SaltedKey.from_counts(bundles.select(ends, "size"), "ends", "size", graph.edge_count)
+    bundled = by_ends.join(
+        graph.members.where(_is_bundled()).select("*", ends),
+        scored(bundles, _member_vertex()).select(ends, "score"),
+    )
+    single = scored(graph.members.where(~_is_bundled()), _member_vertex())
     return as_vertices(
         scored(graph.groups, _group_vertex()).withColumnRenamed("group_degree", "degree"),
-        members.withColumnRenamed("member_degree", "degree"),
+        single.unionByName(bundled.drop("ends")).withColumnRenamed("member_degree", "degree"),
         "degree",
         "score",
     )

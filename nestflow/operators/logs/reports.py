@@ -27,7 +27,7 @@ def phrase_matches(entries: DataFrame, phrase: str) -> DataFrame:
 
 
 def task_attempts(entries: DataFrame) -> DataFrame:
-    """Per job, run and task: its attempts, time span, errors and whether the last attempt failed."""
+    """Per job, run and task: its attempts, time span, errors and whether the last one failed."""
     of_attempts = entries.where(F.col("log_path").rlike(ATTEMPT_PATH))
     lines = once_per_line(of_attempts, "log_path", "logged_at", is_error().alias("is_error"))
     job, run, task, attempt = (F.regexp_extract("log_path", ATTEMPT_PATH, n) for n in (1, 2, 3, 4))

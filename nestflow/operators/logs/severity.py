@@ -57,7 +57,8 @@ class SeverityModel:
         if len(levels) < 2:
             return cls(levels, None)
 
-        numbered = examples.withColumn("target", F.array_position(F.lit(levels), F.col("level")) - 1)
+        target = F.array_position(F.lit(levels), F.col("level")) - 1
+        numbered = examples.withColumn("target", target)
         learner = LogisticRegression(
             labelCol="target",
             weightCol="weight",
@@ -65,7 +66,8 @@ class SeverityModel:
             regParam=REGULARIZATION,
             standardization=False,
         )
-        return cls(levels, learner.fit(_with_features(numbered.where(F.col("target") >= 0))))
+        classifier = learner.fit(_with_features(numbered.where(F.col("target") >= 0)))
+        return cls(levels, classifier.setRawPredictionCol("").setProbabilityCol(""))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add the ``predicted`` level, which depends on ``event`` alone."""

@@ -15,7 +15,7 @@ from nestflow.functions.columns import with_column_once
 from nestflow.operators.logs.entries import is_error, once_per_line
 from nestflow.operators.skew import SaltedKey
 from nestflow.operators.summary import Measure, add_counts, roll_up, summarize
-from nestflow.scratch import materialize, materialize_and_measure
+from nestflow.scratch import materialize, materialize_and_count
 
 WILDCARD = "<*>"
 
@@ -97,13 +97,12 @@ def mine_templates(entries: DataFrame, min_variants: int = 5, min_share: float =
     with_event = entries.where(F.col("event").isNotNull())
     lines = once_per_line(with_event, "event", "logged_at", is_error().alias("is_error"))
     lines = with_column_once(lines, "shape", message_shape(F.col("event")))
-    shapes, measured = materialize_and_measure(
-        summarize(lines, ["shape"], _FIGURES).withColumn("shape_id", F.monotonically_increasing_id()),
-        count=F.count("*"),
-    )
-    shapes = _with_first_slot(shapes, measured["count"], min_variants)
+    shapes = summarize(lines, ["shape"], _FIGURES)
+    numbered = shapes.withColumn("shape_id", F.monotonically_increasing_id())
+    shapes, shape_count = materialize_and_count(numbered)
+    shapes = _with_first_slot(shapes, shape_count, min_variants)
     has_slot = F.col("slot").isNotNull()
-    general = _generalize(shapes.where(has_slot), measured["count"], min_share)
+    general = _generalize(shapes.where(has_slot), shape_count, min_share)
     template = F.regexp_replace(F.array_join("shape", " "), _WILDCARD_RUN, WILDCARD)
     templated = general.unionByName(shapes.where(~has_slot)).withColumn("template", template)
     return roll_up(templated, ["template"], _FIGURES)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestflow.scratch import materialize, materialize_and_measure
+from nestflow.scratch import materialize, materialize_and_count
 
 # Up to this many rows are numbered by a top-k; more are numbered slice by slice.
 TOP_K_ROWS = 10_000
@@ -56,8 +56,8 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column], number: str, top_k_rows: int = TOP_K_ROWS
 ) -> DataFrame:
     """All rows in a total order, numbered from 1 without gaps."""
-    rows, measured = materialize_and_measure(rows, count=F.count("*"))
-    if measured["count"] <= top_k_rows:
+    rows, row_count = materialize_and_count(rows)
+    if row_count <= top_k_rows:
         numbered = first_rows(rows, order, top_k_rows, number)
         return numbered.withColumn(number, F.col(number).cast("long"))
 

@@ -102,11 +102,32 @@ def bm25_search(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def term_postings(documents: DataFrame) -> DataFrame:
-    """One row per ``term`` and ``doc_id``, with its ``term_count`` and ``first_position`` from 1."""
-    placed = documents.select("doc_id", F.posexplode(tokens(F.col("text"))).alias("place", "term"))
-    return placed.groupBy("term", "doc_id").agg(
-        F.count("*").alias("term_count"), (F.min("place") + 1).alias("first_position")
-    )
+    """One row per ``term`` and ``doc_id``, with ``term_count`` and ``first_position`` from 1.
+
+    A document's tokens are sorted within its row, where each run of equal ones is a posting.
+    Grouping exploded tokens instead would shuffle several times the size of the texts.
+    """
+    terms, places, starts = F.col("terms"), F.col("places"), F.col("starts")
+
+    def posting(start: Column, run: Column) -> Column:
+        end = F.coalesce(F.get(starts, run + 1), F.array_size(terms))
+        return F.struct(
+            terms[start].alias("term"),
+            (end - start).cast("long").alias("term_count"),
+            places[start].alias("first_position"),
+        )
+
+    def opens_run(at: Column) -> Column:
+        return ~terms[at].eqNullSafe(F.get(terms, at - 1))
+
+    rows = with_column_once(documents, "terms", tokens(F.col("text"))).where(F.size(terms) > 0)
+    rows = rows.withColumn("places", F.sequence(F.lit(1), F.array_size(terms)))
+    rows = with_column_once(rows, "sorted", F.sort_array(F.arrays_zip(terms, places)))
+    rows = rows.select("doc_id", "sorted.terms", "sorted.places")
+    every_index = F.sequence(F.lit(0), F.array_size(terms) - 1)
+    rows = with_column_once(rows, "starts", F.filter(every_index, opens_run))
+    postings = rows.select("doc_id", F.inline(F.transform(starts, posting)))
+    return postings.select("term", "doc_id", "term_count", "first_position")
 
 
 def fuzzy_word_search(rows: DataFrame, column: str, word: str, max_edits: int = 1) -> DataFrame:

@@ -12,18 +12,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.session import shuffle_partitions
+
+# A key with more rows than this is hot in a table of any size.
 HOT_KEY_ROWS_SETTING = "spark.nestflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
+# A smaller key is hot if it would fill half a task, unless it has fewer rows than this.
+MIN_HOT_KEY_ROWS = 50_000
+
 # A key that is not among this many largest holds less than a thousandth of the rows. It joins
 # without salt, so the bound affects speed only.
 MAX_HOT_KEYS = 1_000
 MAX_LANES = 10_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession, total_rows: int | None = None) -> int:
     """The number of rows above which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    ceiling = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if total_rows is None:
+        return ceiling
+    return min(ceiling, max(MIN_HOT_KEY_ROWS, total_rows // (2 * shuffle_partitions(spark))))
 
 
 @dataclass(frozen=True)
@@ -40,9 +49,9 @@ class SaltedKey:
     ) -> "SaltedKey":
         """Find the hot values in a table of rows per key.
 
-        ``at_most`` is a known bound on every count; if it rules out hot keys, nothing is read.
+        ``at_most`` is a known bound on all rows; if it rules out hot keys, nothing is read.
         """
-        threshold = hot_key_rows(counts.sparkSession)
+        threshold = hot_key_rows(counts.sparkSession, at_most)
         if at_most is not None and at_most <= threshold:
             return cls(column)
         crowded = counts.where(F.col(count) > threshold).dropna(subset=column)

@@ -145,7 +145,7 @@ def summary_incremental_refresh(
 def hybrid_table(
     spark: SparkSession, data_dir: str, boundary: datetime = HYBRID_BOUNDARY
 ) -> DataFrame:
-    """Serve history before a boundary and the live topic after it as the view ``hybrid_readings``."""
+    """Serve history before a boundary and the live topic after it as one view."""
     history = read_table(spark, data_dir, "readings")
     live = live_readings(read_for_parsing(spark, data_dir, "topic_messages")).drop("received_at")
     return register_hybrid(HYBRID_VIEW, history, live, "observed_at", boundary)

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import ensure_table, new_table_name
 from nestflow.jobs.ingest import ingest_csv, ingest_ndjson
-from nestflow.operators.binding import bind_objects
 from nestflow.operators.counts import rank_groups
 from nestflow.operators.nested import serving_rows
 from nestflow.schemas import DOCUMENT, SERVING_ROW
 from nestflow.scratch import new_folder
 from nestflow.sinks.files import write_batch_per_key, write_lake, write_ndjson
 from nestflow.sinks.tables import read_bucketed, write_bucketed
-from nestflow.sources.dataset import read_for_parsing, read_table
+from nestflow.sources.dataset import read_table
 from nestflow.sources.files import read_documents, read_lines
 from nestflow.sources.inference import profile_columns
-from nestflow.sources.replay import restore_csv_files, restore_ndjson_files
+from nestflow.sources.replay import RESTORED_CSV, csv_records, ndjson_lines, restore_files
 
 
 def document_files_to_region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +28,8 @@ def csv_folder_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dropped CSV files into a new serving table, setting bad lines aside."""
     table = new_table_name(spark, "served_rows")
     ensure_table(spark, table, SERVING_ROW)
-    folder = restore_csv_files(read_table(spark, data_dir, "drop_lines"))
-    ingest_csv(spark, folder, table, new_folder(spark, "rejects"))
+    folder = restore_files(csv_records(read_table(spark, data_dir, "drop_lines")))
+    ingest_csv(spark, folder, table, new_folder(spark, "rejects"), **RESTORED_CSV)
     return spark.table(table)
 
 
@@ -38,14 +37,14 @@ def ndjson_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the dropped NDJSON files to a copy of the serving table, setting bad lines aside."""
     table = new_table_name(spark, "served_rows")
     read_table(spark, data_dir, "served_rows").write.format("parquet").saveAsTable(table)
-    folder = restore_ndjson_files(read_table(spark, data_dir, "drop_lines"))
+    folder = restore_files(ndjson_lines(read_table(spark, data_dir, "drop_lines")))
     ingest_ndjson(spark, folder, table, new_folder(spark, "rejects"))
     return spark.table(table)
 
 
 def inferred_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dropped NDJSON files without a schema, and describe the columns found."""
-    folder = restore_ndjson_files(read_table(spark, data_dir, "drop_lines"))
+    folder = restore_files(ndjson_lines(read_table(spark, data_dir, "drop_lines")))
     return profile_columns(read_lines(spark, folder))
 
 
@@ -53,8 +52,10 @@ def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the serving table as NDJSON, and show each written line's values and key count."""
     folder = new_folder(spark, "export")
     write_ndjson(read_table(spark, data_dir, "served_rows"), folder)
-    written = bind_objects(read_lines(spark, folder), F.col("value"), SERVING_ROW)
-    return written.select("record.*", F.array_size(F.json_object_keys("value")).alias("key_count"))
+    entries = F.from_json("value", "map<string, string>")
+    written = read_lines(spark, folder).select(entries.alias("entries"))
+    values = [F.col("entries")[f.name].cast(f.dataType).alias(f.name) for f in SERVING_ROW]
+    return written.select(*values, F.size("entries").alias("key_count"))
 
 
 def lake_partitioned_io(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,10 @@ def skip_empty_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketed_sorted_table(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
     """Store the serving table bucketed and sorted on its agglomeration, and count per key."""
-    table = new_table_name(spark, "served_rows")
-    write_bucketed(read_table(spark, data_dir, "served_rows"), table, ["aglomeracao_id"], buckets)
+    table, keys = new_table_name(spark, "served_rows"), ["aglomeracao_id"]
+    write_bucketed(read_table(spark, data_dir, "served_rows"), table, keys, buckets)
     return (
-        read_bucketed(spark, table)
-        .groupBy("aglomeracao_id")
+        read_bucketed(spark, table, keys, buckets)
+        .groupBy(*keys)
         .agg(F.count("*").alias("total"), F.count_distinct("municipio_id").alias("municipios"))
     )

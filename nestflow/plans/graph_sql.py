@@ -5,7 +5,8 @@ from nestflow.plans.shared_sql import MEMBERSHIPS
 VERTICES_WITH_EDGES = """
 WITH mentions AS (
     SELECT unnest(['aglomeracao', 'municipio', 'uf', 'regiao']) AS kind,
-           unnest([aglomeracao_id, municipio_id::VARCHAR, uf_id::VARCHAR, regiao_id::VARCHAR]) AS id,
+           unnest([aglomeracao_id, municipio_id::VARCHAR, uf_id::VARCHAR,
+                   regiao_id::VARCHAR]) AS id,
            unnest([aglomeracao_nome, municipio_nome, uf_nome, regiao_nome]) AS nome
     FROM served_rows),
 vertices AS (

@@ -56,8 +56,8 @@ def log_level_classifier(
     entries = _entries(spark, data_dir).where(F.col("event").isNotNull())
     is_example = is_true(F.col("logged_at") < time_literal(train_before)) & F.isnotnull("level")
     model = SeverityModel.train(entries.where(is_example))
-    others = once_per_line(entries.where(~is_example), F.lower("level").alias("label"), "event")
-    return model.predict(others).drop("event")
+    others = model.predict(entries.where(~is_example).select("line_id", "level", "event"))
+    return once_per_line(others, F.lower("level").alias("label"), "predicted")
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ SELECT msg_partition, msg_offset,
        CASE WHEN is_empty THEN 'no_value' WHEN field_specs IS NULL THEN 'unknown_schema'
             WHEN payload IS NULL THEN 'bad_json' WHEN mistyped IS NOT NULL THEN 'bad_type'
             WHEN lacking IS NOT NULL THEN 'missing_field' ELSE 'valid' END AS verdict,
-       CASE verdict WHEN 'bad_type' THEN mistyped WHEN 'missing_field' THEN lacking END AS bad_field,
+       CASE verdict WHEN 'bad_type' THEN mistyped
+                    WHEN 'missing_field' THEN lacking END AS bad_field,
        if(verdict = 'valid', reading_id, NULL) AS reading_id,
        if(verdict = 'valid', observed_at, NULL) AS observed_at,
        if(verdict = 'valid', station_id, NULL) AS station_id,

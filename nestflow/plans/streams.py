@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from nestflow.catalog import new_table_name
 from nestflow.operators.counts import count_by
 from nestflow.scratch import new_folder
+from nestflow.sinks.tables import BATCH
 from nestflow.sources.dataset import read_table
-from nestflow.sources.replay import lines_of, restore_ndjson_files
+from nestflow.sources.replay import deliver_files, ndjson_lines
 from nestflow.streaming import alerts, readings
 from nestflow.streaming.job import StreamJob
 from nestflow.streaming.sinks import append_to_folder, append_to_table
@@ -45,7 +46,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each reading of the topic once, although messages come again."""
     messages, table = replay_table(spark, data_dir, "topic_messages"), new_table_name(spark, "live")
     _run_with_restart(readings.land_distinct_readings(messages, table, _new_checkpoint(spark)))
-    return spark.table(table)
+    return spark.table(table).drop(BATCH)
 
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals of the topic per state and indicator."""
-    messages, table = replay_table(spark, data_dir, "topic_messages"), new_table_name(spark, "totals")
+    messages = replay_table(spark, data_dir, "topic_messages")
+    table = new_table_name(spark, "totals")
     municipios, ufs = (read_table(spark, data_dir, name) for name in ("municipios", "ufs"))
     job = readings.keep_state_totals(messages, municipios, ufs, table, _new_checkpoint(spark))
     _run_with_restart(job)
@@ -81,16 +83,13 @@ def stream_log_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dropped NDJSON files into a table without a schema, and count them by state.
 
-    The earlier half of the lines is there when the schema is inferred; the rest arrives later.
+    Half of the files are there when the schema is inferred; the rest arrive later.
     """
-    lines = lines_of(read_table(spark, data_dir, "drop_lines"), ".ndjson")
-    middle = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
-    inbox = restore_ndjson_files(lines.where(F.col("line_id") <= middle))
-    table = new_table_name(spark, "records")
-    job = append_to_table(read_json_folder(spark, inbox), table, _new_checkpoint(spark))
-    job.drain()
-    restore_ndjson_files(lines.where(F.col("line_id") > middle), inbox)
-    job.drain()
+    inbox, table = new_folder(spark, "inbox"), new_table_name(spark, "records")
+    job = None
+    for _ in deliver_files(ndjson_lines(read_table(spark, data_dir, "drop_lines")), inbox):
+        job = job or append_to_table(read_json_folder(spark, inbox), table, _new_checkpoint(spark))
+        job.drain()
 
     landed, keys = spark.table(table), ["regiao_nome", "uf_sigla"]
     as_text = {

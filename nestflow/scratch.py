@@ -9,8 +9,8 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from nestflow.session import runs_in_one_process
 
@@ -38,18 +38,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/nestflow/{unique_name(label)}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or a small folder exists, on any file system that the session can reach."""
-    try:
-        # Given a single missing path, Spark logs a stack trace before it raises.
-        spark.read.format("binaryFile").load([path, path])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
-
-
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them and return a scan of the stored copy."""
     spark = rows.sparkSession
@@ -66,3 +54,9 @@ def materialize_and_measure(
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     stored = materialize(rows.observe(observation, *named), path)
     return stored, observation.get
+
+
+def materialize_and_count(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows during the write."""
+    stored, measured = materialize_and_measure(rows, path, count=F.count("*"))
+    return stored, measured["count"]

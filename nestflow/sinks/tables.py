@@ -7,17 +7,14 @@ pointing the catalog at it. Running readers keep their files; none is ever remov
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.catalog import (
-    SchemaMismatchError,
-    set_table_property,
-    table_location,
-    table_properties,
-)
-from nestflow.functions.columns import quoted, sql_string
+from nestflow.catalog import SchemaMismatchError, location_clause, table_location, table_properties
+from nestflow.functions.columns import quoted
+from nestflow.operators.skew import MIN_HOT_KEY_ROWS
 from nestflow.scratch import unique_name
+from nestflow.sinks.layout import arranged_for
 
 BATCH = "batch_id"
 SHARD = "shard"
@@ -26,8 +23,9 @@ ROWS_PER_SHARD = 50_000_000
 MIN_SHARDS = 4
 MAX_SHARDS = 4096
 
-# A bucket is scanned by one task, which is fine up to this size.
-MAX_BUCKET_BYTES = 1024**3
+# One task can scan a bucket of up to this many rows, and this many times the mean bucket's.
+MAX_BUCKET_ROWS = 50_000_000
+MAX_BUCKET_SKEW = 2
 
 _SHARD_BY_PROPERTY = "nestflow.shardBy"
 _VERSIONS_FOLDER = "_versions"
@@ -52,7 +50,7 @@ def replace_rows(rows: DataFrame, table: str, folder: str | None = None) -> None
     spark = rows.sparkSession
     folder = folder or _new_version_folder(spark, table)
     rows.to(spark.table(table).schema).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+    spark.sql(f"ALTER TABLE {table} SET {location_clause(spark, folder)}")
 
 
 def append_batch_once(rows: DataFrame, table: str, batch_id: int) -> bool:
@@ -63,7 +61,7 @@ def append_batch_once(rows: DataFrame, table: str, batch_id: int) -> bool:
         return False
     folder = _new_version_folder(spark, table)
     rows.to(spark.table(table).drop(BATCH).schema).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {sql_string(folder)}")
+    spark.sql(f"ALTER TABLE {table} ADD {partition} {location_clause(spark, folder)}")
     return True
 
 
@@ -79,7 +77,7 @@ def create_sharded(rows: DataFrame, table: str, number: str, shards: int) -> Non
     The rule is stored with the table, so that all later writers agree on it.
     """
     shard_by = f"CAST(pmod({number}, {shards:d}) AS INT)"
-    sharded = rows.withColumn(SHARD, F.expr(shard_by)).hint("rebalance", SHARD)
+    sharded = arranged_for(rows.withColumn(SHARD, F.expr(shard_by)), F.col(SHARD), shards)
     writer = sharded.writeTo(table).using("parquet").partitionedBy(SHARD)
     writer.tableProperty(_SHARD_BY_PROPERTY, shard_by).create()
 
@@ -114,39 +112,35 @@ def rewrite_shards(
     current = spark.table(table).where(F.col(SHARD).isin(touched)).drop(SHARD)
     rewritten = rewrite(current).to(current.schema).withColumn(SHARD, shard)
     folder = _new_version_folder(spark, table)
-    # Rebalancing gives a small shard one file and splits a large one over many tasks.
-    rewritten.hint("rebalance", SHARD).write.partitionBy(SHARD).parquet(folder)
+    arranged_for(rewritten, F.col(SHARD), len(touched)).write.partitionBy(SHARD).parquet(folder)
     for number in sorted(touched):
         partition = f"PARTITION ({SHARD} = {number})"
-        location = f"LOCATION {sql_string(f'{folder}/{SHARD}={number}')}"
+        location = location_clause(spark, f"{folder}/{SHARD}={number}")
         change = f"{partition} SET" if number in existing else f"ADD {partition}"
         spark.sql(f"ALTER TABLE {table} {change} {location}")
     return sorted(touched)
 
 
-def write_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
-    """Create a table that is hash-distributed on ``keys`` and sorted on them within each file.
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
 
-    Rows are gathered by bucket first; otherwise every task would write a file to every bucket.
-    A hot bucket is still written by many tasks.
-    """
-    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    gathered.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+
+def write_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
+    """Create a table that is hash-distributed on ``keys`` and sorted on them within each file."""
+    writer = arranged_for(rows, _bucket_of(keys, buckets), buckets).write.format("parquet")
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
 
 
-def read_bucketed(
-    spark: SparkSession, table: str, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
+def read_bucketed(spark: SparkSession, table: str, keys: Sequence[str], buckets: int) -> DataFrame:
     """Scan a bucketed table for work that groups or joins on its key.
 
-    A bucketed scan saves the shuffle but gives each bucket to one task. If a hot key has made a
-    bucket too large for that, the files are scanned in ordinary splits instead.
+    A bucketed scan saves the shuffle but gives each bucket to one task. If a bucket is too large
+    for that, through a hot key or for want of buckets, the files are scanned in ordinary splits.
     """
-    rows, location = spark.table(table), table_location(spark, table)
-    files = spark.read.format("binaryFile").load(location)
-    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
-    sizes = files.groupBy(bucket).agg(F.sum("length").alias("bytes"))
-    if sizes.where(F.col("bytes") > max_bucket_bytes).isEmpty():
+    rows = spark.table(table)
+    sizes = rows.groupBy(_bucket_of(keys, buckets)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    tolerable = min(MAX_BUCKET_ROWS, max(MIN_HOT_KEY_ROWS, MAX_BUCKET_SKEW * total / buckets))
+    if largest <= tolerable:
         return rows
-    return spark.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(table_location(spark, table))

@@ -38,6 +38,11 @@ class UploadError(RuntimeError):
     """The endpoint refused an upload."""
 
 
+def _envelope(boundary: str) -> tuple[bytes, bytes]:
+    """What stands before and after the file in a multipart body."""
+    return f"--{boundary}\r\n{PART_HEADERS}".encode(), f"\r\n--{boundary}--\r\n".encode()
+
+
 @dataclass(frozen=True)
 class IngestEndpoint:
     """Where uploads for one table go, and how they get there."""
@@ -54,7 +59,7 @@ class IngestEndpoint:
         """Post one file. The same content from the same ``origin`` gets the same key."""
         key = hashlib.sha256(origin.encode() + b"\n" + ndjson).hexdigest()
         # Content cannot contain its own hash, which makes the key a safe boundary too.
-        body = b"".join([f"--{key}\r\n{PART_HEADERS}".encode(), ndjson, f"\r\n--{key}--\r\n".encode()])
+        body = ndjson.join(_envelope(key))
         parameters = {
             TABLE_PARAMETER: self.table + TABLE_SUFFIX,
             CONFIG_PARAMETER: json.dumps(dict(self.batch_config)),
@@ -131,8 +136,8 @@ class UploadFolder:
 
     def __call__(self, request: Request) -> Response:
         boundary = request.headers.get("Content-Type", "").partition("boundary=")[2]
-        opening, closing = f"--{boundary}\r\n{PART_HEADERS}", f"\r\n--{boundary}--\r\n"
-        if not boundary or not request.body.startswith(opening.encode()):
+        opening, closing = _envelope(boundary)
+        if not boundary or not request.body.startswith(opening):
             return Response(400, b"Expected a multipart upload with the part 'file'")
         (table,) = parse_qs(urlsplit(request.url).query)[TABLE_PARAMETER]
         files, folder = _file_system(self._folder(table))

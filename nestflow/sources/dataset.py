@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nestflow.schemas import TABLES
+from nestflow.session import shuffle_partitions
+from nestflow.storage import total_bytes
 
-# With this many files a scan keeps the tasks busy by itself.
-ENOUGH_FILES = 8
+# Parsing this many compressed bytes is worth a task of its own.
+PARSE_BYTES_PER_TASK = 128 * 1024
+
+# Parquet's customary row group. A larger file has several, and so splits over tasks by itself.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,8 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are costly to process, such as JSON or prose.
 
-    A Parquet file splits only between row groups, so a table of a few files may be read by a few
-    tasks. Such a table is dealt out evenly first. A larger one is never shuffled for this.
+    A Parquet file splits only between row groups, so a table of a few modest files would leave
+    most cores idle. Such a table is dealt out evenly first. A larger one is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    return rows if len(rows.inputFiles()) >= ENOUGH_FILES else rows.hint("rebalance")
+    rows, width = read_table(spark, data_dir, name), shuffle_partitions(spark)
+    file_count = len(rows.inputFiles())
+    if 2 * file_count >= width:
+        return rows
+    size = total_bytes(spark, table_path(data_dir, name))
+    scan_tasks = max(1, file_count, size // ROW_GROUP_BYTES)
+    useful_tasks = min(width, size // PARSE_BYTES_PER_TASK)
+    return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows

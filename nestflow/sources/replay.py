@@ -1,17 +1,22 @@
-"""Replay archived input as the live sources that the jobs read: an API, a folder or a stream.
+"""Replay archived input as the live sources that the jobs read: an API or a folder of files.
 
 A data folder keeps what the platform received as tables. Replaying them runs a job over past
 input exactly as it would run in production, which is how a store is rebuilt or backfilled.
+Each archived line is a record by itself, so lines are written as they lie, without a shuffle, and
+a huge file comes back as many parts.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.scratch import new_folder
+from nestflow.storage import make_folder, path_exists, publish
 from nestflow.transport import Request, Response
 
-# A restored file is cut into parts of this many lines, so that no task gets a huge file whole.
-LINES_PER_PART = 500_000
+# How to read restored CSV files: they hold records only, and only a line feed ends one.
+RESTORED_CSV = {"header": "false", "lineSep": "\n"}
 
 
 def recorded_transport(request: Request) -> Response:
@@ -22,40 +27,32 @@ def recorded_transport(request: Request) -> Response:
     return Response(status, None if body is None else body.encode())
 
 
-def lines_of(drop_lines: DataFrame, extension: str) -> DataFrame:
-    """The archived lines of the files of one format."""
-    return drop_lines.where(F.col("file_name").endswith(extension))
+def ndjson_lines(drop_lines: DataFrame) -> DataFrame:
+    """The text of the lines of the archived NDJSON files."""
+    return drop_lines.where(F.col("file_name").endswith(".ndjson")).select("line_text")
+
 
+def csv_records(drop_lines: DataFrame) -> DataFrame:
+    """The text of the lines below the headers of the archived CSV files."""
+    is_record = F.col("file_name").endswith(".csv") & (F.col("line_no") != 1)
+    return drop_lines.where(is_record).select("line_text")
 
-def restore_ndjson_files(drop_lines: DataFrame, folder: str | None = None) -> str:
-    """Add the lines of the archived NDJSON files to a folder, and return it.
 
-    Each line stands alone, so they are written as they lie, without a shuffle.
-    """
-    folder = folder or new_folder(drop_lines.sparkSession, "ndjson")
-    lines_of(drop_lines, ".ndjson").select("line_text").write.mode("append").text(folder)
+def restore_files(lines: DataFrame) -> str:
+    """Write lines to a new folder of text files, and return it."""
+    folder = new_folder(lines.sparkSession, "restored")
+    lines.write.text(folder)
     return folder
 
 
-def restore_csv_files(drop_lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
-    """Write the archived CSV files to a new folder, and return it.
-
-    Every part of a file starts with that file's header line.
-    """
-    lines = lines_of(drop_lines, ".csv").select("file_name", "line_no", "line_text")
-    is_header = F.col("line_no") == 1
-    records = lines.where(~is_header).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    parts = records.select("file_name", "part").distinct()
-    headers = lines.where(is_header).join(parts, "file_name")
-    part_name = F.concat_ws("-", F.md5("file_name"), "part")
-    folder = new_folder(drop_lines.sparkSession, "csv")
-    (
-        records.unionByName(headers)
-        .select(part_name.alias("part"), "line_no", "line_text")
-        .repartition("part")
-        .sortWithinPartitions("part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("part")
-        .text(folder)
-    )
-    return folder
+def deliver_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[int]:
+    """Let all the lines arrive in ``inbox`` as files, yielding after each of the deliveries."""
+    spark = lines.sparkSession
+    outbox = new_folder(spark, "outbox")
+    dealt = lines.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    dealt.write.partitionBy("delivery").text(outbox)
+    make_folder(spark, inbox)
+    for number in range(deliveries):
+        if path_exists(spark, files := f"{outbox}/delivery={number}"):
+            publish(spark, files, f"{inbox}/delivery-{number}")
+        yield number

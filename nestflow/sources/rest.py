@@ -32,7 +32,7 @@ def requests_for(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     requests = spark.range(1).select(
         F.posexplode(F.lit(list(urls)).cast("array<string>")).alias("place", "request_url")
     )
-    numbered = requests.select((F.col("place") + 1).cast("long").alias("response_id"), "request_url")
+    numbered = requests.selectExpr("place + 1L AS response_id", "request_url")
     return numbered.repartition(max(1, min(len(urls), shuffle_partitions(spark))))
 
 

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.logs.entries import is_error, log_entries
 from nestflow.streaming.job import StreamJob
-from nestflow.streaming.sinks import keep_current
+from nestflow.streaming.repeats import first_sightings
+from nestflow.streaming.views import keep_sums
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
 
 
+def _lines_per_window(entries: DataFrame) -> DataFrame:
+    return (
+        entries.groupBy(F.window("logged_at", WINDOW, SLIDE), "logger")
+        .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
+        .select(F.col("window.start").alias("window_start"), "logger", "line_count", "error_count")
+    )
+
+
 def keep_error_alerts(
     lines: DataFrame, view: str, checkpoint: str, min_errors: int = 3, min_share: float = 0.25
 ) -> StreamJob:
-    """Keep a view of the sliding hours in which errors are many and a large share of a logger's lines.
+    """Keep a view of the sliding hours in which a logger's errors are many and a large share.
 
     A line counts once however often it is shipped. Late lines count too, so they can raise an
     alert for a past hour or withdraw one.
     """
-    entries = (
-        log_entries(lines)
-        .where(F.col("logged_at").isNotNull())
-        .select("line_id", "logged_at", "logger", is_error().alias("is_error"))
-        .dropDuplicates(["line_id"])
-    )
-    counts = (
-        entries.groupBy(F.window("logged_at", WINDOW, SLIDE), "logger")
-        .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
-        .select(F.col("window.start").alias("window_start"), "logger", "line_count", "error_count")
-    )
+    timed = log_entries(lines).where(F.col("logged_at").isNotNull())
+    entries = timed.select("line_id", "logged_at", "logger", is_error().alias("is_error"))
     surge = f"error_count >= {min_errors:d} AND error_count >= {min_share:f} * line_count"
-    return keep_current(counts, ["window_start", "logger"], view, checkpoint, where=surge)
+    keys = ["window_start", "logger"]
+    return keep_sums(first_sightings(entries), _lines_per_window, keys, view, checkpoint, surge)

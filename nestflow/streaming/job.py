@@ -1,28 +1,42 @@
 """A streaming job as a value that can be started, stopped and started again."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nestflow.session import session_settings
+from nestflow.storage import qualified
 
 _POLL_SECONDS = 0.02
 
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# State grows with the stream, so it is kept on disk and only its changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local or mounted folder, the default manager starts several processes per checkpoint file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, its sink and its checkpoint folder. Every start resumes from the checkpoint.
 
     ``table`` names the catalog table that Spark's file sink appends to, if that is the sink.
-    ``settings`` apply to this job only.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
+    checkpoint: str
     table: str | None = None
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Run until stopped, taking a micro-batch at the given interval."""
@@ -45,9 +59,15 @@ class StreamJob:
         finally:
             self._stop(query)
 
+    def _settings(self) -> dict[str, str]:
+        """The library's choices, wherever the session has made none."""
+        is_mounted = qualified(self.spark, self.checkpoint).startswith("file:")
+        choices = _STATE_ON_DISK | (_MOUNTED_CHECKPOINT if is_mounted else {})
+        return {key: self.spark.conf.get(key, None) or value for key, value in choices.items()}
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer.trigger(**trigger)
-        with session_settings(self.spark, self.settings):
+        writer = self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with session_settings(self.spark, self._settings()):
             return writer.toTable(self.table) if self.table else writer.start()
 
     def _stop(self, query: StreamingQuery) -> None:

@@ -16,7 +16,9 @@ from nestflow.operators.summary import ROW_COUNT, Measure, sum_of, summarize
 from nestflow.operators.territory import with_state
 from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
 from nestflow.streaming.job import StreamJob
-from nestflow.streaming.sinks import append_to_table, for_each_batch, keep_current
+from nestflow.streaming.repeats import first_sightings
+from nestflow.streaming.sinks import append_to_table, append_updates, for_each_batch
+from nestflow.streaming.views import keep_current
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -51,7 +53,7 @@ def land_distinct_readings(messages: DataFrame, table: str, checkpoint: str) ->
     The state holds every distinct reading. A correction differs in a field and is a new row.
     """
     readings = live_readings(messages).select(*READING_PAYLOAD.names)
-    return append_to_table(readings.dropDuplicates(), table, checkpoint)
+    return append_updates(first_sightings(readings), table, checkpoint)
 
 
 def keep_hourly_totals(readings: DataFrame, view: str, checkpoint: str) -> StreamJob:

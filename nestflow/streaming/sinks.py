@@ -2,48 +2,28 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from nestflow.catalog import ensure_table
-from nestflow.functions.columns import quoted
-from nestflow.sinks.destinations import Destination
+from nestflow.sinks.destinations import BatchedTable, Destination
 from nestflow.sinks.fan_out import LoadLedger, fan_out
-from nestflow.sinks.tables import BATCH, append_by_name, replace_rows
+from nestflow.sinks.tables import append_batch_once
 from nestflow.streaming.job import StreamJob
 
-COMPACT_EVERY_BATCHES = 50
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state on disk rather than on the heap, unless the session says otherwise."""
-    return {key: spark.conf.get(key, None) or value for key, value in _ROCKSDB_STATE.items()}
-
 
 def append_to_folder(
     stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> StreamJob:
     """Append to a Parquet folder. Spark's readers see only the files of finished batches."""
-    writer = stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
-    spark = stream.sparkSession
-    return StreamJob(spark, writer.partitionBy(*partition_by), settings=_state_settings(spark))
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+    return StreamJob(stream.sparkSession, writer.option("path", path), checkpoint)
 
 
 def append_to_table(
     stream: DataFrame, table: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> StreamJob:
     """Append to a catalog table, created if absent. ``REFRESH TABLE`` shows the newest batches."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    spark = stream.sparkSession
-    return StreamJob(spark, writer.partitionBy(*partition_by), table, _state_settings(spark))
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+    return StreamJob(stream.sparkSession, writer, checkpoint, table)
 
 
 def for_each_batch(
@@ -53,9 +33,22 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamJob:
     """Call ``handle(rows, batch_id)``. After a restart it may get the last batch once more."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    spark = stream.sparkSession
-    return StreamJob(spark, writer.foreachBatch(handle), settings=_state_settings(spark))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return StreamJob(stream.sparkSession, writer, checkpoint)
+
+
+def append_updates(updates: DataFrame, table: str, checkpoint: str) -> StreamJob:
+    """Append what an aggregate emits in update mode to a table with a partition per batch."""
+    spark = updates.sparkSession
+    BatchedTable(table, updates.schema).set_up(spark)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        if not append_batch_once(rows, table, batch_id):
+            # The table has this batch, but the stream saves its state only by computing it.
+            rows.write.format("noop").mode("append").save()
+        spark.catalog.refreshTable(table)
+
+    return for_each_batch(updates, append, checkpoint, output_mode="update")
 
 
 def push_to(
@@ -66,45 +59,8 @@ def push_to(
     def push(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            fan_out(rows, destinations, batch_id, ledger)
+            fan_out(rows, destinations, batch_id, ledger, side_by_side=True)
         finally:
             rows.unpersist()
 
     return for_each_batch(stream, push, checkpoint)
-
-
-def keep_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    view: str,
-    checkpoint: str,
-    where: str = "true",
-    compact_every: int = COMPACT_EVERY_BATCHES,
-) -> StreamJob:
-    """Upsert a streaming aggregate, so that ``view`` always shows each key's current row.
-
-    A batch appends only the keys it changed to the table ``<view>_changes``, and the view picks
-    each key's newest row, so a replayed batch changes nothing. Now and then the table is rewritten
-    with those rows alone. ``where`` hides keys for as long as their current row fails it.
-    """
-    spark, changes = aggregate.sparkSession, f"{view}_changes"
-    columns = ", ".join(map(quoted, aggregate.columns))
-    newest = (
-        f"SELECT newest.* FROM (SELECT max_by(struct({columns}, {BATCH}), {BATCH}) AS newest"
-        f" FROM {changes} GROUP BY {', '.join(map(quoted, keys))})"
-    )
-
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-
-    def upsert(rows: DataFrame, batch_id: int) -> None:
-        # The stream runs in a copy of the session, and each copy caches where a table lies.
-        rows.sparkSession.catalog.refreshTable(changes)
-        append_by_name(numbered(rows, batch_id), changes)
-        spark.catalog.refreshTable(changes)
-        if (batch_id + 1) % compact_every == 0:
-            replace_rows(spark.sql(newest), changes)
-
-    ensure_table(spark, changes, numbered(aggregate, 0).schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({newest}) WHERE {where}")
-    return for_each_batch(aggregate, upsert, checkpoint, output_mode="update")
