@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 from nestflow.scratch import new_folder
 from nestflow.session import runs_in_one_process
 
-JDBC_URL_SETTING = "spark.nestflow.jdbc.url"
+JDBC_SETTINGS = "spark.nestflow.jdbc"
+JDBC_URL_SETTING = f"{JDBC_SETTINGS}.url"
+_EMBEDDED_URL_SETTING = "spark.nestflow.embeddedDatabase"
+
+# Options of Spark's JDBC source that can stand beside the URL. The last bounds the connections.
+JDBC_OPTIONS = ("user", "password", "driver", "numPartitions")
 
 
 class SqlError(RuntimeError):
@@ -95,16 +100,23 @@ class SqlDatabase:
         return loader.loadClass(connector).newInstance().connect(self.url, properties)
 
 
+def named_database(spark: SparkSession) -> SqlDatabase:
+    """The database that ``spark.nestflow.jdbc.url`` and the settings beside it name."""
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    if url is None:
+        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
+    options = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in JDBC_OPTIONS}
+    return SqlDatabase(url, {name: value for name, value in options.items() if value is not None})
+
+
 def configured_database(spark: SparkSession) -> SqlDatabase:
-    """The database that ``spark.nestflow.jdbc.url`` names.
+    """:func:`named_database`, or else an embedded Derby database in the shared folder.
 
-    A single-process session without that setting gets an embedded Derby database in the shared
-    folder. Other processes cannot see such a database, so a cluster must name a real one.
+    Other processes cannot see an embedded database, so only a single-process session gets one.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    if url is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
-        url = f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true"
-        spark.conf.set(JDBC_URL_SETTING, url)
-    return SqlDatabase(url)
+    if spark.conf.get(JDBC_URL_SETTING, None) or not runs_in_one_process(spark):
+        return named_database(spark)
+    if spark.conf.get(_EMBEDDED_URL_SETTING, None) is None:
+        folder = new_folder(spark, "database").removeprefix("file:")
+        spark.conf.set(_EMBEDDED_URL_SETTING, f"jdbc:derby:{folder};create=true")
+    return SqlDatabase(spark.conf.get(_EMBEDDED_URL_SETTING))

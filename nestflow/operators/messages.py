@@ -1,4 +1,4 @@
-"""Decode the JSON payloads of topic messages, in batch or on a stream."""
+"""Decode the JSON payloads of topic messages, in batch or on a stream, and audit a topic."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,10 +10,19 @@ from nestflow.functions.columns import any_of, with_column_once
 from nestflow.functions.json_values import is_absent, object_entries, parse_strict, typed, utf8_text
 from nestflow.operators.binding import bind_objects
 from nestflow.operators.joins import Dimension, lookup
+from nestflow.operators.ordering import greatest_per_key, number_per_key
 from nestflow.schemas import FIELD_TYPES, READING_PAYLOAD, READING_REQUIRED
 
 VALID = "valid"
 
+# Where a message lies in its topic. A redelivered message has the same place.
+POSITION = ("msg_partition", "msg_offset")
+
+
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """Each message's position, ``schema_id`` and ``msg_value``, without redeliveries."""
+    return messages.select(*POSITION, "schema_id", "msg_value").distinct()
+
 
 def decode(messages: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
     """Add a ``verdict`` on ``msg_value`` and, for valid messages, the fields of ``schema``.
@@ -91,3 +100,35 @@ def decode_registered(messages: DataFrame, registry: DataFrame, wanted: StructTy
     rows = with_column_once(rows, "_payload", payload)
     rows = with_column_once(rows, "_finding", first_finding)
     return rows.select(*messages.columns, "_finding.*", *fields)
+
+
+def upgrade_verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """What would become of the messages if each had to satisfy its subject's newest schema.
+
+    Counts the ``messages`` per ``subject``, the ``version_no`` they were written with, ``verdict``
+    and ``bad_field``. Messages of unknown schemas have no subject and are left out.
+    """
+    versions = registry.select("schema_id", "subject", "version_no")
+    newest = greatest_per_key(versions, ["subject"], ["version_no", "schema_id"])
+    upgrades = versions.join(newest.selectExpr("subject", "schema_id AS newest_id"), "subject")
+    upgraded = messages.join(upgrades, "schema_id").withColumn("schema_id", F.col("newest_id"))
+    return (
+        decode_registered(upgraded, registry, StructType())
+        .groupBy("subject", "version_no", "verdict", "bad_field")
+        .agg(F.count("*").alias("messages"))
+    )
+
+
+def offset_runs(messages: DataFrame) -> DataFrame:
+    """The unbroken runs of offsets received, each with its number of ``redeliveries``.
+
+    A partition with more than one run has lost the messages between them.
+    """
+    deliveries = messages.groupBy(*POSITION).count()
+    numbered = number_per_key(deliveries, ["msg_partition"], ["msg_offset"], "place")
+    runs = numbered.groupBy("msg_partition", (F.col("msg_offset") - F.col("place")).alias("run"))
+    return runs.agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+    ).drop("run")

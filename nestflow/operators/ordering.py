@@ -52,24 +52,44 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
+    """Add each slice's row of ``seams`` to the next slice, where it is not marked as ``_own``."""
+    next_slice = F.lead("_slice").over(Window.orderBy("_slice"))
+    lent = seams.withColumn("_slice", next_slice).where(F.col("_slice").isNotNull())
+    own = sliced.withColumn("_own", F.lit(True))
+    return own.unionByName(lent.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+
+
+def number_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str
+) -> DataFrame:
+    """Number each key's rows from 1. This is ``row_number`` for keys of any size.
+
+    A large key spans several slices, and each slice tells the next how far it has counted.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    sizes = sliced.groupBy("_slice", *keys).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    seams = greatest_per_key(sizes, ["_slice"], [*keys, "_rows"]).withColumn("_rows", so_far)
+    in_order = Window.partitionBy("_slice", *keys).orderBy("_own", *order)
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        _with_seams(sliced.withColumn("_rows", F.lit(1)), seams)
+        .withColumn(number, F.sum("_rows").over(up_to_here))
+        .where("_own")
+        .select(*rows.columns, number)
+    )
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column], number: str, top_k_rows: int = TOP_K_ROWS
 ) -> DataFrame:
     """All rows in a total order, numbered from 1 without gaps."""
     rows, row_count = materialize_and_count(rows)
-    if row_count <= top_k_rows:
-        numbered = first_rows(rows, order, top_k_rows, number)
-        return numbered.withColumn(number, F.col(number).cast("long"))
-
-    sliced = _sorted_slices(rows, order)
-    rows_before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    offsets = sliced.groupBy("_slice").count().select("_slice", rows_before.alias("_offset"))
-    within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return (
-        sliced.join(offsets, "_slice")
-        .select(*rows.columns, (F.col("_offset") + within_slice).alias(number))
-        .orderBy(number)
-    )
+    if row_count > top_k_rows:
+        return number_per_key(rows, [], order, number).orderBy(number)
+    numbered = first_rows(rows, order, top_k_rows, number)
+    return numbered.withColumn(number, F.col(number).cast("long"))
 
 
 def with_previous(
@@ -81,16 +101,10 @@ def with_previous(
     each slice is lent to the next. ``order`` must tell all rows of a key apart.
     """
     sliced = _sorted_slices(rows, [*keys, *order])
-    lent = (
-        greatest_per_key(sliced, ["_slice"], [*keys, *order])
-        .withColumn("_slice", F.lead("_slice").over(Window.orderBy("_slice")))
-        .where(F.col("_slice").isNotNull())
-    )
     in_order = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
-        sliced.withColumn("_own", F.lit(True))
-        .unionByName(lent.withColumn("_own", F.lit(False)))
+        _with_seams(sliced, greatest_per_key(sliced, ["_slice"], [*keys, *order]))
         .withColumn(previous, F.lag(value).over(in_order))
         .where("_own")
-        .drop("_slice", "_own")
+        .select(*rows.columns, previous)
     )

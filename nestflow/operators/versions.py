@@ -8,6 +8,7 @@ without an id belong to no history.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestflow.functions.times import epoch_micros
 from nestflow.operators.nested import serving_rows
 from nestflow.operators.ordering import greatest_per_key, with_previous
 
@@ -38,13 +39,15 @@ def latest_sightings(documents: DataFrame) -> DataFrame:
     return greatest_per_key(identified, ["municipio_id"], order).drop(*order)
 
 
-def membership_changes(documents: DataFrame) -> DataFrame:
-    """One row per municipality that 'joined' or 'left' between a document and the one before."""
+def _with_members_before(documents: DataFrame) -> DataFrame:
+    """Each document's members ``now``, and those ``before`` it, null for an id's first."""
     versions = documents.where(F.col("id").isNotNull()).select(
         F.col("id").alias("aglomeracao_id"), *VERSION_ORDER, member_ids().alias("now")
     )
-    compared = with_previous(versions, ["aglomeracao_id"], VERSION_ORDER, "now", "before")
+    return with_previous(versions, ["aglomeracao_id"], VERSION_ORDER, "now", "before")
+
 
+def _moves(compared: DataFrame) -> DataFrame:
     def only_in(these: str, those: str, movement: str) -> Column:
         return F.transform(
             F.array_except(these, those),
@@ -55,3 +58,29 @@ def membership_changes(documents: DataFrame) -> DataFrame:
     return compared.select("*", F.inline(moves)).select(
         "record_id", "municipio_id", "aglomeracao_id", "extracted_at", "movement"
     )
+
+
+def membership_changes(documents: DataFrame) -> DataFrame:
+    """One row per municipality that 'joined' or 'left' between a document and the one before."""
+    return _moves(_with_members_before(documents))
+
+
+def membership_periods(documents: DataFrame) -> DataFrame:
+    """One row per unbroken stay of a municipality in an agglomeration.
+
+    It is ``valid_from`` the extraction that first listed it, and ``valid_to`` the first that no
+    longer did, which is null while it lasts.
+    """
+    compared = _with_members_before(documents).withColumn("before", F.coalesce("before", F.array()))
+    # Joining and leaving alternate, so in reverse order a stay's end comes right before its start.
+    reverse_order = {
+        "time_reversed": -epoch_micros(F.col("extracted_at")),
+        "record_reversed": F.bitwise_not("record_id"),
+    }
+    moves = _moves(compared).withColumns(reverse_order)
+    pair = ["aglomeracao_id", "municipio_id"]
+    return (
+        with_previous(moves, pair, list(reverse_order), "extracted_at", "valid_to")
+        .where(F.col("movement") == "joined")
+        .select(*pair, "record_id", F.col("extracted_at").alias("valid_from"), "valid_to")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nestflow.catalog import ensure_table, new_table_name
 from nestflow.jobs.ingest import ingest_csv, ingest_ndjson
 from nestflow.operators.counts import rank_groups
-from nestflow.operators.nested import serving_rows
+from nestflow.operators.nested import paged_documents, serving_rows
 from nestflow.schemas import DOCUMENT, SERVING_ROW
 from nestflow.scratch import new_folder
 from nestflow.sinks.files import write_batch_per_key, write_lake, write_ndjson
@@ -58,6 +58,23 @@ def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*values, F.size("entries").alias("key_count"))
 
 
+def served_rows_to_documents(
+    spark: SparkSession, data_dir: str, members_per_page: int = 100
+) -> DataFrame:
+    """Export the serving table in the nested form of the source API, and describe each page."""
+    folder = new_folder(spark, "documents")
+    pages = paged_documents(read_table(spark, data_dir, "served_rows"), members_per_page)
+    write_ndjson(pages, folder)
+    return read_documents(spark, folder, pages.schema).select(
+        "id",
+        "nome",
+        "page_no",
+        F.array_size("municipios").alias("members"),
+        F.array_min("municipios.id").alias("first_municipio"),
+        F.array_max("municipios.id").alias("last_municipio"),
+    )
+
+
 def lake_partitioned_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings to a lake folder partitioned by day, and total each day from it."""
     readings = read_table(spark, data_dir, "readings")

@@ -65,6 +65,16 @@ FROM keys
 
 EXPORTED_ROWS = "SELECT *, 10 AS key_count FROM served_rows"
 
+DOCUMENT_PAGES = """
+SELECT aglomeracao_id AS id, aglomeracao_nome AS nome, (member_no + 99) // 100 AS page_no,
+       count(*)::INTEGER AS members,
+       min(municipio_id) AS first_municipio, max(municipio_id) AS last_municipio
+FROM (SELECT *, row_number() OVER (PARTITION BY aglomeracao_id, aglomeracao_nome
+                                   ORDER BY municipio_id NULLS FIRST) AS member_no
+      FROM (SELECT DISTINCT * FROM served_rows))
+GROUP BY ALL
+"""
+
 DAILY_TOTALS = """
 SELECT observed_at::DATE AS observed_day, count(*) AS row_count,
        sum(amount)::BIGINT AS amount_sum, max(received_at) AS last_received

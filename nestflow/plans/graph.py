@@ -10,6 +10,8 @@ from nestflow.operators.graph.hops import hops_from, largest_group
 from nestflow.operators.graph.membership import MembershipGraph
 from nestflow.operators.graph.overlap import shared_members
 from nestflow.operators.graph.pagerank import pagerank
+from nestflow.scratch import new_folder
+from nestflow.sinks.graph_files import count_import_files, write_import_files
 from nestflow.sources.dataset import read_table
 
 
@@ -17,14 +19,27 @@ def _graph(spark: SparkSession, data_dir: str) -> MembershipGraph:
     return MembershipGraph(read_table(spark, data_dir, "served_rows"))
 
 
+def _vertices_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    served, entities = read_table(spark, data_dir, "served_rows"), extract.TERRITORY_ENTITIES
+    edges = extract.edges(served, entities, extract.TERRITORY_RELATIONS)
+    return extract.vertices(served, entities), edges
+
+
 def hierarchy_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write vertex and edge tables for a graph store, and list each vertex with its edges."""
-    served, database = read_table(spark, data_dir, "served_rows"), new_database(spark)
-    entities, relations = extract.TERRITORY_ENTITIES, extract.TERRITORY_RELATIONS
-    vertices, edges = f"{database}.vertices", f"{database}.edges"
-    extract.vertices(served, entities).write.format("parquet").saveAsTable(vertices)
-    extract.edges(served, entities, relations).write.format("parquet").saveAsTable(edges)
-    return spark.table(vertices).join(spark.table(edges), ["kind", "id"], "left")
+    database = new_database(spark)
+    tables = [f"{database}.vertices", f"{database}.edges"]
+    for rows, table in zip(_vertices_and_edges(spark, data_dir), tables):
+        rows.write.format("parquet").saveAsTable(table)
+    vertices, edges = map(spark.table, tables)
+    return vertices.join(edges, ["kind", "id"], "left")
+
+
+def graph_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the graph as CSV files for a bulk importer, and count their records by label."""
+    folder = new_folder(spark, "graph")
+    write_import_files(*_vertices_and_edges(spark, data_dir), folder)
+    return count_import_files(spark, folder)
 
 
 def graph_shared_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _DOCUMENTS_STRUCTURE = """[{"id": "VARCHAR", "nome": "VARCHAR", "municipios": [{
         "regiao": {"id": "INTEGER", "sigla": "VARCHAR", "nome": "VARCHAR"}}}]}]"""
 
 _BOUND_RESPONSES = f"""
-    SELECT response_id,
+    SELECT response_id, request_url, fetched_at,
            CASE WHEN http_status IS NULL THEN 'no_answer'
                 WHEN http_status >= 400 THEN 'http_error'
                 WHEN content IS NULL THEN 'bad_json'
@@ -42,6 +42,14 @@ SELECT response_id, outcome, doc_no::INTEGER AS doc_no, doc.id AS id, doc.nome A
 FROM bound LEFT JOIN listed USING (response_id)
 """
 
+URLS_LAST_REFUSED = f"""
+SELECT request_url, outcome, count(*) OVER url AS fetches, fetched_at AS last_fetched_at,
+       max(fetched_at) FILTER (outcome = 'ok') OVER url AS last_good_at
+FROM ({_BOUND_RESPONSES})
+WINDOW url AS (PARTITION BY request_url)
+QUALIFY row_number() OVER (url ORDER BY fetched_at DESC, response_id DESC) = 1 AND outcome <> 'ok'
+"""
+
 ROWS_PER_STORE = f"""
 WITH fetched AS (SELECT doc.* FROM (SELECT unnest(docs) AS doc FROM ({_BOUND_RESPONSES}))),
 flat AS ({flat_rows_of("fetched")})

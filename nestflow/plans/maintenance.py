@@ -47,3 +47,8 @@ def served_rows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who joined or left each agglomeration from one extraction to the next."""
     return versions.membership_changes(read_table(spark, data_dir, "aglomeracao_docs"))
+
+
+def membership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from when to when each municipality belonged to each agglomeration."""
+    return versions.membership_periods(read_table(spark, data_dir, "aglomeracao_docs"))

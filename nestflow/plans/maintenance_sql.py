@@ -61,3 +61,18 @@ moves AS (
 SELECT record_id, municipio_id, id AS aglomeracao_id, extracted_at, movement
 FROM moves JOIN versions USING (record_id) WHERE version > 1
 """
+
+MEMBERSHIP_STAYS = """
+WITH versions AS (
+    SELECT *, lead(extracted_at) OVER history AS next_at, row_number() OVER history AS version
+    FROM aglomeracao_docs WHERE id IS NOT NULL
+    WINDOW history AS (PARTITION BY id ORDER BY extracted_at, record_id)),
+members AS (
+    SELECT DISTINCT id, m.id AS municipio_id, version, record_id, extracted_at, next_at
+    FROM (SELECT *, unnest(municipios) AS m FROM versions) WHERE m.id IS NOT NULL)
+SELECT id AS aglomeracao_id, municipio_id, arg_min(record_id, version) AS record_id,
+       min(extracted_at) AS valid_from, arg_max_null(next_at, version) AS valid_to
+FROM (SELECT *, version - row_number() OVER (PARTITION BY id, municipio_id ORDER BY version) AS stay
+      FROM members)
+GROUP BY id, municipio_id, stay
+"""

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nestflow.operators import quality
-from nestflow.operators.messages import VALID, decode_registered
+from nestflow.operators import messages, quality
 from nestflow.operators.nested import serving_rows
 from nestflow.schemas import DOCUMENT, LENGTH_LIMITS, READING_PAYLOAD
 from nestflow.scratch import new_folder
@@ -55,15 +54,26 @@ def registry_mismatch_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_checked_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each message against its registered schema, storing valid ones and rejects apart."""
-    position = ["msg_partition", "msg_offset"]
     fields = ["reading_id", "observed_at", "station_id", "amount"]
-    messages = read_table(spark, data_dir, "topic_messages")
-    decoded = decode_registered(
-        messages.select(*position, "schema_id", "msg_value").distinct(),
+    decoded = messages.decode_registered(
+        messages.once_per_message(read_table(spark, data_dir, "topic_messages")),
         read_table(spark, data_dir, "schema_versions"),
         StructType([READING_PAYLOAD[name] for name in fields]),
     )
-    is_valid = F.col("verdict") == VALID
+    is_valid = F.col("verdict") == messages.VALID
     decoded = decoded.withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
     valid, rejects = write_split(decoded, new_folder(spark, "decoded"), is_valid)
-    return valid.unionByName(rejects).select(*position, "verdict", "bad_field", *fields)
+    return valid.unionByName(rejects).select(*messages.POSITION, "verdict", "bad_field", *fields)
+
+
+def schema_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages of each schema version that enforcing the newest one would reject."""
+    return messages.upgrade_verdicts(
+        messages.once_per_message(read_table(spark, data_dir, "topic_messages")),
+        read_table(spark, data_dir, "schema_versions"),
+    )
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which offsets arrived from each partition, to find lost and redelivered messages."""
+    return messages.offset_runs(read_table(spark, data_dir, "topic_messages"))

@@ -71,10 +71,12 @@ SELECT s.uf_id,
 FROM served_rows s LEFT JOIN municipios r ON r.municipio_id = s.municipio_id GROUP BY 1, 2
 """
 
-MESSAGE_VERDICTS = f"""
+
+def _verdicts_under(registry: str) -> str:
+    return f"""
 WITH messages AS (
     SELECT DISTINCT msg_partition, msg_offset, msg_value IS NULL AS is_empty, payload, field_specs
-    FROM ({MESSAGE_PAYLOADS}) LEFT JOIN schema_versions USING (schema_id)),
+    FROM ({MESSAGE_PAYLOADS}) LEFT JOIN {registry} USING (schema_id)),
 fields AS (
     SELECT msg_partition, msg_offset, place, spec.*, payload -> spec.name AS item,
            {json_integer("item", "$")} AS as_int, {json_integer("item", "$", "BIGINT")} AS as_long,
@@ -104,3 +106,28 @@ SELECT msg_partition, msg_offset,
        if(verdict = 'valid', amount, NULL) AS amount
 FROM messages LEFT JOIN checked USING (msg_partition, msg_offset)
 """
+
+
+MESSAGE_VERDICTS = _verdicts_under("schema_versions")
+
+_NEWEST_SPECS = """(
+    SELECT schema_id, first(field_specs) OVER (
+        PARTITION BY subject ORDER BY version_no DESC, schema_id DESC) AS field_specs
+    FROM schema_versions)"""
+
+VERDICTS_UNDER_NEWEST_SCHEMA = f"""
+SELECT subject, version_no, verdict, bad_field, count(*) AS messages
+FROM ({_verdicts_under(_NEWEST_SPECS)})
+JOIN (SELECT DISTINCT msg_partition, msg_offset, schema_id FROM topic_messages)
+     USING (msg_partition, msg_offset)
+JOIN schema_versions USING (schema_id)
+GROUP BY ALL
+"""
+
+OFFSET_RUNS = """
+SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(*) - count(DISTINCT msg_offset) AS redeliveries
+FROM (SELECT *, dense_rank() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS place
+      FROM topic_messages)
+GROUP BY msg_partition, msg_offset - place
+"""

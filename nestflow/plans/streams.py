@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import new_table_name
 from nestflow.operators.counts import count_by
+from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
 from nestflow.scratch import new_folder
 from nestflow.sinks.tables import BATCH
 from nestflow.sources.dataset import read_table
@@ -17,6 +18,7 @@ from nestflow.streaming import alerts, readings
 from nestflow.streaming.job import StreamJob
 from nestflow.streaming.sinks import append_to_folder, append_to_table
 from nestflow.streaming.sources import read_json_folder, replay_table
+from nestflow.topic import to_records
 
 
 def _run_with_restart(job: StreamJob) -> None:
@@ -35,6 +37,19 @@ def checkpointed_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(folder)
 
 
+def readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history as keyed topic records, to backfill a new consumer.
+
+    A folder stands in for the topic. Readings that lack a required field cannot be published.
+    """
+    history, outbox = replay_table(spark, data_dir, "readings"), new_folder(spark, "outbox")
+    payloads = history.select(*READING_PAYLOAD.names).dropna(subset=READING_REQUIRED)
+    records = to_records(payloads, key="municipio_id")
+    _run_with_restart(append_to_folder(records, outbox, _new_checkpoint(spark)))
+    published = spark.read.schema(records.schema).parquet(outbox)
+    return published.selectExpr("string(key) AS msg_key", "string(value) AS msg_value")
+
+
 def topic_to_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic's valid readings in a table and all other messages beside it."""
     messages, table = replay_table(spark, data_dir, "topic_messages"), new_table_name(spark, "live")

@@ -10,6 +10,15 @@ from nestflow.plans.shared_sql import (
 
 ALL_READINGS = "SELECT * FROM readings"
 
+READINGS_AS_RECORDS = """
+SELECT municipio_id::VARCHAR AS msg_key,
+       json_object('reading_id', reading_id,
+                   'observed_at', strftime(observed_at, '%Y-%m-%dT%H:%M:%S.%fZ'),
+                   'municipio_id', municipio_id, 'indicator_id', indicator_id,
+                   'station_id', station_id, 'amount', amount)::VARCHAR AS msg_value
+FROM readings WHERE observed_at IS NOT NULL
+"""
+
 LANDED_MESSAGES = f"SELECT msg_partition, msg_offset, {PAYLOAD_COLUMNS} FROM ({VALID_MESSAGES})"
 
 DISTINCT_LIVE_READINGS = f"SELECT DISTINCT {PAYLOAD_COLUMNS} FROM ({VALID_MESSAGES})"

@@ -92,3 +92,17 @@ def bind_responses(responses: DataFrame, schema: StructType) -> DataFrame:
     return bound.select(
         *responses.columns, outcome.alias("outcome"), F.col("records").alias("documents")
     )
+
+
+def urls_to_refetch(bound: DataFrame) -> DataFrame:
+    """The URLs whose latest bound response, by ``fetched_at`` and then id, was refused.
+
+    Gives its ``outcome``, the number of ``fetches``, ``last_fetched_at`` and ``last_good_at``.
+    """
+    history = bound.groupBy("request_url").agg(
+        F.max_by("outcome", F.struct("fetched_at", "response_id")).alias("outcome"),
+        F.count("*").alias("fetches"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(F.col("outcome") == OK, F.col("fetched_at"))).alias("last_good_at"),
+    )
+    return history.where(F.col("outcome") != OK)

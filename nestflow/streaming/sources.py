@@ -1,4 +1,4 @@
-"""Streams from topics, folders and stored tables."""
+"""Streams from folders and stored tables. For topics, see :mod:`nestflow.topic`."""
 
 import math
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.functions.times import instant_in_utc
 from nestflow.operators.binding import bind_objects
 from nestflow.scratch import new_folder
 from nestflow.sources.dataset import read_table, table_path
@@ -20,35 +19,6 @@ REPLAY_ROWS_PER_FILE = 250_000
 MISFIT_LINE = "_misfit_line"
 
 
-def topic_messages(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source under the platform's message columns.
-
-    A producer that uses a schema registry puts a zero byte and a four-byte schema id before the
-    payload. That frame becomes ``schema_id``; JSON never starts with a zero byte.
-    """
-    value = F.col("value")
-    is_framed = (F.length(value) >= 5) & (F.substring(value, 1, 1) == F.lit(b"\x00"))
-    schema_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
-    return records.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").alias("msg_partition"),
-        instant_in_utc(F.col("timestamp")).alias("msg_time"),
-        F.when(is_framed, schema_id).alias("schema_id"),
-        F.col("key").alias("msg_key"),
-        F.when(is_framed, F.substr(value, F.lit(6))).otherwise(value).alias("msg_value"),
-    )
-
-
-def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Stream a Kafka topic from its start. Needs Spark's Kafka connector on the class path."""
-    defaults = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-    }
-    return topic_messages(spark.readStream.format("kafka").options(**(defaults | options)).load())
-
-
 def read_json_folder(
     spark: SparkSession, path: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
