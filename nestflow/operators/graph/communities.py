@@ -8,7 +8,7 @@ level, and each level works on the smaller graph of the communities so far.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.operators.graph.membership import GROUP, MembershipGraph, as_vertices
+from nestflow.operators.graph.membership import GROUP, MEMBER, MembershipGraph, as_vertices
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.skew import SaltedKey
 from nestflow.scratch import materialize, materialize_and_count
@@ -71,6 +71,22 @@ def _relabel(rows: DataFrame, key: SaltedKey, merges: DataFrame) -> DataFrame:
     return joined.withColumn(key.column, F.coalesce("joined", key.column)).drop("joined")
 
 
+def _settled_members(graph: MembershipGraph, groups: DataFrame) -> DataFrame:
+    """Each member with its home's community, or with another in which it has more edges.
+
+    A member with several edges at home stays, since it may be what holds that community together.
+    """
+    options = (
+        graph.by_group.join(graph.bridges, groups)
+        .groupBy(MEMBER, "community_id")
+        .agg(F.count("*").alias("edges"), F.bool_or(F.col(GROUP) == F.col("home")).alias("is_home"))
+        .withColumn("stays", F.col("is_home") & (F.col("edges") > 1))
+    )
+    shared = greatest_per_key(options, [MEMBER], ["stays", "edges", "is_home", "community_id"])
+    unshared = graph.members.where(F.col("member_degree") == 1).withColumnRenamed("home", GROUP)
+    return shared.unionByName(graph.by_group.join(unshared, groups), allowMissingColumns=True)
+
+
 def communities(graph: MembershipGraph, resolution: float = 1.0, max_levels: int = 6) -> DataFrame:
     """Each vertex (``kind, id``) with its ``community_id``, the id of one of its groups.
 
@@ -91,7 +107,4 @@ def communities(graph: MembershipGraph, resolution: float = 1.0, max_levels: int
         groups, group_count = materialize_and_count(_relabel(groups, by_community, merges))
         sources_merged = _relabel(weights, hubs, merges)
         next_weights = _summed(_relabel(sources_merged, hubs.named("target"), merges))
-
-    homes = groups.withColumnRenamed(GROUP, "home")
-    members = graph.by_group.named("home").join(graph.members, homes)
-    return as_vertices(groups, members, "community_id")
+    return as_vertices(groups, _settled_members(graph, groups), "community_id")

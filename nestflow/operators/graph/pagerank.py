@@ -73,7 +73,7 @@ def pagerank(graph: MembershipGraph, iterations: int = 20, damping: float = 0.85
     def scored(rows: DataFrame, vertex: Column) -> DataFrame:
         return rows.withColumn("vertex", vertex).join(scores, "vertex").drop("vertex")
 
-    ends = F.struct("home", "last_group").alias("ends")
+    ends = F.to_json(F.array("home", "last_group")).alias("ends")
     by_ends = SaltedKey.from_counts(bundles.select(ends, "size"), "ends", "size", graph.edge_count)
     bundled = by_ends.join(
         graph.members.where(_is_bundled()).select("*", ends),

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from nestflow.scratch import materialize
 HASHED_FEATURES = 2**14
 MAX_LEVELS = 32
 
-ITERATIONS = 15
-REGULARIZATION = 1e-5
+# Added to every feature's count. It is small so that it does not drown out a rare level.
+SMOOTHING = 0.1
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -36,17 +36,16 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Logistic regression on the words of a message. ``levels`` are ordered commonest first."""
+    """Naive Bayes on the words of a message. ``levels`` are ordered commonest first."""
 
     levels: list[str]
-    classifier: LogisticRegressionModel | None
+    classifier: NaiveBayesModel | None
 
     @classmethod
     def train(cls, entries: DataFrame) -> "SeverityModel":
         """Learn from the entries that have an event and a level.
 
-        Lines that differ only in their values become one weighted example, so the iterations run
-        over the distinct messages and not over the logs.
+        The logs are read once. Lines that differ only in their values become one weighted example.
         """
         labelled = entries.where(F.col("event").isNotNull() & F.col("level").isNotNull())
         shape = message_shape(F.lower("event")).alias("shape")
@@ -59,13 +58,7 @@ class SeverityModel:
 
         target = F.array_position(F.lit(levels), F.col("level")) - 1
         numbered = examples.withColumn("target", target)
-        learner = LogisticRegression(
-            labelCol="target",
-            weightCol="weight",
-            maxIter=ITERATIONS,
-            regParam=REGULARIZATION,
-            standardization=False,
-        )
+        learner = NaiveBayes(labelCol="target", weightCol="weight", smoothing=SMOOTHING)
         classifier = learner.fit(_with_features(numbered.where(F.col("target") >= 0)))
         return cls(levels, classifier.setRawPredictionCol("").setProbabilityCol(""))
 

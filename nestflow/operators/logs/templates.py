@@ -1,6 +1,6 @@
 """Learn the templates behind log messages, such as ``Task <*> of <*> died on <*>``.
 
-1. Words with a digit are values. Masking them reduces the lines to far fewer *shapes*.
+1. Numbers, ids and lists are values. Masking them reduces the lines to far fewer *shapes*.
 2. A *slot* is a place where shapes that begin alike go on with many different words, as they do
    after ``Task <*> of``. A few different words mean different messages instead, which keeps a
    rare failure apart from the common success that starts the same way.
@@ -19,7 +19,10 @@ from nestflow.scratch import materialize, materialize_and_count
 
 WILDCARD = "<*>"
 
-_WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+# A word with a digit, or a hexadecimal id that happens to have none.
+_VALUE_WORD = r"(?<!\S)(?:[^\s\d]*+\d|[a-f]{8,}+\b)\S*+"
+# Five or more items between commas, after a colon.
+_VALUE_LIST = r":[^,:;]*+(?:,[^,:;]*+){4,}+"
 _WILDCARD_RUN = r"<\*>(?: <\*>)++"
 
 _FIGURES = (
@@ -32,8 +35,9 @@ _FIGURES = (
 
 
 def message_shape(event: Column) -> Column:
-    """The words of a message, with a wildcard for each that holds a digit."""
-    masked = F.regexp_replace(event, _WORD_WITH_DIGIT, WILDCARD)
+    """The words of a message, with a wildcard for each that is plainly a value."""
+    without_lists = F.regexp_replace(event, _VALUE_LIST, f": {WILDCARD}")
+    masked = F.regexp_replace(without_lists, _VALUE_WORD, WILDCARD)
     return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 

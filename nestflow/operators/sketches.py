@@ -68,12 +68,11 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, tolerance: float)
             F.count("*").alias("all_rows"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine no sketches. Under a constant key it is never asked to.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("all_rows").alias("all_rows"),
     )
     largest = F.expr(f"approx_top_k_estimate(sketch, {min(most_possible, tracked)})")
-    return (
-        merged.select(F.inline(largest).alias(column, "row_estimate"), "all_rows")
-        .where(F.col("row_estimate") >= (share - tolerance / 2) * F.col("all_rows"))
-    )
+    estimates = merged.select(F.inline(largest).alias(column, "row_estimate"), "all_rows")
+    return estimates.where(F.col("row_estimate") >= (share - tolerance / 2) * F.col("all_rows"))

@@ -17,6 +17,9 @@ JSON_LINE_END = "\n"
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
+# A line with more fields than this is not set aside but fails the scan. Spark's default is 20,480.
+MAX_CSV_FIELDS = 1_000_000
+
 
 def read_documents(
     spark: SparkSession, path: str, schema: StructType, array_per_file: bool = False
@@ -56,6 +59,7 @@ def read_checked_csv(
         .csv(
             path,
             mode="PERMISSIVE",
+            maxColumns=MAX_CSV_FIELDS,
             columnNameOfCorruptRecord=REJECTED_LINE,
             recursiveFileLookup=True,
         )
