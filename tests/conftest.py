@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nestflow.catalog import new_database
-from nestflow.session import build_session
+from nestflow.operators.skew import HOT_KEY_ROWS_SETTING
+from nestflow.session import build_session, session_settings
+from tests.odd_rows import ODD_TABLES
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,31 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths of many: hot keys are salted and nothing is broadcast."""
+    settings = {HOT_KEY_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def many_slices(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the small partitions of a shuffle into one."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return new_database(spark)

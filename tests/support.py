@@ -2,12 +2,14 @@
 
 import io
 import math
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +31,25 @@ def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFram
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, **rows: list) -> str:
+    """A data folder with the given rows; the other tables are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, **texts: str) -> str:
+    """A folder with one file per text, its line ends as given."""
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
@@ -39,6 +60,10 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_count(rows: DataFrame) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan_text(rows), re.MULTILINE))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -59,7 +84,8 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, floats to nine digits."""
-    assert len(actual) == len(expected)
+    got, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
+    assert got == wanted, f"surplus {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
         assert all(map(_same, got, wanted)), f"{tuple(got)} != {wanted}"
 

@@ -1,4 +1,9 @@
-"""Every plan whose result SQL can state is compared with DuckDB: columns, types and rows."""
+"""Every plan whose result SQL can state is compared with DuckDB: columns, types and rows.
+
+Each runs on the sample tables, on a few rows of every awkward kind, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,10 +29,12 @@ from nestflow.plans import (
     streams,
     streams_sql,
 )
+from nestflow.plans.index import all_plans
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
     loads.rest_json_source: loads_sql.FETCHED_DOCUMENTS,
+    loads.refetch_queue: loads_sql.URLS_LAST_REFUSED,
     loads.explode_children: loads_sql.LISTED_MEMBERS,
     loads.flatten_hierarchy: loads_sql.FLATTENED_DOCUMENTS,
     loads.api_to_serving_tables: loads_sql.ROWS_PER_STORE,
@@ -42,6 +49,7 @@ STATED_IN_SQL = {
     files.ndjson_ingest: files_sql.SERVED_AND_ACCEPTED_JSON_RECORDS,
     files.inferred_schema_scan: files_sql.INFERRED_COLUMNS,
     files.ndjson_export: files_sql.EXPORTED_ROWS,
+    files.served_rows_to_documents: files_sql.DOCUMENT_PAGES,
     files.lake_partitioned_io: files_sql.DAILY_TOTALS,
     files.skip_empty_load: files_sql.LOADS_PER_REGION,
     files.bucketed_sorted_table: files_sql.ROWS_PER_AGGLOMERATION,
@@ -68,12 +76,16 @@ STATED_IN_SQL = {
     maintenance.live_to_history_merge: maintenance_sql.CURRENT_READINGS,
     maintenance.served_rows_dedup: maintenance_sql.DISTINCT_SERVED_ROWS,
     maintenance.membership_changes: maintenance_sql.MEMBERSHIP_MOVES,
+    maintenance.membership_periods: maintenance_sql.MEMBERSHIP_STAYS,
     quality.string_limit_violations: quality_sql.OVERLONG_VALUES,
     quality.schema_drift_report: quality_sql.KEY_DEPARTURES,
     quality.load_reconciliation: quality_sql.SERVED_AGAINST_LATEST_MEMBERS,
     quality.registry_mismatch_check: quality_sql.REGISTRY_FINDINGS,
     quality.schema_checked_decode: quality_sql.MESSAGE_VERDICTS,
+    quality.schema_upgrade_impact: quality_sql.VERDICTS_UNDER_NEWEST_SCHEMA,
+    quality.topic_offset_audit: quality_sql.OFFSET_RUNS,
     streams.checkpointed_stream_sink: streams_sql.ALL_READINGS,
+    streams.readings_to_topic: streams_sql.READINGS_AS_RECORDS,
     streams.topic_to_live_table: streams_sql.LANDED_MESSAGES,
     streams.stream_dedup_messages: streams_sql.DISTINCT_LIVE_READINGS,
     streams.stream_window_totals: streams_sql.HOURLY_TOTALS,
@@ -92,12 +104,42 @@ STATED_IN_SQL = {
     logs.task_attempt_summary: logs_sql.TASK_RUNS,
     logs.log_silence_gaps: logs_sql.SILENCES,
     graph.hierarchy_to_graph: graph_sql.VERTICES_WITH_EDGES,
+    graph.graph_import_files: graph_sql.RECORDS_PER_LABEL,
     graph.graph_shared_members: graph_sql.OVERLAPPING_AGGLOMERATIONS,
+    graph.graph_components: graph_sql.URBAN_SYSTEMS,
+    graph.graph_shortest_hops: graph_sql.HOPS_FROM_LARGEST,
+    graph.graph_pagerank: graph_sql.PAGERANK_SCORES,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
+# These are checked against brute force or by their properties, in the tests of their subjects.
+NOT_STATED_IN_SQL = [plan for plan in all_plans().values() if plan not in STATED_IN_SQL]
+
+CASES = [(plan, tables) for tables in ("sample", "odd", "empty") for plan in STATED_IN_SQL]
+CASES += [(plan, tables) for tables in ("odd", "empty") for plan in NOT_STATED_IN_SQL]
+
+
+def check(spark, plan, data_dir):
+    result = plan(spark, data_dir)
+    if plan in STATED_IN_SQL:
+        assert_matches_sql(result, STATED_IN_SQL[plan], data_dir)
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected cases, running a few at a time because one alone leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["plan"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (plan, tables): pool.submit(check, spark.newSession(), plan, folders[tables])
+        for plan, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_plan
-def test_plan_matches_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), STATED_IN_SQL[plan], data_dir)
+@pytest.mark.parametrize("plan, tables", CASES)
+def test_plan(checks, plan, tables):
+    checks[plan, tables].result()
