@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from nestflow.functions.columns import quoted, sql_string
-from nestflow.schemas import FIELD_TYPES
+from nestflow.schemas import FIELD_TYPES, TYPE_NAMES
 from nestflow.scratch import new_folder, unique_name
 from nestflow.storage import qualified
 
@@ -98,11 +98,10 @@ def set_table_property(spark: SparkSession, table: str, key: str, value: str) ->
 
 def field_spec(name: str, schema: StructType) -> dict[str, Any]:
     """A flat schema as the field spec from which a serving store creates a table."""
-    type_names = {data_type: type_name for type_name, data_type in FIELD_TYPES.items()}
     return {
         "schemaName": name,
         "dimensionFieldSpecs": [
-            {"name": field.name, "dataType": type_names[field.dataType]} for field in schema
+            {"name": field.name, "dataType": TYPE_NAMES[field.dataType]} for field in schema
         ],
     }
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from nestflow.scratch import new_folder
 from nestflow.session import runs_in_one_process
+from nestflow.storage import qualified
 
 JDBC_SETTINGS = "spark.nestflow.jdbc"
 JDBC_URL_SETTING = f"{JDBC_SETTINGS}.url"
@@ -117,6 +118,8 @@ def configured_database(spark: SparkSession) -> SqlDatabase:
     if spark.conf.get(JDBC_URL_SETTING, None) or not runs_in_one_process(spark):
         return named_database(spark)
     if spark.conf.get(_EMBEDDED_URL_SETTING, None) is None:
-        folder = new_folder(spark, "database").removeprefix("file:")
+        scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition(":")
+        if scheme != "file":
+            return named_database(spark)
         spark.conf.set(_EMBEDDED_URL_SETTING, f"jdbc:derby:{folder};create=true")
     return SqlDatabase(spark.conf.get(_EMBEDDED_URL_SETTING))

@@ -49,3 +49,13 @@ def edges(
         for source, target in relations
     ]
     return rows.select(F.inline(F.array(*links))).dropna().distinct()
+
+
+def with_outgoing_edges(vertex_rows: DataFrame, edge_rows: DataFrame) -> DataFrame:
+    """Each vertex once per edge that leaves it, or once with a null target if none does.
+
+    This is a left join in two parts, since Spark can split the edges of a hub only in an inner one.
+    """
+    vertex = ["kind", "id"]
+    dead_ends = vertex_rows.join(edge_rows.select(*vertex).distinct(), vertex, "anti")
+    return vertex_rows.join(edge_rows, vertex).unionByName(dead_ends, allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Joins of facts to dimensions.
 
-No side is broadcast by hint, because a dimension may grow with the data. Spark broadcasts a side
-whose size is under its threshold, and otherwise shuffles and splits skewed partitions. Where the
-result is a total, summarise the facts by their join keys first: a hot key then joins as one row.
+A dimension may grow with the data, so it is broadcast only if its size, measured here or by Spark,
+is under a threshold. Otherwise Spark shuffles it and splits the skewed partitions. Where the result
+is a total, summarise the facts by their join keys first: a hot key then joins as one row.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size, as JSON, up to which a dimension is sent to every executor.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 class DuplicateKeyError(ValueError):
     """A dimension holds a key twice, so joining it would multiply fact rows."""
@@ -23,19 +26,25 @@ class Dimension(NamedTuple):
     key: str
 
 
-def require_unique_key(dimension: Dimension) -> None:
-    """Raise if a key repeats. Null keys match nothing and may."""
-    counts = dimension.rows.dropna(subset=dimension.key).groupBy(dimension.key).count()
-    repeated = counts.where(F.col("count") > 1).first()
+def checked(dimension: Dimension) -> tuple[DataFrame, int]:
+    """The dimension's rows, marked for broadcast if they are small enough, and their number.
+
+    Raises if a key repeats. Rows with a null key match nothing and are left out.
+    """
+    rows, key = dimension.rows.dropna(subset=dimension.key), dimension.key
+    sized = rows.select(key, F.octet_length(F.to_json(F.struct("*"))).alias("_size"))
+    per_key = sized.groupBy(key).agg(F.count("*").alias("_rows"), F.sum("_size").alias("_size"))
+    repeated_key = F.min(F.when(F.col("_rows") > 1, F.col(key)))
+    repeated, size, count = per_key.agg(repeated_key, F.sum("_size"), F.count("*")).first()
     if repeated is not None:
-        key, count = repeated
-        raise DuplicateKeyError(f"{dimension.key} {key!r} occurs {count} times in the dimension")
+        raise DuplicateKeyError(f"{key} {repeated!r} occurs more than once in the dimension")
+    return (F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows), count
 
 
 def lookup(facts: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the dimension's columns to every fact row; a null or unknown key gives nulls."""
-    require_unique_key(dimension)
-    return facts.join(dimension.rows, dimension.key, "left")
+    rows, _ = checked(dimension)
+    return facts.join(rows, dimension.key, "left")
 
 
 def star_join(facts: DataFrame, dimensions: Sequence[Dimension], how: str = "inner") -> DataFrame:

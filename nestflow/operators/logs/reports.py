@@ -1,11 +1,13 @@
 """Operational reports on log entries."""
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.text import has_phrase
 from nestflow.functions.times import MICROS_PER_SECOND, floor_time, hour_start
-from nestflow.operators.logs.entries import is_error, once_per_line
+from nestflow.operators.logs.entries import is_error, log_entries, once_per_line
 
 # Where the scheduler keeps the log of one attempt at a task.
 ATTEMPT_PATH = r"\Ajob=([^/]+)/run=([^/]+)/task=([^/]+)/attempt=(\d{1,9})\.log\z"
@@ -20,8 +22,15 @@ def level_histogram(entries: DataFrame) -> DataFrame:
     )
 
 
-def phrase_matches(entries: DataFrame, phrase: str) -> DataFrame:
-    """The entries whose event holds the phrase, whatever its case and punctuation."""
+def _may_hold(raw_line: Column, phrase: str) -> Column:
+    """A test far cheaper than parsing: unless a line escapes letters, they stand in it as such."""
+    longest_run = max(re.findall("[a-z]+", phrase.lower()), key=len, default="")
+    return F.lower(raw_line).contains(longest_run) | raw_line.contains("\\u")
+
+
+def phrase_matches(lines: DataFrame, phrase: str) -> DataFrame:
+    """The entries, of raw lines, whose event holds the phrase in any case and punctuation."""
+    entries = log_entries(lines.where(_may_hold(F.col("line_text"), phrase)))
     matches = entries.where(has_phrase(F.col("event"), phrase))
     return once_per_line(matches, "log_path", "logged_at", "level", "event")
 

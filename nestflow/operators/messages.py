@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.functions.columns import any_of, with_column_once
+from nestflow.functions.columns import any_of, is_true, with_column_once
 from nestflow.functions.json_values import is_absent, object_entries, parse_strict, typed, utf8_text
 from nestflow.operators.binding import bind_objects
 from nestflow.operators.joins import Dimension, lookup
 from nestflow.operators.ordering import greatest_per_key, number_per_key
-from nestflow.schemas import FIELD_TYPES, READING_PAYLOAD, READING_REQUIRED
+from nestflow.schemas import FIELD_TYPES, READING_PAYLOAD, READING_REQUIRED, TYPE_NAMES
 
 VALID = "valid"
 
@@ -50,8 +50,8 @@ def live_readings(messages: DataFrame) -> DataFrame:
 
 
 def _first_field(has_fault: Callable[[Column, Column], Column]) -> Column:
-    """The name of the first declared field for which ``has_fault(spec, value)`` holds."""
-    faulty = F.filter("field_specs", lambda spec: has_fault(spec, F.col("_payload")[spec["name"]]))
+    """The name of the first doubtful field for which ``has_fault(spec, value)`` holds."""
+    faulty = F.filter("_doubtful", lambda spec: has_fault(spec, F.col("_payload")[spec["name"]]))
     return F.get(faulty, 0)["name"]
 
 
@@ -87,19 +87,30 @@ def decode_registered(messages: DataFrame, registry: DataFrame, wanted: StructTy
         .when(missing.isNotNull(), finding("missing_field", missing))
         .otherwise(finding(VALID))
     )
-    fields = [
-        F.when(
-            (F.col("_finding.verdict") == VALID) & F.array_contains("field_specs.name", field.name),
-            typed(F.col("_payload")[field.name], field.dataType),
-        ).alias(field.name)
-        for field in wanted
-    ]
     payload = object_entries(parse_strict(utf8_text(F.col("msg_value"))))
-
-    rows = lookup(messages, Dimension(registry.select("schema_id", "field_specs"), "schema_id"))
-    rows = with_column_once(rows, "_payload", payload)
+    decoded = [typed(F.col("_payload")[f.name], f.dataType).alias(f.name) for f in wanted]
+
+    def is_doubtful(spec: Column) -> Column:
+        """A field that was just decoded under its declared type needs no slower check."""
+        return ~is_true(
+            any_of(
+                (spec["name"] == field.name)
+                & (spec["data_type"] == TYPE_NAMES[field.dataType])
+                & F.col("_decoded")[field.name].isNotNull()
+                for field in wanted
+            )
+        )
+
+    def if_declared(name: str) -> Column:
+        is_given = (F.col("_finding.verdict") == VALID) & F.array_contains("field_specs.name", name)
+        return F.when(is_given, F.col("_decoded")[name]).alias(name)
+
+    rows = with_column_once(messages, "_payload", payload)
+    rows = with_column_once(rows, "_decoded", F.struct(*decoded))
+    rows = lookup(rows, Dimension(registry.select("schema_id", "field_specs"), "schema_id"))
+    rows = rows.withColumn("_doubtful", F.filter("field_specs", is_doubtful))
     rows = with_column_once(rows, "_finding", first_finding)
-    return rows.select(*messages.columns, "_finding.*", *fields)
+    return rows.select(*messages.columns, "_finding.*", *map(if_declared, wanted.names))
 
 
 def upgrade_verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -111,9 +122,10 @@ def upgrade_verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
     versions = registry.select("schema_id", "subject", "version_no")
     newest = greatest_per_key(versions, ["subject"], ["version_no", "schema_id"])
     upgrades = versions.join(newest.selectExpr("subject", "schema_id AS newest_id"), "subject")
-    upgraded = messages.join(upgrades, "schema_id").withColumn("schema_id", F.col("newest_id"))
+    known = lookup(messages, Dimension(upgrades, "schema_id")).dropna(subset="newest_id")
+    upgraded = known.withColumn("schema_id", F.col("newest_id"))
     return (
-        decode_registered(upgraded, registry, StructType())
+        decode_registered(upgraded, registry, READING_PAYLOAD)
         .groupBy("subject", "version_no", "verdict", "bad_field")
         .agg(F.count("*").alias("messages"))
     )

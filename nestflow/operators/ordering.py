@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from nestflow.scratch import materialize, materialize_and_count
 
-# Up to this many rows are numbered by a top-k; more are numbered slice by slice.
-TOP_K_ROWS = 10_000
+# Up to this many rows are numbered by one task; more are numbered slice by slice.
+FEW_ROWS = 10_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,14 +82,13 @@ def number_per_key(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], number: str, top_k_rows: int = TOP_K_ROWS
+    rows: DataFrame, order: Sequence[Column], number: str, few_rows: int = FEW_ROWS
 ) -> DataFrame:
     """All rows in a total order, numbered from 1 without gaps."""
     rows, row_count = materialize_and_count(rows)
-    if row_count > top_k_rows:
+    if row_count > few_rows:
         return number_per_key(rows, [], order, number).orderBy(number)
-    numbered = first_rows(rows, order, top_k_rows, number)
-    return numbered.withColumn(number, F.col(number).cast("long"))
+    return rows.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def with_previous(

@@ -11,13 +11,20 @@ from nestflow.operators.summary import Measure
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8 percent.
 HLL_LOG_REGISTERS = 14
 
+# A KLL quantile sketch of this width takes about 200 KiB, and its ranks are within 0.04 percent.
+KLL_WIDTH = 8192
+
 # A frequent-items sketch that tracks n items is off by at most this many n-ths of all rows.
 FREQUENT_ITEMS_ERROR = 3.5
 
-# Sketches of the scan tasks are merged in this many groups before the final merge.
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, so that no task receives one from every scan task."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
+
+
 def distinct_sketch_of(column: str) -> Measure:
     """``<column>_sketch``: a mergeable sketch of the distinct non-null values."""
     sketch = f"hll_sketch_agg({column}, {HLL_LOG_REGISTERS})"
@@ -30,24 +37,26 @@ def distinct_estimate(column: str) -> Column:
 
 
 def percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    quantiles: Mapping[str, float],
-    rank_error: float = 0.0002,
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per key, the exact ``<column>_count`` of non-null values and one column per quantile.
+    """Per key, the exact ``<column>_count`` of non-null integers and one column per quantile.
 
-    Each estimate is a value of the group, at most ``rank_error`` of the count from its true rank.
+    Each estimate is one of the group's values.
     """
-    estimates = F.percentile_approx(column, list(quantiles.values()), math.ceil(1 / rank_error))
-    return (
+    count, data_type = f"{column}_count", rows.schema[column].dataType
+    partial = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias(f"{column}_count"), estimates.alias("_estimates"))
-        .withColumns({name: F.col("_estimates")[place] for place, name in enumerate(quantiles)})
-        .drop("_estimates")
+        .groupBy(*keys, _merge_group())
+        .agg(F.count("*").alias(count), F.kll_sketch_agg_bigint(column, KLL_WIDTH).alias("sketch"))
+    )
+    merged = partial.groupBy(*keys).agg(
+        F.sum(count).alias(count), F.kll_merge_agg_bigint("sketch", KLL_WIDTH).alias("sketch")
     )
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast(data_type).alias(name)
+        for name, rank in quantiles.items()
+    ]
+    return merged.select(*keys, count, *estimates)
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:
@@ -62,7 +71,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, tolerance: float)
     most_possible = math.ceil(1 / (share - tolerance))
     partial = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
             F.count("*").alias("all_rows"),

@@ -31,8 +31,7 @@ def hierarchy_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [f"{database}.vertices", f"{database}.edges"]
     for rows, table in zip(_vertices_and_edges(spark, data_dir), tables):
         rows.write.format("parquet").saveAsTable(table)
-    vertices, edges = map(spark.table, tables)
-    return vertices.join(edges, ["kind", "id"], "left")
+    return extract.with_outgoing_edges(*map(spark.table, tables))
 
 
 def graph_import_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from nestflow.operators.logs import anomalies, reports
 from nestflow.operators.logs.entries import log_entries, once_per_line, parse_lines
 from nestflow.operators.logs.severity import SeverityModel
 from nestflow.operators.logs.templates import mine_templates
-from nestflow.sources.dataset import read_for_parsing
+from nestflow.sources.dataset import read_for_parsing, read_table
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def log_phrase_search(
     spark: SparkSession, data_dir: str, phrase: str = "connection timed out"
 ) -> DataFrame:
     """Find the log entries whose message holds a phrase."""
-    return reports.phrase_matches(_entries(spark, data_dir), phrase)
+    return reports.phrase_matches(read_table(spark, data_dir, "log_lines"), phrase)
 
 
 def log_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

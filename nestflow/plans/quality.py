@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from nestflow.operators import messages, quality
 from nestflow.operators.nested import serving_rows
@@ -58,7 +58,7 @@ def schema_checked_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = messages.decode_registered(
         messages.once_per_message(read_table(spark, data_dir, "topic_messages")),
         read_table(spark, data_dir, "schema_versions"),
-        StructType([READING_PAYLOAD[name] for name in fields]),
+        READING_PAYLOAD,
     )
     is_valid = F.col("verdict") == messages.VALID
     decoded = decoded.withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))

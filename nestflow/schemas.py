@@ -132,3 +132,4 @@ TABLES = {
 
 # The type names of field specs and registered schemas.
 FIELD_TYPES = {"STRING": TEXT, "INT": INT, "LONG": LONG, "TIMESTAMP": TIME}
+TYPE_NAMES = {data_type: name for name, data_type in FIELD_TYPES.items()}

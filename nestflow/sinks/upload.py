@@ -92,8 +92,8 @@ def upload_ndjson(rows: DataFrame, endpoint: IngestEndpoint, load_id: str | None
 
     No rows send nothing, and an HTTP error fails the load. Each task sorts its lines, so a retried
     task repeats the very same files under the same ``Idempotency-Key``. An endpoint that honours
-    the key stores each once; any other gets them at least once. Pass the same ``load_id`` to repeat
-    a load under the same keys.
+    the key stores each once; any other gets them at least once. A load repeated with the same
+    ``load_id`` and the same partitions sends the same keys too.
     """
     load_id = load_id or uuid.uuid4().hex
 

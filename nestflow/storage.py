@@ -5,10 +5,20 @@ helpers use the Hadoop file system of the session's JVM.
 """
 
 import uuid
+from collections.abc import Callable
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Footprint(NamedTuple):
+    """How many files lie at or below a path, and their total size in bytes."""
+
+    files: int
+    size: int
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
@@ -30,10 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def footprint(spark: SparkSession, path: str) -> Footprint:
+    """Measure a file or folder without fetching the names of its files."""
     files, located = _locate(spark, path)
-    return files.getContentSummary(located).getLength()
+    summary = files.getContentSummary(located)
+    return Footprint(summary.getFileCount(), summary.getLength())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,13 +60,22 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not publish {draft} as {path}")
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new text file, which appears whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-    files, located = _locate(spark, draft)
-    stream = files.create(located)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make a new file or folder that appears at ``path`` whole or not at all.
+
+    It writes to a fresh draft, which scans skip, so what a crashed try left is never mixed in.
+    """
+    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    write(draft)
     publish(spark, draft, path)
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`write_whole` for a short text."""
+
+    def write(draft: str) -> None:
+        files, located = _locate(spark, draft)
+        with closing(files.create(located)) as stream:
+            stream.write(text.encode())
+
+    write_whole(spark, path, write)

@@ -17,7 +17,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.checkpoint.dir": str(home / "shared"),
+        "spark.checkpoint.dir": (home / "shared").as_uri(),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home}/derby.log",
         "spark.driver.memory": "4g",

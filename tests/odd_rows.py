@@ -22,7 +22,8 @@ NAMES = [
     "null",
     'Vila "Nova", a \\ d\'Oeste',
     "duas\nlinhas\r\ne\tmais uma",
-    "�",
+    "nul\x00 and\u2028separator",
+    "\ufffd",
     "\U0001f30e",
 ]
 
@@ -219,6 +220,8 @@ READINGS = [
     (5, at(25, micros=-1), at(26, 10), 4, 999, 7, -3, None),
     (6, None, at(21), None, None, None, None, None),
     (-7, at(17), at(16), 99, None, 7, 0, None),
+    (8, datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59), 1, 102, 7, 1, None),
+    (9, datetime(9999, 12, 31, 23, 30), at(5), 1, 102, 7, 1, None),
     (2**62, at(10, 5), at(22), 2**40, 101, 7, 1, None),
     *((10 + n, at(12), at(12), 10, 101, n, n, attrs) for n, attrs in enumerate(ATTRS)),
 ]
@@ -264,7 +267,10 @@ LOG_LINES = [
     ("main.log", log_line(at(25), 40, 404, ABSENT)),
     ("main.log", log_line(at(25), "info", "")),
     ("main.log", log_line(ABSENT, ABSENT, None)),
+    ("main.log", '{"event": "co\\u006enection timed out"}'),
     ("main.log", "{}"),
+    *[("main.log", log_line(datetime(1969, 12, 31, 23, 50), "error"))] * 3,
+    ("main.log", log_line(datetime(9999, 12, 31))),
     (f"{TASK}/attempt=1.log", log_line(at(23, 1), "error")),
     (f"{TASK}/attempt=01.log", log_line(at(23, 2))),
     (f"{TASK}/attempt=9.log", log_line(at(23, 3), "error")),

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nestflow.operators import skew
+from nestflow.operators import joins, skew
 from nestflow.operators.joins import Dimension, DuplicateKeyError, lookup
 from nestflow.operators.skew import SaltedKey
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_text
 
 
 @pytest.fixture
@@ -16,14 +16,19 @@ def facts(spark):
 
 def test_lookup_refuses_a_repeated_key(spark, facts):
     dimension = frame(spark, [(1, "a"), (1, "b")], "key long, label string")
-    with pytest.raises(DuplicateKeyError, match="key 1 occurs 2 times"):
+    with pytest.raises(DuplicateKeyError, match="key 1 occurs more than once"):
         lookup(facts, Dimension(dimension, "key"))
 
 
-def test_lookup_keeps_every_fact_and_lets_null_keys_repeat(spark, facts):
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(1_000, True), (10, False)])
+def test_lookup_keeps_every_fact_and_broadcasts_only_a_small_dimension(
+    spark, as_if_large, monkeypatch, facts, max_bytes, is_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     dimension = frame(spark, [(1, "a"), (None, "b"), (None, "c")], "key long, label string")
     labels = lookup(facts, Dimension(dimension, "key")).select("label")
     assert bag(labels) == {("a",): 101, (None,): 199}
+    assert ("Broadcast" in plan_text(labels)) == is_broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

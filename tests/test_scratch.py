@@ -20,7 +20,7 @@ class SessionWith:
 def test_stages_go_to_fresh_folders_under_the_configured_one(spark):
     stages = [scratch.materialize(spark.range(3, numPartitions=1)) for _ in range(2)]
     (first,), (second,) = (stage.inputFiles() for stage in stages)
-    assert first != second and spark.conf.get("spark.checkpoint.dir") in first
+    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestflow.jobs.summaries import SummaryTable
-from nestflow.operators.sketches import heavy_hitters
+from nestflow.operators.sketches import heavy_hitters, percentiles
 from nestflow.operators.summary import ROW_COUNT, cube, cube_layer, sum_of, summarize
 from nestflow.plans import analytics
 from tests.odd_rows import at
@@ -89,6 +89,13 @@ def test_percentiles_are_amounts_close_to_their_rank(spark, any_dir):
             assert first <= last and first - slack <= quantile * len(amounts) <= last + slack
 
 
+def test_percentiles_keep_their_rank_when_the_sketches_are_full(spark, many_slices):
+    size = 1_000_003
+    shuffled = spark.range(size, numPartitions=7).selectExpr(f"id * 7919 % {size} AS n")
+    found = percentiles(shuffled, [], "n", {"median": 0.5, "tail": 0.99}).first()
+    assert found == pytest.approx((size, 0.5 * size, 0.99 * size), abs=0.001 * size)
+
+
 def assert_heavy(found, counts):
     total, estimates = counts.total(), {row[0]: row.row_estimate for row in found}
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= estimates.keys()
