@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import takewhile
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from nestflow.schemas import FIELD_TYPES, TYPE_NAMES
 from nestflow.scratch import new_folder, unique_name
 from nestflow.storage import qualified
 
+# Loads that run side by side often need the same database.
+_CREATING_DATABASE = Lock()
+
 
 class SchemaMismatchError(ValueError):
     """A table's columns are not the ones that a job expects."""
@@ -25,7 +29,8 @@ def location_clause(spark: SparkSession, path: str) -> str:
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent, by default in the warehouse."""
     placed = location_clause(spark, location) if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {placed}")
+    with _CREATING_DATABASE:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {placed}")
 
 
 def new_database(spark: SparkSession) -> str:

@@ -65,8 +65,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _list_plans(options: argparse.Namespace) -> int:
-    for name, plan in all_plans().items():
-        print(f"{name:34}{inspect.getdoc(plan).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in all_plans().items()}
+    print("".join(f"{name:34}{purpose}\n" for name, purpose in purposes.items()), end="")
     return 0
 
 

@@ -75,8 +75,14 @@ def with_json_paths(
 
     Invalid JSON gives null in all of them; a missing path or a misfit gives null in that one.
     """
-    columns = {
-        name: typed(in_frame(F.col("_frame"), path), data_type)
-        for name, (path, data_type) in paths.items()
-    }
+
+    def at(path: str, data_type: DataType) -> Column:
+        value = in_frame(F.col("_frame"), path)
+        if data_type != TEXT:
+            return typed(value, data_type)
+        # A variant sorts keys and shortens 1.0 to 1, so JSON text is taken from the original.
+        is_plain = F.schema_of_variant(value).isin("STRING", "VOID")
+        return F.when(is_plain, typed(value, TEXT)).when(~is_plain, F.get_json_object(text, path))
+
+    columns = {name: at(*path_and_type) for name, path_and_type in paths.items()}
     return with_column_once(rows, "_frame", parse_framed(text)).withColumns(columns).drop("_frame")

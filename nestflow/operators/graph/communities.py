@@ -1,8 +1,8 @@
 """Communities by greedy merging, each merge raising the graph's modularity.
 
-Every group starts as a community with the members whose home it is. Two communities are worth
-merging if more edges join them than their sizes would give by chance. Many merges happen per
-level, and each level works on the smaller graph of the communities so far.
+Every group starts as a community, and every member starts in its smallest group, its *seat*. Two
+communities are worth merging if more edges join them than their sizes would give by chance. Many
+merges happen per level, and each level works on the smaller graph of the communities so far.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,25 +11,40 @@ from pyspark.sql import functions as F
 from nestflow.operators.graph.membership import GROUP, MEMBER, MembershipGraph, as_vertices
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.skew import SaltedKey
-from nestflow.scratch import materialize, materialize_and_count
+from nestflow.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def _summed(weights: DataFrame) -> DataFrame:
     return weights.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _initial_weights(graph: MembershipGraph) -> DataFrame:
+def _seated_bridges(graph: MembershipGraph) -> DataFrame:
+    """The edges of shared members, each with its member's ``seat``."""
+    bridges = graph.bridges.select(GROUP, MEMBER)
+    smallest = F.min_by(GROUP, F.struct("group_degree", GROUP))
+    seats = graph.by_group.join(bridges, graph.groups).groupBy(MEMBER).agg(smallest.alias("seat"))
+    return materialize(graph.by_member.join(bridges, seats))
+
+
+def _unshared(graph: MembershipGraph) -> DataFrame:
+    """The edges of the members that lie in one group alone."""
+    return graph.members.where("member_degree = 1").select(MEMBER, F.col("home").alias(GROUP))
+
+
+def _initial_weights(graph: MembershipGraph, seated: DataFrame) -> DataFrame:
     """Edge ends between communities, in both directions. An edge within one counts twice."""
-    across = graph.bridges.where(F.col(GROUP) != F.col("home"))
-    return _summed(
-        graph.members.selectExpr("home AS source", "home AS target", "2 AS weight")
-        .union(across.select(GROUP, "home", F.lit(1)))
-        .union(across.select("home", GROUP, F.lit(1)))
+    ends = (
+        _unshared(graph)
+        .select(GROUP, GROUP, F.lit(2))
+        .toDF("source", "target", "weight")
+        .union(seated.select(GROUP, "seat", F.lit(1)))
+        .union(seated.select("seat", GROUP, F.lit(1)))
     )
+    return _summed(ends)
 
 
 def _merges(weights: DataFrame, hubs: SaltedKey, chance: float) -> DataFrame:
-    """The communities (``source``) that join a larger neighbour (``target``) at this level.
+    """The communities (``source``) that join a larger neighbour (``target``), with their ``gain``.
 
     ``chance`` is the number of edges expected between two communities per unit of both volumes.
     """
@@ -62,49 +77,52 @@ def _merges(weights: DataFrame, hubs: SaltedKey, chance: float) -> DataFrame:
     )
     gain_in_crowd = gain(F.col("target_volume") + F.col("crowd") - F.col("source_volume"))
     admitted = (gain_in_crowd > 0) | (F.col("merit") == F.col("best"))
-    return hubs.named("target").join(free, crowds).where(admitted).select("source", "target")
+    merges = hubs.named("target").join(free, crowds).where(admitted)
+    return merges.select("source", "target", "gain")
 
 
 def _relabel(rows: DataFrame, key: SaltedKey, merges: DataFrame) -> DataFrame:
     """Replace each community in the key's column with the one that it joined, if any."""
-    joined = key.join(rows, merges.toDF(key.column, "joined"), "left")
+    joined = key.join(rows, merges.select("source", "target").toDF(key.column, "joined"), "left")
     return joined.withColumn(key.column, F.coalesce("joined", key.column)).drop("joined")
 
 
-def _settled_members(graph: MembershipGraph, groups: DataFrame) -> DataFrame:
-    """Each member with its home's community, or with another in which it has more edges.
+def _settled_members(graph: MembershipGraph, seated: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member with the community of its seat, or with another in which it has more edges.
 
-    A member with several edges at home stays, since it may be what holds that community together.
+    A member with several edges where it sits stays, since it may hold that community together.
     """
     options = (
-        graph.by_group.join(graph.bridges, groups)
+        graph.by_group.join(seated, groups)
         .groupBy(MEMBER, "community_id")
-        .agg(F.count("*").alias("edges"), F.bool_or(F.col(GROUP) == F.col("home")).alias("is_home"))
-        .withColumn("stays", F.col("is_home") & (F.col("edges") > 1))
+        .agg(F.count("*").alias("edges"), F.bool_or(F.col(GROUP) == F.col("seat")).alias("sits"))
+        .withColumn("stays", F.col("sits") & (F.col("edges") > 1))
     )
-    shared = greatest_per_key(options, [MEMBER], ["stays", "edges", "is_home", "community_id"])
-    unshared = graph.members.where(F.col("member_degree") == 1).withColumnRenamed("home", GROUP)
-    return shared.unionByName(graph.by_group.join(unshared, groups), allowMissingColumns=True)
+    shared = greatest_per_key(options, [MEMBER], ["stays", "edges", "sits", "community_id"])
+    unshared = graph.by_group.join(_unshared(graph), groups)
+    return shared.unionByName(unshared, allowMissingColumns=True)
 
 
-def communities(graph: MembershipGraph, resolution: float = 1.0, max_levels: int = 6) -> DataFrame:
+def communities(
+    graph: MembershipGraph, resolution: float = 1.0, tolerance: float = 0.001
+) -> DataFrame:
     """Each vertex (``kind, id``) with its ``community_id``, the id of one of its groups.
 
     A community is always connected. A higher ``resolution`` gives smaller ones, which a very large
-    graph needs because there even one edge beats chance. Merging ends when no merge pays, or after
-    ``max_levels``. The result does not depend on how the rows are partitioned.
+    graph needs because there even one edge beats chance. Merging ends with the first level that
+    adds less than ``tolerance`` to the modularity. The result does not depend on partitioning.
     """
     chance = resolution / max(1, 2 * graph.edge_count)
-    next_weights, group_count = _initial_weights(graph), graph.edge_count
+    seated = _seated_bridges(graph)
+    next_weights, group_count = _initial_weights(graph, seated), graph.edge_count
     groups = graph.groups.select(GROUP, F.col(GROUP).alias("community_id"))
-    for _ in range(max_levels):
+    while True:
         weights, weight_count = materialize_and_count(next_weights)
         hubs = SaltedKey.from_rows(weights, "source", at_most=weight_count)
-        merges, merge_count = materialize_and_count(_merges(weights, hubs, chance))
-        if merge_count == 0:
-            break
+        merges, level = materialize_and_measure(_merges(weights, hubs, chance), gain=F.sum("gain"))
         by_community = SaltedKey.from_rows(groups, "community_id", at_most=group_count)
         groups, group_count = materialize_and_count(_relabel(groups, by_community, merges))
+        if (level["gain"] or 0) <= tolerance * graph.edge_count:
+            return as_vertices(groups, _settled_members(graph, seated, groups), "community_id")
         sources_merged = _relabel(weights, hubs, merges)
         next_weights = _summed(_relabel(sources_merged, hubs.named("target"), merges))
-    return as_vertices(groups, _settled_members(graph, groups), "community_id")

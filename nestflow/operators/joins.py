@@ -57,7 +57,9 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], how: str = "inn
 def chain_join(facts: DataFrame, chain: Sequence[Dimension], how: str = "inner") -> DataFrame:
     """Join the facts through normalised dimensions, each referred to by the one before it.
 
-    The chain is resolved first, so the facts take part in a single join.
+    The chain is resolved from its small end, so each larger table takes part in a single join.
     """
+    if not chain:
+        return facts
     first, *rest = chain
-    return facts.join(star_join(first.rows, rest, how), first.key, how)
+    return facts.join(chain_join(first.rows, rest, how), first.key, how)

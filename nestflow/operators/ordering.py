@@ -53,7 +53,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
-    """Add each slice's row of ``seams`` to the next slice, where it is not marked as ``_own``."""
+    """Lend each slice's one row of ``seams`` to the next slice, where it is not ``_own``."""
     next_slice = F.lead("_slice").over(Window.orderBy("_slice"))
     lent = seams.withColumn("_slice", next_slice).where(F.col("_slice").isNotNull())
     own = sliced.withColumn("_own", F.lit(True))

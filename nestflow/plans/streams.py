@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import new_table_name
 from nestflow.operators.counts import count_by
-from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
+from nestflow.schemas import READING_PAYLOAD
 from nestflow.scratch import new_folder
 from nestflow.sinks.tables import BATCH
 from nestflow.sources.dataset import read_table
@@ -40,11 +40,10 @@ def checkpointed_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history as keyed topic records, to backfill a new consumer.
 
-    A folder stands in for the topic. Readings that lack a required field cannot be published.
+    A folder stands in for the topic.
     """
     history, outbox = replay_table(spark, data_dir, "readings"), new_folder(spark, "outbox")
-    payloads = history.select(*READING_PAYLOAD.names).dropna(subset=READING_REQUIRED)
-    records = to_records(payloads, key="municipio_id")
+    records = to_records(history.select(*READING_PAYLOAD.names), key="municipio_id")
     _run_with_restart(append_to_folder(records, outbox, _new_checkpoint(spark)))
     published = spark.read.schema(records.schema).parquet(outbox)
     return published.selectExpr("string(key) AS msg_key", "string(value) AS msg_value")

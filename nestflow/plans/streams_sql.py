@@ -16,7 +16,7 @@ SELECT municipio_id::VARCHAR AS msg_key,
                    'observed_at', strftime(observed_at, '%Y-%m-%dT%H:%M:%S.%fZ'),
                    'municipio_id', municipio_id, 'indicator_id', indicator_id,
                    'station_id', station_id, 'amount', amount)::VARCHAR AS msg_value
-FROM readings WHERE observed_at IS NOT NULL
+FROM readings
 """
 
 LANDED_MESSAGES = f"SELECT msg_partition, msg_offset, {PAYLOAD_COLUMNS} FROM ({VALID_MESSAGES})"

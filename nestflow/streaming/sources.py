@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from nestflow.operators.binding import bind_objects
 from nestflow.scratch import new_folder
+from nestflow.session import shuffle_partitions
 from nestflow.sources.dataset import read_table, table_path
 from nestflow.sources.files import JSON_LINE_END, read_lines
 from nestflow.sources.inference import column_names, infer_schema, storable
+from nestflow.storage import footprint
 
 REPLAY_BATCHES = 3
-REPLAY_ROWS_PER_FILE = 250_000
+MIN_ROWS_PER_FILE = 10_000
 
 # The raw text of a record in which some value did not suit its column; otherwise null.
 MISFIT_LINE = "_misfit_line"
@@ -45,14 +47,15 @@ def replay_table(
 ) -> DataFrame:
     """Stream all rows of a stored table in about ``batches`` micro-batches.
 
-    A table with enough files is streamed where it lies. A smaller one is first cut into files.
+    A table of many files is streamed where it lies. Any other is first cut into enough files to
+    give each batch several tasks.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(rows.inputFiles())
-    if file_count < max(batches, 2):
-        rows_per_file = min(REPLAY_ROWS_PER_FILE, math.ceil(rows.count() / batches))
+    if footprint(spark, path).files < 2 * batches:
+        rows_per_batch = math.ceil(rows.count() / batches)
+        tasks = max(1, min(shuffle_partitions(spark), rows_per_batch // MIN_ROWS_PER_FILE))
         path = new_folder(spark, name)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
+    files_per_batch = max(1, round(footprint(spark, path).files / batches))
     reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -204,6 +204,7 @@ ATTRS = [
     '{"channel": "\\u0061pp", "device": {"model": "vx", "battery": -1}, "tags": ["a"]}',
     '{"channel": 7, "device": {"model": null, "battery": 0}, "tags": []}',
     '{"Channel": "app", "device": {"battery": 3}, "tags": "a"}',
+    '{"channel": 1.0, "device": {"model": {"b": 1, "a": "é"}, "battery": 1}, "tags": [[true]]}',
     '{"device": {"battery": 20}}',
     '{"device": {"battery": 3}} trailing',
     '[{"device": {"battery": 3}}]',

@@ -113,6 +113,14 @@ def test_communities_split_dense_clusters_that_thin_links_connect(spark, as_if_l
         assert edges[community[str(member)]] == max(edges.values())
 
 
+def test_a_huge_group_does_not_swallow_the_members_of_small_ones(spark):
+    groups = {f"small-{n}": set(range(10 * n, 10 * n + 10)) for n in range(8)}
+    found = communities(graph_of(spark, groups | {"huge": set(range(80))})).collect()
+    seats = {int(row.id): row.community_id for row in found if row.kind == "municipio"}
+    assert all(len({seats[member] for member in members}) == 1 for members in groups.values())
+    assert len(set(seats.values())) > 4
+
+
 def test_import_files_are_standard_csv_whose_edges_end_at_their_nodes(spark, tmp_path):
     rows = [served("1", n, municipio_nome=name) for n, name in enumerate(NAMES)]
     flat, entities = frame(spark, rows, "served_rows"), extract.TERRITORY_ENTITIES

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestflow.operators import joins, skew
+from nestflow.operators.graph.extract import with_outgoing_edges
 from nestflow.operators.joins import Dimension, DuplicateKeyError, lookup
 from nestflow.operators.skew import SaltedKey
+from nestflow.session import session_settings
 from tests.support import bag, frame, plan_text
 
 
@@ -56,3 +58,20 @@ def test_hot_keys_beyond_the_bound_still_join(spark, as_if_large, monkeypatch):
 def test_what_counts_as_hot_follows_the_size_of_the_table(spark):
     thresholds = [skew.hot_key_rows(spark, rows) for rows in (10, 1_600_000, 10**12)]
     assert thresholds == [skew.MIN_HOT_KEY_ROWS, 100_000, skew.DEFAULT_HOT_KEY_ROWS]
+
+
+def test_spark_can_split_the_skewed_joins_that_are_not_salted(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    edges = spark.range(30_000, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, id, 1) AS id", "IF(id % 3 = 0, 'a', 'b') AS kind", "xxhash64(id) AS to_id"
+    )
+    vertices = frame(spark, [(1, "b"), (2, "a"), (3, "a")], "id long, kind string")
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, small_scale):
+        looked_up = lookup(edges, Dimension(vertices, "id"))
+        for joined in (looked_up, with_outgoing_edges(vertices, edges)):
+            joined.collect()
+            assert "skew=true" in plan_text(joined)
