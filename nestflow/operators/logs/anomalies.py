@@ -56,29 +56,34 @@ def score_hours(counts: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add what was usual for each hour, how far the hour is from it, and a verdict.
 
     ``usual_lines`` is the logger's median for that hour of the day, and ``usual_error_rate`` its
-    overall rate. The scores are in units of the logger's own scatter, so a bursty logger needs a
-    larger departure than a steady one. ``anomaly`` is 'error_surge', 'volume_surge' or
+    rate outside incidents. The scores are in units of the logger's own scatter, so a bursty logger
+    needs a larger departure than a steady one. ``anomaly`` is 'error_surge', 'volume_surge' or
     'volume_drop' for the first score to reach ``threshold``, and null for an ordinary hour.
     """
     of_logger = Window.partitionBy("logger")
     same_time_of_day = Window.partitionBy("logger", F.hour("hour_start"))
     lines, errors = F.col("line_count"), F.col("error_count")
 
-    def in_own_scatter(deviation: Column) -> Column:
-        scatter = F.percentile(F.abs(deviation), SPREAD_QUANTILE).over(of_logger)
-        return deviation / F.greatest(scatter / SPREAD_QUANTILE_SIGMAS, F.lit(1.0))
-
-    habits = {
-        "usual_lines": F.median(lines).over(same_time_of_day),
-        "usual_error_rate": F.sum(errors).over(of_logger) / F.sum(lines).over(of_logger),
-    }
-    scores = {
-        "volume_score": in_own_scatter(_deviation(lines, F.col("usual_lines"))),
-        "error_score": in_own_scatter(_deviation(errors, lines * F.col("usual_error_rate"))),
-    }
+    def score(observed: Column, expected: Column) -> Column:
+        # Hours that are idle as usual say nothing about how much a working logger varies.
+        is_working = (lines > 0) | (F.col("usual_lines") > 0)
+        deviation = _deviation(observed, expected)
+        spread = F.percentile(F.when(is_working, F.abs(deviation)), SPREAD_QUANTILE).over(of_logger)
+        return deviation / F.greatest(spread / SPREAD_QUANTILE_SIGMAS, F.lit(1.0))
+
+    def with_error_score(hours: DataFrame, is_usual: Column) -> DataFrame:
+        usual_totals = (F.sum(F.when(is_usual, count)).over(of_logger) for count in (errors, lines))
+        rated = hours.withColumn("usual_error_rate", F.try_divide(*usual_totals))
+        return rated.withColumn("error_score", score(errors, lines * F.col("usual_error_rate")))
+
+    hours = counts.withColumn("usual_lines", F.median(lines).over(same_time_of_day))
+    hours = hours.withColumn("volume_score", score(lines, F.col("usual_lines")))
+    # Incidents inflate the overall rate, so it is taken again without the hours that it flags.
+    hours = with_error_score(hours, F.lit(True))
+    hours = with_error_score(hours, F.col("error_score") < threshold)
     anomaly = (
         F.when(F.col("error_score") >= threshold, "error_surge")
         .when(F.col("volume_score") >= threshold, "volume_surge")
         .when(F.col("volume_score") <= -threshold, "volume_drop")
     )
-    return counts.withColumns(habits).withColumns(scores).withColumn("anomaly", anomaly)
+    return hours.withColumn("anomaly", anomaly)

@@ -92,3 +92,12 @@ def test_planted_anomalies_are_flagged_and_the_daily_rhythm_is_not(spark, tmp_pa
     hours = logs.log_volume_anomalies(spark, logs_of(tmp_path, lines)).collect()
     assert {row.hour_start: row.anomaly for row in hours if row.anomaly} == planted
     assert sum(row.line_count for row in hours) == len(lines)
+
+
+def test_bursts_are_no_anomaly_for_a_logger_that_always_works_in_bursts(spark, tmp_path):
+    runs = [at(1) + timedelta(hours=17 * n) for n in range(20)]
+    lines = [log_line(hour) for n, hour in enumerate(runs) for _ in range(20 + n % 5)]
+    lines += [log_line(runs[7], "error")] * 30
+    hours = logs.log_volume_anomalies(spark, logs_of(tmp_path, lines)).collect()
+    assert {row.hour_start: row.anomaly for row in hours if row.anomaly} == {runs[7]: "error_surge"}
+    assert {row.usual_error_rate for row in hours} == {0}
