@@ -1,18 +1,20 @@
 """Upserts into stored tables. Each can be run again, also after a stop midway, with no effect."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.catalog import set_table_property, table_properties
 from nestflow.operators.counts import count_by
+from nestflow.operators.joins import broadcast_if_small, row_bytes
 from nestflow.operators.messages import VALID, decode
 from nestflow.operators.nested import serving_rows
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.versions import latest_documents, latest_sightings
 from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
-from nestflow.scratch import materialize
+from nestflow.scratch import materialize, materialize_and_measure
 from nestflow.sinks.tables import (
     create_sharded,
     read_sharded,
@@ -50,11 +52,18 @@ def create_history_table(readings: DataFrame, table: str) -> None:
     create_sharded(readings, table, f"reading_id DIV {ids_per_shard}", shards)
 
 
-def _replace_keys(table: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Remove the table's rows that have one of the ``keys``, and add ``rows``."""
-    rewrite_shards(
-        table, keys, lambda current: current.join(keys, keys.columns, "anti").unionByName(rows)
-    )
+def _replace_keys(
+    table: str, changes: DataFrame, key: str, rows_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the table's rows that have a ``key`` of ``changes`` with ``rows_of`` those changes.
+
+    The changes are stored first, since they may come from the table, and returned.
+    """
+    changes, measured = materialize_and_measure(changes, key_bytes=F.sum(row_bytes(key)))
+    keys = broadcast_if_small(changes.select(key), measured["key_bytes"])
+    new_rows = rows_of(changes)
+    rewrite_shards(table, changes, lambda old: old.join(keys, key, "anti").unionByName(new_rows))
+    return changes
 
 
 def upsert_documents(documents: DataFrame, table: str) -> None:
@@ -62,8 +71,8 @@ def upsert_documents(documents: DataFrame, table: str) -> None:
 
     A new id is inserted, and a latest document without members removes its agglomeration.
     """
-    latest = materialize(latest_documents(documents))
-    _replace_keys(table, latest.select(F.col("id").alias("aglomeracao_id")), serving_rows(latest))
+    latest = latest_documents(documents).withColumn("aglomeracao_id", F.col("id"))
+    _replace_keys(table, latest, "aglomeracao_id", serving_rows)
 
 
 def merge_registry(documents: DataFrame, table: str) -> DataFrame:
@@ -79,14 +88,14 @@ def merge_registry(documents: DataFrame, table: str) -> DataFrame:
     merged = {name: F.coalesce(F.col("seen")[name], F.col(name)) for name in tracked}
     differs = ~F.struct(*merged.values()).eqNullSafe(F.struct(*tracked))
     outcome = F.when(F.col("known").isNull(), "inserted").when(differs, "updated")
-    changes = materialize(
+    changes = (
         matched.withColumn("outcome", outcome)
         .where(F.col("outcome").isNotNull())
         .withColumns(merged)
         .select(*registry.columns, "outcome")
     )
-    _replace_keys(table, changes.select("municipio_id"), changes.drop("outcome"))
-    return changes.select("municipio_id", "outcome")
+    applied = _replace_keys(table, changes, "municipio_id", lambda rows: rows.drop("outcome"))
+    return applied.select("municipio_id", "outcome")
 
 
 def merge_messages(messages: DataFrame, table: str, rejects: str) -> None:

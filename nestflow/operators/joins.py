@@ -8,7 +8,7 @@ is a total, summarise the facts by their join keys first: a hot key then joins a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The size, as JSON, up to which a dimension is sent to every executor.
@@ -26,19 +26,29 @@ class Dimension(NamedTuple):
     key: str
 
 
+def row_bytes(*columns: str) -> Column:
+    """The size of a row's columns, in the measure that :func:`broadcast_if_small` takes."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None) -> DataFrame:
+    """Mark rows for broadcast if their summed :func:`row_bytes` allows it. No rows sum to null."""
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def checked(dimension: Dimension) -> tuple[DataFrame, int]:
     """The dimension's rows, marked for broadcast if they are small enough, and their number.
 
     Raises if a key repeats. Rows with a null key match nothing and are left out.
     """
     rows, key = dimension.rows.dropna(subset=dimension.key), dimension.key
-    sized = rows.select(key, F.octet_length(F.to_json(F.struct("*"))).alias("_size"))
+    sized = rows.select(key, row_bytes("*").alias("_size"))
     per_key = sized.groupBy(key).agg(F.count("*").alias("_rows"), F.sum("_size").alias("_size"))
     repeated_key = F.min(F.when(F.col("_rows") > 1, F.col(key)))
     repeated, size, count = per_key.agg(repeated_key, F.sum("_size"), F.count("*")).first()
     if repeated is not None:
         raise DuplicateKeyError(f"{key} {repeated!r} occurs more than once in the dimension")
-    return (F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows), count
+    return broadcast_if_small(rows, size), count
 
 
 def lookup(facts: DataFrame, dimension: Dimension) -> DataFrame:

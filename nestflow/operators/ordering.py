@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestflow.scratch import materialize, materialize_and_count
+from nestflow.session import shuffle_partitions
 
 # Up to this many rows are numbered by one task; more are numbered slice by slice.
 FEW_ROWS = 10_000
@@ -57,7 +58,9 @@ def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
     next_slice = F.lead("_slice").over(Window.orderBy("_slice"))
     lent = seams.withColumn("_slice", next_slice).where(F.col("_slice").isNotNull())
     own = sliced.withColumn("_own", F.lit(True))
-    return own.unionByName(lent.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    both = own.unionByName(lent.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    # Hashing the slices would give some tasks several of them and others none.
+    return both.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
 def number_per_key(
