@@ -12,11 +12,16 @@ EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 
 
-def time_literal(moment: datetime) -> Column:
-    """A constant time; a naive one means UTC. ``lit`` would read it in the machine's zone."""
+def time_sql(moment: datetime) -> str:
+    """A time as a Spark SQL literal; a naive one means UTC."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
+def time_literal(moment: datetime) -> Column:
+    """A constant time. ``lit`` would read a naive one in the machine's zone."""
+    return F.expr(time_sql(moment))
 
 
 def epoch_micros(time: Column) -> Column:

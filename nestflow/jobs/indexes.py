@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from nestflow.functions.columns import any_of
 from nestflow.operators.counts import count_by
 from nestflow.operators.ordering import first_rows
-from nestflow.operators.search import Keywords, distinct_terms, term_postings
+from nestflow.operators.search import (
+    Keywords,
+    bm25,
+    collection_figures,
+    distinct_terms,
+    term_postings,
+)
 from nestflow.operators.skew import SaltedKey
 
 
@@ -56,6 +62,11 @@ class TermIndex:
         """The table of each ``term`` with its ``doc_count``."""
         return f"{self.table}_terms"
 
+    @property
+    def lengths_table(self) -> str:
+        """The table of each ``doc_id`` with its ``length`` in tokens."""
+        return f"{self.table}_lengths"
+
     def build(self, documents: DataFrame) -> None:
         """Index ``doc_id, text``.
 
@@ -67,6 +78,12 @@ class TermIndex:
         terms = count_by(self.spark.table(self.table), ["term"], "doc_count")
         terms.sortWithinPartitions("term").write.format("parquet").saveAsTable(self.terms_table)
 
+    def build_lengths(self) -> None:
+        """Add the document lengths, which only :meth:`relevance` needs."""
+        postings = self.spark.table(self.table)
+        lengths = postings.groupBy("doc_id").agg(F.sum("term_count").alias("length"))
+        lengths.write.format("parquet").saveAsTable(self.lengths_table)
+
     def entries(self) -> DataFrame:
         """All postings, each with the ``doc_count`` of its term."""
         terms = self.spark.table(self.terms_table)
@@ -84,3 +101,20 @@ class TermIndex:
             .where(F.col("matched") >= (len(terms) if keywords.match_all else 1))
         )
         return first_rows(hits.drop("matched"), [F.desc("score"), F.asc("doc_id")], k, "ranking")
+
+    def relevance(self, terms: Sequence[str]) -> DataFrame:
+        """The terms ``matched`` and the BM25 ``score`` of each document that holds a term."""
+        is_wanted = F.col("term").isin(distinct_terms(terms))
+        lengths = self.spark.table(self.lengths_table)
+        collection = lengths.agg(*collection_figures().values()).first()
+        doc_counts = self.spark.table(self.terms_table).where(is_wanted).collect()
+        holders = F.create_map(*(F.lit(value) for row in doc_counts for value in row))
+        of_term = holders.cast("map<string, bigint>")[F.col("term")]
+        score = bm25(F.col("term_count"), F.col("length"), of_term, *collection)
+        return (
+            self.spark.table(self.table)
+            .where(is_wanted)
+            .join(lengths, "doc_id")
+            .groupBy("doc_id")
+            .agg(F.count("*").cast("int").alias("matched"), F.sum(score).alias("score"))
+        )

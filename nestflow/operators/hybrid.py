@@ -2,29 +2,29 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from nestflow.functions.times import time_literal
+from nestflow.functions.columns import quoted
+from nestflow.functions.times import time_sql
 
 
-def hybrid(history: DataFrame, live: DataFrame, time: str, boundary: datetime) -> DataFrame:
-    """History before ``boundary`` and live rows from then on, so an overlap is served once.
+def create_hybrid_view(
+    spark: SparkSession, name: str, history: str, live: str, time: str, boundary: datetime
+) -> DataFrame:
+    """Serve the table ``history`` before ``boundary`` and ``live`` from then on, as one view.
 
-    Rows without a time come from history only. The result has ``side`` ('history' or 'live') and
-    the columns that both inputs have.
+    An overlap of the two is thus served once, and rows without a ``time`` come from history only.
+    The view has ``side`` ('history' or 'live') and the columns that both tables have. It follows
+    them as they grow, and creating it again moves the boundary. It is kept in the catalog if
+    ``name`` has a database, and otherwise lasts as long as the session.
     """
-    shared = [name for name in history.columns if name in live.columns]
-    is_recent = F.col(time) >= time_literal(boundary)
-    earlier = history.where(~is_recent | F.col(time).isNull())
-    return earlier.select(F.lit("history").alias("side"), *shared).unionByName(
-        live.where(is_recent).select(F.lit("live").alias("side"), *shared)
+    in_live = spark.table(live).columns
+    shared = ", ".join(quoted(c) for c in spark.table(history).columns if c in in_live)
+    time, cut = quoted(time), time_sql(boundary)
+    spark.sql(
+        f"""CREATE OR REPLACE {"VIEW" if "." in name else "TEMPORARY VIEW"} {name} AS
+        SELECT 'history' AS side, {shared} FROM {history} WHERE {time} < {cut} OR {time} IS NULL
+        UNION ALL
+        SELECT 'live' AS side, {shared} FROM {live} WHERE {time} >= {cut}"""
     )
-
-
-def register_hybrid(
-    name: str, history: DataFrame, live: DataFrame, time: str, boundary: datetime
-) -> DataFrame:
-    """Make :func:`hybrid` queryable under ``name``. Registering it again moves the boundary."""
-    hybrid(history, live, time, boundary).createOrReplaceTempView(name)
-    return history.sparkSession.table(name)
+    return spark.table(name)

@@ -4,7 +4,6 @@ The searches count terms within each row, so they shuffle no tokens. For searche
 repeated often, see :mod:`nestflow.jobs.indexes`.
 """
 
-import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -65,10 +64,19 @@ def keyword_search(documents: DataFrame, searches: Mapping[str, Keywords], k: in
     return best.select("search", "doc_id", "score", "ranking")
 
 
-def bm25_weight(count: Column, length: Column, mean_length: float) -> Column:
-    """What ``count`` occurrences of a term are worth in a document of ``length`` tokens."""
+def bm25(count: Column, length: Column, holders: Column, size: int, mean_length: float) -> Column:
+    """What ``count`` occurrences of a term are worth in a document of ``length`` tokens.
+
+    The collection has ``size`` documents with tokens, and ``holders`` of them hold the term.
+    """
+    rarity = F.log(1 + (size - holders + 0.5) / (holders + 0.5))
     damping = BM25_K1 * (1 - BM25_B + BM25_B * length / mean_length)
-    return (BM25_K1 + 1) * count / (count + damping)
+    return rarity * (BM25_K1 + 1) * count / (count + damping)
+
+
+def collection_figures() -> dict[str, Column]:
+    """The aggregates, over each document's ``length``, that :func:`bm25` takes."""
+    return {"size": F.count("*"), "mean_length": F.coalesce(F.avg("length"), F.lit(1.0))}
 
 
 def bm25_search(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -85,15 +93,13 @@ def bm25_search(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
     counted, collection = materialize_and_measure(
         counted.where(F.col("length") > 0),
-        size=F.count("*"),
-        mean_length=F.coalesce(F.avg("length"), F.lit(1.0)),
+        **collection_figures(),
         **{name: F.count_if(F.col(name) > 0) for name in columns},
     )
+    holders = {name: collection.pop(name) for name in columns}
 
     def term_score(name: str) -> Column:
-        holding = collection[name]
-        rarity = math.log(1 + (collection["size"] - holding + 0.5) / (holding + 0.5))
-        return rarity * bm25_weight(F.col(name), F.col("length"), collection["mean_length"])
+        return bm25(F.col(name), F.col("length"), F.lit(holders[name]), **collection)
 
     matched = reduce(operator.add, ((F.col(name) > 0).cast("int") for name in columns))
     score = reduce(operator.add, map(term_score, columns))

@@ -10,7 +10,7 @@ from nestflow.functions.times import time_literal
 from nestflow.jobs.summaries import SummaryTable
 from nestflow.operators import joins, sketches
 from nestflow.operators.binding import with_json_paths
-from nestflow.operators.hybrid import register_hybrid
+from nestflow.operators.hybrid import create_hybrid_view
 from nestflow.operators.joins import Dimension
 from nestflow.operators.messages import live_readings
 from nestflow.operators.summary import (
@@ -146,9 +146,11 @@ def hybrid_table(
     spark: SparkSession, data_dir: str, boundary: datetime = HYBRID_BOUNDARY
 ) -> DataFrame:
     """Serve history before a boundary and the live topic after it as one view."""
-    history = read_table(spark, data_dir, "readings")
-    live = live_readings(read_for_parsing(spark, data_dir, "topic_messages")).drop("received_at")
-    return register_hybrid(HYBRID_VIEW, history, live, "observed_at", boundary)
+    history, live = f"{HYBRID_VIEW}_history", f"{HYBRID_VIEW}_live"
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    read_table(spark, data_dir, "readings").createOrReplaceTempView(history)
+    live_readings(messages).drop("received_at").createOrReplaceTempView(live)
+    return create_hybrid_view(spark, HYBRID_VIEW, history, live, "observed_at", boundary)
 
 
 def hybrid_state_dashboard(

@@ -57,6 +57,15 @@ def indexed_keyword_search(
     return _new_term_index(spark, data_dir).search(Keywords(all_of.split()), k)
 
 
+def indexed_relevance_search(
+    spark: SparkSession, data_dir: str, query: str = "the with con"
+) -> DataFrame:
+    """Build the term index and score documents by BM25 from it, without the texts."""
+    index = _new_term_index(spark, data_dir)
+    index.build_lengths()
+    return index.relevance(query.split())
+
+
 def inverted_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the municipalities by state, zone and terrain, and answer lookups from the index."""
     index = ValueIndex(spark, new_table_name(spark, "municipio_index"), "municipio_id")

@@ -97,6 +97,7 @@ STATED_IN_SQL = {
     search.relevance_ranked_search: search_sql.BM25_SCORES,
     search.search_index_build: search_sql.TERM_POSTINGS,
     search.indexed_keyword_search: search_sql.BEST_MATCHES_OF_ALL_TERMS,
+    search.indexed_relevance_search: search_sql.BM25_SCORES,
     search.inverted_index_lookup: search_sql.MUNICIPIOS_PER_LOOKUP,
     logs.logs_to_table: logs_sql.TYPED_LOG_LINES,
     logs.log_phrase_search: logs_sql.TIMED_OUT_CONNECTIONS,

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from nestflow.operators.hybrid import create_hybrid_view
 from nestflow.operators.messages import live_readings
 from nestflow.plans import streams_sql
 from nestflow.schemas import READING_PAYLOAD, TABLES
@@ -159,6 +160,21 @@ def test_landed_and_rejected_messages_add_up(spark, database, tmp_path):
     assert dict(spark.table(f"{table}_rejects").select("msg_value", "verdict").collect()) == bad
 
 
+def test_a_hybrid_view_follows_the_live_table(spark, database, tmp_path):
+    history, live, view = (f"{database}.{name}" for name in ("history", "live", "hybrid"))
+    stored = [{"reading_id": 1, "observed_at": at(24)}, {"reading_id": 2, "observed_at": at(26)}]
+    frame(spark, stored, "readings").write.saveAsTable(history)
+    feed = Feed(spark, tmp_path, "topic_messages")
+    job = readings.land_messages(feed.stream, live, feed.checkpoint)
+    create_hybrid_view(spark, view, history, live, "observed_at", at(25))
+    expected = {("history", 1): 1}
+    for reading_id in (2, 3):
+        feed.add((reading_id, 0, at(26), None, None, payload(reading_id)))
+        job.drain()
+        expected["live", reading_id] = 1
+        assert bag(spark.table(view).select("side", "reading_id")) == expected
+
+
 def test_a_later_value_that_does_not_suit_the_inferred_type_still_lands(spark, database, tmp_path):
     inbox, table = write_files(tmp_path / "in", a='{"n": 1, "s": "a"}\n{"cut'), f"{database}.found"
     job = sinks.append_to_table(read_json_folder(spark, inbox), table, f"{tmp_path}/checkpoint")
