@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from nestflow.functions.columns import quoted, sql_string
 from nestflow.schemas import FIELD_TYPES, TYPE_NAMES
 from nestflow.scratch import new_folder, unique_name
-from nestflow.storage import qualified
+from nestflow.storage import locate
 
 # Loads that run side by side often need the same database.
 _CREATING_DATABASE = Lock()
@@ -23,7 +23,7 @@ class SchemaMismatchError(ValueError):
 
 def location_clause(spark: SparkSession, path: str) -> str:
     """The SQL that places a table. The catalog would look for a relative path in its warehouse."""
-    return f"LOCATION {sql_string(qualified(spark, path))}"
+    return f"LOCATION {sql_string(locate(spark, path).qualified())}"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:

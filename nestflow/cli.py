@@ -21,7 +21,7 @@ from nestflow.sinks.destinations import Destination, Uploads
 from nestflow.sinks.upload import BATCH_CONFIG, IngestEndpoint
 from nestflow.sources.dataset import read_table, table_path
 from nestflow.sources.rest import fetch, requests_for
-from nestflow.storage import path_exists
+from nestflow.storage import locate
 from nestflow.transport import Transport, network_transport
 
 # The exit status of a job that finished but had to set some of its input aside.
@@ -79,7 +79,7 @@ def _run_plan(options: argparse.Namespace) -> int:
 def _run_sql(options: argparse.Namespace) -> int:
     spark = _session(options)
     for name in TABLES if options.data_dir else ():
-        if path_exists(spark, table_path(options.data_dir, name)):
+        if locate(spark, table_path(options.data_dir, name)).exists():
             read_table(spark, options.data_dir, name).createOrReplaceTempView(name)
     return _deliver(spark.sql(options.statement, dict(options.set)), options)
 

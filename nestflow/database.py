@@ -1,14 +1,16 @@
 """A SQL database behind JDBC: its address, its dialect and the statements that carry no rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from nestflow.scratch import new_folder
 from nestflow.session import runs_in_one_process
-from nestflow.storage import qualified
+from nestflow.storage import locate
 
 JDBC_SETTINGS = "spark.nestflow.jdbc"
 JDBC_URL_SETTING = f"{JDBC_SETTINGS}.url"
@@ -53,11 +55,16 @@ _DIALECTS = {
 
 @dataclass(frozen=True)
 class SqlDatabase:
-    """A JDBC URL and the options of Spark's JDBC source, such as ``user`` and ``password``."""
+    """A JDBC URL and the options of Spark's JDBC source, such as ``user`` and ``password``.
+
+    That source only moves rows, so other statements go through a connection in the session's JVM.
+    A Spark Connect client has none, and gives ``open_client`` to open a DB-API connection instead.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     custom_dialect: Dialect | None = None
+    open_client: Callable[[], Any] | None = field(default=None, repr=False)
 
     @property
     def dialect(self) -> Dialect:
@@ -70,17 +77,21 @@ class SqlDatabase:
         return ".".join(mark + part.replace(mark, mark * 2) + mark for part in name.split("."))
 
     def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run a statement that returns no rows.
+        """Run a statement that returns no rows."""
+        if self.open_client is None:
+            self._execute_in_jvm(spark, statement)
+            return
+        try:
+            with closing(self.open_client()) as connection:
+                connection.cursor().execute(statement)
+                connection.commit()
+        except Exception as error:
+            raise SqlError(str(error)) from error
 
-        Spark's JDBC source only moves rows, so this opens a connection in the session's JVM.
-        Override it to send statements through a Python client instead.
-        """
+    def _execute_in_jvm(self, spark: SparkSession, statement: str) -> None:
         try:
-            connection = self._connect(spark)
-            try:
+            with closing(self._connect(spark)) as connection:
                 connection.createStatement().executeUpdate(statement)
-            finally:
-                connection.close()
         except Py4JJavaError as error:
             cause = error.java_exception
             if "getSQLState" not in dir(cause):
@@ -118,7 +129,7 @@ def configured_database(spark: SparkSession) -> SqlDatabase:
     if spark.conf.get(JDBC_URL_SETTING, None) or not runs_in_one_process(spark):
         return named_database(spark)
     if spark.conf.get(_EMBEDDED_URL_SETTING, None) is None:
-        scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition(":")
+        scheme, _, folder = locate(spark, new_folder(spark, "database")).qualified().partition(":")
         if scheme != "file":
             return named_database(spark)
         spark.conf.set(_EMBEDDED_URL_SETTING, f"jdbc:derby:{folder};create=true")

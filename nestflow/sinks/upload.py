@@ -11,12 +11,12 @@ from dataclasses import dataclass, field
 from urllib.parse import parse_qs, urlencode, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.functions.json_values import row_as_json
+from nestflow.storage import ArrowPath, draft_beside
 from nestflow.transport import FIRST_ERROR_STATUS, Request, Response, Transport, network_transport
 
 # The wire format of the ingest endpoint.
@@ -108,13 +108,6 @@ def upload_ndjson(rows: DataFrame, endpoint: IngestEndpoint, load_id: str | None
     return lines.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
-def _file_system(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop-style address."""
-    if urlsplit(address).scheme in ("", "file"):
-        return fs.LocalFileSystem(), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 @dataclass(frozen=True)
 class UploadFolder:
     """A transport that stands in for the endpoint: it saves each upload in a shared folder.
@@ -126,13 +119,9 @@ class UploadFolder:
 
     def saved_for(self, table: str) -> str:
         """The folder with the uploads for a table, created if there are none yet."""
-        return self._folder(table + TABLE_SUFFIX)
-
-    def _folder(self, name: str) -> str:
-        address = f"{self.root}/{name}"
-        files, path = _file_system(address)
-        files.create_dir(path)
-        return address
+        folder = f"{self.root}/{table}{TABLE_SUFFIX}"
+        ArrowPath(folder).make_folder()
+        return folder
 
     def __call__(self, request: Request) -> Response:
         boundary = request.headers.get("Content-Type", "").partition("boundary=")[2]
@@ -140,9 +129,8 @@ class UploadFolder:
         if not boundary or not request.body.startswith(opening):
             return Response(400, b"Expected a multipart upload with the part 'file'")
         (table,) = parse_qs(urlsplit(request.url).query)[TABLE_PARAMETER]
-        files, folder = _file_system(self._folder(table))
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(hidden) as saved:
-            saved.write(request.body[len(opening) : -len(closing)])
-        files.move(hidden, f"{folder}/{request.headers[KEY_HEADER]}.json")
+        saved = f"{self.root}/{table}/{request.headers[KEY_HEADER]}.json"
+        draft = ArrowPath(draft_beside(saved))
+        draft.write_bytes(request.body[len(opening) : -len(closing)])
+        draft.rename(ArrowPath(saved))
         return Response(200)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestflow.schemas import TABLES
 from nestflow.session import shuffle_partitions
-from nestflow.storage import footprint
+from nestflow.storage import locate
 
 # Parsing this many compressed bytes is worth a task of its own.
 PARSE_BYTES_PER_TASK = 128 * 1024
@@ -29,7 +29,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     A Parquet file splits only between row groups, so a table of a few modest files would leave
     most cores idle. Such a table is dealt out evenly first. A larger one is never shuffled.
     """
-    rows, stored = read_table(spark, data_dir, name), footprint(spark, table_path(data_dir, name))
+    rows = read_table(spark, data_dir, name)
+    stored = locate(spark, table_path(data_dir, name)).footprint()
     scan_tasks = max(stored.files, stored.size // ROW_GROUP_BYTES)
     useful_tasks = min(shuffle_partitions(spark), stored.size // PARSE_BYTES_PER_TASK)
     return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows

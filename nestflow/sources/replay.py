@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.scratch import new_folder
-from nestflow.storage import make_folder, path_exists, publish
+from nestflow.storage import locate, publish
 from nestflow.transport import Request, Response
 
 # How to read restored CSV files: they hold records only, and only a line feed ends one.
@@ -51,8 +51,9 @@ def deliver_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator
     outbox = new_folder(spark, "outbox")
     dealt = lines.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").text(outbox)
-    make_folder(spark, inbox)
+    locate(spark, inbox).make_folder()
     for number in range(deliveries):
-        if path_exists(spark, files := f"{outbox}/delivery={number}"):
+        files = f"{outbox}/delivery={number}"
+        if locate(spark, files).exists():
             publish(spark, files, f"{inbox}/delivery-{number}")
         yield number

@@ -1,15 +1,19 @@
-"""Housekeeping on any file system that the session can reach. No rows pass through here.
+"""Housekeeping in shared storage. No rows pass through here.
 
-The DataFrame API cannot test for a path or write a marker without running a job, so these
-helpers use the Hadoop file system of the session's JVM.
+The DataFrame API cannot test for a path or write a marker without running a job. A classic session
+does it with its own Hadoop file system. A Spark Connect client has no JVM and uses Arrow's, so it
+must itself have access to the storage.
 """
 
+import os
 import uuid
 from collections.abc import Callable
 from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession, is_remote
 
 
 class Footprint(NamedTuple):
@@ -19,63 +23,107 @@ class Footprint(NamedTuple):
     size: int
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+class HadoopPath:
+    """A path as the session's JVM sees it."""
 
+    def __init__(self, spark: SparkSession, address: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(address)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def _locate(spark: SparkSession, path: str):
-    located = _hadoop_path(spark, path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    def qualified(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._path)
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute address of a path, with its scheme."""
-    files, located = _locate(spark, path)
-    return files.makeQualified(located).toString()
+    def footprint(self) -> Footprint:
+        """Measure the file or folder."""
+        summary = self._files.getContentSummary(self._path)
+        return Footprint(summary.getFileCount(), summary.getLength())
 
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    files, located = _locate(spark, path)
-    return files.exists(located)
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file, and its folder if need be."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(content)
 
+    def rename(self, target: "HadoopPath") -> None:
+        """Move the file or folder within its file system."""
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.qualified()} to {target.qualified()}")
 
-def footprint(spark: SparkSession, path: str) -> Footprint:
-    """Measure a file or folder without fetching the names of its files."""
-    files, located = _locate(spark, path)
-    summary = files.getContentSummary(located)
-    return Footprint(summary.getFileCount(), summary.getLength())
 
+class ArrowPath:
+    """The same operations from a Python process, be it a Spark Connect client or a task."""
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    files, located = _locate(spark, path)
-    files.mkdirs(located)
+    def __init__(self, address: str):
+        if urlsplit(address).scheme in ("", "file"):
+            self._files = fs.LocalFileSystem()
+            self._path = os.path.abspath(address.removeprefix("file:"))
+            self._address = f"file:{self._path}"
+        else:
+            self._files, self._path = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+            self._address = address
+
+    def qualified(self) -> str:
+        return self._address
+
+    def exists(self) -> bool:
+        return self._files.get_file_info(self._path).type != fs.FileType.NotFound
+
+    def footprint(self) -> Footprint:
+        entries = [self._files.get_file_info(self._path)]
+        if not entries[0].is_file:
+            entries = self._files.get_file_info(fs.FileSelector(self._path, recursive=True))
+        sizes = [entry.size for entry in entries if entry.is_file]
+        return Footprint(len(sizes), sum(sizes))
+
+    def make_folder(self) -> None:
+        self._files.create_dir(self._path)
+
+    def write_bytes(self, content: bytes) -> None:
+        self._files.create_dir(self._path.rpartition("/")[0])
+        with self._files.open_output_stream(self._path, compression=None) as stream:
+            stream.write(content)
+
+    def rename(self, target: "ArrowPath") -> None:
+        self._files.move(self._path, target._path)
+
+
+def locate(spark: SparkSession, address: str) -> HadoopPath | ArrowPath:
+    """The file or folder at an address."""
+    return ArrowPath(address) if is_remote() else HadoopPath(spark, address)
+
+
+def draft_beside(path: str) -> str:
+    """A fresh address in the same folder. Scans skip it, for its leading underscore."""
+    folder, slash, _ = path.rpartition("/")
+    return f"{folder}{slash}_draft_{uuid.uuid4().hex}"
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file or folder its final name, so that readers never see it half written."""
-    files, located = _locate(spark, path)
-    if files.exists(located) or not files.rename(_hadoop_path(spark, draft), located):
-        raise OSError(f"Could not publish {draft} as {path}")
+    """Give a finished file or folder its final name, which must be free."""
+    target = locate(spark, path)
+    if target.exists():
+        raise FileExistsError(f"Could not publish {draft} as {path}")
+    locate(spark, draft).rename(target)
 
 
 def write_whole(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` make a new file or folder that appears at ``path`` whole or not at all.
 
-    It writes to a fresh draft, which scans skip, so what a crashed try left is never mixed in.
+    It writes to a draft of its own, so what a crashed try left behind is never mixed in.
     """
-    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    draft = draft_beside(path)
     write(draft)
     publish(spark, draft, path)
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """:func:`write_whole` for a short text."""
-
-    def write(draft: str) -> None:
-        files, located = _locate(spark, draft)
-        with closing(files.create(located)) as stream:
-            stream.write(text.encode())
-
-    write_whole(spark, path, write)
+    write_whole(spark, path, lambda draft: locate(spark, draft).write_bytes(text.encode()))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nestflow.session import session_settings
-from nestflow.storage import qualified
+from nestflow.storage import locate
 
 _POLL_SECONDS = 0.02
 
@@ -61,7 +61,7 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         """The library's choices, wherever the session has made none."""
-        is_mounted = qualified(self.spark, self.checkpoint).startswith("file:")
+        is_mounted = locate(self.spark, self.checkpoint).qualified().startswith("file:")
         choices = _STATE_ON_DISK | (_MOUNTED_CHECKPOINT if is_mounted else {})
         return {key: self.spark.conf.get(key, None) or value for key, value in choices.items()}
 

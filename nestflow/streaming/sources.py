@@ -12,7 +12,7 @@ from nestflow.session import shuffle_partitions
 from nestflow.sources.dataset import read_table, table_path
 from nestflow.sources.files import JSON_LINE_END, read_lines
 from nestflow.sources.inference import column_names, infer_schema, storable
-from nestflow.storage import footprint
+from nestflow.storage import locate
 
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 10_000
@@ -51,11 +51,11 @@ def replay_table(
     give each batch several tasks.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if footprint(spark, path).files < 2 * batches:
+    if locate(spark, path).footprint().files < 2 * batches:
         rows_per_batch = math.ceil(rows.count() / batches)
         tasks = max(1, min(shuffle_partitions(spark), rows_per_batch // MIN_ROWS_PER_FILE))
         path = new_folder(spark, name)
         rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
-    files_per_batch = max(1, round(footprint(spark, path).files / batches))
+    files_per_batch = max(1, round(locate(spark, path).footprint().files / batches))
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from nestflow import storage
 from nestflow.catalog import new_database
 from nestflow.operators.skew import HOT_KEY_ROWS_SETTING
 from nestflow.session import build_session, session_settings
@@ -62,6 +63,12 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["hadoop", "arrow"])
+def each_file_system(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Do housekeeping as a classic session does, and as a Spark Connect client would."""
+    monkeypatch.setattr(storage, "is_remote", lambda: request.param == "arrow")
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return new_database(spark)

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from nestflow import database as database_module
 from nestflow.database import SqlDatabase, SqlError, configured_database
@@ -50,11 +52,23 @@ def test_setup_leaves_rows_alone_and_appends_match_by_name(spark, table, rows):
     assert bag(stored(spark, table)) == bag(rows.union(rows))
 
 
-@pytest.mark.parametrize("slices", [Slices("n", 3), Slices("n", 4, (0, 8)), Slices("n", 1)])
-def test_slices_neither_lose_nor_repeat_rows(spark, table, rows, slices):
+def slice_sizes(spark, table, slices):
+    return sorted(bag(stored(spark, table, slices).select(F.spark_partition_id())).values())
+
+
+@pytest.mark.parametrize("cuts", [[], [1], [900, -9, 1, 1], [10**6, 10**7]])
+def test_slices_neither_lose_nor_repeat_rows(spark, table, rows, cuts):
     table.append(rows)
-    assert stored(spark, table, slices).rdd.getNumPartitions() == slices.count
-    assert bag(stored(spark, table, slices)) == bag(rows)
+    assert bag(stored(spark, table, Slices("n", cuts))) == bag(rows)
+
+
+def test_only_slices_of_equal_size_withstand_a_stray_value(spark, table):
+    rows = frame(spark, [(n, "a") for n in [*range(99), 2**31 - 1]], SCHEMA)
+    table.append(rows)
+    equal_width = Slices.of_equal_width(spark, table.database, table.name, "n", 4)
+    assert slice_sizes(spark, table, equal_width) == [1, 99]
+    assert max(slice_sizes(spark, table, Slices.of_equal_size(rows, "n", 4))) <= 26
+    assert slice_sizes(spark, table, Slices.of_equal_size(rows, "n", 1)) == [100]
 
 
 def test_a_load_that_fails_leaves_nothing(spark, table, rows):
@@ -97,6 +111,17 @@ def test_the_mysql_dialect_bounds_texts_and_takes_a_layout():
     assert "`municipio_id` INT," in ddl and ddl.endswith(f"VARCHAR(100)) {layout}")
 
 
+def test_setup_can_go_through_a_python_client_without_a_jvm(tmp_path):
+    file = str(tmp_path / "store.db")
+    database = SqlDatabase(f"jdbc:duckdb:{file}", open_client=lambda: duckdb.connect(file))
+    for _ in range(2):
+        SqlTable(database, "geo.codes", SCHEMA).ensure(None, Retry(times=0))
+    with duckdb.connect(file) as connection:
+        assert connection.sql("SELECT * FROM geo.codes").columns == ["n", "code"]
+    with pytest.raises(SqlError, match="nowhere"):
+        database.execute(None, "INSERT INTO nowhere VALUES (1)")
+
+
 def test_credentials_come_from_settings_and_stay_out_of_logs(spark):
     # The address and password are made up for the test.
     settings = {

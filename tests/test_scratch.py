@@ -4,6 +4,7 @@ import pytest
 
 from nestflow import scratch, storage
 from nestflow.session import runs_in_one_process, session_settings
+from tests.support import write_files
 
 
 class SessionWith:
@@ -31,13 +32,32 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.shared_root(session)
 
 
-def test_a_published_file_is_never_replaced(spark, tmp_path):
+def test_a_published_file_is_never_replaced(spark, tmp_path, each_file_system):
     storage.write_small_file(spark, f"{tmp_path}/marker", "primeira versão")
     with pytest.raises(OSError, match="Could not publish"):
         storage.write_small_file(spark, f"{tmp_path}/marker", "second")
     assert (tmp_path / "marker").read_text(encoding="utf-8") == "primeira versão"
 
 
+def test_what_a_crashed_write_left_is_not_part_of_the_next(spark, tmp_path, each_file_system):
+    def write_and_crash(draft):
+        spark.range(5).write.parquet(draft)
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        storage.write_whole(spark, f"{tmp_path}/batch=1", write_and_crash)
+    assert not storage.locate(spark, f"{tmp_path}/batch=1").exists()
+    storage.write_whole(spark, f"{tmp_path}/batch=1", spark.range(3).write.parquet)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_files_and_folders_are_measured_and_qualified(spark, tmp_path, each_file_system):
+    write_files(tmp_path / "inner", a="12345", b="678")
+    assert storage.locate(spark, tmp_path.as_uri()).footprint() == (2, 8)
+    assert storage.locate(spark, f"{tmp_path}/inner/b").footprint() == (1, 3)
+    assert storage.locate(spark, f"{tmp_path}/inner/../new").qualified() == f"file:{tmp_path}/new"
+
+
 def test_settings_are_restored_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.nestflow.other": "x"}
     with pytest.raises(KeyError), session_settings(spark, settings):
