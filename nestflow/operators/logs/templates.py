@@ -15,7 +15,7 @@ from nestflow.functions.columns import with_column_once
 from nestflow.operators.logs.entries import is_error, once_per_line
 from nestflow.operators.skew import SaltedKey
 from nestflow.operators.summary import Measure, add_counts, roll_up, summarize
-from nestflow.scratch import materialize, materialize_and_count
+from nestflow.scratch import materialize, materialize_and_measure
 
 WILDCARD = "<*>"
 
@@ -41,7 +41,7 @@ def message_shape(event: Column) -> Column:
     return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 
-def _with_first_slot(shapes: DataFrame, shape_count: int, min_variants: int) -> DataFrame:
+def _with_first_slot(shapes: DataFrame, word_count: int, min_variants: int) -> DataFrame:
     """Add each shape's first ``slot``, its ``place`` and the number of ``slot_shapes`` there."""
     shape = F.col("shape")
     contexts = F.transform(
@@ -58,7 +58,7 @@ def _with_first_slot(shapes: DataFrame, shape_count: int, min_variants: int) ->
         .agg(F.count_distinct("word").alias("variants"), F.count("*").alias("slot_shapes"))
         .where(F.col("variants") >= min_variants)
     )
-    by_slot = SaltedKey.from_counts(slots, "slot", "slot_shapes", at_most=shape_count)
+    by_slot = SaltedKey.from_counts(slots, "slot", "slot_shapes", at_most=word_count)
     first = (
         by_slot.join(places.drop("word"), slots)
         .groupBy("shape_id")
@@ -70,26 +70,32 @@ def _with_first_slot(shapes: DataFrame, shape_count: int, min_variants: int) ->
     return materialize(shapes.join(first, "shape_id", "left"))
 
 
-def _generalize(slotted: DataFrame, shape_count: int, min_share: float) -> DataFrame:
+def _generalize(slotted: DataFrame, word_count: int, min_share: float) -> DataFrame:
     """Mask the words from the first slot on that few shapes of the slot have."""
-    rest = F.slice("shape", F.col("place") + 1, F.array_size("shape"))
-    # A slot has at most 1 / min_share times as many common words as its average shape has words.
-    common = (
-        slotted.select("slot", "slot_shapes", F.explode(F.array_distinct(rest)).alias("word"))
-        .groupBy("slot", "slot_shapes", "word")
-        .count()
-        .where(F.col("count") >= F.greatest(min_share * F.col("slot_shapes"), F.lit(2)))
-        .groupBy("slot")
-        .agg(F.collect_list("word").alias("common"))
+    words = slotted.select("*", F.posexplode("shape").alias("at", "word")).select(
+        "shape_id",
+        "slot_shapes",
+        "at",
+        "word",
+        (F.col("at") < F.col("place")).alias("is_before_slot"),
+        F.xxhash64("slot", "word").alias("slot_word"),
     )
-
-    def keep_or_mask(word: Column, place: Column) -> Column:
-        is_fixed = (place < F.col("place")) | F.array_contains("common", word)
-        return F.when(is_fixed, word).otherwise(WILDCARD)
-
-    by_slot = SaltedKey.from_rows(slotted, "slot", at_most=shape_count)
-    joined = by_slot.join(slotted, common, "left")
-    return joined.withColumn("shape", F.transform("shape", keep_or_mask)).drop("common")
+    common = materialize(
+        words.where(~F.col("is_before_slot"))
+        .groupBy("slot_word", "slot_shapes")
+        .agg(F.count_distinct("shape_id").alias("shapes"), F.count("*").alias("uses"))
+        .where(F.col("shapes") >= F.greatest(min_share * F.col("slot_shapes"), F.lit(2)))
+        .select("slot_word", "uses")
+    )
+    is_fixed = F.col("is_before_slot") | F.col("uses").isNotNull()
+    placed = F.struct("at", F.when(is_fixed, F.col("word")).otherwise(WILDCARD).alias("word"))
+    general = (
+        SaltedKey.from_counts(common, "slot_word", "uses", at_most=word_count)
+        .join(words, common, "left")
+        .groupBy("shape_id")
+        .agg(F.sort_array(F.collect_list(placed))["word"].alias("shape"))
+    )
+    return slotted.drop("shape").join(general, "shape_id")
 
 
 def mine_templates(entries: DataFrame, min_variants: int = 5, min_share: float = 0.3) -> DataFrame:
@@ -103,10 +109,11 @@ def mine_templates(entries: DataFrame, min_variants: int = 5, min_share: float =
     lines = with_column_once(lines, "shape", message_shape(F.col("event")))
     shapes = summarize(lines, ["shape"], _FIGURES)
     numbered = shapes.withColumn("shape_id", F.monotonically_increasing_id())
-    shapes, shape_count = materialize_and_count(numbered)
-    shapes = _with_first_slot(shapes, shape_count, min_variants)
+    shapes, measured = materialize_and_measure(numbered, words=F.sum(F.array_size("shape")))
+    word_count = measured["words"] or 0
+    shapes = _with_first_slot(shapes, word_count, min_variants)
     has_slot = F.col("slot").isNotNull()
-    general = _generalize(shapes.where(has_slot), shape_count, min_share)
+    general = _generalize(shapes.where(has_slot), word_count, min_share)
     template = F.regexp_replace(F.array_join("shape", " "), _WILDCARD_RUN, WILDCARD)
     templated = general.unionByName(shapes.where(~has_slot)).withColumn("template", template)
     return roll_up(templated, ["template"], _FIGURES)
