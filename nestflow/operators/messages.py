@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.functions.columns import any_of, is_true, with_column_once
+from nestflow.functions.columns import any_of, let, with_column_once
 from nestflow.functions.json_values import is_absent, object_entries, parse_strict, typed, utf8_text
 from nestflow.operators.binding import bind_objects
 from nestflow.operators.joins import Dimension, lookup
@@ -49,10 +49,9 @@ def live_readings(messages: DataFrame) -> DataFrame:
     return decoded.select(*READING_PAYLOAD.names, F.col("msg_time").alias("received_at"))
 
 
-def _first_field(has_fault: Callable[[Column, Column], Column]) -> Column:
-    """The name of the first doubtful field for which ``has_fault(spec, value)`` holds."""
-    faulty = F.filter("_doubtful", lambda spec: has_fault(spec, F.col("_payload")[spec["name"]]))
-    return F.get(faulty, 0)["name"]
+def _finding(verdict: str, field: Column | None = None) -> Column:
+    field = F.lit(None).cast("string") if field is None else field
+    return F.struct(F.lit(verdict).alias("verdict"), field.alias("bad_field"))
 
 
 def _is_mistyped(spec: Column, value: Column) -> Column:
@@ -66,50 +65,61 @@ def _is_missing(spec: Column, value: Column) -> Column:
     return spec["required"] & is_absent(value)
 
 
+def _check_each_field(payload: Column) -> Column:
+    """The finding on a payload, given as a map of variants, under its ``field_specs``."""
+
+    def first(has_fault: Callable[[Column, Column], Column]) -> Column:
+        faulty = F.filter("field_specs", lambda spec: has_fault(spec, payload[spec["name"]]))
+        return F.get(faulty, 0)["name"]
+
+    mistyped, missing = first(_is_mistyped), first(_is_missing)
+    return (
+        F.when(payload.isNull(), _finding("bad_json"))
+        .when(mistyped.isNotNull(), _finding("bad_type", mistyped))
+        .when(missing.isNotNull(), _finding("missing_field", missing))
+        .otherwise(_finding(VALID))
+    )
+
+
+def _versions(registry: DataFrame, wanted: StructType) -> Dimension:
+    """Each version with its ``_required`` names, and whether ``wanted`` covers all its checks."""
+
+    def is_covered(spec: Column) -> Column:
+        cannot_fail = (spec["data_type"] == "STRING") & ~spec["required"]
+        return cannot_fail | any_of(
+            (spec["name"] == field.name) & (spec["data_type"] == TYPE_NAMES[field.dataType])
+            for field in wanted
+        )
+
+    required = F.filter("field_specs", lambda spec: spec["required"])["name"].alias("_required")
+    covered = F.forall("field_specs", is_covered).alias("_covered")
+    return Dimension(registry.select("schema_id", "field_specs", required, covered), "schema_id")
+
+
 def decode_registered(messages: DataFrame, registry: DataFrame, wanted: StructType) -> DataFrame:
     """Like :func:`decode`, checking each message against the schema that its ``schema_id`` names.
 
-    The registry is joined, so the plan is the same for any number of versions. One more verdict,
-    'unknown_schema', follows 'no_value'. ``bad_field`` names the first mistyped or missing field.
-    A ``wanted`` field is null where the message's version does not declare it.
-    """
+    One more verdict, 'unknown_schema', follows 'no_value'. ``bad_field`` names the first mistyped
+    or missing field. A ``wanted`` field is null where the message's version does not declare it.
 
-    def finding(verdict: str, field: Column | None = None) -> Column:
-        field = F.lit(None).cast("string") if field is None else field
-        return F.struct(F.lit(verdict).alias("verdict"), field.alias("bad_field"))
-
-    mistyped, missing = _first_field(_is_mistyped), _first_field(_is_missing)
-    first_finding = (
-        F.when(F.col("msg_value").isNull(), finding("no_value"))
-        .when(F.col("field_specs").isNull(), finding("unknown_schema"))
-        .when(F.col("_payload").isNull(), finding("bad_json"))
-        .when(mistyped.isNotNull(), finding("bad_type", mistyped))
-        .when(missing.isNotNull(), finding("missing_field", missing))
-        .otherwise(finding(VALID))
+    The registry is joined, so the plan is the same for any number of versions. Only messages that
+    binding to ``wanted`` does not already prove valid are checked field by field, which is slower.
+    """
+    text, record = utf8_text(F.col("msg_value")), F.col("record")
+    lacks_one = any_of(record[n].isNull() & F.array_contains("_required", n) for n in wanted.names)
+    finding = (
+        F.when(F.col("msg_value").isNull(), _finding("no_value"))
+        .when(F.col("field_specs").isNull(), _finding("unknown_schema"))
+        .when(F.col("_covered") & F.col("fits") & ~lacks_one, _finding(VALID))
+        .otherwise(let(object_entries(parse_strict(text)), _check_each_field))
     )
-    payload = object_entries(parse_strict(utf8_text(F.col("msg_value"))))
-    decoded = [typed(F.col("_payload")[f.name], f.dataType).alias(f.name) for f in wanted]
-
-    def is_doubtful(spec: Column) -> Column:
-        """A field that was just decoded under its declared type needs no slower check."""
-        return ~is_true(
-            any_of(
-                (spec["name"] == field.name)
-                & (spec["data_type"] == TYPE_NAMES[field.dataType])
-                & F.col("_decoded")[field.name].isNotNull()
-                for field in wanted
-            )
-        )
 
     def if_declared(name: str) -> Column:
         is_given = (F.col("_finding.verdict") == VALID) & F.array_contains("field_specs.name", name)
-        return F.when(is_given, F.col("_decoded")[name]).alias(name)
+        return F.when(is_given, record[name]).alias(name)
 
-    rows = with_column_once(messages, "_payload", payload)
-    rows = with_column_once(rows, "_decoded", F.struct(*decoded))
-    rows = lookup(rows, Dimension(registry.select("schema_id", "field_specs"), "schema_id"))
-    rows = rows.withColumn("_doubtful", F.filter("field_specs", is_doubtful))
-    rows = with_column_once(rows, "_finding", first_finding)
+    rows = lookup(bind_objects(messages, text, wanted), _versions(registry, wanted))
+    rows = with_column_once(rows, "_finding", finding)
     return rows.select(*messages.columns, "_finding.*", *map(if_declared, wanted.names))
 
 

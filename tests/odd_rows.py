@@ -239,6 +239,7 @@ PAYLOADS = [
     payload(None),
     payload(ABSENT, ABSENT, amount="5"),
     payload(52, None),
+    payload(52, station_id="not declared in the first version"),
     payload(53, note="ç").replace("ç".encode(), b"\xe7"),
     None,
     *(payload(54, amount=value) for value in NOT_AN_INT),
