@@ -3,17 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.sources.files import CSV_DIALECT
+
 # The headers by which an importer tells a column's role.
 NODE_HEADER = (":ID", ":LABEL", "id", "nome")
 RELATIONSHIP_HEADER = (":START_ID", ":END_ID", ":TYPE")
 
-# RFC 4180, keeping white space. Null is an empty field, and empty text a quoted one.
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# White space is kept. Null is an empty field, and empty text a quoted one.
+_CSV = CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _node_key(kind: str, vertex_id: str) -> Column:

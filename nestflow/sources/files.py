@@ -14,8 +14,8 @@ REJECTED_LINE = "_rejected_line"
 # Only a line feed ends a JSON line; a carriage return is white space to JSON.
 JSON_LINE_END = "\n"
 
-# RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
-CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+# RFC 4180: a quote inside a quoted field is doubled, and backslash and NUL are ordinary text.
+CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A line with more fields than this is not set aside but fails the scan. Spark's default is 20,480.
 MAX_CSV_FIELDS = 1_000_000

@@ -1,6 +1,7 @@
 """JSON and CSV files. The broken lines in them are made up for the tests."""
 
 import json
+from itertools import combinations_with_replacement, product
 
 import pytest
 
@@ -9,9 +10,9 @@ from nestflow.jobs.ingest import ingest_csv, ingest_ndjson
 from nestflow.schemas import DOCUMENT, INT, TEXT, struct_of
 from nestflow.sinks.files import write_ndjson
 from nestflow.sources.files import read_documents, read_lines
-from nestflow.sources.inference import infer_schema
+from nestflow.sources.inference import infer_schema, profile_columns
 from tests.odd_rows import at, document, member
-from tests.support import bag, frame, write_files
+from tests.support import assert_same_rows, bag, frame, write_files
 
 
 @pytest.fixture
@@ -60,6 +61,18 @@ def test_csv_skips_each_header_and_sets_bad_lines_aside_whole(spark, tmp_path, t
     assert rejects == [("a", "short"), ("b", "x,1,long"), ("b", "x,one")]
 
 
+def test_csv_gives_back_every_short_text_of_awkward_characters(spark, tmp_path, database):
+    def field(text):
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",') else text
+
+    texts = ["".join(chars) for n in (1, 2, 3, 4) for chars in product('a",\\ \t#\0', repeat=n)]
+    lines = [f"{field(text)},{field(text)}" for text in texts]
+    folder, table = write_files(tmp_path / "in", a="\n".join(["x,y", *lines])), f"{database}.texts"
+    ensure_table(spark, table, struct_of(x=TEXT, y=TEXT))
+    ingest_csv(spark, folder, table, f"{tmp_path}/bad")
+    assert_same_rows(spark.table(table).collect(), [(text, text) for text in texts])
+
+
 def test_a_csv_line_of_very_many_fields_is_only_rejected(spark, tmp_path, table):
     folder = write_files(tmp_path / "in", a="code,n\n" + "," * 30_000 + "\na,1\n")
     assert ingest_csv(spark, folder, table, f"{tmp_path}/bad") == (1, 1)
@@ -79,3 +92,26 @@ def test_inference_sees_every_record_and_ignores_broken_lines(spark, tmp_path):
     lines = ['{"z": 1, "id": "007"}'] * 2_000 + ['{"cut": ', '{"a": [1], "z": 0.5, "n": 1}']
     schema = infer_schema(read_lines(spark, write_files(tmp_path, a="\n".join(lines))))
     assert schema.simpleString() == "struct<a:array<bigint>,id:string,n:bigint,z:double>"
+
+
+def test_every_pair_of_values_infers_their_common_type(spark):
+    kinds = {
+        "bigint": ["1", "-0", str(2**63 - 1)],
+        "double": ["1.0", "1e2", "0." + "1" * 37, "1" * 45 + ".5"],
+        "boolean": ["true"],
+        "string": ['""', '"1"', '"2025-03-01"'],
+        "array": ["[]", "[1, null]", '[[], "a"]', '[{"a": 1}]'],
+        "struct": ["{}", '{"a": 1}', '{"A": [], "a": ""}'],
+        None: ["null"],
+    }
+    values = [(kind, text) for kind, texts in kinds.items() for text in texts]
+    pairs = {f"k{n}": pair for n, pair in enumerate(combinations_with_replacement(values, 2))}
+    lines = [",".join(f'"{key}": {pair[i][1]}' for key, pair in pairs.items()) for i in (0, 1)]
+
+    def expected(key, pair):
+        present = [kind for kind, _ in pair if kind]
+        mixed = "double" if set(present) == {"bigint", "double"} else "string"
+        return key, present[0] if len(set(present)) == 1 else mixed, len(present)
+
+    found = profile_columns(frame(spark, [(f"{{{line}}}",) for line in lines], "value string"))
+    assert_same_rows(found.drop("column_no").collect(), [expected(*item) for item in pairs.items()])
