@@ -18,13 +18,15 @@ from nestflow.plans.index import all_plans
 from nestflow.schemas import SERVING_ROW, TABLES
 from nestflow.session import build_session
 from nestflow.sinks.destinations import Destination, Uploads
+from nestflow.sinks.fan_out import FanOutError
 from nestflow.sinks.upload import BATCH_CONFIG, IngestEndpoint
 from nestflow.sources.dataset import read_table, table_path
 from nestflow.sources.rest import fetch, requests_for
 from nestflow.storage import locate
 from nestflow.transport import Transport, network_transport
 
-# The exit status of a job that finished but had to set some of its input aside.
+# Exit statuses: a job must be run again, or it finished but had to set some input aside.
+STORE_FAILED = 1
 INPUT_SET_ASIDE = 3
 
 _INGESTERS = {"csv": ingest_csv, "ndjson": ingest_ndjson}
@@ -103,7 +105,11 @@ def _load(options: argparse.Namespace) -> int:
         raise UsageError("name at least one of --database, --upload-url and --sql-table")
     spark = _session(options)
     responses = fetch(requests_for(spark, options.urls), options.transport)
-    report = load_responses(responses, _stores(options, spark), options.run_folder)
+    try:
+        report = load_responses(responses, _stores(options, spark), options.run_folder)
+    except FanOutError as error:
+        print(json.dumps({"outcomes": error.outcomes}))
+        return STORE_FAILED
     print(json.dumps(asdict(report)))
     return INPUT_SET_ASIDE if report.refused_responses else 0
 

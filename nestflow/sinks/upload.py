@@ -8,6 +8,8 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from http import HTTPStatus
+from typing import Any
 from urllib.parse import parse_qs, urlencode, urlsplit
 
 import pyarrow as pa
@@ -29,13 +31,19 @@ PART_HEADERS = (
     "Content-Type: application/json\r\n\r\n"
 )
 UPLOAD_TIMEOUT_SECONDS = 120
+SETUP_TIMEOUT_SECONDS = 30
 
 KEY_HEADER = "Idempotency-Key"
 MAX_UPLOAD_BYTES = 16 * 1024 * 1024
 
 
 class UploadError(RuntimeError):
-    """The endpoint refused an upload."""
+    """The store refused an upload or a definition."""
+
+
+def _require_success(url: str, response: Response) -> None:
+    if response.status >= FIRST_ERROR_STATUS:
+        raise UploadError(f"{url} answered {response.status}: {response.body!r:.500}")
 
 
 def _envelope(boundary: str) -> tuple[bytes, bytes]:
@@ -45,7 +53,11 @@ def _envelope(boundary: str) -> tuple[bytes, bytes]:
 
 @dataclass(frozen=True)
 class IngestEndpoint:
-    """Where uploads for one table go, and how they get there."""
+    """Where uploads for one table go, and how they get there.
+
+    ``definitions`` holds, by the URL that takes it, the JSON from which the store creates the
+    table, such as its :func:`~nestflow.catalog.field_spec`.
+    """
 
     url: str
     table: str
@@ -54,6 +66,16 @@ class IngestEndpoint:
     timeout: float = UPLOAD_TIMEOUT_SECONDS
     batch_config: Mapping[str, str] = field(default_factory=BATCH_CONFIG.copy)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    definitions: Mapping[str, Any] = field(default_factory=dict)
+
+    def define_table(self) -> None:
+        """Post the definitions in order. One that the store already has is left as it is."""
+        headers = {**self.headers, "Content-Type": "application/json"}
+        for url, definition in self.definitions.items():
+            body = json.dumps(definition).encode()
+            response = self.transport(Request("POST", url, SETUP_TIMEOUT_SECONDS, headers, body))
+            if response.status != HTTPStatus.CONFLICT:
+                _require_success(url, response)
 
     def send(self, ndjson: bytes, origin: str) -> None:
         """Post one file. The same content from the same ``origin`` gets the same key."""
@@ -70,9 +92,8 @@ class IngestEndpoint:
             KEY_HEADER: key,
         }
         url = f"{self.url}{'&' if '?' in self.url else '?'}{urlencode(parameters)}"
-        response = self.transport(Request("POST", url, self.timeout, headers, body))
-        if response.status >= FIRST_ERROR_STATUS:
-            raise UploadError(f"{self.url} answered {response.status}: {response.body!r:.500}")
+        request = Request("POST", url, self.timeout, headers, body)
+        _require_success(self.url, self.transport(request))
 
 
 def _files(lines: Iterable[bytes], max_bytes: int) -> Iterator[bytes]:

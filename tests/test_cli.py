@@ -68,3 +68,16 @@ def test_load_goes_from_an_api_to_an_endpoint_and_a_database(spark, database, tm
     assert spark.read.json(received.saved_for("aglomeracoes")).count() == 3
     assert read_sql_table(spark, sql_database, f"{database}.places").count() == 2
     assert spark.read.json(f"{tmp_path}/run/overlong").first().municipio_id == 3
+
+
+def test_load_tells_which_store_failed(database, tmp_path, capsys):
+    body = json.dumps([document("00301", [member(1)])]).encode()
+
+    def transport(request):
+        return Response(200, body) if request.method == "GET" else Response(503)
+
+    command = ["load", "https://api.example/aglomeracoes", "--run-folder", str(tmp_path)]
+    command += ["--database", database, "--upload-url", "https://store.example/ingest"]
+    assert cli.main(command, transport) == cli.STORE_FAILED
+    outcomes = json.loads(capsys.readouterr().out)["outcomes"]
+    assert (outcomes["batch"], outcomes["upload"]) == ("loaded", "failed")

@@ -15,8 +15,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from nestflow.catalog import field_spec
 from nestflow.schemas import DOCUMENT, SERVING_ROW
-from nestflow.sinks.upload import IngestEndpoint, UploadFolder, upload_ndjson
+from nestflow.sinks.destinations import Uploads
+from nestflow.sinks.upload import IngestEndpoint, UploadError, UploadFolder, upload_ndjson
 from nestflow.sources.rest import bind_responses, fetch, requests_for
 from nestflow.transport import Request, Response, network_transport
 from tests.odd_rows import served
@@ -90,6 +92,26 @@ def test_an_upload_is_a_multipart_file_for_the_offline_table():
     assert part.get_payload(decode=True).decode() == '{"nome":"São"}\n'
 
 
+def test_setup_defines_the_table_once_and_does_not_hide_a_refusal():
+    defined = {}
+
+    def store(request):
+        if request.url in defined:
+            return Response(409)
+        defined[request.url] = json.loads(request.body)
+        return Response(200 if defined[request.url] else 400, b"empty definition")
+
+    def set_up(definitions):
+        Uploads(IngestEndpoint(URL, "places", store, definitions=definitions), "job").set_up(None)
+
+    spec = {"https://store.example/schemas": field_spec("places", SERVING_ROW)}
+    set_up(spec)
+    set_up(spec)
+    assert defined == spec
+    with pytest.raises(UploadError, match="answered 400"):
+        set_up({"https://store.example/tables": {}})
+
+
 def test_the_stand_in_refuses_a_plain_body(tmp_path):
     assert UploadFolder(str(tmp_path))(Request("POST", URL, 1, body=b"{}")).status == 400
 
