@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nestflow.session import session_settings
+from nestflow.session import runs_in_one_process, session_settings
 from nestflow.storage import locate
 
 _POLL_SECONDS = 0.02
@@ -61,8 +61,13 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         """The library's choices, wherever the session has made none."""
-        is_mounted = locate(self.spark, self.checkpoint).qualified().startswith("file:")
-        choices = _STATE_ON_DISK | (_MOUNTED_CHECKPOINT if is_mounted else {})
+        choices = dict(_STATE_ON_DISK)
+        if locate(self.spark, self.checkpoint).qualified().startswith("file:"):
+            choices |= _MOUNTED_CHECKPOINT
+        if runs_in_one_process(self.spark):
+            # Spark never merges state partitions, and its default of 200 overwhelms one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            choices["spark.sql.shuffle.partitions"] = str(cores)
         return {key: self.spark.conf.get(key, None) or value for key, value in choices.items()}
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
