@@ -78,15 +78,11 @@ def keep_current(
     keys: Sequence[str],
     view: str,
     checkpoint: str,
-    where: str = "true",
     compact_every: int = COMPACT_EVERY_BATCHES,
 ) -> StreamJob:
-    """Upsert a streaming aggregate, so that ``view`` always shows each key's current row.
-
-    ``where`` hides keys for as long as their current row fails it.
-    """
+    """Upsert a streaming aggregate, so that ``view`` always shows each key's current row."""
     return _keep_folded(
-        aggregate, lambda rows: rows, _newest, keys, view, checkpoint, where, compact_every
+        aggregate, lambda rows: rows, _newest, keys, view, checkpoint, "true", compact_every
     )
 
 
@@ -102,5 +98,6 @@ def keep_sums(
     """Add up ``sums_of`` each micro-batch per key, so that ``view`` shows the running totals.
 
     Unlike a streaming aggregate this keeps no state of its own, so it can follow one.
+    ``where`` hides keys for as long as their totals fail it.
     """
     return _keep_folded(stream, sums_of, _summed, keys, view, checkpoint, where, compact_every)

@@ -42,11 +42,11 @@ def graph(spark, as_if_large):
     return graph_of(spark, GROUPS)
 
 
-def distances(start):
+def distances(start, groups=GROUPS):
     reached, queue = {start: 0}, [start]
     for group in queue:
-        for other in GROUPS.keys() - reached.keys():
-            if GROUPS[group] & GROUPS[other]:
+        for other in groups.keys() - reached.keys():
+            if groups[group] & groups[other]:
                 reached[other] = reached[group] + 1
                 queue.append(other)
     return reached
@@ -113,6 +113,21 @@ def test_communities_split_dense_clusters_that_thin_links_connect(spark, as_if_l
         assert edges[community[str(member)]] == max(edges.values())
 
 
+def test_communities_are_connected_and_the_same_however_the_work_is_split(spark, request):
+    found = communities(graph_of(spark, GROUPS)).collect()
+    community = {(row.kind, row.id): row.community_id for row in found}
+    for name in set(community.values()):
+        inside = {
+            group: {member for member in members if community["municipio", str(member)] == name}
+            for group, members in GROUPS.items()
+            if community["aglomeracao", group] == name
+        }
+        assert distances(name, inside).keys() == inside.keys()
+    for fixture in ("as_if_large", "many_slices"):
+        request.getfixturevalue(fixture)
+    assert_same_rows(communities(graph_of(spark, GROUPS)).collect(), found)
+
+
 def test_a_huge_group_does_not_swallow_the_members_of_small_ones(spark):
     groups = {f"small-{n}": set(range(10 * n, 10 * n + 10)) for n in range(8)}
     found = communities(graph_of(spark, groups | {"huge": set(range(80))})).collect()

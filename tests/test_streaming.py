@@ -1,5 +1,8 @@
 """Streams give one result however they are batched, stopped or replayed."""
 
+import io
+from contextlib import redirect_stdout
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -83,6 +86,20 @@ def test_copies_are_recognised_across_batches_and_a_replay(
     assert found == {("a", 1): 1, (None, None): 1, ("b", 1): 1, ("b", 2): 1}
 
 
+def test_copies_collapse_before_they_reach_the_state(spark, database, feed):
+    feed.add(*[("a", 1)] * 500, ("b", 1))
+    job = sinks.append_updates(first_sightings(feed.stream), f"{database}.once", feed.checkpoint)
+    query = job.start()
+    try:
+        query.processAllAvailable()
+        with redirect_stdout(io.StringIO()) as plan:
+            query.explain()
+    finally:
+        query.stop()
+    assert "partial_min" in plan.getvalue().partition("Exchange")[2]
+    assert spark.table(f"{database}.once").count() == 2
+
+
 def sums(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
