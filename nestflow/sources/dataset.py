@@ -23,14 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose rows are costly to process, such as JSON or prose.
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Prepare a scan of ``path`` whose rows are costly to process, such as JSON or prose.
 
     A Parquet file splits only between row groups, so a table of a few modest files would leave
     most cores idle. Such a table is dealt out evenly first. A larger one is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    stored = locate(spark, table_path(data_dir, name)).footprint()
+    spark = rows.sparkSession
+    stored = locate(spark, path).footprint()
     scan_tasks = max(stored.files, stored.size // ROW_GROUP_BYTES)
     useful_tasks = min(shuffle_partitions(spark), stored.size // PARSE_BYTES_PER_TASK)
     return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table and :func:`spread_for_parsing`."""
+    return spread_for_parsing(read_table(spark, data_dir, name), table_path(data_dir, name))

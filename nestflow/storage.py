@@ -1,4 +1,4 @@
-"""Housekeeping in shared storage. No rows pass through here.
+"""Housekeeping in shared storage, and files that tasks read or write themselves.
 
 The DataFrame API cannot test for a path or write a marker without running a job. A classic session
 does it with its own Hadoop file system. A Spark Connect client has no JVM and uses Arrow's, so it
@@ -12,9 +12,11 @@ from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession, is_remote
 
+BUFFER_BYTES = 1 << 20
+
 
 class Footprint(NamedTuple):
     """How many files lie at or below a path, and their total size in bytes."""
@@ -86,9 +88,17 @@ class ArrowPath:
     def make_folder(self) -> None:
         self._files.create_dir(self._path)
 
+    def open_to_read(self) -> NativeFile:
+        """Stream the file's bytes as they are stored."""
+        return self._files.open_input_stream(self._path, None, BUFFER_BYTES)
+
+    def open_to_write(self) -> NativeFile:
+        """Create the file in an existing folder, and stream bytes to it."""
+        return self._files.open_output_stream(self._path, None, BUFFER_BYTES)
+
     def write_bytes(self, content: bytes) -> None:
         self._files.create_dir(self._path.rpartition("/")[0])
-        with self._files.open_output_stream(self._path, compression=None) as stream:
+        with self.open_to_write() as stream:
             stream.write(content)
 
     def rename(self, target: "ArrowPath") -> None:
