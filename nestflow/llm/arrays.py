@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
 SLICE_BYTES = 1 << 20
@@ -108,7 +109,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
-def over_texts(compute: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+def over_texts(
+    compute: Callable[..., pa.Array], returns: DataType | str, *columns: Column | str
+) -> Column:
     """Call ``compute`` on bounded slices of the columns, the first of which holds the texts."""
 
     def in_slices(*batch: pa.Array) -> pa.Array:

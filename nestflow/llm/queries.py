@@ -1,22 +1,43 @@
 """Each corpus operator on the whole of its table in a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.functions.columns import is_true
 from nestflow.llm.chat import rotate_perspectives
 from nestflow.llm.decontamination import decontaminate
+from nestflow.llm.jaccard import jaccard_components
 from nestflow.llm.licenses import scan_licenses
 from nestflow.llm.packing import list_pieces, pack_documents
+from nestflow.llm.repeats import remove_repeats
+from nestflow.llm.style_tree import extract_main_text
 from nestflow.llm.tables import read_side_table, read_texts
+from nestflow.llm.toxicity import REJECT_FROM, fit_toxicity
 from nestflow.llm.warc import index_captures, read_warc, write_warc
 from nestflow.scratch import new_folder
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their four-word shingles."""
+    return jaccard_components(read_texts(spark, data_dir, "documents"), width=4, percent=85)
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a masked training example for each of its participants."""
     return rotate_perspectives(read_texts(spark, data_dir, "conversations"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte passages that occur twice, and what is left."""
+    return remove_repeats(read_texts(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, storing equal payloads once, and list what the archives then hold."""
     folder = new_folder(spark, "warc")
@@ -41,6 +62,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_pieces(sequences).drop("token_ids")
 
 
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of the documents that is kept for evaluation."""
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the held-out documents' labels."""
+    documents = read_texts(spark, data_dir, "documents")
+    labels = read_side_table(spark, data_dir, "labels").where(~is_held_out())
+    score = fit_toxicity(documents, labels).score("text")
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what its site puts around it."""
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, and from which."""
     documents = read_texts(spark, data_dir, "documents")
