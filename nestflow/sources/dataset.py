@@ -26,14 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     """Prepare a scan of ``path`` whose rows are costly to process, such as JSON or prose.
 
-    A Parquet file splits only between row groups, so a table of a few modest files would leave
+    A Parquet file splits only between row groups, so a table no larger than one would leave
     most cores idle. Such a table is dealt out evenly first. A larger one is never shuffled.
     """
     spark = rows.sparkSession
     stored = locate(spark, path).footprint()
-    scan_tasks = max(stored.files, stored.size // ROW_GROUP_BYTES)
     useful_tasks = min(shuffle_partitions(spark), stored.size // PARSE_BYTES_PER_TASK)
-    return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows
+    leaves_cores_idle = stored.size <= ROW_GROUP_BYTES and useful_tasks > 2 * stored.files
+    return rows.repartition(useful_tasks) if leaves_cores_idle else rows
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
