@@ -61,10 +61,9 @@ def boxed(documents: DataFrame) -> DataFrame:
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns and the results. A result replaces a column of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col(f"row.{quoted(name)}") for name in kept),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    # In a single select, a result could take one of the caller's columns for the operator's own.
+    computed = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(F.col(f"row.{quoted(name)}") for name in kept), *results)
 
 
 def attach(

@@ -127,7 +127,6 @@ NOTICE_OPENINGS = (
     "This project is licensed under",
     "This work is licensed under",
 )
-ARTICLES = ("", "a", "the")
 
 
 def default_wordings() -> list[dict[str, str]]:
@@ -142,6 +141,8 @@ def default_wordings() -> list[dict[str, str]]:
         for license_id, names in NAMES.items()
         for name in (license_id, *names)
         for opening in NOTICE_OPENINGS
-        for article in ARTICLES
+        for article in ("", "the", "a")
+        # Without its space, "a GPL" would be taken for "AGPL".
+        if article != "a" or not name.startswith("GPL")
     ]
     return [{"license_id": license_id, "text": text} for license_id, text in texts + notices]

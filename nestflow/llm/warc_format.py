@@ -2,12 +2,14 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
+FOLD = re.compile(r"\r\n[ \t]+")
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 # Compressed bytes read at a time, and the longest header that is not taken for damage.
@@ -48,8 +50,7 @@ def gzip_member(headers: Mapping[str, object], block: bytes, level: int) -> byte
 
 
 def _parse_head(head: bytes) -> dict[str, str]:
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
+    version, *lines = FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.lower(): value.strip() for name, _, value in fields}
     if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
