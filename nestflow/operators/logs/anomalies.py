@@ -1,7 +1,8 @@
 """Find the hours in which a logger's volume or error rate departs from its habit.
 
 Lines are first counted per logger and hour. Everything after that works on those counts, so a
-window over a logger is bounded by the calendar, however much it logs.
+window over a logger is bounded by the calendar, however much it logs. A silence of a day or more
+is one row, whatever its length, and has no part in what counts as usual.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,35 +10,68 @@ from pyspark.sql import functions as F
 
 from nestflow.functions.times import hour_start
 from nestflow.operators.logs.entries import is_error, once_per_line
+from nestflow.scratch import materialize
 
-# A logger that says nothing for longer than this was switched off, and those hours are not scored.
-LONGEST_SILENCE_HOURS = 7 * 24
+HOURS_PER_DAY = 24
 
 # The spread is taken from the 80th percentile of the absolute deviations, which ignores the
 # anomalies themselves. In a normal distribution that percentile is this many standard deviations.
 SPREAD_QUANTILE = 0.8
 SPREAD_QUANTILE_SIGMAS = 1.2816
 
+# A logger's usual pause is the one that this share of its working days does not exceed. It may
+# stay silent for twice as long before any line is missed.
+PAUSE_QUANTILE = 0.9
+
+
+def _span_of_log(counts: DataFrame) -> tuple[Column, Column]:
+    """The first and last hour of the whole log, not counting stray times; null if it has no body.
+
+    A day is stray if it has just one logged hour, or less than a typical day has in one hour.
+    """
+    days = counts.groupBy(F.to_date("hour_start")).agg(
+        F.count("*").alias("hours"),
+        F.min("hour_start").alias("first"),
+        F.max("hour_start").alias("last"),
+    )
+    typical = F.percentile("hours", 0.5, F.col("hours")).over(Window.partitionBy())
+    credible = days.withColumn("typical", typical).where(
+        (F.col("hours") > 1) & (F.col("hours") * HOURS_PER_DAY >= F.col("typical"))
+    )
+    span = credible.agg(F.min("first").cast("string"), F.max("last").cast("string")).first()
+    first, last = (F.lit(hour).cast("timestamp_ntz") for hour in span)
+    return first, last
+
 
 def hourly_counts(entries: DataFrame) -> DataFrame:
-    """``line_count`` and ``error_count`` per logger and hour, with zeros for its silent hours."""
+    """``line_count`` and ``error_count`` per logger for so many ``hours`` from ``hour_start``.
+
+    Every logged hour is a row. Zeros fill a logger's silences, up to the end of the whole log: hour
+    by hour, or in one row if they last a day or more.
+    """
     timed = entries.where(F.col("logged_at").isNotNull())
     hour = hour_start(F.col("logged_at")).alias("hour_start")
-    counts = (
+    counts = materialize(
         once_per_line(timed, "logger", hour, is_error().alias("is_error"))
         .groupBy("logger", "hour_start")
         .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
     )
+
+    def hours_until(later: Column) -> Column:
+        return F.timestamp_diff("HOUR", F.col("hour_start"), later)
+
+    first, last = _span_of_log(counts)
     next_hour = F.lead("hour_start").over(Window.partitionBy("logger").orderBy("hour_start"))
-    silence = F.timestamp_diff("HOUR", F.col("hour_start"), next_hour) - 1
-    scored_silence = F.when(silence <= LONGEST_SILENCE_HOURS, silence).otherwise(0)
-    is_logged = F.col("later") == 0
+    silence = F.greatest(F.least(hours_until(next_hour) - 1, hours_until(last)), F.lit(0))
+    is_logged, is_long = F.col("later") == 0, F.col("silence") >= HOURS_PER_DAY
+    rows_of_zeros = F.when(is_long, 1).otherwise(F.col("silence"))
     return (
-        counts.withColumn("silence", scored_silence)
-        .withColumn("later", F.explode(F.sequence(F.lit(0), "silence")))
+        counts.withColumn("silence", F.when(hours_until(first) > 0, 0).otherwise(silence))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), rows_of_zeros)))
         .select(
             "logger",
             F.timestamp_add("HOUR", "later", "hour_start").alias("hour_start"),
+            F.when(is_long & ~is_logged, F.col("silence")).otherwise(1).alias("hours"),
             F.when(is_logged, F.col("line_count")).otherwise(0).alias("line_count"),
             F.when(is_logged, F.col("error_count")).otherwise(0).alias("error_count"),
         )
@@ -52,21 +86,41 @@ def _deviation(observed: Column, expected: Column) -> Column:
     return 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
+def _with_usual_lines(counts: DataFrame) -> DataFrame:
+    """Add the logger's median for that hour of the day, or the lines that a long silence lacks."""
+    is_hour = F.col("hours") == 1
+    same_time_of_day = Window.partitionBy("logger", F.hour("hour_start"))
+    median = F.median(F.when(is_hour, F.col("line_count"))).over(same_time_of_day)
+    habits = counts.withColumn("usual_lines", F.when(is_hour, median))
+
+    # Each working day is followed by a pause, which is nothing unless a long silence begins.
+    working_day = F.when(F.col("line_count") > 0, F.to_date("hour_start"))
+    rarer = F.ceil((1 - PAUSE_QUANTILE) * (F.count_distinct(working_day) - 1)).cast("int")
+    longest_first = F.sort_array(F.collect_list(F.when(~is_hour, F.col("hours"))), asc=False)
+    rhythms = habits.groupBy(F.col("logger").alias("of_logger")).agg(
+        F.zeroifnull(F.get(longest_first, rarer)).alias("usual_pause"),
+        F.avg("usual_lines").alias("lines_per_hour"),
+    )
+    overdue = F.greatest(F.col("hours") - 2 * F.col("usual_pause"), F.lit(0))
+    usual = F.coalesce("usual_lines", overdue * F.col("lines_per_hour"))
+    joined = habits.join(rhythms, F.col("logger").eqNullSafe(F.col("of_logger")))
+    return joined.select(*counts.columns, usual.alias("usual_lines"))
+
+
 def score_hours(counts: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Add what was usual for each hour, how far the hour is from it, and a verdict.
+    """Add each row's ``hour_end``, what was usual for it, how far it is from that, and a verdict.
 
-    ``usual_lines`` is the logger's median for that hour of the day, and ``usual_error_rate`` its
-    rate outside incidents. The scores are in units of the logger's own scatter, so a bursty logger
-    needs a larger departure than a steady one. ``anomaly`` is 'error_surge', 'volume_surge' or
-    'volume_drop' for the first score to reach ``threshold``, and null for an ordinary hour.
+    ``usual_error_rate`` is the logger's rate outside incidents. The scores are in units of the
+    logger's own scatter, so a bursty logger needs a larger departure than a steady one. ``anomaly``
+    is 'error_surge', 'volume_surge' or 'volume_drop' for the first score to reach ``threshold``,
+    and null for an ordinary row.
     """
     of_logger = Window.partitionBy("logger")
-    same_time_of_day = Window.partitionBy("logger", F.hour("hour_start"))
     lines, errors = F.col("line_count"), F.col("error_count")
 
     def score(observed: Column, expected: Column) -> Column:
-        # Hours that are idle as usual say nothing about how much a working logger varies.
-        is_working = (lines > 0) | (F.col("usual_lines") > 0)
+        # Outages, and hours that are idle as usual, say nothing about how a working logger varies.
+        is_working = (F.col("hours") == 1) & ((lines > 0) | (F.col("usual_lines") > 0))
         deviation = _deviation(observed, expected)
         spread = F.percentile(F.when(is_working, F.abs(deviation)), SPREAD_QUANTILE).over(of_logger)
         return deviation / F.greatest(spread / SPREAD_QUANTILE_SIGMAS, F.lit(1.0))
@@ -76,7 +130,8 @@ def score_hours(counts: DataFrame, threshold: float = 4.0) -> DataFrame:
         rated = hours.withColumn("usual_error_rate", F.try_divide(*usual_totals))
         return rated.withColumn("error_score", score(errors, lines * F.col("usual_error_rate")))
 
-    hours = counts.withColumn("usual_lines", F.median(lines).over(same_time_of_day))
+    hours = _with_usual_lines(counts)
+    hours = hours.withColumn("hour_end", F.timestamp_add("HOUR", "hours", "hour_start"))
     hours = hours.withColumn("volume_score", score(lines, F.col("usual_lines")))
     # Incidents inflate the overall rate, so it is taken again without the hours that it flags.
     hours = with_error_score(hours, F.lit(True))

@@ -2,44 +2,39 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.functions.columns import let
+from nestflow.functions.columns import let, with_column_once
 from nestflow.operators.logs.entries import once_per_line
 from nestflow.operators.logs.templates import message_shape
 from nestflow.scratch import materialize
 
-# Together these bound the model, which every task receives, to 4 MiB whatever the logs hold.
-HASHED_FEATURES = 2**14
-MAX_LEVELS = 32
-
-# Added to every feature's count. It is small so that it does not drown out a rare level.
+# Added to every term's count. It is small so that it does not drown out a rare level.
 SMOOTHING = 0.1
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``: which words and pairs of neighbouring words the ``shape`` has."""
-    terms = let(
-        F.col("shape"),
-        lambda shape: F.concat(
-            shape, F.transform(shape, lambda word, at: F.concat_ws(" ", word, F.get(shape, at + 1)))
-        ),
-    )
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(rows.withColumn("terms", terms))
+def _terms(event: Column) -> Column:
+    """The distinct words and pairs of neighbouring words of a message, its values masked."""
+
+    def with_pairs(shape: Column) -> Column:
+        pairs = F.transform(shape, lambda word, at: F.concat_ws(" ", word, F.get(shape, at + 1)))
+        return F.array_union(shape, pairs)
+
+    return let(message_shape(F.lower(F.coalesce(event, F.lit("")))), with_pairs)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Naive Bayes on the words of a message. ``levels`` are ordered commonest first."""
+    """Naive Bayes as a table, so that neither the words nor the levels are limited in number.
+
+    ``evidence`` has a row per term and level that were seen together. A level's score for a message
+    is its ``prior``, plus ``per_term`` for each of the message's terms, plus the ``gain`` of those
+    that it was seen with.
+    """
 
-    levels: list[str]
-    classifier: NaiveBayesModel | None
+    evidence: DataFrame
+    commonest_level: str | None
 
     @classmethod
     def train(cls, entries: DataFrame) -> "SeverityModel":
@@ -48,26 +43,39 @@ class SeverityModel:
         The logs are read once. Lines that differ only in their values become one weighted example.
         """
         labelled = entries.where(F.col("event").isNotNull() & F.col("level").isNotNull())
-        shape = message_shape(F.lower("event")).alias("shape")
-        lines = once_per_line(labelled, shape, F.lower("level").alias("level"))
-        examples = materialize(lines.groupBy("shape", "level").agg(F.count("*").alias("weight")))
-        sizes = examples.groupBy("level").agg(F.sum("weight").alias("lines"))
-        levels = [row.level for row in sizes.orderBy(F.desc("lines"), "level").take(MAX_LEVELS)]
-        if len(levels) < 2:
-            return cls(levels, None)
-
-        target = F.array_position(F.lit(levels), F.col("level")) - 1
-        numbered = examples.withColumn("target", target)
-        learner = NaiveBayes(labelCol="target", weightCol="weight", smoothing=SMOOTHING)
-        classifier = learner.fit(_with_features(numbered.where(F.col("target") >= 0)))
-        return cls(levels, classifier.setRawPredictionCol("").setProbabilityCol(""))
+        terms = _terms(F.col("event")).alias("terms")
+        lines = once_per_line(labelled, terms, F.lower("level").alias("level"))
+        examples = materialize(lines.groupBy("terms", "level").agg(F.count("*").alias("lines")))
+        mentions = examples.select(F.explode("terms").alias("term"), "level", "lines")
+        vocabulary_size = mentions.select("term").distinct().count()
+
+        mass = F.sum(F.col("lines") * F.size("terms")) + SMOOTHING * (vocabulary_size + 1)
+        levels = examples.groupBy("level").agg(
+            F.log(F.sum("lines")).alias("prior"), F.log(SMOOTHING / mass).alias("per_term")
+        )
+        levels = materialize(levels)
+        gain = F.log1p(F.sum("lines") / SMOOTHING).alias("gain")
+        evidence = mentions.groupBy("term", "level").agg(gain).join(levels, "level")
+        commonest = levels.orderBy(F.desc("prior"), "level").first()
+        return cls(materialize(evidence), commonest and commonest.level)
 
     def predict(self, entries: DataFrame) -> DataFrame:
-        """Add the ``predicted`` level, which depends on ``event`` alone."""
-        if self.classifier is None:
-            only_level = self.levels[0] if self.levels else None
-            return entries.withColumn("predicted", F.lit(only_level).cast("string"))
-        shaped = entries.withColumn("shape", message_shape(F.lower(F.coalesce("event", F.lit("")))))
-        scored = self.classifier.transform(_with_features(shaped))
-        predicted = F.lit(self.levels)[F.col("prediction").cast("int")]
-        return scored.select(*entries.columns, predicted.alias("predicted"))
+        """Add the ``predicted`` level, which depends on ``event`` alone.
+
+        It is the best of the levels seen with any of the message's terms, or else the commonest.
+        Terms that were never seen count for nothing.
+        """
+        rows = with_column_once(entries, "_terms", _terms(F.col("event")))
+        rows = materialize(rows.withColumn("_shape", F.sha2(F.to_json("_terms"), 256)))
+        shapes = rows.select("_shape", "_terms").distinct()
+        mentions = shapes.select("_shape", F.explode("_terms").alias("term"))
+        known = mentions.join(self.evidence, "term")
+        sizes = known.groupBy("_shape").agg(F.count_distinct("term").alias("terms"))
+        gain = F.sum("gain").alias("gain")
+        gains = known.groupBy("_shape", "level", "prior", "per_term").agg(gain)
+        # Rounding keeps the order in which gains were added from deciding a tie.
+        score = F.round(F.col("prior") + F.col("terms") * F.col("per_term") + F.col("gain"), 9)
+        best = F.min_by("level", F.struct(-score, "level")).alias("_best")
+        verdicts = materialize(gains.join(sizes, "_shape").groupBy("_shape").agg(best))
+        predicted = F.coalesce("_best", F.lit(self.commonest_level)).alias("predicted")
+        return rows.join(verdicts, "_shape", "left").select(*entries.columns, predicted)

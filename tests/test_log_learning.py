@@ -101,3 +101,43 @@ def test_bursts_are_no_anomaly_for_a_logger_that_always_works_in_bursts(spark, t
     hours = logs.log_volume_anomalies(spark, logs_of(tmp_path, lines)).collect()
     assert {row.hour_start: row.anomaly for row in hours if row.anomaly} == {runs[7]: "error_surge"}
     assert {row.usual_error_rate for row in hours} == {0}
+
+
+def test_outages_of_any_length_and_dead_loggers_are_flagged(spark, tmp_path):
+    def hour(number):
+        return at(1) + timedelta(hours=number)
+
+    month = range(30 * 24)
+    silent = {
+        "steady": (),
+        "week": range(240, 408),
+        "longer": range(100, 269),
+        "dead": range(672, 720),
+        None: range(72, 720),
+        "weekly": [n for n in month if n % 168 > 2],
+    }
+    lines = [
+        json.dumps({"logger": logger, "timestamp": f"{hour(n).isoformat()}Z"})
+        for logger, hours in silent.items()
+        for n in month
+        if n not in hours
+    ] * 3
+    for stray in ("9999-12-31T23", "9999-12-31T02", "1970-01-01T00"):
+        lines.append(json.dumps({"logger": "dead", "timestamp": f"{stray}:00:00Z"}))
+    found = logs.log_volume_anomalies(spark, logs_of(tmp_path, lines))
+    flagged = found.dropna(subset="anomaly").select("logger", "hour_start", "hour_end", "anomaly")
+    assert set(flagged.collect()) == {
+        (logger, hour(hours.start), hour(hours.stop), "volume_drop")
+        for logger, hours in silent.items()
+        if isinstance(hours, range)
+    }
+    rows, counted = found.selectExpr("count(*)", "sum(line_count)").first()
+    assert rows < len(silent) * len(month) and counted == len(lines)
+
+
+def test_every_one_of_many_levels_is_learnt(spark, tmp_path):
+    names = [f"{first}{second}word" for first in "ghijklmnop" for second in "qrstuvwx"]
+    lines = [log_line(at(1), name, f"saw {name} again") for name in names] * 15
+    lines += [log_line(at(28), name, f"saw {name} again") for name in names]
+    found = logs.log_level_classifier(spark, logs_of(tmp_path, lines)).collect()
+    assert sorted((row.label, row.predicted) for row in found) == [(name, name) for name in names]
