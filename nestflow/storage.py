@@ -7,7 +7,7 @@ must itself have access to the storage.
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -17,6 +17,14 @@ from pyspark.sql import SparkSession, is_remote
 
 BUFFER_BYTES = 1 << 20
 
+# Hadoop's S3A settings that Arrow has under another name.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint.region": "region",
+}
+
 
 class Footprint(NamedTuple):
     """How many files lie at or below a path, and their total size in bytes."""
@@ -25,6 +33,29 @@ class Footprint(NamedTuple):
     size: int
 
 
+def _visible(names: Iterable[str]) -> list[str]:
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def object_store_options(spark: SparkSession) -> dict[str, str | bool]:
+    """The session's settings for an S3-compatible store, as Arrow's file system takes them."""
+
+    def setting(name: str) -> str | None:
+        key = f"fs.s3a.{name}"
+        return spark.conf.get(key, None) or spark.conf.get(f"spark.hadoop.{key}", None)
+
+    options = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
+    if endpoint := setting("endpoint"):
+        scheme, _, host = endpoint.rpartition("://")
+        is_plain = (setting("connection.ssl.enabled") or "").lower() == "false"
+        options |= {
+            "endpoint_override": host,
+            "scheme": scheme or ("http" if is_plain else "https"),
+            "force_virtual_addressing": (setting("path.style.access") or "").lower() != "true",
+        }
+    return options
+
+
 class HadoopPath:
     """A path as the session's JVM sees it."""
 
@@ -45,6 +76,11 @@ class HadoopPath:
         summary = self._files.getContentSummary(self._path)
         return Footprint(summary.getFileCount(), summary.getLength())
 
+    def visible_names(self) -> list[str]:
+        """What a folder holds, sorted, without drafts and hidden files. Nothing if it is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return _visible(entry.getPath().getName() for entry in entries)
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -63,11 +99,15 @@ class HadoopPath:
 class ArrowPath:
     """The same operations from a Python process, be it a Spark Connect client or a task."""
 
-    def __init__(self, address: str):
-        if urlsplit(address).scheme in ("", "file"):
+    def __init__(self, address: str, store_options: Mapping[str, str | bool] | None = None):
+        scheme = urlsplit(address).scheme
+        if scheme in ("", "file"):
             self._files = fs.LocalFileSystem()
             self._path = os.path.abspath(address.removeprefix("file:"))
             self._address = f"file:{self._path}"
+        elif scheme in ("s3", "s3a") and store_options:
+            self._files = fs.S3FileSystem(**store_options)
+            self._path, self._address = address.partition("://")[2], address
         else:
             self._files, self._path = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
             self._address = address
@@ -85,6 +125,10 @@ class ArrowPath:
         sizes = [entry.size for entry in entries if entry.is_file]
         return Footprint(len(sizes), sum(sizes))
 
+    def visible_names(self) -> list[str]:
+        entries = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        return _visible(entry.base_name for entry in entries)
+
     def make_folder(self) -> None:
         self._files.create_dir(self._path)
 
@@ -107,7 +151,9 @@ class ArrowPath:
 
 def locate(spark: SparkSession, address: str) -> HadoopPath | ArrowPath:
     """The file or folder at an address."""
-    return ArrowPath(address) if is_remote() else HadoopPath(spark, address)
+    if is_remote():
+        return ArrowPath(address, object_store_options(spark))
+    return HadoopPath(spark, address)
 
 
 def draft_beside(path: str) -> str:

@@ -63,3 +63,22 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, settings):
         raise KeyError
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
+def test_a_client_without_a_jvm_reaches_the_sessions_object_store(monkeypatch):
+    # The store and its key are made up for the test.
+    settings = {
+        "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": "made-up",
+    }
+    opened = {}
+    monkeypatch.setattr(storage, "is_remote", lambda: True)
+    monkeypatch.setattr(storage.fs, "S3FileSystem", opened.update)
+    storage.locate(SessionWith(settings), "s3a://lake/readings")
+    assert opened == {
+        "endpoint_override": "store.example:9000",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+        "access_key": "made-up",
+    }
