@@ -5,17 +5,19 @@ within its range. A timestamp takes an ISO 8601 instant. A string takes anything
 no string is read as its JSON text.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, TimestampNTZType
 
-from nestflow.functions.columns import is_true, let
+from nestflow.functions.columns import is_true, let, quoted
 from nestflow.functions.times import parse_instant
 
 # Spark's JSON parsers stop after the first value and ignore whatever follows it. Parsing
 # ``[text, END_MARK]`` instead, and finding the mark in second place, shows that the text is one
-# complete value and nothing else.
-END_MARK = "__nestflow_end_of_text__"
+# complete value and nothing else. Each process draws its own mark, so no text can forge it.
+END_MARK = f"end_{uuid.uuid4().hex}"
 
 # Writer options that keep null keys and microseconds, and mark zoneless times as UTC.
 WRITE_OPTIONS = {
@@ -50,11 +52,6 @@ def parse_strict(text: Column) -> Column:
     return let(parse_framed(text), in_frame)
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value."""
-    return _is_closed(parse_framed(text))
-
-
 def opens_object(text: Column) -> Column:
     """Whether the text starts as a JSON object does."""
     return text.rlike(r"\A[ \t\r\n]*\{")
@@ -84,6 +81,6 @@ def typed(value: Column, data_type: DataType) -> Column:
     return value.try_cast(data_type)
 
 
-def row_as_json() -> Column:
-    """The whole row as one line of JSON, with null keys written and accents unescaped."""
-    return F.to_json(F.struct("*"), WRITE_OPTIONS)
+def row_as_json(*names: str) -> Column:
+    """The named columns, or all, as one line of JSON with null keys and unescaped accents."""
+    return F.to_json(F.struct(*map(quoted, names)) if names else F.struct("*"), WRITE_OPTIONS)

@@ -31,7 +31,6 @@ def _ingest(records: DataFrame, table: str, rejects: str) -> IngestReport:
     append_by_name(counted.where(~is_rejected).select(*columns), table)
     report = IngestReport(**lines.get)
     if report.rejected:
-        # The CSV reader checks only the fields that a query uses, so this one must use them all.
         bad_lines = records.where(is_rejected).select(
             F.input_file_name().alias("file"),
             F.col(REJECTED_LINE).alias("line_text"),
@@ -48,7 +47,7 @@ def ingest_ndjson(spark: SparkSession, source: str, table: str, rejects: str) ->
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, table: str, rejects: str, **options: str
+    spark: SparkSession, source: str, table: str, rejects: str, **options: str | bool
 ) -> IngestReport:
     """Append CSV files in the table's column order. Bad lines go whole to ``rejects``."""
     records = read_checked_csv(spark, source, spark.table(table).schema, **options)

@@ -9,31 +9,53 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from nestflow.functions.columns import all_of, is_true, with_column_once
-from nestflow.functions.json_values import in_frame, is_json, opens_object, parse_framed, typed
+from nestflow.functions.columns import all_of, is_true, let, with_column_once
+from nestflow.functions.json_values import END_MARK, in_frame, opens_object, parse_framed, typed
 from nestflow.functions.times import parse_instant
 from nestflow.schemas import TEXT, TIME, struct_of
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, with strings of any length. Spark's default limit is 20 million characters.
+STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column, Column]:
-    """The rows with ``_parsed``, the value in it, and whether the text is that value and fits.
+def _parse_framed_as(text: Column, data_type: DataType) -> Column:
+    """Parse ``{MARK: {"value": text, MARK: null}}``.
 
     ``from_json`` ignores whatever follows the first value, and takes an object for an array of
-    one. Inside a frame whose end must be reached it does neither.
+    one. Inside a frame whose end must be reached it does neither. The inner object is read as a
+    map, which shows any entry that the text smuggles in.
     """
-    parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(',null],"closed":true}')),
-        struct_of(pair=ArrayType(data_type), closed=BooleanType(), fault=TEXT),
-        {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"},
-    )
-    value = F.get("_parsed.pair", 0)
-    is_whole = F.col("_parsed.closed") & (F.array_size("_parsed.pair") == 2)
-    is_clean = is_true(F.col("_parsed.fault").isNull() & is_whole & value.isNotNull())
-    return with_column_once(rows, "_parsed", parsed), value, is_clean
+    opening, closing = f'{{"{END_MARK}":{{"value":', f',"{END_MARK}":null}}}}'
+    frame = struct_of(fault=TEXT, **{END_MARK: MapType(TEXT, data_type)})
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), frame, STRICT_SYNTAX)
+
+
+def _value_in(frame: Column) -> Column:
+    return F.get(F.map_values(frame[END_MARK]), 0)
+
+
+def _is_whole(frame: Column) -> Column:
+    """Whether the framed text is exactly one value, which fits."""
+    is_closed = F.map_keys(frame[END_MARK]) == F.lit(["value", END_MARK])
+    return is_true(frame["fault"].isNull() & is_closed)
+
+
+def _is_json(text: Column) -> Column:
+    return let(_parse_framed_as(text, TEXT), _is_whole)
+
+
+def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column, Column]:
+    """The rows with ``_parsed``, the value in it, and whether the text is that value and fits."""
+    value = _value_in(F.col("_parsed"))
+    rows = with_column_once(rows, "_parsed", _parse_framed_as(text, data_type))
+    return rows, value, _is_whole(F.col("_parsed")) & value.isNotNull()
 
 
 def bind_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -51,7 +73,7 @@ def bind_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame
         (parse_instant(raw[name]) if name in times else raw[name]).alias(name)
         for name in schema.names
     ]
-    is_object = is_clean | (opens_object(text) & is_json(text))
+    is_object = is_clean | (opens_object(text) & _is_json(text))
     rows = with_column_once(rows, "record", F.when(is_object, F.struct(*fields) if times else raw))
     times_fit = all_of(raw[name].isNull() | F.col("record")[name].isNotNull() for name in times)
     return rows.withColumn("fits", is_clean & times_fit).drop("_parsed")
@@ -65,7 +87,7 @@ def bind_arrays(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """
     rows, raw, is_clean = _parse(rows, text, ArrayType(schema))
     rows = with_column_once(rows, "records", F.when(is_clean & F.forall(raw, F.isnotnull), raw))
-    return rows.drop("_parsed").withColumn("is_json", F.col("records").isNotNull() | is_json(text))
+    return rows.drop("_parsed").withColumn("is_json", F.isnotnull("records") | _is_json(text))
 
 
 def with_json_paths(
@@ -78,11 +100,15 @@ def with_json_paths(
 
     def at(path: str, data_type: DataType) -> Column:
         value = in_frame(F.col("_frame"), path)
+        # A variant sorts keys and shortens 1.0 to 1, so JSON text is taken from the original.
+        kind, original = F.schema_of_variant(value), F.get_json_object(text, path)
+        if isinstance(data_type, ArrayType):
+            parsed = _parse_framed_as(F.when(kind.startswith("ARRAY"), original), data_type)
+            return let(parsed, lambda frame: F.when(_is_whole(frame), _value_in(frame)))
         if data_type != TEXT:
             return typed(value, data_type)
-        # A variant sorts keys and shortens 1.0 to 1, so JSON text is taken from the original.
-        is_plain = F.schema_of_variant(value).isin("STRING", "VOID")
-        return F.when(is_plain, typed(value, TEXT)).when(~is_plain, F.get_json_object(text, path))
+        is_plain = kind.isin("STRING", "VOID")
+        return F.when(is_plain, typed(value, TEXT)).when(~is_plain, original)
 
     columns = {name: at(*path_and_type) for name, path_and_type in paths.items()}
     return with_column_once(rows, "_frame", parse_framed(text)).withColumns(columns).drop("_frame")

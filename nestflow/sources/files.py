@@ -1,11 +1,11 @@
-"""Folders of JSON and CSV files under a declared schema."""
+"""Folders of JSON and CSV files under a declared schema. Every non-empty line is accounted for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from nestflow.operators.binding import STRICT_SYNTAX, bind_objects
-from nestflow.schemas import TEXT
+from nestflow.functions.columns import all_of, with_column_once
+from nestflow.operators.binding import bind_arrays, bind_objects
 
 # The checked readers give the schema's columns and this one, which is null for an accepted record
 # and holds the raw text of a rejected line.
@@ -14,23 +14,32 @@ REJECTED_LINE = "_rejected_line"
 # Only a line feed ends a JSON line; a carriage return is white space to JSON.
 JSON_LINE_END = "\n"
 
-# RFC 4180: a quote inside a quoted field is doubled, and backslash and NUL are ordinary text.
-CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+BYTE_ORDER_MARK = "﻿"
 
-# A line with more fields than this is not set aside but fails the scan. Spark's default is 20,480.
-MAX_CSV_FIELDS = 1_000_000
+# RFC 4180: a quote inside a quoted field is doubled, and all else is ordinary text.
+QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
+# So much of a text that does not fit is shown in the error.
+SHOWN_CHARACTERS = 200
 
 
 def read_documents(
     spark: SparkSession, path: str, schema: StructType, array_per_file: bool = False
 ) -> DataFrame:
-    """Read JSON documents, one per line or one array per file. A misfit fails the scan.
+    """Read JSON documents, exactly one per line or one array per file. All else fails the scan.
 
-    Files of lines split over many tasks. An array that spans lines is read by one task, so give
-    such input as many files.
+    Files of lines split over many tasks. An array is read whole by one task, so give such input as
+    many files.
     """
-    reader = spark.read.schema(schema).options(**STRICT_SYNTAX)
-    return reader.json(path, multiLine=array_per_file, mode="FAILFAST")
+    text = F.col("value")
+    refusal = F.raise_error(F.concat(F.lit("MALFORMED_RECORD: "), text.substr(1, SHOWN_CHARACTERS)))
+    if array_per_file:
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        unmarked = F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+        arrays = bind_arrays(files.where(text.rlike(r"\S")), unmarked, schema)
+        return arrays.select(F.inline(F.coalesce("records", refusal)))
+    lines = bind_objects(read_lines(spark, path).where(text.rlike(r"\S")), text, schema)
+    return lines.where(F.when(F.col("fits"), True).otherwise(refusal)).select("record.*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,22 +54,54 @@ def read_checked_ndjson(spark: SparkSession, path: str, schema: StructType) -> D
     return bound.select("record.*", F.when(~F.col("fits"), F.col("value")).alias(REJECTED_LINE))
 
 
+def _csv_fields(line: Column, separator: str) -> Column:
+    """A line's fields without their quotes, null if empty. Broken quoting is ordinary text."""
+    mark = rf"\x{{{ord(separator):x}}}"
+    pattern = rf"{mark}({QUOTED_FIELD}(?={mark}|\z)|[^{mark}]*+)"
+
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{QUOTED_FIELD}\z")
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
+    return F.transform(fields, unquoted)
+
+
+def _typed(field: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        field = F.when(field.rlike(r"\A[+-]?[0-9]++\z"), field)
+    return field.try_cast(data_type)
+
+
 def read_checked_csv(
-    spark: SparkSession, path: str, schema: StructType, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: bool = True,
+    separator: str = ",",
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that have a header and one record per line, in the schema's column order.
+    """Read CSV files with one record per line, in the schema's column order.
 
     A line is accepted if it has exactly the schema's fields and each fits its type. Empty fields
-    are null. Types are never inferred, because that would turn the id ``00301`` into 301.
+    are null. Types are never inferred, because that would turn the id ``00301`` into 301. With
+    ``header``, lines that list the schema's names, in any case, are skipped.
+
+    Spark's CSV reader would drop lines of white space and fail on very wide ones, so the lines are
+    read as text. By default any of the usual line ends will do.
     """
-    return (
-        spark.read.schema(StructType([*schema.fields, StructField(REJECTED_LINE, TEXT)]))
-        .options(**(CSV_DIALECT | options))
-        .csv(
-            path,
-            mode="PERMISSIVE",
-            maxColumns=MAX_CSV_FIELDS,
-            columnNameOfCorruptRecord=REJECTED_LINE,
-            recursiveFileLookup=True,
-        )
+    line, fields = F.col("value"), F.col("fields")
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).where(line != "")
+    rows = with_column_once(lines, "fields", _csv_fields(line, separator))
+    if header:
+        names = "\n".join(schema.names).lower()
+        rows = rows.where(F.lower(F.array_join(fields, "\n", "")) != names)
+
+    texts = [F.get(fields, place) for place in range(len(schema))]
+    values = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+    rows = with_column_once(rows, "record", F.struct(*values))
+    fits = (F.size(fields) == len(schema)) & all_of(
+        text.isNull() | F.col("record")[name].isNotNull() for text, name in zip(texts, schema.names)
     )
+    return rows.select("record.*", F.when(~fits, line).alias(REJECTED_LINE))

@@ -6,38 +6,62 @@ variants has none of these surprises.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from nestflow.functions.json_values import opens_object, parse_strict
-from nestflow.operators.binding import bind_objects
+from nestflow.functions.json_values import is_absent, object_entries, opens_object, parse_strict
+from nestflow.operators.ordering import number_rows
 from nestflow.schemas import TEXT
 
 # The type under which each kind of variant is read. Mixed kinds and mere nulls become text.
 _READ_AS = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
 _KEY_OR_KIND = re.compile(r"(?:`(?:[^`]|``)*`|\w+): |(?P<kind>[A-Z]+)(?:\(\d+,\d+\))?")
 
+# A schema must fit in one process. More keys than this are data and no columns, and are refused.
+MAX_COLUMNS = 10_000
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that fits every JSON object in ``value``, its keys in code-point order."""
+# Values whose type takes more characters than this to write down are kept as JSON text.
+MAX_TYPE_CHARACTERS = 10_000
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """A ``key`` and a variant ``value`` for each top-level key of each JSON object."""
     record = F.when(opens_object(F.col("value")), parse_strict(F.col("value")))
-    merged = lines.agg(F.schema_of_variant_agg(record)).first()[0]
-    if not merged.startswith("OBJECT"):
-        return StructType()
-    ddl = _KEY_OR_KIND.sub(lambda found: _READ_AS.get(found["kind"], found[0]), merged)
-    return StructType(sorted(DataType.fromDDL(ddl), key=lambda field: field.name))
+    return lines.select(F.explode(object_entries(record)))
+
+
+def infer_schema(lines: DataFrame, as_text: Sequence[str] = ()) -> StructType:
+    """The schema that fits every JSON object in ``value``, its keys in code-point order.
+
+    Each key's type is found on its own, in parallel. The keys ``as_text`` are text in any case.
+    """
+    kind = F.schema_of_variant_agg("value")
+    bounded = F.when(F.length(kind) <= MAX_TYPE_CHARACTERS, kind).otherwise("STRING")
+    kinds = dict(_entries(lines).groupBy("key").agg(bounded).take(MAX_COLUMNS + 1))
+    if len(kinds) > MAX_COLUMNS:
+        raise ValueError(f"The records have over {MAX_COLUMNS} keys; declare a schema for them")
+
+    def read_as(kind: str) -> DataType:
+        ddl = _KEY_OR_KIND.sub(lambda found: _READ_AS.get(found["kind"], found[0]), kind)
+        return DataType.fromDDL(ddl)
+
+    kinds |= dict.fromkeys(as_text, "STRING")
+    types = {kind: read_as(kind) for kind in set(kinds.values())}
+    return StructType([StructField(key, types[kinds[key]]) for key in sorted(kinds)])
 
 
 def column_names(schema: StructType) -> list[str]:
     """Names for the keys that a table accepts: not empty, and distinct whatever their case."""
-    names: dict[str, str] = {}
+    names, taken = {}, set()
     for key in sorted(schema.names, key=lambda key: key != key.lower()):
         name = key or "_"
-        while name.lower() in (taken.lower() for taken in names.values()):
+        while name.lower() in taken:
             name += "_"
         names[key] = name
+        taken.add(name.lower())
     return [names[key] for key in schema.names]
 
 
@@ -58,24 +82,22 @@ def storable(schema: StructType) -> StructType:
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:
-    """Infer the schema, read all records under it and describe each column.
+    """The inferred schema as a table, however many keys there are.
 
-    Gives ``column_name``, ``column_no``, ``data_type`` and ``filled``, the non-null values.
+    Gives ``column_name``, ``column_no``, ``data_type`` and ``filled``: the values that are not null
+    when read under that type, which by its choice fits them all.
     """
-    schema = infer_schema(lines)
-    if not schema.fields:
-        return lines.sparkSession.createDataFrame(
-            [], "column_name string, column_no int, data_type string, filled bigint"
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    kinds = _entries(lines).select("key", F.when(~is_absent(F.col("value")), kind).alias("kind"))
+    seen = F.sort_array(F.collect_set("kind"))
+    common = F.when(seen == F.lit(["BIGINT", "DOUBLE"]), "DOUBLE").otherwise("STRING")
+    columns = (
+        kinds.replace(_READ_AS, subset="kind")
+        .groupBy(F.col("key").alias("column_name"))
+        .agg(
+            F.lower(F.when(F.size(seen) == 1, F.get(seen, 0)).otherwise(common)).alias("data_type"),
+            F.count("kind").alias("filled"),
         )
-    places = [f"column_{number}" for number in range(1, len(schema) + 1)]
-    records = bind_objects(lines, F.col("value"), schema).select("record.*").toDF(*places)
-    described = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(field.dataType.simpleString().partition("<")[0]).alias("data_type"),
-            F.count(place).alias("filled"),
-        )
-        for number, (field, place) in enumerate(zip(schema, places), start=1)
-    ]
-    return records.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    )
+    numbered = number_rows(columns, [F.asc("column_name")], "column_no")
+    return numbered.select("column_name", F.col("column_no").cast("int"), "data_type", "filled")

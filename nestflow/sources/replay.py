@@ -8,15 +8,16 @@ a huge file comes back as many parts.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.scratch import new_folder
+from nestflow.sources.files import BYTE_ORDER_MARK
 from nestflow.storage import locate, publish
 from nestflow.transport import Request, Response
 
 # How to read restored CSV files: they hold records only, and only a line feed ends one.
-RESTORED_CSV = {"header": "false", "lineSep": "\n"}
+RESTORED_CSV = {"header": False, "line_end": "\n"}
 
 
 def recorded_transport(request: Request) -> Response:
@@ -28,28 +29,35 @@ def recorded_transport(request: Request) -> Response:
 
 
 def ndjson_lines(drop_lines: DataFrame) -> DataFrame:
-    """The text of the lines of the archived NDJSON files."""
-    return drop_lines.where(F.col("file_name").endswith(".ndjson")).select("line_text")
+    """The lines of the archived NDJSON files."""
+    return drop_lines.where(F.col("file_name").endswith(".ndjson"))
 
 
 def csv_records(drop_lines: DataFrame) -> DataFrame:
-    """The text of the lines below the headers of the archived CSV files."""
-    is_record = F.col("file_name").endswith(".csv") & (F.col("line_no") != 1)
-    return drop_lines.where(is_record).select("line_text")
+    """The lines below the headers of the archived CSV files."""
+    return drop_lines.where(F.col("file_name").endswith(".csv") & (F.col("line_no") != 1))
+
+
+def _restored_line() -> Column:
+    """Readers cut a byte order mark from the start of a file, so an empty line goes before one."""
+    line = F.col("line_text")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
 
 
 def restore_files(lines: DataFrame) -> str:
     """Write lines to a new folder of text files, and return it."""
     folder = new_folder(lines.sparkSession, "restored")
-    lines.write.text(folder)
+    lines.select(_restored_line()).write.text(folder)
     return folder
 
 
 def deliver_files(lines: DataFrame, inbox: str, deliveries: int = 2) -> Iterator[int]:
-    """Let all the lines arrive in ``inbox`` as files, yielding after each of the deliveries."""
+    """Let whole files arrive in ``inbox``, yielding after each delivery. The first has some."""
     spark = lines.sparkSession
     outbox = new_folder(spark, "outbox")
-    dealt = lines.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    lot = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
+    first_lot = lines.agg(F.min(lot)).first()[0] or 0
+    dealt = lines.select(_restored_line().alias("line"), (lot - first_lot).alias("delivery"))
     dealt.write.partitionBy("delivery").text(outbox)
     locate(spark, inbox).make_folder()
     for number in range(deliveries):

@@ -1,6 +1,7 @@
 """Streams from folders and stored tables. For topics, see :mod:`nestflow.topic`."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,28 @@ from nestflow.storage import locate
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 10_000
 
+# A micro-batch reads about this many stored bytes per shuffle partition at most.
+BATCH_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
 # The raw text of a record in which some value did not suit its column; otherwise null.
 MISFIT_LINE = "_misfit_line"
 
 
 def read_json_folder(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    as_text: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Stream the JSON objects in a folder of NDJSON files, each file once.
 
     Without a ``schema`` it is inferred from the files present now. A later value that does not
-    suit its column is null there, and the record keeps its raw text in ``_misfit_line``.
+    suit its column is null there, and the record keeps its raw text in ``_misfit_line``. The keys
+    ``as_text`` are inferred as text whatever the first files hold, so every value suits them.
     """
     if schema is None:
-        schema = storable(infer_schema(read_lines(spark, path)))
+        schema = storable(infer_schema(read_lines(spark, path), as_text))
     lines = spark.readStream.options(**options).text(
         path, lineSep=JSON_LINE_END, recursiveFileLookup=True
     )
@@ -45,7 +54,7 @@ def read_json_folder(
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream all rows of a stored table in about ``batches`` micro-batches.
+    """Stream all rows of a stored table in about ``batches`` micro-batches, or more if it is large.
 
     A table of many files is streamed where it lies. Any other is first cut into enough files to
     give each batch several tasks.
@@ -56,6 +65,8 @@ def replay_table(
         tasks = max(1, min(shuffle_partitions(spark), rows_per_batch // MIN_ROWS_PER_FILE))
         path = new_folder(spark, name)
         rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
-    files_per_batch = max(1, round(locate(spark, path).footprint().files / batches))
+    stored = locate(spark, path).footprint()
+    needed = stored.size / (BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    files_per_batch = max(1, round(stored.files / max(batches, needed)))
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -139,3 +139,24 @@ def test_a_path_that_does_not_fit_is_null_alone(spark):
     paths = {"n": ("$.a.n", INT), "tag": ("$.tags[0]", TEXT)}
     found = with_json_paths(rows, F.col("json"), paths).drop("json").collect()
     assert found == [(1, "x"), (None, "2"), (None, None), (None, None)]
+
+
+def test_a_text_cannot_close_the_binders_frame_itself(spark):
+    # These lines are crafted for the test.
+    crafted = [
+        '{"level":"a"},null],"closed":true} junk',
+        '{"level":"b"},"__nestflow_end_of_text__"',
+        '{"level":"c"},"value":{}',
+        '{"level":"d"}},"other":{"value":{}',
+        '{"level":"e"}}}',
+    ]
+    rows = frame(spark, [(text,) for text in crafted], "json string")
+    bound = bind_objects(rows, F.col("json"), struct_of(level=TEXT))
+    assert set(bound.select("record", "fits").collect()) == {(None, False)}
+
+
+def test_a_string_of_over_twenty_million_characters_is_valid_json(spark):
+    text = F.concat(F.lit('{"text": "'), F.repeat(F.lit("x"), F.col("size")), F.lit('", "n": "1"}'))
+    rows = spark.range(1).selectExpr("int(id + 20000001) AS size")
+    bound = bind_objects(rows, text, struct_of(text=TEXT, n=INT))
+    assert bound.select(F.length("record.text"), "fits").collect() == [(20_000_001, False)]
