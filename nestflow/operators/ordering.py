@@ -6,15 +6,16 @@ seams with one row per slice.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestflow.scratch import materialize, materialize_and_count
+from nestflow.scratch import materialize
 from nestflow.session import shuffle_partitions
 
-# Up to this many rows are numbered by one task; more are numbered slice by slice.
-FEW_ROWS = 10_000
+# ``monotonically_increasing_id`` counts a task's rows in this many bits, below the task's number.
+ROW_BITS = 33
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,14 +85,18 @@ def number_per_key(
     )
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column], number: str, few_rows: int = FEW_ROWS
-) -> DataFrame:
-    """All rows in a total order, numbered from 1 without gaps."""
-    rows, row_count = materialize_and_count(rows)
-    if row_count > few_rows:
-        return number_per_key(rows, [], order, number).orderBy(number)
-    return rows.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("long"))
+def number_rows(rows: DataFrame, order: Sequence[Column], number: str) -> DataFrame:
+    """All rows in a total order, numbered from 1 without gaps.
+
+    Each sorted slice counts its own rows, and starts where the slices before it end.
+    """
+    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    slice_number = F.shiftright("_id", ROW_BITS).cast("int")
+    sizes = dict(ordered.groupBy(slice_number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[slice_number]
+    numbered = ordered.withColumn(number, start + F.col("_id") % (1 << ROW_BITS))
+    return numbered.drop("_id").orderBy(number)
 
 
 def with_previous(

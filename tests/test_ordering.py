@@ -30,9 +30,8 @@ def test_the_previous_value_crosses_slices_but_not_keys(rows):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("few_rows", [10, 400])
-def test_all_rows_are_ranked_in_order_either_way(rows, few_rows):
-    ranked = ordering.number_rows(rows, [F.desc("value")], "number", few_rows).collect()
+def test_all_rows_are_ranked_in_order(rows):
+    ranked = ordering.number_rows(rows, [F.desc("value")], "number").collect()
     assert [(row.number, row.value) for row in ranked] == [(n, 400 - n) for n in range(1, 401)]
 
 
