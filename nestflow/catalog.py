@@ -85,6 +85,13 @@ def ensure_table(
         raise SchemaMismatchError(f"{table} has the columns {found}, not {expected}")
 
 
+def default_location(spark: SparkSession, table: str) -> str:
+    """Where the catalog would place a new table."""
+    database, _, name = table.rpartition(".")
+    details = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}")
+    return f"{dict(details.collect())['Location']}/{name}"
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that a table reads."""
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()

@@ -1,27 +1,21 @@
 """Upserts into stored tables. Each can be run again, also after a stop midway, with no effect."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.catalog import set_table_property, table_properties
 from nestflow.operators.counts import count_by
-from nestflow.operators.joins import broadcast_if_small, row_bytes
 from nestflow.operators.messages import VALID, decode
 from nestflow.operators.nested import serving_rows
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.versions import latest_documents, latest_sightings
 from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
-from nestflow.scratch import materialize, materialize_and_measure
-from nestflow.sinks.tables import (
-    create_sharded,
-    read_sharded,
-    replace_rows,
-    rewrite_shards,
-    shard_count,
-)
+from nestflow.scratch import materialize
+from nestflow.sinks.keyed import KeyedTable
+from nestflow.sinks.tables import create_sharded, replace_rows, rewrite_shards, shard_count
+from nestflow.storage import locate
 
 # The version of a reading that is greatest by these columns is its current one.
 READING_VERSION_ORDER = (
@@ -36,11 +30,6 @@ READING_VERSION_ORDER = (
 _ONE_VERSION_PROPERTY = "nestflow.oneVersionPerReading"
 
 
-def create_keyed_table(rows: DataFrame, table: str, key: str) -> None:
-    """Store rows for upserts on ``key``, sharded by its hash."""
-    create_sharded(rows, table, f"xxhash64({key})", shard_count(rows.count()))
-
-
 def create_history_table(readings: DataFrame, table: str) -> None:
     """Store readings for :func:`merge_messages`, sharded by ranges of ``reading_id``.
 
@@ -52,57 +41,51 @@ def create_history_table(readings: DataFrame, table: str) -> None:
     create_sharded(readings, table, f"reading_id DIV {ids_per_shard}", shards)
 
 
-def _replace_keys(
-    table: str, changes: DataFrame, key: str, rows_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Replace the table's rows that have a ``key`` of ``changes`` with ``rows_of`` those changes.
-
-    The changes are stored first, since they may come from the table, and returned.
-    """
-    changes, measured = materialize_and_measure(changes, key_bytes=F.sum(row_bytes(key)))
-    keys = broadcast_if_small(changes.select(key), measured["key_bytes"])
-    new_rows = rows_of(changes)
-    rewrite_shards(table, changes, lambda old: old.join(keys, key, "anti").unionByName(new_rows))
-    return changes
-
-
-def upsert_documents(documents: DataFrame, table: str) -> None:
+def upsert_documents(documents: DataFrame, table: KeyedTable) -> None:
     """Replace each agglomeration's rows with the flat rows of its latest document.
 
     A new id is inserted, and a latest document without members removes its agglomeration.
     """
-    latest = latest_documents(documents).withColumn("aglomeracao_id", F.col("id"))
-    _replace_keys(table, latest, "aglomeracao_id", serving_rows)
+    latest = latest_documents(documents)
+    table.upsert(latest.select(F.col("id").alias("aglomeracao_id")), serving_rows(latest))
 
 
-def merge_registry(documents: DataFrame, table: str) -> DataFrame:
+def merge_registry(documents: DataFrame, table: KeyedTable) -> DataFrame:
     """Merge the municipalities seen in documents into the registry. Nothing is deleted.
 
     A known municipality takes the latest ``nome`` and ``uf_id`` where those are not null. Returns
     the ``municipio_id`` and ``outcome`` ('inserted' or 'updated') of the rows that changed.
     """
-    registry = read_sharded(documents.sparkSession, table)
+    registry = table.read()
     tracked = ["nome", "uf_id"]
     seen = latest_sightings(documents).select("municipio_id", F.struct(*tracked).alias("seen"))
     matched = seen.join(registry.withColumn("known", F.lit(True)), "municipio_id", "left")
     merged = {name: F.coalesce(F.col("seen")[name], F.col(name)) for name in tracked}
     differs = ~F.struct(*merged.values()).eqNullSafe(F.struct(*tracked))
     outcome = F.when(F.col("known").isNull(), "inserted").when(differs, "updated")
-    changes = (
+    changes = materialize(
         matched.withColumn("outcome", outcome)
         .where(F.col("outcome").isNotNull())
         .withColumns(merged)
         .select(*registry.columns, "outcome")
     )
-    applied = _replace_keys(table, changes, "municipio_id", lambda rows: rows.drop("outcome"))
-    return applied.select("municipio_id", "outcome")
+    table.upsert(changes, changes.drop("outcome"))
+    return changes.select("municipio_id", "outcome")
+
+
+def _keep_new_rejects(rejected: DataFrame, folder: str) -> None:
+    """Append the messages whose partition and offset the folder does not have yet, each once."""
+    spark, origin = rejected.sparkSession, ["msg_partition", "msg_offset"]
+    locate(spark, folder).make_folder()
+    kept = spark.read.schema(rejected.schema).parquet(folder)
+    rejected.dropDuplicates(origin).join(kept, origin, "anti").write.mode("append").parquet(folder)
 
 
 def merge_messages(messages: DataFrame, table: str, rejects: str) -> None:
     """Fold topic messages into the history table, leaving one current version of each reading.
 
     On a full tie the stored version stays, since it may have columns that messages lack. Invalid
-    messages are appended to the ``rejects`` folder with their verdict. The first merge rewrites
+    messages are kept once in the ``rejects`` folder, with a verdict. The first merge rewrites
     the whole table, to collapse the versions it was loaded with; later ones only what they touch.
     """
     spark = messages.sparkSession
@@ -112,8 +95,7 @@ def merge_messages(messages: DataFrame, table: str, rejects: str) -> None:
             "msg_value", F.when(~is_valid, F.col("msg_value"))
         )
     )
-    rejected = decoded.where(~is_valid).select(*messages.columns, "verdict")
-    rejected.write.mode("append").parquet(rejects)
+    _keep_new_rejects(decoded.where(~is_valid).select(*messages.columns, "verdict"), rejects)
     live = decoded.where(is_valid).select(
         *READING_PAYLOAD.names, F.col("msg_time").alias("received_at")
     )

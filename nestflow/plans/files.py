@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import ensure_table, new_table_name
 from nestflow.jobs.ingest import ingest_csv, ingest_ndjson
+from nestflow.jobs.lake import compact_lake, land_deliveries
 from nestflow.operators.counts import rank_groups
 from nestflow.operators.nested import paged_documents, serving_rows
 from nestflow.schemas import DOCUMENT, SERVING_ROW
 from nestflow.scratch import new_folder
 from nestflow.sinks.files import write_batch_per_key, write_lake, write_ndjson
-from nestflow.sinks.tables import read_bucketed, write_bucketed
+from nestflow.sinks.tables import read_in_splits, write_bucketed
 from nestflow.sources.dataset import read_table
 from nestflow.sources.files import read_documents, read_lines
 from nestflow.sources.inference import profile_columns
@@ -87,6 +88,23 @@ def lake_partitioned_io(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_compaction(spark: SparkSession, data_dir: str, max_rows: int = 250_000) -> DataFrame:
+    """Land the readings delivery by delivery, merge each day's small files, and total each day."""
+    table = new_table_name(spark, "lake")
+    land_deliveries(read_table(spark, data_dir, "readings"), table)
+    compact_lake(spark, table, "observed_day", max_rows)
+    return (
+        spark.table(table)
+        .groupBy("observed_day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("amount").alias("amount_sum"),
+            F.count_distinct(F.to_date("received_at")).alias("deliveries"),
+            F.count_distinct("_metadata.file_path").alias("file_count"),
+        )
+    )
+
+
 def skip_empty_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each region's rows to a folder of its own, warning about regions that have none."""
     served, regions = (read_table(spark, data_dir, name) for name in ("served_rows", "regioes"))
@@ -98,7 +116,7 @@ def bucketed_sorted_table(spark: SparkSession, data_dir: str, buckets: int = 8)
     table, keys = new_table_name(spark, "served_rows"), ["aglomeracao_id"]
     write_bucketed(read_table(spark, data_dir, "served_rows"), table, keys, buckets)
     return (
-        read_bucketed(spark, table, keys, buckets)
+        read_in_splits(spark, table)
         .groupBy(*keys)
         .agg(F.count("*").alias("total"), F.count_distinct("municipio_id").alias("municipios"))
     )

@@ -7,24 +7,25 @@ from nestflow.jobs import merges
 from nestflow.operators import versions
 from nestflow.schemas import READING_PAYLOAD, SERVING_ROW
 from nestflow.scratch import new_folder
+from nestflow.sinks.keyed import KeyedTable
 from nestflow.sinks.tables import read_sharded
 from nestflow.sources.dataset import read_for_parsing, read_table, table_path
 
 
 def upsert_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each agglomeration's served rows with those of its latest document."""
-    table = new_table_name(spark, "served_rows")
-    merges.create_keyed_table(read_table(spark, data_dir, "served_rows"), table, "aglomeracao_id")
+    served = read_table(spark, data_dir, "served_rows")
+    table = KeyedTable.create(served, new_table_name(spark, "served_rows"), "aglomeracao_id")
     merges.upsert_documents(read_table(spark, data_dir, "aglomeracao_docs"), table)
-    return read_sharded(spark, table)
+    return table.read()
 
 
 def municipio_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the municipalities seen in documents into the registry, and show each one's outcome."""
-    table = new_table_name(spark, "municipios")
-    merges.create_keyed_table(read_table(spark, data_dir, "municipios"), table, "municipio_id")
+    municipios = read_table(spark, data_dir, "municipios")
+    table = KeyedTable.create(municipios, new_table_name(spark, "municipios"), "municipio_id")
     changes = merges.merge_registry(read_table(spark, data_dir, "aglomeracao_docs"), table)
-    registry = read_sharded(spark, table).select("municipio_id", "nome", "uf_id", "populacao")
+    registry = table.read().select("municipio_id", "nome", "uf_id", "populacao")
     return registry.join(changes, "municipio_id", "left").fillna({"outcome": "unchanged"})
 
 

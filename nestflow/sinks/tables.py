@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, and overwriting a table in place loses it if the job stops
 midway. So whatever must be all-or-nothing is written to a new folder first and then published by
-pointing the catalog at it. Running readers keep their files; none is ever removed.
+pointing the catalog at it. Running readers keep their files, as none is removed here;
+:func:`superseded_folders` tells an expiry job what can go.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import SchemaMismatchError, location_clause, table_location, table_properties
 from nestflow.functions.columns import quoted
-from nestflow.operators.skew import MIN_HOT_KEY_ROWS
 from nestflow.scratch import unique_name
 from nestflow.sinks.layout import arranged_for
+from nestflow.storage import locate
 
 BATCH = "batch_id"
 SHARD = "shard"
@@ -23,10 +24,6 @@ ROWS_PER_SHARD = 50_000_000
 MIN_SHARDS = 4
 MAX_SHARDS = 4096
 
-# One task can scan a bucket of up to this many rows, and this many times the mean bucket's.
-MAX_BUCKET_ROWS = 50_000_000
-MAX_BUCKET_SKEW = 2
-
 _SHARD_BY_PROPERTY = "nestflow.shardBy"
 _VERSIONS_FOLDER = "_versions"
 
@@ -39,32 +36,68 @@ def append_by_name(rows: DataFrame, table: str) -> None:
     rows.select(*map(quoted, columns)).write.insertInto(table)
 
 
-def _new_version_folder(spark: SparkSession, table: str) -> str:
-    """A fresh folder below the table's first one. Scans skip it, for its leading underscore."""
+def _versions_folder(spark: SparkSession, table: str) -> str:
+    """A folder below the table's first one. Scans skip it, for its leading underscore."""
     home = table_location(spark, table).partition(f"/{_VERSIONS_FOLDER}/")[0]
-    return f"{home}/{_VERSIONS_FOLDER}/{unique_name('v')}"
+    return f"{home}/{_VERSIONS_FOLDER}"
+
+
+def new_version_folder(spark: SparkSession, table: str) -> str:
+    """A fresh folder for files that the table is to be pointed at."""
+    return f"{_versions_folder(spark, table)}/{unique_name('v')}"
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The version folders from which a table reads no file any more.
+
+    They can be retired once the queries and the write that are running now have ended.
+    """
+    versions = _versions_folder(spark, table)
+    names = locate(spark, versions).visible_names()
+    spark.catalog.refreshTable(table)
+    paths = (file.partition(f"/{_VERSIONS_FOLDER}/")[2] for file in spark.table(table).inputFiles())
+    in_use = {path.partition("/")[0] for path in paths}
+    return [f"{versions}/{name}" for name in names if name not in in_use]
+
+
+def partition_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The values of a table's one partition column, an integer, in order."""
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return sorted(int(row.partition.partition("=")[2]) for row in partitions)
 
 
 def replace_rows(rows: DataFrame, table: str, folder: str | None = None) -> None:
     """Make ``rows`` the content of an unpartitioned table in one step. They may come from it."""
     spark = rows.sparkSession
-    folder = folder or _new_version_folder(spark, table)
+    folder = folder or new_version_folder(spark, table)
     rows.to(spark.table(table).schema).write.parquet(folder)
     spark.sql(f"ALTER TABLE {table} SET {location_clause(spark, folder)}")
 
 
+def _written_batch(rows: DataFrame, table: str) -> str:
+    """Write a batch's files, and return the clause that points at them."""
+    spark = rows.sparkSession
+    folder = new_version_folder(spark, table)
+    rows.to(spark.table(table).drop(BATCH).schema).write.parquet(folder)
+    return location_clause(spark, folder)
+
+
 def append_batch_once(rows: DataFrame, table: str, batch_id: int) -> bool:
     """Add a batch to a table partitioned by ``batch_id``, unless it is there. True if added."""
     spark = rows.sparkSession
     partition = f"PARTITION ({BATCH} = {batch_id:d})"
     if spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
         return False
-    folder = _new_version_folder(spark, table)
-    rows.to(spark.table(table).drop(BATCH).schema).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} ADD {partition} {location_clause(spark, folder)}")
+    spark.sql(f"ALTER TABLE {table} ADD {partition} {_written_batch(rows, table)}")
     return True
 
 
+def replace_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Make ``rows`` the content of an existing batch in one step. They may come from the table."""
+    partition = f"PARTITION ({BATCH} = {batch_id:d})"
+    rows.sparkSession.sql(f"ALTER TABLE {table} {partition} SET {_written_batch(rows, table)}")
+
+
 def shard_count(row_count: int) -> int:
     """How many shards suit a table of this many rows."""
     return max(MIN_SHARDS, min(MAX_SHARDS, row_count // ROWS_PER_SHARD))
@@ -101,8 +134,7 @@ def rewrite_shards(
     """
     spark = changes.sparkSession
     shard = F.expr(table_properties(spark, table)[_SHARD_BY_PROPERTY])
-    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    existing = {int(row.partition.removeprefix(f"{SHARD}=")) for row in partitions}
+    existing = set(partition_numbers(spark, table))
     touched = {number for (number,) in changes.select(shard).distinct().collect()}
     if all_shards:
         touched |= existing
@@ -111,7 +143,7 @@ def rewrite_shards(
 
     current = spark.table(table).where(F.col(SHARD).isin(touched)).drop(SHARD)
     rewritten = rewrite(current).to(current.schema).withColumn(SHARD, shard)
-    folder = _new_version_folder(spark, table)
+    folder = new_version_folder(spark, table)
     arranged_for(rewritten, F.col(SHARD), len(touched)).write.partitionBy(SHARD).parquet(folder)
     for number in sorted(touched):
         partition = f"PARTITION ({SHARD} = {number})"
@@ -131,16 +163,10 @@ def write_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: in
     writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
 
 
-def read_bucketed(spark: SparkSession, table: str, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Scan a bucketed table for work that groups or joins on its key.
+def read_in_splits(spark: SparkSession, table: str) -> DataFrame:
+    """Scan a bucketed table's files in ordinary splits, for an aggregate on its key.
 
-    A bucketed scan saves the shuffle but gives each bucket to one task. If a bucket is too large
-    for that, through a hot key or for want of buckets, the files are scanned in ordinary splits.
+    A scan by name gives each bucket to one task, which saves a join its shuffle but takes as long
+    as the hottest key. Partial aggregates leave little to shuffle anyway.
     """
-    rows = spark.table(table)
-    sizes = rows.groupBy(_bucket_of(keys, buckets)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    tolerable = min(MAX_BUCKET_ROWS, max(MIN_HOT_KEY_ROWS, MAX_BUCKET_SKEW * total / buckets))
-    if largest <= tolerable:
-        return rows
-    return spark.read.schema(rows.schema).parquet(table_location(spark, table))
+    return spark.read.schema(spark.table(table).schema).parquet(table_location(spark, table))

@@ -1,12 +1,13 @@
 """Merges can be repeated, resumed and reordered, and touch no more than they must."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from nestflow.jobs import merges
 from nestflow.sinks import tables
+from nestflow.sinks.keyed import KeyedTable
 from nestflow.sinks.tables import read_sharded
 from nestflow.sources.dataset import read_table
+from nestflow.storage import locate
 from tests.odd_rows import at, document, member, payload, served
 from tests.support import bag, frame
 
@@ -19,42 +20,56 @@ def documents_of(spark, *documents):
 @pytest.fixture
 def serving_table(spark, database):
     rows = frame(spark, [served(str(n), n) for n in range(20)], "served_rows")
-    merges.create_keyed_table(rows, f"{database}.served", "aglomeracao_id")
-    return f"{database}.served"
+    return KeyedTable.create(rows, f"{database}.served", "aglomeracao_id")
 
 
 def members_in(spark, table):
-    return bag(read_sharded(spark, table).select("aglomeracao_id", "municipio_id"))
+    return bag(spark.table(table.name).select("aglomeracao_id", "municipio_id"))
 
 
-def test_an_upsert_that_stopped_midway_can_be_run_again(spark, serving_table, monkeypatch):
-    documents = documents_of(spark, *(document(str(n), [member(-1)]) for n in range(30)))
-    location_clause, published = tables.location_clause, []
+def stop(*arguments):
+    raise ConnectionError("stopped")
 
-    def stop_at_third_shard(session, path):
-        published.append(path)
-        if len(published) == 3:
-            raise ConnectionError("stopped")
-        return location_clause(session, path)
 
-    monkeypatch.setattr(tables, "location_clause", stop_at_third_shard)
-    with pytest.raises(ConnectionError):
+def test_an_upsert_that_stopped_midway_can_be_run_again(spark, serving_table, monkeypatch):
+    documents = documents_of(spark, *(document(str(n), [member(-1)]) for n in range(30)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "location_clause", stop)
         merges.upsert_documents(documents, serving_table)
-    halfway = members_in(spark, serving_table)
-    assert all(halfway[str(n), n] + halfway[str(n), -1] == 1 for n in range(20))
+    assert members_in(spark, serving_table) == {(str(n), n): 1 for n in range(20)}
     for _ in range(2):
         merges.upsert_documents(documents, serving_table)
         assert members_in(spark, serving_table) == {(str(n), -1): 1 for n in range(30)}
 
 
-def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, serving_table):
-    def file_of_each_key():
-        rows = spark.table(serving_table).select("aglomeracao_id", F.input_file_name())
-        return set(rows.collect())
-
-    before = file_of_each_key()
-    merges.upsert_documents(documents_of(spark, document("3", [member(-1)])), serving_table)
-    assert 10 <= len(before & file_of_each_key()) < 20
+def test_an_upsert_of_scattered_keys_rewrites_no_base_file(spark, database):
+    rows = frame(spark, [served(str(n), n) for n in range(2000)], "served_rows")
+    table = KeyedTable.create(rows, f"{database}.served", "aglomeracao_id")
+    base = set(table.read().inputFiles())
+    documents = documents_of(spark, *(document(str(n), [member(-1)]) for n in range(0, 2000, 100)))
+    merges.upsert_documents(documents, table)
+    assert base < set(table.read().inputFiles())
+    assert spark.table(table.batches_table).count() == 2000 + 2 * 20
+    assert members_in(spark, table) == {(str(n), n if n % 100 else -1): 1 for n in range(2000)}
+
+
+def test_compaction_survives_a_stop_and_frees_the_old_versions(spark, serving_table, monkeypatch):
+    for members in ([member(-1)], []):
+        merges.upsert_documents(documents_of(spark, document("3", members)), serving_table)
+    expected = {(str(n), n): 1 for n in range(20) if n != 3}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("nestflow.sinks.keyed.partition_numbers", stop)
+        serving_table.compact()
+    assert members_in(spark, serving_table) == expected
+
+    added = frame(spark, [served("new", 1)], "served_rows")
+    serving_table.upsert(added, added, compact_after=3)
+    assert spark.table(serving_table.batches_table).count() == 20
+    superseded = tables.superseded_folders(spark, serving_table.batches_table)
+    assert len(superseded) == 5 and all(locate(spark, folder).exists() for folder in superseded)
+    in_use = "".join(serving_table.read().inputFiles())
+    assert not any(folder.rpartition("/")[2] in in_use for folder in superseded)
+    assert members_in(spark, serving_table) == expected | {("new", 1): 1}
 
 
 def test_an_upsert_can_empty_a_table_and_fill_it_again(spark, serving_table):
@@ -66,12 +81,12 @@ def test_an_upsert_can_empty_a_table_and_fill_it_again(spark, serving_table):
 
 
 def test_merging_the_registry_again_changes_nothing(spark, database, odd_dir):
-    table, documents = f"{database}.registry", read_table(spark, odd_dir, "aglomeracao_docs")
-    merges.create_keyed_table(read_table(spark, odd_dir, "municipios"), table, "municipio_id")
+    documents, rows = (read_table(spark, odd_dir, n) for n in ("aglomeracao_docs", "municipios"))
+    table = KeyedTable.create(rows, f"{database}.registry", "municipio_id")
     assert merges.merge_registry(documents, table).count() > 0
-    merged = bag(spark.table(table))
+    merged = bag(table.read())
     assert merges.merge_registry(documents, table).count() == 0
-    assert bag(spark.table(table)) == merged
+    assert bag(table.read()) == merged
 
 
 def test_messages_merge_alike_in_any_order_and_any_number_of_times(
@@ -89,12 +104,13 @@ def test_messages_merge_alike_in_any_order_and_any_number_of_times(
     assert history_after("at_once", messages) == history_after("in_parts", late, early, late)
 
 
-def test_a_full_tie_keeps_the_stored_reading_and_rejects_are_kept(spark, database, tmp_path):
+def test_a_full_tie_keeps_the_stored_reading_and_rejects_are_kept_once(spark, database, tmp_path):
     table, stored = f"{database}.history", (1, at(26, 10), at(27), 1, 101, 7, 5, '{"a": 1}')
     merges.create_history_table(frame(spark, [stored], "readings"), table)
     values = enumerate([payload(), b"\xff"])
     messages = frame(spark, [(n, 0, at(27), 1, None, v) for n, v in values], "topic_messages")
-    merges.merge_messages(messages, table, str(tmp_path))
+    for _ in range(2):
+        merges.merge_messages(messages, table, str(tmp_path))
     assert read_sharded(spark, table).collect() == [stored]
     rejects = spark.read.parquet(str(tmp_path)).select("msg_value", "verdict")
     assert rejects.collect() == [(b"\xff", "bad_json")]

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from nestflow import catalog
 from nestflow.catalog import SchemaMismatchError, ensure_table
 from nestflow.schemas import INT, SERVING_ROW, TEXT, struct_of
-from nestflow.sinks import tables
 from nestflow.sinks.files import write_batch_per_key, write_lake
 from nestflow.sinks.layout import LANES, arranged_for
-from nestflow.sinks.tables import append_by_name, read_bucketed, replace_rows, write_bucketed
+from nestflow.sinks.tables import append_by_name, read_in_splits, replace_rows, write_bucketed
 from tests.support import bag, frame, plan_text, shuffle_count
 
 SCHEMA = struct_of(code=TEXT, name=TEXT)
@@ -73,14 +72,14 @@ def test_a_table_can_be_replaced_from_itself_without_losing_a_file(spark, databa
     assert first_files < set(home.rglob("*.parquet")) and list(tmp_path.iterdir()) == [home]
 
 
-@pytest.mark.parametrize("key, shuffles", [("id % 50", 0), ("IF(id % 4 = 0, id, NULL)", 1)])
-def test_buckets_save_the_shuffle_unless_one_is_hot(spark, database, monkeypatch, key, shuffles):
-    monkeypatch.setattr(tables, "MIN_HOT_KEY_ROWS", 10)
-    rows, table = spark.range(400).selectExpr(f"{key} AS key"), f"{database}.bucketed"
+def test_buckets_save_a_shuffle_and_splits_share_out_a_hot_key(spark, database):
+    rows = spark.range(400, numPartitions=4).selectExpr("IF(id % 4 = 0, id, NULL) AS key")
+    table = f"{database}.bucketed"
     write_bucketed(rows, table, ["key"], 4)
-    counts = read_bucketed(spark, table, ["key"], 4).groupBy("key").count()
-    assert shuffle_count(counts) == shuffles
-    assert bag(counts) == bag(rows.groupBy("key").count())
+    assert shuffle_count(spark.table(table).groupBy("key").count()) == 0
+    splits = read_in_splits(spark, table)
+    assert len(bag(splits.where("key IS NULL").select(F.spark_partition_id()))) > 1
+    assert bag(splits.groupBy("key").count()) == bag(rows.groupBy("key").count())
 
 
 def test_a_crowded_partition_is_written_by_several_tasks_but_not_by_all(spark, many_slices):
@@ -104,3 +103,10 @@ def test_an_empty_batch_warns_and_gets_no_folder(spark, tmp_path, caplog):
     assert set(bag(report)) == {(1, True, 1), (2, False, 0)}
     assert [path.name for path in Path(root).glob("key=*")] == ["key=1"]
     assert "No rows to load for key 2" in caplog.text
+
+
+def test_the_warning_counts_every_empty_batch(spark, tmp_path, caplog):
+    loads = spark.range(50).withColumnRenamed("id", "key")
+    rows = frame(spark, [(0, "a")], "key long, note string")
+    write_batch_per_key(rows, loads, "key", f"{tmp_path}/batches")
+    assert "(49 empty in all)" in caplog.text
