@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import ensure_table
 from nestflow.operators.summary import Measure, roll_up, summarize
+from nestflow.sinks.claims import claim_table
 from nestflow.sinks.tables import replace_rows
 
 # The batches that have gone into each group. Being columns, they are published in the same step
@@ -27,6 +28,18 @@ class SummaryTable:
     dimensions: Sequence[str]
     measures: Sequence[Measure]
 
+    def _numbered(self, summary: DataFrame, batch_id: int) -> DataFrame:
+        return summary.select(
+            *self.dimensions,
+            *(measure.name for measure in self.measures),
+            *(F.lit(batch_id).cast("long").alias(measure.name) for measure in _BATCH_RANGE),
+        )
+
+    def claim(self, summaries: DataFrame, checkpoint: str) -> None:
+        """Create the table for a stream of such ``summaries``, and refuse any other stream."""
+        ensure_table(self.spark, self.name, self._numbered(summaries, 0).schema)
+        claim_table(self.spark, self.name, checkpoint)
+
     def add_rows(self, rows: DataFrame, batch_id: int) -> bool:
         """Summarise raw rows and merge them in; see :meth:`add_summary`."""
         return self.add_summary(summarize(rows, self.dimensions, self.measures), batch_id)
@@ -37,11 +50,7 @@ class SummaryTable:
         Batches must be numbered upwards. One whose number has been reached is taken for a repeat
         and skipped. Returns whether the batch was applied.
         """
-        new = summary.select(
-            *self.dimensions,
-            *(measure.name for measure in self.measures),
-            *(F.lit(batch_id).cast("long").alias(measure.name) for measure in _BATCH_RANGE),
-        )
+        new = self._numbered(summary, batch_id)
         existed = self.spark.catalog.tableExists(self.name)
         ensure_table(self.spark, self.name, new.schema)
         stored = self.spark.table(self.name)

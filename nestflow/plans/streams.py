@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import new_table_name
 from nestflow.operators.counts import count_by
-from nestflow.schemas import READING_PAYLOAD
+from nestflow.operators.messages import decode
+from nestflow.schemas import ENRICHED_PAYLOAD, READING_PAYLOAD, READING_REQUIRED
 from nestflow.scratch import new_folder
 from nestflow.sinks.tables import BATCH
 from nestflow.sources.dataset import read_table
@@ -18,7 +19,7 @@ from nestflow.streaming import alerts, readings
 from nestflow.streaming.job import StreamJob
 from nestflow.streaming.sinks import append_to_folder, append_to_table
 from nestflow.streaming.sources import read_json_folder, replay_table
-from nestflow.topic import to_records
+from nestflow.topic import ORIGIN, BrokerTopic, FolderTopic, Topic, from_records, header, read_topic
 
 
 def _run_with_restart(job: StreamJob) -> None:
@@ -37,16 +38,70 @@ def checkpointed_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(folder)
 
 
-def readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def _topic(spark: SparkSession, servers: str, name: str) -> Topic:
+    return BrokerTopic(servers, name) if servers else FolderTopic(new_folder(spark, "topic"))
+
+
+def readings_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str = "",
+    topic: str = "readings",
+    schema_id: int = 0,
+) -> DataFrame:
     """Publish the history as keyed topic records, to backfill a new consumer.
 
-    A folder stands in for the topic.
+    Without ``servers`` a folder stands in for the topic. Without a ``schema_id`` the records name
+    the oldest registered version that has all their fields, or else 0.
+    """
+    registry = read_table(spark, data_dir, "schema_versions")
+    unknown = F.array_except(F.lit(READING_PAYLOAD.names), F.col("field_specs.name"))
+    suitable = registry.where(F.size(unknown) == 0).orderBy("version_no", "schema_id").first()
+    schema_id = schema_id or (suitable.schema_id if suitable else 0)
+
+    history, target = replay_table(spark, data_dir, "readings"), _topic(spark, servers, topic)
+    _run_with_restart(readings.publish_readings(history, target, schema_id, _new_checkpoint(spark)))
+    return from_records(target.read(spark)).selectExpr(
+        "schema_id", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
+    )
+
+
+def topic_enrich_republish(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str = "",
+    source: str = "",
+    enriched: str = "enriched",
+    dead_letter: str = "dead_letter",
+    schema_id: int = 1,
+) -> DataFrame:
+    """Publish each message again with its state, or as a dead letter, and read both topics back.
+
+    Without ``servers`` folders stand in for the topics, and without a ``source`` topic the stored
+    messages are replayed. ``schema_id`` is the enriched payload's id in the consumers' registry.
     """
-    history, outbox = replay_table(spark, data_dir, "readings"), new_folder(spark, "outbox")
-    records = to_records(history.select(*READING_PAYLOAD.names), key="municipio_id")
-    _run_with_restart(append_to_folder(records, outbox, _new_checkpoint(spark)))
-    published = spark.read.schema(records.schema).parquet(outbox)
-    return published.selectExpr("string(key) AS msg_key", "string(value) AS msg_value")
+    if source:
+        messages = read_topic(spark, servers, source)
+    else:
+        messages = replay_table(spark, data_dir, "topic_messages")
+    dimensions = [read_table(spark, data_dir, name) for name in ("municipios", "ufs")]
+    good, bad = (_topic(spark, servers, name) for name in (enriched, dead_letter))
+    checkpoint = _new_checkpoint(spark)
+    job = readings.republish_with_state(messages, *dimensions, good, bad, schema_id, checkpoint)
+    _run_with_restart(job)
+
+    origin = [header(name).cast(messages.schema[name].dataType).alias(name) for name in ORIGIN]
+    consumed = from_records(good.read(spark), F.col("headers"))
+    decoded = decode(consumed, ENRICHED_PAYLOAD, READING_REQUIRED).select(
+        *origin,
+        F.lit(enriched).alias("topic"),
+        F.col("msg_key").cast("string").alias("record_key"),
+        *ENRICHED_PAYLOAD.names,
+    )
+    undecoded = bad.read(spark).select(
+        *origin, F.lit(dead_letter).alias("topic"), F.hex("value").alias("raw_hex")
+    )
+    return decoded.unionByName(undecoded, allowMissingColumns=True).distinct()
 
 
 def topic_to_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +152,13 @@ def stream_log_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dropped NDJSON files into a table without a schema, and count them by state.
 
-    Half of the files are there when the schema is inferred; the rest arrive later.
+    About half of the files are there when the schema is inferred; the rest arrive later.
     """
     inbox, table = new_folder(spark, "inbox"), new_table_name(spark, "records")
-    job = None
+    keys, job = ["regiao_nome", "uf_sigla"], None
     for _ in deliver_files(ndjson_lines(read_table(spark, data_dir, "drop_lines")), inbox):
-        job = job or append_to_table(read_json_folder(spark, inbox), table, _new_checkpoint(spark))
+        if job is None:
+            records = read_json_folder(spark, inbox, as_text=keys)
+            job = append_to_table(records, table, _new_checkpoint(spark))
         job.drain()
-
-    landed, keys = spark.table(table), ["regiao_nome", "uf_sigla"]
-    as_text = {
-        key: (F.col(key) if key in landed.columns else F.lit(None)).cast("string") for key in keys
-    }
-    return count_by(landed.withColumns(as_text), keys)
+    return count_by(spark.table(table), keys)

@@ -10,8 +10,12 @@ from nestflow.plans.shared_sql import (
 
 ALL_READINGS = "SELECT * FROM readings"
 
-READINGS_AS_RECORDS = """
-SELECT municipio_id::VARCHAR AS msg_key,
+READINGS_AS_RECORDS = f"""
+SELECT coalesce((SELECT schema_id FROM schema_versions
+                 WHERE list_has_all(list_transform(field_specs, lambda spec: spec.name),
+                                    {PAYLOAD_COLUMNS.split(", ")})
+                 ORDER BY version_no, schema_id LIMIT 1), 0) AS schema_id,
+       municipio_id::VARCHAR AS msg_key,
        json_object('reading_id', reading_id,
                    'observed_at', strftime(observed_at, '%Y-%m-%dT%H:%M:%S.%fZ'),
                    'municipio_id', municipio_id, 'indicator_id', indicator_id,
@@ -19,6 +23,16 @@ SELECT municipio_id::VARCHAR AS msg_key,
 FROM readings
 """
 
+REPUBLISHED_MESSAGES = f"""
+SELECT DISTINCT msg_partition, msg_offset,
+       CASE WHEN reading_id IS NULL THEN 'dead_letter' ELSE 'enriched' END AS topic,
+       municipio_id::VARCHAR AS record_key, {PAYLOAD_COLUMNS}, uf_sigla,
+       CASE WHEN reading_id IS NULL THEN hex(msg_value) END AS raw_hex
+FROM topic_messages
+LEFT JOIN ({VALID_MESSAGES}) USING (msg_partition, msg_offset)
+LEFT JOIN ({STATE_OF_MUNICIPIO}) USING (municipio_id)
+"""
+
 LANDED_MESSAGES = f"SELECT msg_partition, msg_offset, {PAYLOAD_COLUMNS} FROM ({VALID_MESSAGES})"
 
 DISTINCT_LIVE_READINGS = f"SELECT DISTINCT {PAYLOAD_COLUMNS} FROM ({VALID_MESSAGES})"

@@ -81,6 +81,9 @@ READING_PAYLOAD = struct_of(
 )
 READING_REQUIRED = ("reading_id", "observed_at")
 
+# The payload that is published again for other consumers, with the municipality's state.
+ENRICHED_PAYLOAD = StructType([*READING_PAYLOAD, StructField("uf_sigla", TEXT)])
+
 # One JSON line of a job log.
 LOG_ENTRY = struct_of(
     timestamp=TIME, level=TEXT, event=TEXT, logger=TEXT, filename=TEXT, lineno=INT

@@ -14,11 +14,12 @@ from urllib.parse import parse_qs, urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nestflow.functions.json_values import row_as_json
-from nestflow.storage import ArrowPath, draft_beside
+from nestflow.scratch import new_folder
+from nestflow.storage import ArrowPath, draft_beside, locate, publish
 from nestflow.transport import FIRST_ERROR_STATUS, Request, Response, Transport, network_transport
 
 # The wire format of the ingest endpoint.
@@ -35,6 +36,7 @@ SETUP_TIMEOUT_SECONDS = 30
 
 KEY_HEADER = "Idempotency-Key"
 MAX_UPLOAD_BYTES = 16 * 1024 * 1024
+STORED_FILE_BYTES = 64 * 1024 * 1024
 
 
 class UploadError(RuntimeError):
@@ -108,25 +110,52 @@ def _files(lines: Iterable[bytes], max_bytes: int) -> Iterator[bytes]:
         yield bytes(pending)
 
 
+def _stored_files(rows: DataFrame, load_id: str, max_bytes: int) -> DataFrame:
+    """The rows as ``ndjson`` files, each with a ``name``, just as the load's first try cut them.
+
+    They are kept in the shared folder under the load's id and a checksum of its lines.
+    """
+    spark = rows.sparkSession
+
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for line in batch["line"].to_pylist())
+        partition = TaskContext.get().partitionId()
+        for number, ndjson in enumerate(_files(lines, max_bytes)):
+            yield pa.record_batch({"name": [f"{partition}/{number}"], "ndjson": [ndjson]})
+
+    content, schema = Observation(), "name string, ndjson binary"
+    checksum = F.sum(F.xxhash64("line").cast("decimal(28)")).alias("checksum")
+    lines = rows.select(row_as_json().cast("binary").alias("line")).observe(content, checksum)
+    draft = new_folder(spark, "upload")
+    # A row is a whole file, so Parquet must hold no more than a few at a time.
+    writer = lines.mapInArrow(cut_files, schema).write
+    writer.option("maxRecordsPerFile", max(1, STORED_FILE_BYTES // max_bytes)).parquet(draft)
+
+    identity = hashlib.sha256(repr((load_id, content.get)).encode()).hexdigest()
+    folder = f"{draft.rpartition('/')[0]}/upload_{identity}"
+    if not locate(spark, folder).exists():
+        publish(spark, draft, folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def upload_ndjson(rows: DataFrame, endpoint: IngestEndpoint, load_id: str | None = None) -> int:
     """Upload all rows from the executors and return the number of files sent.
 
-    No rows send nothing, and an HTTP error fails the load. Each task sorts its lines, so a retried
-    task repeats the very same files under the same ``Idempotency-Key``. An endpoint that honours
-    the key stores each once; any other gets them at least once. A load repeated with the same
-    ``load_id`` and the same partitions sends the same keys too.
+    No rows send nothing, and an HTTP error fails the load. The files are stored before the first is
+    sent. A retried task thus repeats the very same files under the same ``Idempotency-Key``, and so
+    does a load of the same rows and ``load_id``, however they are partitioned. An endpoint that
+    honours the key stores each once; any other gets them at least once.
     """
     load_id = load_id or uuid.uuid4().hex
 
-    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in batch["line"].to_pylist())
-        partition, sent = TaskContext.get().partitionId(), 0
-        for sent, ndjson in enumerate(_files(lines, endpoint.max_upload_bytes), start=1):
-            endpoint.send(ndjson, f"{load_id}/{partition}/{sent}")
-        yield pa.record_batch({"sent": pa.array([sent], pa.int64())})
+    def send_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, ndjson in zip(batch["name"], batch["ndjson"]):
+                endpoint.send(ndjson.as_py(), f"{load_id}/{name}")
+            yield batch.select(["name"])
 
-    lines = rows.select(row_as_json().cast("binary").alias("line")).sortWithinPartitions("line")
-    return lines.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    files = _stored_files(rows, load_id, endpoint.max_upload_bytes)
+    return files.mapInArrow(send_files, "name string").count()
 
 
 @dataclass(frozen=True)

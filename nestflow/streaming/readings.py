@@ -14,11 +14,12 @@ from nestflow.operators.messages import VALID, decode, live_readings
 from nestflow.operators.ordering import greatest_per_key
 from nestflow.operators.summary import ROW_COUNT, Measure, sum_of, summarize
 from nestflow.operators.territory import with_state
-from nestflow.schemas import READING_PAYLOAD, READING_REQUIRED
+from nestflow.schemas import ENRICHED_PAYLOAD, READING_PAYLOAD, READING_REQUIRED
 from nestflow.streaming.job import StreamJob
 from nestflow.streaming.repeats import first_sightings
 from nestflow.streaming.sinks import append_to_table, append_updates, for_each_batch
 from nestflow.streaming.views import keep_current
+from nestflow.topic import ORIGIN, Topic, to_records, unchanged_records
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -92,8 +93,49 @@ def keep_state_totals(
     """
     totals = SummaryTable(messages.sparkSession, table, ["uf_sigla", "indicator_id"], STATE_TOTALS)
 
-    def add(readings: DataFrame, batch_id: int) -> None:
+    def located_totals(readings: DataFrame) -> DataFrame:
         per_municipio = summarize(readings, ["municipio_id", "indicator_id"], STATE_TOTALS)
-        totals.add_summary(with_state(per_municipio, municipios, ufs), batch_id)
+        return with_state(per_municipio, municipios, ufs)
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        totals.add_summary(located_totals(readings), batch_id)
 
+    totals.claim(located_totals(live_readings(messages)), checkpoint)
     return for_each_batch(live_readings(messages), add, checkpoint)
+
+
+def publish_readings(
+    readings: DataFrame, topic: Topic, schema_id: int, checkpoint: str
+) -> StreamJob:
+    """Publish each reading's payload, keyed by its municipality and framed with ``schema_id``."""
+    records = to_records(readings.select(*READING_PAYLOAD.names), "municipio_id", schema_id)
+    return for_each_batch(records, lambda batch, _: topic.publish(batch), checkpoint)
+
+
+def republish_with_state(
+    messages: DataFrame,
+    municipios: DataFrame,
+    ufs: DataFrame,
+    enriched: Topic,
+    dead_letters: Topic,
+    schema_id: int,
+    checkpoint: str,
+) -> StreamJob:
+    """Publish valid messages as ``ENRICHED_PAYLOAD`` under ``schema_id``, and others unchanged.
+
+    Every record has its message's ``ORIGIN`` in its headers. A batch that is replayed after a stop
+    publishes equal records again, and consumers can tell by those.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        is_valid = F.col("verdict") == VALID
+        batch.persist()
+        try:
+            located = with_state(batch.where(is_valid), municipios, ufs)
+            readings = located.select(*ENRICHED_PAYLOAD.names, *ORIGIN)
+            enriched.publish(to_records(readings, "municipio_id", schema_id, ORIGIN))
+            dead_letters.publish(unchanged_records(batch.where(~is_valid)))
+        finally:
+            batch.unpersist()
+
+    return for_each_batch(decode(messages, READING_PAYLOAD, READING_REQUIRED), publish, checkpoint)

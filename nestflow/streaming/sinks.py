@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from nestflow.sinks.claims import claim_folder
 from nestflow.sinks.destinations import BatchedTable, Destination
 from nestflow.sinks.fan_out import LoadLedger, fan_out
 from nestflow.sinks.tables import append_batch_once
@@ -40,7 +41,7 @@ def for_each_batch(
 def append_updates(updates: DataFrame, table: str, checkpoint: str) -> StreamJob:
     """Append what an aggregate emits in update mode to a table with a partition per batch."""
     spark = updates.sparkSession
-    BatchedTable(table, updates.schema).set_up(spark)
+    BatchedTable(table, updates.schema).claim(spark, checkpoint)
 
     def append(rows: DataFrame, batch_id: int) -> None:
         if not append_batch_once(rows, table, batch_id):
@@ -55,6 +56,9 @@ def push_to(
     stream: DataFrame, destinations: Mapping[str, Destination], ledger: LoadLedger, checkpoint: str
 ) -> StreamJob:
     """Load every batch that has rows into each destination that does not have it yet."""
+    claim_folder(stream.sparkSession, ledger.path, checkpoint)
+    for destination in destinations.values():
+        destination.claim(stream.sparkSession, checkpoint)
 
     def push(rows: DataFrame, batch_id: int) -> None:
         rows.persist()

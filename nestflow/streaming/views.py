@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nestflow.catalog import ensure_table
 from nestflow.functions.columns import quoted
+from nestflow.sinks.claims import claim_table
 from nestflow.sinks.tables import BATCH, append_by_name, replace_rows
 from nestflow.streaming.job import StreamJob
 from nestflow.streaming.sinks import for_each_batch
@@ -56,6 +57,7 @@ def _keep_folded(
     schema = numbered_changes(stream, 0).schema
     values = [name for name in schema.names if name not in (*keys, BATCH)]
     ensure_table(spark, table, schema)
+    claim_table(spark, table, checkpoint)
     shown = f"SELECT {_listed([*keys, *values])} FROM ({fold(table, keys, values)}) WHERE {where}"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {shown}")
 

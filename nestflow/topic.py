@@ -4,27 +4,105 @@ A producer that uses a schema registry frames each payload: a zero byte and a fo
 come first. JSON never starts with a zero byte, so framed and bare payloads can share a topic.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.functions.json_values import row_as_json
 from nestflow.functions.times import instant_in_utc
+from nestflow.storage import locate
 
 FRAME_MARK = b"\x00"
 SCHEMA_ID_BYTES = 4
 
+# Where a message lies in its topic.
+ORIGIN = ("msg_partition", "msg_offset")
+
+HEADERS = "array<struct<key: string, value: binary>>"
+RECORD = (
+    f"key binary, value binary, headers {HEADERS}, partition int, offset long, timestamp timestamp"
+)
+
+
+class Topic(Protocol):
+    """Something that takes records of ``key``, ``value`` and ``headers``."""
+
+    def publish(self, records: DataFrame) -> None:
+        """Add records, at least once."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records so far, with the columns of ``RECORD``."""
+
+
+@dataclass(frozen=True)
+class BrokerTopic(Topic):
+    """A topic on Kafka brokers. A retried task sends its records again."""
+
+    servers: str
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _settings(self, **own: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
+
+    def publish(self, records: DataFrame) -> None:
+        records.write.save(format="kafka", mode="append", **self._settings(topic=self.name))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        settings = self._settings(subscribe=self.name, includeHeaders="true")
+        return spark.read.load(format="kafka", **settings)
+
+
+@dataclass(frozen=True)
+class FolderTopic(Topic):
+    """A Parquet folder that stands in for a topic. It assigns no partitions, offsets or times."""
+
+    path: str
 
-def to_records(rows: DataFrame, key: str, schema_id: int | None = None) -> DataFrame:
-    """Each row as a record: its ``key`` column as text, and the whole row as JSON ``value``."""
+    def publish(self, records: DataFrame) -> None:
+        records.write.mode("append").parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        locate(spark, self.path).make_folder()
+        return spark.read.schema(RECORD).parquet(self.path)
+
+
+def _as_bytes(name: str) -> Column:
+    return F.col(name).cast("string").cast("binary")
+
+
+def _headers(names: Sequence[str]) -> Column:
+    entries = (F.struct(F.lit(name), _as_bytes(name).alias("value")) for name in names)
+    return F.array(*entries).cast(HEADERS).alias("headers")
+
+
+def header(name: str) -> Column:
+    """The text of a record's header; null if it has none of that name."""
+    matching = F.filter("headers", lambda entry: entry["key"] == name)
+    return F.get(matching, 0)["value"].cast("string")
+
+
+def to_records(
+    rows: DataFrame, key: str, schema_id: int | None = None, headers: Sequence[str] = ()
+) -> DataFrame:
+    """Each row as a record: ``key`` and ``headers`` as text, and all but the headers as JSON."""
     frame = b"" if schema_id is None else FRAME_MARK + schema_id.to_bytes(SCHEMA_ID_BYTES)
-    return rows.select(
-        F.col(key).cast("string").cast("binary").alias("key"),
-        F.concat(F.lit(frame), row_as_json().cast("binary")).alias("value"),
-    )
+    payload = row_as_json(*(name for name in rows.columns if name not in headers))
+    value = F.concat(F.lit(frame), payload.cast("binary"))
+    return rows.select(_as_bytes(key).alias("key"), value.alias("value"), _headers(headers))
+
 
+def unchanged_records(messages: DataFrame) -> DataFrame:
+    """Messages as records with their own bytes, and their origin and schema id in the headers."""
+    as_received = (F.col(f"msg_{part}").alias(part) for part in ("key", "value"))
+    return messages.select(*as_received, _headers([*ORIGIN, "schema_id"]))
 
-def from_records(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source under the platform's message columns."""
+
+def from_records(records: DataFrame, *extra: Column) -> DataFrame:
+    """Records of Spark's Kafka source under the platform's message columns, and any ``extra``."""
     value, frame_bytes = F.col("value"), len(FRAME_MARK) + SCHEMA_ID_BYTES
     is_framed = (F.length(value) >= frame_bytes) & (F.substring(value, 1, 1) == F.lit(FRAME_MARK))
     schema_id = F.conv(F.hex(F.substring(value, 2, SCHEMA_ID_BYTES)), 16, 10).cast("long")
@@ -36,6 +114,7 @@ def from_records(records: DataFrame) -> DataFrame:
         F.when(is_framed, schema_id).alias("schema_id"),
         F.col("key").alias("msg_key"),
         payload.alias("msg_value"),
+        *extra,
     )
 
 
@@ -44,9 +123,3 @@ def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) ->
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     reader = reader.options(subscribe=topic, startingOffsets="earliest").options(**options)
     return from_records(reader.load())
-
-
-def write_topic(records: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Publish records at least once: a retried task sends its records again."""
-    writer = records.write.format("kafka").option("kafka.bootstrap.servers", servers)
-    writer.options(topic=topic, **options).mode("append").save()

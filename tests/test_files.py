@@ -7,12 +7,13 @@ import pytest
 
 from nestflow.catalog import ensure_table
 from nestflow.jobs.ingest import ingest_csv, ingest_ndjson
+from nestflow.plans import files, streams
 from nestflow.schemas import DOCUMENT, INT, TEXT, struct_of
 from nestflow.sinks.files import write_ndjson
 from nestflow.sources.files import read_documents, read_lines
 from nestflow.sources.inference import infer_schema, profile_columns
 from tests.odd_rows import at, document, member
-from tests.support import assert_same_rows, bag, frame, write_files
+from tests.support import assert_same_rows, bag, frame, write_files, write_tables
 
 
 @pytest.fixture
@@ -74,9 +75,9 @@ def test_csv_gives_back_every_short_text_of_awkward_characters(spark, tmp_path,
 
 
 def test_a_csv_line_of_very_many_fields_is_only_rejected(spark, tmp_path, table):
-    folder = write_files(tmp_path / "in", a="code,n\n" + "," * 30_000 + "\na,1\n")
+    folder = write_files(tmp_path / "in", a="code,n\n" + "," * 1_100_000 + "\na,1\n")
     assert ingest_csv(spark, folder, table, f"{tmp_path}/bad") == (1, 1)
-    assert rejects_in(spark, f"{tmp_path}/bad") == [("a", "," * 30_000)]
+    assert rejects_in(spark, f"{tmp_path}/bad") == [("a", "," * 1_100_000)]
 
 
 def test_ndjson_matches_keys_by_name_and_sets_bad_lines_aside_whole(spark, tmp_path, table):
@@ -115,3 +116,45 @@ def test_every_pair_of_values_infers_their_common_type(spark):
 
     found = profile_columns(frame(spark, [(f"{{{line}}}",) for line in lines], "value string"))
     assert_same_rows(found.drop("column_no").collect(), [expected(*item) for item in pairs.items()])
+
+
+@pytest.mark.parametrize(
+    "text, array_per_file",
+    [
+        ('{"id": "1"}\n{"id": "2"}\n{"id": "3"}', True),
+        ('[{"id": "1"}] [{"id": "2"}]', True),
+        ('{"id": "1"} {"id": "2"}', False),
+        ('{"id": "1"} junk', False),
+    ],
+)
+def test_no_document_is_lost_in_silence(spark, tmp_path, text, array_per_file):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_documents(spark, write_files(tmp_path, a=text), DOCUMENT, array_per_file).count()
+
+
+def test_csv_lines_of_white_space_are_kept_as_rejects(spark, tmp_path, table):
+    folder = write_files(tmp_path / "in", a='\ufeff"Code";N\n  \n\t\n\na,b;+1\nc; 1\n')
+    assert ingest_csv(spark, folder, table, f"{tmp_path}/bad", separator=";") == (1, 3)
+    assert rejects_in(spark, f"{tmp_path}/bad") == [("a", "\t"), ("a", "  "), ("a", "c; 1")]
+
+
+def test_a_record_keeps_its_byte_order_mark_even_at_the_start_of_a_file(spark, tmp_path):
+    lines = [(n, "a.csv", n + 2, "\ufeff007" + "," * 9) for n in range(2)]
+    loaded = files.csv_folder_to_table(spark, write_tables(tmp_path, drop_lines=lines))
+    assert bag(loaded.select("aglomeracao_id")) == {("\ufeff007",): 2}
+
+
+@pytest.mark.parametrize("values", [("41", '"PR"', "4.5"), ('"PR"', "4.5", "41")])
+def test_streamed_keys_are_text_whichever_file_comes_first(spark, tmp_path, values):
+    texts = [f'{{"regiao_nome": "Sul", "uf_sigla": {value}}}' for value in values]
+    lines = [(n, f"{n}.ndjson", 1, text) for n, text in enumerate(texts)]
+    found = streams.file_stream_inferred(spark, write_tables(tmp_path, drop_lines=lines))
+    assert set(bag(found)) == {("Sul", "41", 1), ("Sul", "PR", 1), ("Sul", "4.5", 1)}
+
+
+def test_any_number_of_keys_can_be_profiled_but_not_made_columns(spark, many_slices):
+    lines = spark.range(12_000).selectExpr("format_string('{\"k%05d\": 1}', id) AS value")
+    expected = [(f"k{n:05}", n + 1, "bigint", 1) for n in range(12_000)]
+    assert profile_columns(lines).collect() == expected
+    with pytest.raises(ValueError, match="declare a schema"):
+        infer_schema(lines)

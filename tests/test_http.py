@@ -146,3 +146,15 @@ def test_an_http_error_fails_the_load_but_no_rows_send_nothing(spark):
     assert upload_ndjson(spark.range(5).where("id < 0"), endpoint) == 0
     with pytest.raises(PythonException, match="answered 500.*disk full"):
         upload_ndjson(spark.range(5), endpoint)
+
+
+def test_an_upload_resumed_with_other_partitions_adds_no_rows(spark, tmp_path):
+    folder = UploadFolder(str(tmp_path))
+    endpoint = IngestEndpoint(URL, "places", folder, max_upload_bytes=200)
+
+    def lines_after(rows):
+        upload_ndjson(rows, endpoint, load_id=str(tmp_path))
+        return spark.read.text(folder.saved_for("places")).count()
+
+    assert [lines_after(spark.range(100, numPartitions=n)) for n in (2, 3)] == [100, 100]
+    assert lines_after(spark.range(100, 150)) == 150

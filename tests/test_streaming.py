@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nestflow.operators.hybrid import create_hybrid_view
-from nestflow.operators.messages import live_readings
-from nestflow.plans import streams_sql
+from nestflow.operators.messages import decode_registered, live_readings
+from nestflow.plans import streams, streams_sql
 from nestflow.schemas import READING_PAYLOAD, TABLES
-from nestflow.sinks.destinations import AppendTable
+from nestflow.sinks.claims import ForeignCheckpointError
+from nestflow.sinks.destinations import AppendTable, NdjsonFolder
 from nestflow.sinks.fan_out import LoadLedger
 from nestflow.sources.dataset import read_table
 from nestflow.streaming import alerts, readings, sinks, views
 from nestflow.streaming.repeats import first_sightings
 from nestflow.streaming.sources import read_json_folder, replay_table
-from nestflow.topic import from_records, to_records
+from nestflow.topic import FolderTopic, from_records, header, to_records
 from tests.odd_rows import at, log_line, payload
 from tests.support import assert_matches_sql, bag, frame, write_files
 
@@ -215,3 +216,47 @@ def test_published_records_decode_to_the_same_readings(spark, schema_id):
     envelopes = messages.select("schema_id", "msg_time", "msg_key").collect()
     assert envelopes == [(schema_id, at(3), b"5"), (schema_id, at(3), None)]
     assert bag(live_readings(messages).drop("received_at")) == bag(rows)
+
+
+@pytest.mark.parametrize("target", ["updates", "view", "ledger", "folder"])
+def test_a_filled_target_refuses_a_new_checkpoint(spark, database, tmp_path, feed, target):
+    name, stream = f"{database}.target", feed.stream
+
+    def pushing(destination, ledger, checkpoint):
+        return sinks.push_to(stream, {"only": destination}, LoadLedger(spark, ledger), checkpoint)
+
+    job_from = {
+        "updates": lambda start: sinks.append_updates(first_sightings(stream), name, start),
+        "view": lambda start: views.keep_sums(stream, sums, ["key"], name, start),
+        "ledger": lambda start: pushing(AppendTable(name, stream.schema), f"{tmp_path}/l", start),
+        "folder": lambda start: pushing(NdjsonFolder(f"{tmp_path}/out"), f"{start}-ledger", start),
+    }[target]
+    feed.add(("a", 1))
+    job_from(feed.checkpoint).drain()
+    with pytest.raises(ForeignCheckpointError):
+        job_from(f"{tmp_path}/another")
+    job_from(feed.checkpoint)
+
+
+def test_published_history_decodes_under_a_registered_schema(spark, data_dir):
+    published = streams.readings_to_topic(spark, data_dir)
+    registry = read_table(spark, data_dir, "schema_versions")
+    decoded = decode_registered(published, registry, READING_PAYLOAD).where("verdict = 'valid'")
+    timed = read_table(spark, data_dir, "readings").dropna(subset="observed_at")
+    assert bag(decoded.select(*READING_PAYLOAD.names)) == bag(timed.select(*READING_PAYLOAD.names))
+
+
+def test_dead_letters_keep_their_bytes_and_a_stop_loses_no_message(
+    spark, odd_dir, tmp_path, crash_after_second_batch
+):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    for offset, value in enumerate([payload(), b"\xff", payload(2)]):
+        feed.add((offset, 4, at(26), 21, b"\xfe", value))
+    good, bad = FolderTopic(f"{tmp_path}/good"), FolderTopic(f"{tmp_path}/bad")
+    dimensions = [read_table(spark, odd_dir, name) for name in ("municipios", "ufs")]
+    job = readings.republish_with_state(feed.stream, *dimensions, good, bad, 77, feed.checkpoint)
+    drain_through_crash(job)
+    enriched = from_records(good.read(spark), header("msg_offset").alias("origin"))
+    assert set(bag(enriched.select("origin", "schema_id"))) == {("0", 77), ("2", 77)}
+    dead = bad.read(spark).select("key", "value", header("msg_partition"), header("msg_offset"))
+    assert set(bag(dead)) == {(b"\xfe", b"\xff", "4", "1")}
