@@ -96,7 +96,8 @@ def _stores(options: argparse.Namespace, spark: SparkSession) -> dict[str, Desti
         stores["upload"] = Uploads(endpoint, sender=options.run_folder)
     if options.sql_table:
         overlong = f"{options.run_folder}/overlong"
-        stores |= sql_stores(named_database(spark), options.sql_table, overlong, options.sql_layout)
+        layout = (options.sql_layout, options.sql_buckets)
+        stores |= sql_stores(named_database(spark), options.sql_table, overlong, *layout)
     return stores
 
 
@@ -155,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--upload-table", default="aglomeracoes", help="the endpoint's table")
     load.add_argument("--upload-config", help="a batch setting of the endpoint", **assignments)
     load.add_argument("--sql-table", help="load DATABASE.TABLE at spark.nestflow.jdbc.url")
+    load.add_argument("--sql-buckets", type=int, default=1, help="its buckets, if it has any")
     load.add_argument("--sql-layout", default="", help="clauses that end its CREATE statement")
     load.set_defaults(command=_load)
 

@@ -1,12 +1,15 @@
 """A SQL database behind JDBC: its address, its dialect and the statements that carry no rows."""
 
-from collections.abc import Callable, Mapping
+import importlib
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, is_remote
 
 from nestflow.scratch import new_folder
 from nestflow.session import runs_in_one_process
@@ -26,7 +29,11 @@ class SqlError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dialect:
-    """What differs between databases in the few statements that the library writes."""
+    """What differs between databases in the few statements that the library writes.
+
+    ``distribution`` ends the definition of a table that is spread over ``buckets`` by a non-unique
+    ``key``, in the databases that can do that. They sort by that key instead of taking indexes.
+    """
 
     quote_mark: str = '"'
     if_absent: str = "IF NOT EXISTS"
@@ -35,11 +42,21 @@ class Dialect:
     bounded_text_type: str = "VARCHAR"
     units_per_character: int = 1
     compares_text: bool = True
+    distribution: str = ""
+    clearing: str = "DELETE FROM"
 
 
 _DIALECTS = {
-    "mysql": Dialect(quote_mark="`"),
-    "mariadb": Dialect(quote_mark="`"),
+    "mysql": Dialect(quote_mark="`", text_type="LONGTEXT"),
+    "mariadb": Dialect(quote_mark="`", text_type="LONGTEXT"),
+    # Analytical stores that speak MySQL's protocol.
+    "distributed_mysql": Dialect(
+        quote_mark="`",
+        text_type="STRING",
+        units_per_character=4,
+        distribution="DUPLICATE KEY({key}) DISTRIBUTED BY HASH({key}) BUCKETS {buckets:d}",
+        clearing="TRUNCATE TABLE",
+    ),
     # Spark sends Derby its null texts as CLOBs, which a VARCHAR column refuses. A CLOB cannot be
     # compared, and its length is counted in UTF-16 units.
     "derby": Dialect(
@@ -76,22 +93,33 @@ class SqlDatabase:
         mark = self.dialect.quote_mark
         return ".".join(mark + part.replace(mark, mark * 2) + mark for part in name.split("."))
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run a statement that returns no rows."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
         if self.open_client is None:
-            self._execute_in_jvm(spark, statement)
+            self._execute_in_jvm(spark, statements)
             return
         try:
             with closing(self.open_client()) as connection:
-                connection.cursor().execute(statement)
+                cursor = connection.cursor()
+                for statement in statements:
+                    cursor.execute(statement)
                 connection.commit()
         except Exception as error:
             raise SqlError(str(error)) from error
 
-    def _execute_in_jvm(self, spark: SparkSession, statement: str) -> None:
+    def _execute_in_jvm(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        if is_remote():
+            raise RuntimeError(f"A remote session has no JVM; set {JDBC_SETTINGS}.client")
         try:
             with closing(self._connect(spark)) as connection:
-                connection.createStatement().executeUpdate(statement)
+                connection.setAutoCommit(False)
+                try:
+                    for statement in statements:
+                        connection.createStatement().executeUpdate(statement)
+                except Py4JJavaError:
+                    connection.rollback()
+                    raise
+                connection.commit()
         except Py4JJavaError as error:
             cause = error.java_exception
             if "getSQLState" not in dir(cause):
@@ -112,13 +140,38 @@ class SqlDatabase:
         return loader.loadClass(connector).newInstance().connect(self.url, properties)
 
 
+def _open_client(module: str, url: str, options: Mapping[str, str]) -> Any:
+    """A connection to the database of a JDBC URL, from a DB-API module."""
+    address = urlsplit(url.removeprefix("jdbc:"))
+    arguments = {
+        "host": address.hostname,
+        "port": address.port,
+        "database": address.path.removeprefix("/") if address.netloc else address.path,
+        "user": options.get("user"),
+        "password": options.get("password"),
+    }
+    given = {name: value for name, value in arguments.items() if value}
+    return importlib.import_module(module).connect(**given)
+
+
 def named_database(spark: SparkSession) -> SqlDatabase:
-    """The database that ``spark.nestflow.jdbc.url`` and the settings beside it name."""
-    url = spark.conf.get(JDBC_URL_SETTING, None)
+    """The database that ``spark.nestflow.jdbc.url`` and the settings beside it name.
+
+    Among those, ``dialect`` overrides the one that the URL implies, and ``client`` names the DB-API
+    module through which a session without a JVM runs its statements.
+    """
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"{JDBC_SETTINGS}.{name}", None)
+
+    url, dialect, client = map(setting, ("url", "dialect", "client"))
     if url is None:
         raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
-    options = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in JDBC_OPTIONS}
-    return SqlDatabase(url, {name: value for name, value in options.items() if value is not None})
+    if dialect and dialect not in _DIALECTS:
+        raise ValueError(f"{JDBC_SETTINGS}.dialect must be one of {', '.join(_DIALECTS)}")
+    options = {name: value for name in JDBC_OPTIONS if (value := setting(name)) is not None}
+    open_client = partial(_open_client, client, url, options) if client else None
+    return SqlDatabase(url, options, _DIALECTS.get(dialect), open_client)
 
 
 def configured_database(spark: SparkSession) -> SqlDatabase:

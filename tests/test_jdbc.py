@@ -1,10 +1,11 @@
 """SQL databases, through an embedded Derby database that only this process sees."""
 
 from dataclasses import replace
+from functools import partial
 
 import duckdb
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from nestflow import database as database_module
@@ -67,12 +68,39 @@ def test_only_slices_of_equal_size_withstand_a_stray_value(spark, table):
     table.append(rows)
     equal_width = Slices.of_equal_width(spark, table.database, table.name, "n", 4)
     assert slice_sizes(spark, table, equal_width) == [1, 99]
-    assert max(slice_sizes(spark, table, Slices.of_equal_size(rows, "n", 4))) <= 26
-    assert slice_sizes(spark, table, Slices.of_equal_size(rows, "n", 1)) == [100]
+    equal_size = partial(Slices.of_equal_size, spark, table.database, table.name, "n")
+    assert max(slice_sizes(spark, table, equal_size(4))) <= 26
+    assert slice_sizes(spark, table, equal_size(1)) == [100]
+
+
+def test_a_hot_value_and_the_nulls_are_each_read_by_several_tasks(spark):
+    rows = spark.range(900).selectExpr("int(IF(id < 300, 7, IF(id < 600, NULL, id))) AS n", "id")
+    table = SqlTable(configured_database(spark), f"{unique_name('test')}.hot", rows.schema)
+    table = table.stage(rows)
+    table.add_index(spark, "n")
+    slices = Slices.of_equal_size(spark, table.database, table.name, "n", 10, spread_by="id")
+    assert bag(stored(spark, table, slices)) == bag(rows)
+    assert max(slice_sizes(spark, table, slices)) <= 100
+
+
+def test_a_text_one_character_too_long_is_refused(spark, table):
+    table.append(frame(spark, [(1, "😀😀")], SCHEMA))
+    with pytest.raises(Exception, match="too long"):
+        table.append(frame(spark, [(2, "ABC")], SCHEMA))
+    assert bag(stored(spark, table)) == {(1, "😀😀"): 1}
+
+
+def test_replacing_rows_can_be_repeated_and_a_failure_keeps_the_old_ones(spark, table, rows):
+    for _ in range(2):
+        table.replace_rows(rows)
+    too_long = frame(spark, [(5, "far too long")], SCHEMA)
+    with pytest.raises(SqlError, match="truncation"):
+        replace(table, max_lengths=None).replace_rows(too_long)
+    assert bag(stored(spark, table)) == bag(rows) and tables_beside(spark, table) == 0
 
 
 def test_a_load_that_fails_leaves_nothing(spark, table, rows):
-    with pytest.raises(Py4JJavaError, match="truncation"):
+    with pytest.raises(SparkRuntimeException, match="truncation"):
         table.append_once(rows.union(frame(spark, [(5, "far too long")], SCHEMA)))
     assert table.row_count(spark) == 0 and tables_beside(spark, table) == 0
 
@@ -137,3 +165,32 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(database_module, "runs_in_one_process", lambda session: False)
     with pytest.raises(RuntimeError, match="spark.nestflow.jdbc.url"):
         configured_database(spark)
+
+
+def test_a_key_distributes_the_table_only_where_the_database_can(spark):
+    def ddl(**settings):
+        settings = {f"spark.nestflow.jdbc.{name}": value for name, value in settings.items()}
+        with session_settings(spark, settings):
+            database = configured_database(spark)
+        return SqlTable(database, "a.b", SCHEMA, key="code", buckets=3).create_statement()
+
+    assert ddl(url="jdbc:mysql://db.example").endswith("(`n` INT, `code` LONGTEXT)")
+    assert ddl(url="jdbc:mysql://db.example", dialect="distributed_mysql").endswith(
+        "(`code` STRING, `n` INT) DUPLICATE KEY(`code`) DISTRIBUTED BY HASH(`code`) BUCKETS 3"
+    )
+
+
+def test_a_remote_session_runs_statements_through_its_client(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(database_module, "is_remote", lambda: True)
+    file = str(tmp_path / "store.db")
+
+    def set_up():
+        SqlTable(configured_database(spark), "geo.codes", SCHEMA).ensure(None, Retry(times=0))
+
+    with session_settings(spark, {"spark.nestflow.jdbc.url": f"jdbc:duckdb:{file}"}):
+        with pytest.raises(RuntimeError, match="jdbc.client"):
+            set_up()
+        with session_settings(spark, {"spark.nestflow.jdbc.client": "duckdb"}):
+            set_up()
+    with duckdb.connect(file) as connection:
+        assert connection.sql("SELECT * FROM geo.codes").columns == ["n", "code"]
