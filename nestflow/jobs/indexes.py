@@ -21,6 +21,7 @@ from nestflow.operators.search import (
     term_postings,
 )
 from nestflow.operators.skew import SaltedKey
+from nestflow.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,13 @@ class TermIndex:
     def build(self, documents: DataFrame) -> None:
         """Index ``doc_id, text``.
 
-        Each file is sorted by term, but a term is not gathered into one file: the commonest would
-        overwhelm its task.
+        Each file holds one range of terms, so a lookup skips the other files. The ranges go by
+        document within a term, which spreads the commonest terms over several tasks and files.
         """
-        postings = term_postings(documents).sortWithinPartitions("term")
-        postings.write.format("parquet").saveAsTable(self.table)
+        postings = materialize(term_postings(documents))
+        postings.orderBy("term", "doc_id").write.format("parquet").saveAsTable(self.table)
         terms = count_by(self.spark.table(self.table), ["term"], "doc_count")
-        terms.sortWithinPartitions("term").write.format("parquet").saveAsTable(self.terms_table)
+        terms.orderBy("term").write.format("parquet").saveAsTable(self.terms_table)
 
     def build_lengths(self) -> None:
         """Add the document lengths, which only :meth:`relevance` needs."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nestflow.catalog import new_table_name
 from nestflow.jobs.indexes import TermIndex, ValueIndex
 from nestflow.operators.joins import star_join
+from nestflow.operators.linkage import link_place_names
 from nestflow.operators.search import Keywords, bm25_search, fuzzy_word_search, keyword_search
 from nestflow.operators.territory import state_abbreviations
 from nestflow.sources.dataset import read_for_parsing, read_table
@@ -19,9 +20,11 @@ LOOKUPS = {
 }
 
 
-def _new_term_index(spark: SparkSession, data_dir: str) -> TermIndex:
-    index = TermIndex(spark, new_table_name(spark, "postings"))
-    index.build(read_for_parsing(spark, data_dir, "documents"))
+def _term_index(spark: SparkSession, data_dir: str, name: str) -> TermIndex:
+    """The index of this name, built if it is absent. Without a name, a new one."""
+    index = TermIndex(spark, name or new_table_name(spark, "postings"))
+    if not spark.catalog.tableExists(index.terms_table):
+        index.build(read_for_parsing(spark, data_dir, "documents"))
     return index
 
 
@@ -45,25 +48,26 @@ def relevance_ranked_search(
     return bm25_search(read_for_parsing(spark, data_dir, "documents"), query.split())
 
 
-def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_build(spark: SparkSession, data_dir: str, index: str = "") -> DataFrame:
     """Build the term index of the documents, and list its entries."""
-    return _new_term_index(spark, data_dir).entries()
+    return _term_index(spark, data_dir, index).entries()
 
 
 def indexed_keyword_search(
-    spark: SparkSession, data_dir: str, all_of: str = "the with", k: int = 10
+    spark: SparkSession, data_dir: str, all_of: str = "the with", k: int = 10, index: str = ""
 ) -> DataFrame:
-    """Build the term index and answer a keyword search from it, without the texts."""
-    return _new_term_index(spark, data_dir).search(Keywords(all_of.split()), k)
+    """Answer a keyword search from the term index, which is built first if it is absent."""
+    return _term_index(spark, data_dir, index).search(Keywords(all_of.split()), k)
 
 
 def indexed_relevance_search(
-    spark: SparkSession, data_dir: str, query: str = "the with con"
+    spark: SparkSession, data_dir: str, query: str = "the with con", index: str = ""
 ) -> DataFrame:
-    """Build the term index and score documents by BM25 from it, without the texts."""
-    index = _new_term_index(spark, data_dir)
-    index.build_lengths()
-    return index.relevance(query.split())
+    """Score documents by BM25 from the term index, which is built first if it is absent."""
+    terms = _term_index(spark, data_dir, index)
+    if not spark.catalog.tableExists(terms.lengths_table):
+        terms.build_lengths()
+    return terms.relevance(query.split())
 
 
 def inverted_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +86,9 @@ def place_name_search(spark: SparkSession, data_dir: str, word: str = "Ribeirão
     found = fuzzy_word_search(read_for_parsing(spark, data_dir, "municipios"), "nome", word)
     located = star_join(found, [state_abbreviations(read_table(spark, data_dir, "ufs"))], "left")
     return located.select("municipio_id", "nome", "uf_sigla", "edits")
+
+
+def place_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each served place name to its registry municipality, despite respelling."""
+    served, registry = (read_table(spark, data_dir, name) for name in ("served_rows", "municipios"))
+    return link_place_names(served, registry)

@@ -47,3 +47,33 @@ SELECT 'urbana_litoral', municipio_id FROM municipios WHERE zona = 'urbana' AND
 UNION ALL
 SELECT 'zona_mista', municipio_id FROM municipios WHERE zona = 'mista'
 """
+
+_FOLDED = r"""array_to_string(regexp_extract_all(
+    lower(regexp_replace(strip_accents({}), '\p{{M}}', '', 'g')), '[\p{{L}}\p{{N}}]+'), ' ')"""
+
+# Two names are one edit apart if their common start and end leave at most one character over.
+LINKED_PLACE_NAMES = f"""
+WITH served AS (SELECT DISTINCT municipio_nome, uf_id, {_FOLDED.format("municipio_nome")} AS a
+                FROM served_rows),
+registry AS (SELECT municipio_id, uf_id AS state, {_FOLDED.format("nome")} AS b FROM municipios),
+near AS MATERIALIZED (
+    SELECT *, least(length(a), length(b)) AS shorter FROM served, registry
+    WHERE (uf_id IS NULL OR uf_id = state) AND a != '' AND b != ''
+      AND abs(length(a) - length(b)) <= 1
+      AND (left(a, 3) = left(b, 3) OR right(a, 3) = right(b, 3) OR length(a) < 8)),
+matches AS (
+    SELECT municipio_nome, uf_id, municipio_id, (a != b)::INTEGER AS edits FROM near
+    WHERE len(list_filter(range(1, shorter + 1), lambda n: left(a, n) = left(b, n)))
+        + len(list_filter(range(1, shorter + 1), lambda n: right(a, n) = right(b, n)))
+        >= greatest(length(a), length(b)) - 1
+    QUALIFY edits = min(edits) OVER (PARTITION BY municipio_nome, uf_id))
+SELECT served.municipio_nome, served.uf_id,
+       CASE count(edits) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'linked' ELSE 'ambiguous' END
+           AS outcome,
+       CASE WHEN count(edits) = 1 THEN min(municipio_id) END AS linked_id,
+       min(edits) AS edits, count(edits) AS candidates
+FROM served LEFT JOIN matches
+  ON served.municipio_nome IS NOT DISTINCT FROM matches.municipio_nome
+ AND served.uf_id IS NOT DISTINCT FROM matches.uf_id
+GROUP BY 1, 2
+"""

@@ -1,5 +1,6 @@
 """Searches against brute force, and indexes against the scans that they replace."""
 
+import random
 import unicodedata
 from functools import cache
 
@@ -8,7 +9,12 @@ import regex
 
 from nestflow.jobs.indexes import TermIndex, ValueIndex
 from nestflow.operators.search import Keywords, keyword_search
-from nestflow.plans.search import place_name_search
+from nestflow.plans.search import (
+    indexed_keyword_search,
+    indexed_relevance_search,
+    place_name_linkage,
+    place_name_search,
+)
 from nestflow.sources.dataset import read_table
 from tests.odd_rows import NAMES
 from tests.support import bag, plan_text, table_rows, write_tables
@@ -71,3 +77,48 @@ def test_a_value_matches_only_in_its_own_column(spark, database, odd_dir):
     index = ValueIndex(spark, f"{database}.index", "municipio_id")
     index.build(read_table(spark, odd_dir, "municipios"), ["uf_id", "zona", "relevo"])
     assert index.lookup({"zona": "serra", "uf_id": "35"}).collect() == [(3,)]
+
+
+def test_a_rare_term_lies_in_one_files_range_and_a_common_one_in_several(
+    spark, database, many_slices
+):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "concat('the rare', id) AS text")
+    TermIndex(spark, f"{database}.postings").build(documents)
+    files = f"SELECT min(term), max(term) FROM {database}.postings GROUP BY _metadata.file_path"
+    ranges = spark.sql(files).collect()
+    assert sum(low <= "rare777" <= high for low, high in ranges) == 1
+    assert sum(low <= "the" <= high for low, high in ranges) > 2
+
+
+def test_two_searches_share_one_build(spark, database, tmp_path, empty_dir):
+    folder = write_tables(tmp_path, documents=[(1, "the cat"), (2, "a dog")])
+    index = f"{database}.postings"
+    assert indexed_keyword_search(spark, folder, "cat", index=index).first().doc_id == 1
+    assert indexed_relevance_search(spark, empty_dir, "dog", index=index).first().doc_id == 2
+
+
+def test_linkage_finds_every_name_within_one_edit(spark, tmp_path):
+    draw = random.Random(1)
+
+    def place():
+        return "".join(draw.choices("aÁbç-", k=draw.randint(0, 7))), draw.choice([1, 2, None])
+
+    def folded(name):
+        return " ".join(name.translate(str.maketrans("Áç-", "ac ")).split())
+
+    registry, places = [(n, *place()) for n in range(150)], [place() for _ in range(300)]
+
+    def expected(name, state):
+        near = [
+            (edit_distance(folded(name), folded(known)), number)
+            for number, known, known_state in registry
+            if state in (None, known_state) and folded(name) and folded(known)
+        ]
+        edits = min((distance for distance, _ in near if distance <= 1), default=None)
+        best = [number for distance, number in near if distance == edits]
+        outcome = ("unmatched", "linked", "ambiguous")[min(len(best), 2)]
+        return name, state, outcome, best[0] if len(best) == 1 else None, edits, len(best)
+
+    served = [{"municipio_nome": name, "uf_id": state} for name, state in places]
+    folder = write_tables(tmp_path, served_rows=served, municipios=registry)
+    assert bag(place_name_linkage(spark, folder)) == {expected(*each): 1 for each in places}
