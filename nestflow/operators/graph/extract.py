@@ -1,6 +1,8 @@
 """Vertex and edge tables from flat rows. Ids repeat across kinds, so a vertex is (kind, id)."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,26 +31,31 @@ def _vertex(kind: str, entity: Entity, prefix: str = "") -> list[Column]:
 
 
 def vertices(rows: DataFrame, entities: Mapping[str, Entity]) -> DataFrame:
-    """Each distinct ``kind, id`` with its most frequent non-null ``nome``, ties to the least."""
-    mentions = [
-        F.struct(*_vertex(kind, entity), F.col(entity.nome).alias("nome"))
-        for kind, entity in entities.items()
-    ]
-    named = rows.select(F.inline(F.array(*mentions))).where(F.col("id").isNotNull())
+    """Each distinct ``kind, id`` with its most frequent non-null ``nome``, ties to the least.
+
+    Each kind scans only its own columns and collapses the repeats before an id becomes text.
+    """
     preference = F.struct(F.col("nome").isNull(), -F.col("count"), "nome")
-    spellings = named.groupBy("kind", "id", "nome").count()
-    return spellings.groupBy("kind", "id").agg(F.min_by("nome", preference).alias("nome"))
+
+    def spellings(kind: str, entity: Entity) -> DataFrame:
+        counted = rows.dropna(subset=entity.id).groupBy(*entity).count()
+        return counted.select(*_vertex(kind, entity), F.col(entity.nome).alias("nome"), "count")
+
+    named = reduce(DataFrame.unionByName, starmap(spellings, entities.items()))
+    return named.groupBy("kind", "id").agg(F.min_by("nome", preference).alias("nome"))
 
 
 def edges(
     rows: DataFrame, entities: Mapping[str, Entity], relations: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Each distinct ``kind, id, to_kind, to_id`` for which a row has both ids."""
-    links = [
-        F.struct(*_vertex(source, entities[source]), *_vertex(target, entities[target], "to_"))
-        for source, target in relations
-    ]
-    return rows.select(F.inline(F.array(*links))).dropna().distinct()
+
+    def links(source: str, target: str) -> DataFrame:
+        start, end = entities[source], entities[target]
+        pairs = rows.select(start.id, end.id).dropna().distinct()
+        return pairs.select(*_vertex(source, start), *_vertex(target, end, "to_"))
+
+    return reduce(DataFrame.unionByName, starmap(links, relations))
 
 
 def with_outgoing_edges(vertex_rows: DataFrame, edge_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.operators.graph.membership import GROUP, MEMBER, MembershipGraph
-from nestflow.scratch import materialize, materialize_and_count, new_folder
+from nestflow.scratch import materialize, new_folder
+from nestflow.storage import locate
 
 
 def largest_group(graph: MembershipGraph) -> DataFrame:
@@ -17,23 +18,30 @@ def largest_group(graph: MembershipGraph) -> DataFrame:
 def hops_from(graph: MembershipGraph, start: DataFrame) -> DataFrame:
     """Each group with the least ``hops`` from any group in ``start``; null if there is no path.
 
-    A breadth-first search that runs until nothing new is reached. A neighbour of one level lies in
-    the level before, the same or the next, so a step reads two levels and not all that was visited.
+    A breadth-first search that runs until nothing new is reached. It keeps only the edges that it
+    has not followed yet. Each step stores them in two parts, those of the groups just reached and
+    the others, so the next one reads no edge that is settled.
     """
     spark = start.sparkSession
-    folder = new_folder(spark, "levels")
-    bridges = graph.bridges.select(GROUP, MEMBER)
-    origin = start.select(GROUP).distinct().withColumn("hops", F.lit(0))
-    frontier = materialize(origin, f"{folder}/0")
-    recent = frontier
-    for hops in count(1):
-        members = graph.by_group.join(bridges, frontier).select(MEMBER).distinct()
-        neighbours = graph.by_member.join(bridges, members).select(GROUP, F.lit(hops).alias("hops"))
-        nearest = neighbours.unionByName(recent).groupBy(GROUP).agg(F.min("hops").alias("hops"))
-        newly_reached = nearest.where(F.col("hops") == hops)
-        level, size = materialize_and_count(newly_reached, f"{folder}/{hops}")
-        if size == 0:
+    origin = materialize(start.select(GROUP).distinct())
+    levels = new_folder(spark, "levels")
+    unvisited, frontier = graph.bridges.select(GROUP, MEMBER), origin
+    for hops in count():
+        marked = graph.by_group.join(unvisited, frontier.withColumn("hops", F.lit(hops)), "left")
+        marked = marked.withColumn("reached", F.isnotnull("hops"))
+        folder = f"{levels}/{hops}"
+        marked.write.partitionBy("reached").parquet(folder)
+        parts = locate(spark, folder).visible_names()
+        if len(parts) < 2:
             break
-        frontier, recent = level, level.unionByName(frontier)
-    reached = spark.read.schema(origin.schema).parquet(folder, recursiveFileLookup=True)
-    return graph.groups.select(GROUP).join(reached, GROUP, "left")
+        unvisited, followed = (
+            spark.read.schema(unvisited.schema).parquet(f"{folder}/{part}") for part in parts
+        )
+        members = followed.select(MEMBER).distinct()
+        frontier = graph.by_member.join(unvisited, members).select(GROUP).distinct()
+
+    found = origin.withColumn("hops", F.lit(0))
+    if hops or parts == ["reached=true"]:
+        edges = spark.read.schema(found.schema).option("recursiveFileLookup", True)
+        found = found.unionByName(edges.parquet(f"{levels}/*/reached=true")).distinct()
+    return graph.groups.select(GROUP).join(found, GROUP, "left")
