@@ -4,10 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from nestflow.catalog import new_table_name
+from nestflow.database import configured_database
 from nestflow.functions.times import time_literal
+from nestflow.jobs.mart import publish_daily_figures
 from nestflow.jobs.summaries import SummaryTable
+from nestflow.jobs.typed_columns import append_with_typed_columns
 from nestflow.operators import joins, sketches
 from nestflow.operators.binding import with_json_paths
 from nestflow.operators.hybrid import create_hybrid_view
@@ -26,12 +30,22 @@ from nestflow.operators.summary import (
     summarize,
 )
 from nestflow.operators.territory import memberships, with_state
+from nestflow.operators.trends import daily_trends
 from nestflow.schemas import INT, TEXT
+from nestflow.scratch import unique_name
 from nestflow.sources.dataset import read_for_parsing, read_table
+from nestflow.sources.jdbc import read_sql_table
 
 HYBRID_VIEW = "hybrid_readings"
 HYBRID_BOUNDARY = datetime(2025, 3, 25)
 
+READING_ATTRIBUTES = {
+    "channel": ("$.channel", TEXT),
+    "model": ("$.device.model", TEXT),
+    "battery": ("$.device.battery", INT),
+    "tags": ("$.tags", ArrayType(TEXT)),
+}
+
 TOTALS = (ROW_COUNT, sum_of("amount"))
 AVERAGEABLE = (ROW_COUNT, count_of("amount"), sum_of("amount"))
 
@@ -204,3 +218,35 @@ def approx_heavy_municipios(spark: SparkSession, data_dir: str, share: float = 0
     """Find the municipalities that send at least a given share of all readings."""
     readings = read_table(spark, data_dir, "readings")
     return sketches.heavy_hitters(readings, "municipio_id", share, tolerance=share / 10)
+
+
+def json_to_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings with their attributes as typed columns, and answer from those alone."""
+    readings = read_for_parsing(spark, data_dir, "readings")
+    table = new_table_name(spark, "readings")
+    append_with_typed_columns(readings, table, "attrs", READING_ATTRIBUTES)
+    return spark.table(table).select(
+        *("reading_id", "received_at", "amount", "channel", "model", "battery"),
+        F.array_size("tags").alias("tag_count"),
+        F.array_join("tags", ",").alias("tag_list"),
+    )
+
+
+def indicator_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each municipality's indicators by day, with weekly averages, changes and sums."""
+    readings = read_table(spark, data_dir, "readings")
+    return daily_trends(readings, ["municipio_id", "indicator_id"])
+
+
+def lake_to_sql_mart(
+    spark: SparkSession, data_dir: str, lake: str = "", table: str = "", buckets: int = 1
+) -> DataFrame:
+    """Publish corrected daily figures per state and inhabitant in a SQL table, and read it back.
+
+    ``lake`` is the address of the readings, if they are not those of the data folder.
+    """
+    readings = spark.read.parquet(lake) if lake else read_table(spark, data_dir, "readings")
+    municipios = read_table(spark, data_dir, "municipios")
+    database, table = configured_database(spark), table or f"{unique_name('mart')}.daily_figures"
+    published = publish_daily_figures(readings, municipios, database, table, buckets)
+    return read_sql_table(spark, database, table).select(*published.schema.names)

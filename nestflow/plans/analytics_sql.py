@@ -5,6 +5,8 @@ from nestflow.plans.shared_sql import (
     PAYLOAD_COLUMNS,
     STATE_OF_MUNICIPIO,
     VALID_MESSAGES,
+    json_integer,
+    json_object,
 )
 
 READINGS_WITH_INDICATOR = """
@@ -86,3 +88,40 @@ FROM (SELECT attrs, TRY_CAST(attrs ->> '$.device.battery' AS INTEGER) AS battery
 WHERE json_type(attrs, '$.device.battery') IN ('BIGINT', 'UBIGINT') AND battery < 20
 GROUP BY ALL
 """
+
+READINGS_WITH_TYPED_ATTRIBUTES = f"""
+SELECT reading_id, received_at, amount, record ->> '$.channel' AS channel,
+       record ->> '$.device.model' AS model,
+       {json_integer("record", "$.device.battery")} AS battery, len(tags)::INTEGER AS tag_count,
+       CASE WHEN tags IS NOT NULL THEN coalesce(array_to_string(tags, ','), '') END AS tag_list
+FROM (SELECT *, CASE WHEN json_type(record, '$.tags') = 'ARRAY' THEN record ->> '$.tags[*]' END
+                    AS tags
+      FROM (SELECT *, {json_object("attrs")} AS record FROM readings))
+"""
+
+DAILY_TRENDS = """
+SELECT *, (count(*) OVER week)::INTEGER AS week_days, avg(day_sum) OVER week AS week_avg,
+       CASE WHEN min(observed_day) OVER since = observed_day - 7
+            THEN day_sum - first_value(day_sum) OVER since END AS week_change,
+       (sum(day_sum) OVER series)::BIGINT AS running_sum
+FROM (SELECT municipio_id, indicator_id, observed_at::DATE AS observed_day,
+             sum(amount)::BIGINT AS day_sum
+      FROM readings WHERE observed_at IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
+WINDOW series AS (PARTITION BY municipio_id, indicator_id ORDER BY observed_day),
+       week AS (series RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+       since AS (series RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_FIGURES_PER_INHABITANT = """
+WITH corrected AS (
+    SELECT * FROM readings QUALIFY row_number() OVER (
+        PARTITION BY reading_id
+        ORDER BY received_at DESC, amount DESC NULLS LAST, observed_at DESC NULLS LAST,
+                 municipio_id DESC NULLS LAST, indicator_id DESC NULLS LAST) = 1),
+states AS (SELECT uf_id, sum(populacao)::BIGINT AS population FROM municipios GROUP BY uf_id)
+SELECT observed_at::DATE AS observed_day, uf_id, indicator_id, count(*) AS reading_count,
+       sum(amount)::BIGINT AS amount_sum, population,
+       CASE WHEN population > 0 THEN sum(amount)::DOUBLE / population END AS per_capita
+FROM corrected LEFT JOIN municipios USING (municipio_id) LEFT JOIN states USING (uf_id)
+GROUP BY observed_day, uf_id, indicator_id, population
+"""

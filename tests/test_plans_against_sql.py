@@ -71,6 +71,9 @@ STATED_IN_SQL = {
     analytics.hybrid_table: analytics_sql.HISTORY_AND_LIVE_READINGS,
     analytics.hybrid_state_dashboard: analytics_sql.DAILY_FIGURES_PER_STATE,
     analytics.json_path_query: analytics_sql.LOW_BATTERY_READINGS,
+    analytics.json_to_typed_columns: analytics_sql.READINGS_WITH_TYPED_ATTRIBUTES,
+    analytics.indicator_daily_trends: analytics_sql.DAILY_TRENDS,
+    analytics.lake_to_sql_mart: analytics_sql.DAILY_FIGURES_PER_INHABITANT,
     maintenance.upsert_latest_documents: maintenance_sql.ROWS_AFTER_UPSERT,
     maintenance.municipio_registry_merge: maintenance_sql.MERGED_REGISTRY,
     maintenance.live_to_history_merge: maintenance_sql.CURRENT_READINGS,
@@ -86,6 +89,7 @@ STATED_IN_SQL = {
     quality.topic_offset_audit: quality_sql.OFFSET_RUNS,
     streams.checkpointed_stream_sink: streams_sql.ALL_READINGS,
     streams.readings_to_topic: streams_sql.READINGS_AS_RECORDS,
+    streams.topic_enrich_republish: streams_sql.REPUBLISHED_MESSAGES,
     streams.topic_to_live_table: streams_sql.LANDED_MESSAGES,
     streams.stream_dedup_messages: streams_sql.DISTINCT_LIVE_READINGS,
     streams.stream_window_totals: streams_sql.HOURLY_TOTALS,
@@ -99,6 +103,7 @@ STATED_IN_SQL = {
     search.indexed_keyword_search: search_sql.BEST_MATCHES_OF_ALL_TERMS,
     search.indexed_relevance_search: search_sql.BM25_SCORES,
     search.inverted_index_lookup: search_sql.MUNICIPIOS_PER_LOOKUP,
+    search.place_name_linkage: search_sql.LINKED_PLACE_NAMES,
     logs.logs_to_table: logs_sql.TYPED_LOG_LINES,
     logs.log_phrase_search: logs_sql.TIMED_OUT_CONNECTIONS,
     logs.log_level_histogram: logs_sql.LINES_PER_HOUR_AND_LEVEL,
