@@ -52,8 +52,7 @@ class Anchoring(NamedTuple):
         firsts = np.flatnonzero(opens_run(least))
         return np.stack((firsts, (least[firsts] & PLACE_BITS).astype(np.int64))) + begin
 
-    def find_runs(self, texts: pa.Array) -> pa.Array:
-        """For each text, the ``RUNS`` of :meth:`runs`."""
+    def _find_runs(self, texts: pa.Array, for_counting: bool) -> pa.Array:
         data, offsets = Ragged.of_bytes(texts)
         blocks = range(0, len(data) - self.window + 1, BLOCK)
         firsts, anchors = np.hstack([[[0], [0]], *(self._changes(data, at) for at in blocks)])
@@ -67,13 +66,22 @@ class Anchoring(NamedTuple):
         seed = np.zeros(len(anchor), np.uint64)
         for skip in range(0, self.seed_bytes, 8):
             stir(seed, _octets(data)[anchor + skip])
+        wanted = np.ones(len(seed), bool)
+        if for_counting:
+            wanted[2:] = (seed[2:] != seed[1:-1]) | (seed[2:] != seed[:-2])
         anchor, first, end = (np.stack((anchor, first, end)) - offsets[row]).astype(np.int32)
         runs = struct_array(seed=seed.view(np.int64), anchor=anchor, first=first, end=end)
-        return Ragged(runs, np.searchsorted(row, np.arange(len(offsets)))).to_lists()
+        starts = np.searchsorted(row[wanted], np.arange(len(offsets)))
+        return Ragged(runs.filter(wanted), starts).to_lists()
 
-    def runs(self, text: Column | str) -> Column:
+    def runs(self, text: Column | str, for_counting: bool = False) -> Column:
         """A text's windows in runs, ``first`` up to ``end``, that share an ``anchor``.
 
         ``seed`` is a hash of the bytes there, so equal windows lie in runs with equal seeds.
+        Periodic text has very many in a row, and two of those are enough ``for_counting``.
         """
-        return over_texts(self.find_runs, RUNS, text)
+
+        def anchor_runs(texts: pa.Array) -> pa.Array:
+            return self._find_runs(texts, for_counting)
+
+        return over_texts(anchor_runs, RUNS, text)

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestflow.functions.columns import let
 from nestflow.llm.arrays import Ragged, offsets_of, opens_run, struct_array
 from nestflow.llm.tokens import Vocabulary, default_tokenizer_path
 
@@ -122,13 +123,15 @@ def _routed_pieces(tokenized: DataFrame, tiers: Sequence[int], id_bytes: int) ->
     longest = max(tiers)
     doc_tokens = (F.length("ids") / id_bytes).cast("long")
 
-    def piece(start: Column) -> Column:
-        ids = F.substring("ids", (start * id_bytes + 1).cast("int"), longest * id_bytes)
-        return F.struct(start.alias("start"), ids.alias("ids"))
+    def in_pieces(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            own = F.substring(ids, (start * id_bytes + 1).cast("int"), longest * id_bytes)
+            return F.struct(start.alias("start"), own.alias("ids"))
+
+        return F.transform(F.sequence(F.lit(0), doc_tokens - 1, F.lit(longest)), piece)
 
-    starts = F.sequence(F.lit(0), doc_tokens - 1, F.lit(longest))
     pieces = tokenized.select(
-        "doc_id", doc_tokens.alias("doc_tokens"), F.inline(F.transform(starts, piece))
+        "doc_id", doc_tokens.alias("doc_tokens"), F.inline(let(F.col("ids"), in_pieces))
     ).withColumn("length", (F.length("ids") / id_bytes).cast("long"))
     holding = [F.when(F.col("length") <= tier, tier) for tier in sorted(tiers)]
     return pieces.withColumn("tier", F.coalesce(*holding))

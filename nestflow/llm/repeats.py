@@ -12,7 +12,7 @@ point, however many they are, and nothing has to find its way back to their docu
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ from nestflow.llm.suffix_sort import Suffixes, longest_matches
 MAX_BUCKET = 2_000
 SPLIT_WAYS = 11
 
+# A long text is worked on in passages of this many windows, and tasks sort this much at a time.
+PASSAGE_WINDOWS = 1 << 14
 SORT_BYTES = 2 << 20
 
 # Where a piece lies in the corpus. ``start`` is null once the piece is known to repeat.
@@ -59,8 +61,13 @@ def _gaps(bounds: Column, size: Column) -> Column:
     return _ranges(F.concat(F.array(F.lit(0)), F.coalesce(bounds, F.array()), F.array(size)))
 
 
-def _cut(first: Column, end: Column) -> Column:
-    return F.substring("bytes", first + 1, end - first)
+def _cut(data: Column | str, first: Column, end: Column) -> Column:
+    return F.substring(data, first + 1, end - first)
+
+
+def _each_in_bytes(items: Column, build: Callable[[Column, Column], Column]) -> Column:
+    """``build(bytes, item)`` for each item. Naming the column instead would copy it every time."""
+    return let(F.col("bytes"), lambda data: F.transform(items, lambda item: build(data, item)))
 
 
 def _merge_equal(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -68,32 +75,47 @@ def _merge_equal(pieces: DataFrame, *keys: str) -> DataFrame:
     return pieces.groupBy(*keys).agg(*(F.when(once, F.max(name)).alias(name) for name in ORIGIN))
 
 
+def _passages(texts: DataFrame, settled: Column, window: int) -> DataFrame:
+    """The ``bytes`` of a text's windows outside the ``settled`` bounds, in rows of bounded size."""
+
+    def in_parts(gap: Column) -> Column:
+        def part(first: Column) -> Column:
+            end = F.least(first + PASSAGE_WINDOWS, gap["end"])
+            return F.struct(first.alias("first"), end.alias("end"))
+
+        return F.transform(F.sequence(gap["first"], gap["end"] - 1, F.lit(PASSAGE_WINDOWS)), part)
+
+    def passage(data: Column, part: Column) -> Column:
+        content = _cut(data, part["first"], part["end"] + window - 1)
+        return F.struct(part["first"].alias("start"), content.alias("bytes"))
+
+    parts = F.flatten(F.transform(_gaps(settled, F.col("size") - window + 1), in_parts))
+    return texts.select(*ROW_KEY, F.inline(_each_in_bytes(parts, passage)))
+
+
 def _alone_in_bucket(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    runs = texts.select(*ROW_KEY, F.inline(anchoring.runs("bytes")))
-    place = [F.max(name).alias(name) for name in (*ROW_KEY, "first", "end")]
+    """The runs of windows whose seed no other run has."""
+    passages = _passages(texts, F.array(), anchoring.window)
+    runs = passages.select(*ORIGIN, F.inline(anchoring.runs("bytes", for_counting=True)))
+    place = [F.max(name).alias(name) for name in ROW_KEY]
+    place += [F.max(F.col("start") + F.col(name)).alias(name) for name in ("first", "end")]
     return runs.groupBy("seed").agg(F.count("*").alias("runs"), *place).where("runs = 1")
 
 
 def _open_pieces(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """A piece for each run of the windows outside a text's ``bounds``."""
-    tail = anchoring.window - 1
-
-    def passage(gap: Column) -> Column:
-        content = _cut(gap["first"], gap["end"] + tail)
-        return F.struct(gap["first"].alias("start"), content.alias("bytes"))
 
-    def piece(run: Column) -> Column:
+    def piece(data: Column, run: Column) -> Column:
         return F.struct(
             run["seed"].alias("seed"),
             (run["anchor"] - run["first"]).alias("anchor"),
-            _cut(run["first"], run["end"] + tail).alias("bytes"),
+            _cut(data, run["first"], run["end"] + anchoring.window - 1).alias("bytes"),
             (F.col("start") + run["first"]).alias("start"),
         )
 
-    gaps = _gaps(F.col("bounds"), F.length("bytes") - tail)
-    passages = _merge_equal(texts.select(*ROW_KEY, F.inline(F.transform(gaps, passage))), "bytes")
+    passages = _merge_equal(_passages(texts, F.col("bounds"), anchoring.window), "bytes")
     passages = store(passages.withColumn("runs", anchoring.runs("bytes"))).rows
-    return passages.select(*ROW_KEY, F.inline(F.transform("runs", piece)))
+    return passages.select(*ROW_KEY, F.inline(_each_in_bytes(F.col("runs"), piece)))
 
 
 def _split(pieces: DataFrame, window: int, reach: int) -> DataFrame:
@@ -105,11 +127,11 @@ def _split(pieces: DataFrame, window: int, reach: int) -> DataFrame:
 
     def piece(new_anchor: Column) -> Column:
         first = F.greatest(new_anchor - reach + 1, F.lit(0))
-        common = _cut(new_anchor, new_anchor + window - reach + 1)
+        common = _cut("bytes", new_anchor, new_anchor + window - reach + 1)
         return F.struct(
             F.xxhash64("seed", anchor - new_anchor, common).alias("seed"),
             (new_anchor - first).alias("anchor"),
-            _cut(first, new_anchor + window).alias("bytes"),
+            _cut("bytes", first, new_anchor + window).alias("bytes"),
             (F.col("start") + first).alias("start"),
         )
 
@@ -185,20 +207,20 @@ def _unique_windows(texts: DataFrame, window: int, max_bucket: int) -> DataFrame
     return store_for_join(_bounds_per_row(counted.unionByName(by_sort))).rows
 
 
-def _whole_characters(span: Column) -> Column:
+def _whole_characters(data: Column, span: Column) -> Column:
     """A byte range shrunk to the UTF-8 characters that lie wholly in it."""
 
     def moved(place: Column, step: int) -> Column:
         places = [place + step * distance for distance in range(4)]
-        inside = [_cut(at, at + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in places]
+        inside = [_cut(data, at, at + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in places]
         return F.coalesce(*(F.when(~mid, at) for mid, at in zip(inside, places)), places[-1])
 
     return F.struct(moved(span["first"], 1).alias("first"), moved(span["end"], -1).alias("end"))
 
 
 def _joined(spans: Column) -> Column:
-    parts = F.transform(spans, lambda span: _cut(span["first"], span["end"]).cast("string"))
-    return F.array_join(parts, "")
+    parts = _each_in_bytes(spans, lambda data, span: _cut(data, span["first"], span["end"]))
+    return F.array_join(parts.cast("array<string>"), "")
 
 
 def remove_repeats(
@@ -219,11 +241,11 @@ def remove_repeats(
         raise ValueError("A repeat must have at least 8 bytes")
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = with_column_once(boxed(documents), "bytes", content)
-    rows = rows.withColumn("has_text", F.isnotnull("text")).drop("text")
-    unique = _unique_windows(rows.select(*ROW_KEY, "bytes"), min_bytes, max_bucket)
+    rows = rows.withColumns({"has_text": F.isnotnull("text"), "size": F.length("bytes")})
+    unique = _unique_windows(rows.select(*ROW_KEY, "bytes", "size"), min_bytes, max_bucket)
 
     # A byte stays if all the windows over it are unique, and a text's ends have fewer of those.
-    size, tail = F.length("bytes"), min_bytes - 1
+    size, tail = F.col("size"), min_bytes - 1
 
     def in_bytes(windows: Column) -> Column:
         first = F.when(windows["first"] > 0, windows["first"] + tail).otherwise(0)
@@ -234,10 +256,11 @@ def remove_repeats(
     kept = F.when(size < min_bytes, F.array(F.lit(0), size)).otherwise(kept)
     judged = with_column_once(attach(rows, unique), "kept", _ranges(kept))
     kept_bounds = F.flatten(F.transform("kept", lambda span: F.array(span["first"], span["end"])))
+    in_characters = _each_in_bytes(F.col("kept"), _whole_characters)
     return unboxed(
         judged,
         n_bytes=size.cast("long"),
         removed=_gaps(kept_bounds, size),
         kept_bytes=_joined(F.col("kept")).cast("binary"),
-        kept_text=F.when(F.col("has_text"), _joined(F.transform("kept", _whole_characters))),
+        kept_text=F.when(F.col("has_text"), _joined(in_characters)),
     )

@@ -56,7 +56,8 @@ def test_copies_shared_passages_overlaps_and_odd_rows(spark):
     original, passage, digits = prose(rng, 500), prose(rng, 60), str(rng.getrandbits(2000))
     texts = [reworded(rng, original, changes) for changes in (0, 0, 1, 3, 10, 30)]
     texts += [f"{prose(rng, n)} {passage[n:]} {prose(rng, 40 - n)}" for n in range(0, 40, 3)]
-    texts += [f"a{digits[:199]}b", f"c{digits[:199]}d", f"é{digits[200:400]}ñ", f"©{digits[200:400]}ü"]
+    texts += [f"a{digits[:199]}b", f"c{digits[:199]}d"]
+    texts += [f"é{digits[200:400]}ñ", f"©{digits[200:400]}ü"]
     texts += [digits[400:500], digits[500:600], digits[400:600], "z" * 200, "y" * 201, "xw" * 400]
     texts += [f"{prose(rng, 200_000)} {passage}", None, "", "short", "short"]
     twice, unnamed = prose(rng, 80), prose(rng, 80)
@@ -76,8 +77,13 @@ def test_a_passage_in_every_document_without_any_broadcast(spark, monkeypatch, a
     monkeypatch.setattr("nestflow.operators.joins.MAX_BROADCAST_BYTES", -1)
     rng = random.Random(2)
     line, passage = prose(rng, 28), prose(rng, 50)
-    parts = (" ".join((prose(rng, 30), line, prose(rng, 20), passage, prose(rng, 9))) for _ in range(200))
-    assert_right(spark, list(enumerate(parts)), 200, max_bucket=20)
+    parts = ((prose(rng, 30), line, prose(rng, 20), passage, prose(rng, 9)) for _ in range(200))
+    assert_right(spark, list(enumerate(map(" ".join, parts))), 200, max_bucket=20)
+
+
+def test_megabytes_of_one_letter_are_one_span(spark):
+    found = remove_repeats(documents(spark, [(1, f"<{'a' * 8_000_000}>")]))
+    assert found.select("removed", "kept_text").collect() == [([(1, 8_000_001)], "<>")]
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -123,4 +129,5 @@ def test_collisions_are_outlived_by_other_hash_functions():
     for _ in range(30):
         texts = [bytes(rng.choices(b"abc", k=6)) for _ in range(4)]
         suffixes = as_suffixes([[*texts, texts[0]]])
-        assert np.array_equal(longest_matches(suffixes, 3, modulus=61), longest_matches(suffixes, 3))
+        colliding = longest_matches(suffixes, 3, modulus=61)
+        assert np.array_equal(colliding, longest_matches(suffixes, 3))
