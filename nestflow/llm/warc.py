@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nestflow.llm.frames import store, store_for_join
 from nestflow.llm.warc_format import Record, gzip_member, labelled_digest, read_records
-from nestflow.storage import ArrowPath, draft_beside, locate
+from nestflow.storage import ArrowPath, draft_beside, locate, object_store_options
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = (
@@ -127,19 +127,19 @@ def write_warc(
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
     target.make_folder()
-    address = target.qualified()
+    address, options = target.qualified(), object_store_options(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         archive = f"{address}/part-{TaskContext.get().partitionId():06}.warc.gz"
-        draft = ArrowPath(draft_beside(archive))
+        draft = ArrowPath(draft_beside(archive), options)
         with draft.open_to_write() as stream:
             for batch in chain([first], batches):
                 for page in batch.to_pylist():
                     stream.write(_member(page, date, level))
-        draft.rename(ArrowPath(archive))
+        draft.rename(ArrowPath(archive, options))
         yield pa.record_batch({"archive": [archive]})
 
     written = _with_originals(pages, min_revisit_bytes).mapInArrow(write_archive, "archive string")
@@ -152,18 +152,16 @@ def _row(archive: str, record: Record) -> dict:
     return {**row, **place, "payload": record.payload()}
 
 
-def _read_archives(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for listing in listings:
-        for archive in map(unquote, listing["file_path"].to_pylist()):
-            rows, size = [], 0
-            with ArrowPath(archive).open_to_read() as stream:
-                for record in read_records(stream, archive):
-                    rows.append(_row(archive, record))
-                    size += record.length + len(record.block)
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD)
-                        rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, RECORD)
+def _read_archive(file: ArrowPath) -> Iterator[pa.RecordBatch]:
+    archive, rows, size = file.qualified(), [], 0
+    with file.open_to_read() as stream:
+        for record in read_records(stream, archive):
+            rows.append(_row(archive, record))
+            size += record.length + len(record.block)
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +170,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Framing, gzip checksums and stated digests are verified, and damage fails the job with the file
     and offset. A missing header is null. A folder without archives gives no rows.
     """
+    options = object_store_options(spark)
+
+    def read_archives(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in listings:
+            for address in listing["file_path"].to_pylist():
+                yield from _read_archive(ArrowPath(unquote(address), options))
+
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
-    return files.select("_metadata.file_path").mapInArrow(_read_archives, from_arrow_schema(RECORD))
+    return files.select("_metadata.file_path").mapInArrow(read_archives, from_arrow_schema(RECORD))
 
 
 def index_captures(records: DataFrame) -> DataFrame:
