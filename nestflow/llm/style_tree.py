@@ -26,8 +26,10 @@ MIN_PAGES = 3
 # The part that presentation plays in the importance of a node with children, beside its content.
 PRESENTATION_SHARE = 0.25
 
-# A branch with this share of its siblings' weight holds the article, and the others surround it.
+# The heaviest of sibling branches holds the article, and the others surround it, if it has this
+# share of their weight. Less will do if it also has the headline.
 DOMINANT_SHARE = 0.5
+HEADLINED_SHARE = 0.3
 
 BRANCH = pa.struct(
     {
@@ -157,9 +159,11 @@ def _pruned_nodes(branches: DataFrame, min_importance: float) -> DataFrame:
     judged = branches.join(store_for_join(style_tree(branches)).rows, "node")
     page, siblings = Window.partitionBy(*ROW_KEY), Window.partitionBy(*ROW_KEY, "parent")
     weight = F.col("weight")
-    leading = F.max(F.when(F.col("is_container") & F.isnotnull("style"), weight)).over(siblings)
-    dominated = (leading > DOMINANT_SHARE * F.sum(weight).over(siblings)) & (weight < leading)
-    dwarfed = dominated & F.col("is_container") & ~F.col("has_headline")
+    contends = F.isnotnull("style") & F.col("is_container")
+    leader = F.max(F.when(contends, F.struct(weight, "has_headline"))).over(siblings)
+    needed = F.when(leader["has_headline"], HEADLINED_SHARE).otherwise(DOMINANT_SHARE)
+    leads = leader["weight"] > F.greatest(needed * F.sum(weight).over(siblings), weight)
+    dwarfed = leads & F.col("is_container") & ~F.col("has_headline")
     # A site of nothing but copies of one page does not show what its template is.
     site_varies = F.max("content_entropy").over(page) > 1e-9
     is_noise = site_varies & (F.col("importance") < min_importance) | dwarfed

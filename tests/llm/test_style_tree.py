@@ -95,7 +95,7 @@ def test_markup_becomes_blocks(markup, blocks):
     assert [text for _, text, _ in Page("site", markup).blocks] == blocks
 
 
-TOKENS = [*"<>/=\"' &x", "<p", "<div", "</div>", "<li>", "<td>", "<hr>", "<!--", "<script", "<a href"]
+TOKENS = [*"<>/=\"' &x", "<a href", *"<p <div </div> <li> <td> <hr> <!-- <script".split()]
 
 
 @settings(deadline=None, database=None)
