@@ -21,7 +21,9 @@ class IdentitySwapper:
 
     def __init__(self, families: Sequence[Sequence[str]] = IDENTITY_TERMS):
         self.places = {
-            term.lower(): (family, place) for family in families for place, term in enumerate(family)
+            term.lower(): (family, place)
+            for family in families
+            for place, term in enumerate(family)
         }
         named = [re.escape(term) for term, (_, place) in self.places.items() if place]
         self.mention = re.compile(rf"\b(?:{'|'.join(named) or '(?!)'})\b")

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.llm.arrays import Ragged, fields_of, opens_run, over_texts, struct_array, text_slices
+from nestflow.llm.arrays import (
+    Ragged,
+    fields_of,
+    offsets_of,
+    opens_run,
+    over_texts,
+    struct_array,
+    text_slices,
+)
 from nestflow.llm.frames import store, store_for_join
 from nestflow.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from nestflow.llm.logit_pairing import Sparse, fit_paired, sigmoid
@@ -31,6 +39,12 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A feature's value is its count per this many words, and a shorter text counts as this long.
 UNIT_WORDS = 100
 
+# A long text is as toxic as its worst run of this many words.
+PASSAGE_WORDS = 500
+
+# Weights are added up in these units, as integers, so that no text's score depends on another's.
+WEIGHT_UNIT = 2.0**-24
+
 # The G statistic that a feature needs to be considered: one in a thousand reaches it by chance.
 MIN_EVIDENCE = 10.8
 
@@ -52,10 +66,15 @@ def _forms(words: Words) -> list[pa.Array]:
     return [whole, *stems]
 
 
+def _features_of(words: Words, features: pa.Array) -> np.ndarray:
+    """For each form and distinct word, its place among the features or else -1."""
+    return np.stack([pc.index_in(form, features).fill_null(-1) for form in _forms(words)])
+
+
 def _vectors(texts: pa.Array, features: pa.Array) -> Sparse:
     """A row per text with the density of each feature. A cell can be listed in several parts."""
     words = split_terms(texts)
-    known = np.stack([pc.index_in(form, features).fill_null(-1) for form in _forms(words)])
+    known = _features_of(words, features)
     telling = words.ids.keep((known >= 0).any(axis=0)[words.ids.values])
     columns = known[:, telling.values]
     rows = np.broadcast_to(telling.row_numbers(), columns.shape)[columns >= 0]
@@ -63,6 +82,17 @@ def _vectors(texts: pa.Array, features: pa.Array) -> Sparse:
     return Sparse(rows, columns[columns >= 0], unit[rows], (len(texts), len(features)))
 
 
+def _worst_density(word_weights: Ragged) -> np.ndarray:
+    """Each text's weight per ``UNIT_WORDS``, or that of its heaviest passage if that is more."""
+    sums, offsets = offsets_of(word_weights.values), word_weights.offsets
+    worst = np.diff(sums[offsets]) / np.maximum(word_weights.lengths(), UNIT_WORDS)
+    starts = np.flatnonzero(word_weights.values > 0)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    ends = np.minimum(starts + PASSAGE_WORDS, offsets[rows + 1])
+    np.maximum.at(worst, rows, (sums[ends] - sums[starts]) / PASSAGE_WORDS)
+    return worst * UNIT_WORDS
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each word, or stem ending in "*". It can be stored as plain JSON."""
@@ -71,12 +101,16 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null text scores as an empty one."""
+        """The probability that a text, or any passage of it, is toxic. Null is an empty text."""
         features = pa.array(self.weights.keys(), pa.string())
-        weights, bias = np.array(list(self.weights.values()), float), self.bias
+        weights = np.rint(np.array([*self.weights.values(), 0]) / WEIGHT_UNIT).astype(np.int64)
+        bias = self.bias
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_vectors(texts, features).times(weights) + bias))
+            words = split_terms(texts)
+            per_word = weights[_features_of(words, features)].sum(axis=0)
+            density = _worst_density(Ragged(per_word[words.ids.values], words.ids.offsets))
+            return pa.array(sigmoid(density * WEIGHT_UNIT + bias))
 
         return over_texts(toxicity, "double", text)
 

@@ -44,7 +44,8 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     found = rotated(spark, turns)
     assert set(found) == {(1, 0, "a"), (1, 0, "b"), (None, 0, "a")}
     assert masked(found[1, 0, "a"]) == ["x", "x", "", "last"]
-    assert [turn.name for turn in found[1, 0, "b"].messages] == ["a", "a", None, "unknown", "a", "a"]
+    names = [turn.name for turn in found[1, 0, "b"].messages]
+    assert names == ["a", "a", None, "unknown", "a", "a"]
     assert masked(found[None, 0, "a"]) == [long]
 
 

@@ -66,7 +66,7 @@ def test_overlapping_items_of_a_small_vocabulary(spark, shard_bytes):
 
 def test_only_long_spans_are_cut_and_other_columns_stay(spark):
     item = " ".join(f"wörd{n}" for n in range(20))
-    rows = [(1, f"Before: {item.upper().replace('Ö', 'ö')}. After"), (2, "a tiny item"), (3, None)]
+    rows = [(1, f"Before: {item.title()}. After"), (2, "a tiny item"), (3, None)]
     given_rows = documents(spark, rows).withColumnRenamed("a", "n_hit")
     found = decontaminate(given_rows, benchmark(spark, [(1, item), (2, "tiny item")]))
     assert bag(found.select("doc_id", "clean_text", "n_hit", "longest_match", "row")) == {

@@ -83,7 +83,7 @@ def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, mon
 
 def test_the_boundary_rises_where_inverted_lists_are_long(spark):
     def boundary(frequency: int) -> int:
-        prefixes = [(1, 8, frequency)] * 3 + [(2, 64, frequency)] * 11 + [(3, 4096, frequency)] * 600
+        prefixes = [(size, size, frequency) for size in [8] * 3 + [64] * 11 + [4096] * 600]
         schema = "set_id long, size long, frequency long"
         return set_join.cheapest_boundary(frame(spark, prefixes, schema), 1_000_000)
 

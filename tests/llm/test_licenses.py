@@ -20,7 +20,8 @@ def test_case_layout_copyright_lines_and_spellings_do_not_matter(spark):
         f"MIT Licence\n\nCopyright (c) 2031 Invented Ltd.\nAll rights reserved.\n\n{MIT}",
         f"© Nobody\r\n{MIT.upper()}".replace("\n", "\r\n"),
         "/* Copyright 1999 Somebody\n" + textwrap.indent(textwrap.fill(MIT, 31), " * ") + " */",
-        MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "owners").replace(" and ", " & "),
+        MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "owners"),
+        MIT.replace(" and ", " & "),
         MIT.replace('"', "“").replace(",", ";").replace("above copyright", "above\ncopyright"),
     ]
     assert scanned(spark, variants) == [("MIT", ["MIT"])] * len(variants)
@@ -69,7 +70,10 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
 
 
 def test_the_sample_documents(spark, data_dir):
-    notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
+    notices = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
     rows, found = table_rows(data_dir, "documents"), document_licenses(spark, data_dir).collect()
     assert len(found) == len(rows)
     for notice, license_id in notices.items():

@@ -54,7 +54,8 @@ def all_tokens(tokenizer: Tokenizer, rows: list[tuple]) -> Counter:
 def test_every_token_of_odd_rows_is_packed_once(spark, tokenizer):
     rng = random.Random(1)
     rows = [(n, prose(rng, rng.choice((3, 20, 100)))) for n in range(200)]
-    rows += [(300, prose(rng, 20_000)), (301, None), (302, ""), (None, "no id"), rows[0], (1, " \n")]
+    rows += [(300, prose(rng, 20_000)), (301, None), (302, "")]
+    rows += [(None, "no id"), rows[0], (1, " \n")]
     packed = pack_documents(documents(spark, rows), tiers=(32, 128, 512), pool_tokens=9000)
     assert unpacked(sequences := packed.collect()) == all_tokens(tokenizer, rows)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)

@@ -37,7 +37,8 @@ def fingerprints(spark, rows: list[tuple]):
 
 def test_terms_vote_by_weight(spark):
     rng = random.Random(1)
-    texts = [None, "", "?!", "ab cd", "“Éa” éa_ÉA", prose(rng, 300), prose(rng, 50) * 6000 + " end"]
+    texts = [None, "", "?!", "ab cd", "“Éa” éa_ÉA", prose(rng, 300)]
+    texts.append(prose(rng, 50) * 6000 + " end")
     rows = [*enumerate(texts), (None, "no id"), (3, "ab cd")]
     found = documents(spark, rows).select("doc_id", simhash("text"))
     assert bag(found) == Counter((doc_id, by_vote(text)) for doc_id, text in rows)

@@ -51,7 +51,7 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, bias
 def test_a_bounded_sample_is_enough_and_whole_texts_are_scored(spark, biased):
     model = fit_toxicity(*biased, max_training_rows=120)
     opening = prose(random.Random(2), 200_000)
-    found = scores(spark, model, [opening, opening + " zunk" * 5000, None, ""])
+    found = scores(spark, model, [opening, opening + " zunk" * 10, None, ""])
     assert found[0] < 0.5 < found[1] and found[2] == found[3] < 0.5
 
 
