@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.llm.frames import ROW_KEY, attach, boxed, row_key, store, store_for_join, unboxed
-from nestflow.llm.set_join import similar_components
+from nestflow.llm.frames import (
+    ROW_KEY,
+    Stored,
+    attach,
+    boxed,
+    row_key,
+    store,
+    store_for_join,
+    unboxed,
+)
+from nestflow.llm.set_join import similar_components, similar_pairs
 from nestflow.llm.shingles import size_and_probes, whole_set
 
 # Probe this many times the share of shingles that a document may have to itself.
@@ -34,10 +43,10 @@ def _sizes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return store(counted.select(*ROW_KEY, "n_shingles", may_link.alias("may_link"))).rows
 
 
-def _groups(
-    documents: DataFrame, width: int, percent: int, boundary: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows proven to be alone, and the others with the ``leader`` of their group."""
+def _distinct_sets(
+    documents: DataFrame, width: int, percent: int
+) -> tuple[DataFrame, DataFrame, Stored]:
+    """The rows proven to be alone, the others with their set's ``digest``, and those sets."""
     if width < 1 or not 50 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 51 to 100 percent")
     texts = documents.select(*row_key("doc_id", "text"), "text")
@@ -53,11 +62,28 @@ def _groups(
         F.first("sketch").alias("sketch"),
     )
     sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return sizes.where("NOT may_link"), members, sets
+
+
+def _with_leaders(members: DataFrame, led_sets: DataFrame) -> DataFrame:
+    grouped = members.join(store_for_join(led_sets.select("digest", "leader")).rows, "digest")
+    return grouped.select(*ROW_KEY, "n_shingles", "leader")
+
+
+def _groups(
+    documents: DataFrame, width: int, percent: int, boundary: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows proven to be alone, and the others with the ``leader`` of their group."""
+    alone, members, sets = _distinct_sets(documents, width, percent)
     components = similar_components(sets, percent, boundary)
     leaders = components.groupBy("component").agg(F.min("first_row").alias("leader"))
-    led = components.join(store_for_join(leaders).rows, "component").select("digest", "leader")
-    grouped = members.join(store_for_join(led).rows, "digest")
-    return sizes.where("NOT may_link"), grouped.select(*ROW_KEY, "n_shingles", "leader")
+    return alone, _with_leaders(members, components.join(store_for_join(leaders).rows, "component"))
+
+
+def _per_document(alone: DataFrame, grouped: DataFrame, group_id: str) -> DataFrame:
+    return alone.selectExpr("row_id doc_id", "n_shingles", f"row_id {group_id}").unionByName(
+        grouped.selectExpr("row_id doc_id", "n_shingles", f"leader.row_id {group_id}")
+    )
 
 
 def jaccard_components(
@@ -74,10 +100,25 @@ def jaccard_components(
     repeats another or has no id, and a group without any id has a null ``component_id``. Other
     columns are ignored, and an empty table gives no rows.
     """
-    alone, grouped = _groups(documents, width, percent, boundary)
-    return alone.selectExpr("row_id doc_id", "n_shingles", "row_id component_id").unionByName(
-        grouped.selectExpr("row_id doc_id", "n_shingles", "leader.row_id component_id")
-    )
+    return _per_document(*_groups(documents, width, percent, boundary), "component_id")
+
+
+def jaccard_links(
+    documents: DataFrame, width: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind :func:`jaccard_components`, whose rules hold here too, as two tables.
+
+    The first gives each document's ``class_id``, the least id with the very same shingles. The
+    second has ``class_a``, ``class_b`` and ``jaccard`` for every two classes that link, so it grows
+    with the square of a group of near copies.
+    """
+    alone, members, sets = _distinct_sets(documents, width, percent)
+    classes = sets.rows.withColumnRenamed("first_row", "leader")
+    links = similar_pairs(sets, percent)
+    for end, name in (("low", "class_a"), ("high", "class_b")):
+        links = links.join(classes.selectExpr(f"set_id {end}", f"leader.row_id {name}"), end)
+    membership = _per_document(alone, _with_leaders(members, classes), "class_id")
+    return membership, links.select("class_a", "class_b", "jaccard")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

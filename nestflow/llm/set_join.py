@@ -1,4 +1,4 @@
-"""An exact, size-aware Jaccard self-join of sets, reported as connected components.
+"""An exact, size-aware Jaccard self-join of sets, reported as pairs or as connected components.
 
 After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018). With
 their elements ordered rarest first, two similar sets share two elements of short prefixes. A light
@@ -12,6 +12,7 @@ overlap with any set that it first meets there.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestflow.functions.columns import with_column_once
 from nestflow.llm.frames import Stored, lanes_for, meet_in_buckets, store, store_for_join
 from nestflow.llm.shingles import SKETCH_WORDS
 from nestflow.operators.graph.components import link_to_least
@@ -59,8 +60,11 @@ def cheapest_boundary(prefixes: DataFrame, set_count: int) -> int:
     return min(options)[1]
 
 
-def _bucket_entries(prefixes: DataFrame, percent: int, boundary: int) -> DataFrame:
+def _bucket_entries(sets: Stored, percent: int, boundary: int | None) -> DataFrame:
     """A row for each ``bucket``, a subset or an inverted list, that a set is to be found in."""
+    prefixes = _prefixes(sets.rows, percent)
+    if boundary is None:
+        boundary = cheapest_boundary(prefixes, sets.count)
     is_light = F.col("size") <= boundary
     first, second = (prefixes.where(is_light).alias(name) for name in ("first", "second"))
     subsets = (
@@ -76,7 +80,8 @@ def _bucket_entries(prefixes: DataFrame, percent: int, boundary: int) -> DataFra
     # The lists also hold the light sets that are large enough to be similar to a heavy one.
     listed = prefixes.where(100 * F.col("size") > percent * boundary)
     listed = listed.where(_enough_for_any_partner(F.col("rest"), percent))
-    return subsets.unionByName(listed.selectExpr("element bucket", "set_id", "size", "rest"))
+    listed = listed.selectExpr("element bucket", "set_id", "size", "rest")
+    return store(subsets.unionByName(listed)).rows
 
 
 def _as_pairs(met: DataFrame) -> DataFrame:
@@ -118,17 +123,19 @@ def _pairs_across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> Stored:
-    """The pairs whose whole sets are similar."""
+    """The pairs whose whole sets are similar, with their ``jaccard`` similarity."""
     candidates = store(pairs)
     if not candidates.count:
-        return candidates
+        return Stored(candidates.rows.withColumn("jaccard", F.lit(1.0)), 0)
     ends = candidates.rows.select(F.explode(F.array("high", "low")).alias("set_id")).distinct()
     needed = sets.select("set_id", "size", "shingles").join(store_for_join(ends).rows, "set_id")
     both = candidates.rows.join(needed.alias("a"), F.expr("high = a.set_id")).join(
         needed.alias("b"), F.expr("low = b.set_id")
     )
     overlap = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
-    return store(both.where(_enough_for_pair(overlap, percent)).select("high", "low"))
+    similar = with_column_once(both, "shared", overlap)
+    similar = similar.where(_enough_for_pair(F.col("shared"), percent))
+    return store(similar.selectExpr("high", "low", "shared / (a.size + b.size - shared) jaccard"))
 
 
 def _labelled(rows: DataFrame, to_least: DataFrame) -> DataFrame:
@@ -137,6 +144,12 @@ def _labelled(rows: DataFrame, to_least: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("low", "set_id")).drop("low")
 
 
+def similar_pairs(sets: Stored, percent: int, boundary: int | None = None) -> DataFrame:
+    """All links ``high`` > ``low`` among sets like those of :func:`similar_components`."""
+    apart = _bucket_entries(sets, percent, boundary).withColumn("component", F.col("set_id"))
+    return _verified(_pairs_across(apart, sets.rows, percent), sets.rows, percent).rows
+
+
 def similar_components(sets: Stored, percent: int, boundary: int | None = None) -> DataFrame:
     """Add ``component`` to distinct sets (``set_id``, ``size``, ``shingles``, ``sketch``).
 
@@ -144,15 +157,12 @@ def similar_components(sets: Stored, percent: int, boundary: int | None = None)
     comparison per member. Then every remaining pair is tried that could still merge two
     components, so they are exactly those of all links, though most pairs are never formed.
     """
-    prefixes = _prefixes(sets.rows, percent)
-    if boundary is None:
-        boundary = cheapest_boundary(prefixes, sets.count)
-    entries = store(_bucket_entries(prefixes, percent, boundary)).rows
-
+    entries = _bucket_entries(sets, percent, boundary)
     links = _verified(_pairs_with_pivots(entries, percent), sets.rows, percent)
     to_least = link_to_least(*links)
     remaining = _pairs_across(_labelled(entries, to_least), sets.rows, percent)
     bridges = _verified(remaining, sets.rows, percent)
     if bridges.count:
-        to_least = link_to_least(to_least.unionByName(bridges.rows), links.count + bridges.count)
+        merged = to_least.unionByName(bridges.rows.drop("jaccard"))
+        to_least = link_to_least(merged, links.count + bridges.count)
     return _labelled(sets.rows, to_least)

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from nestflow.llm import frames, set_join
-from nestflow.llm.jaccard import drop_near_duplicates, jaccard_components
+from nestflow.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from nestflow.llm.queries import near_duplicate_groups
 from tests.llm.corpus import documents, prose, reworded
 from tests.support import bag, frame, table_rows
@@ -58,6 +58,21 @@ def test_components_do_not_depend_on_which_sets_are_light(spark, rows, boundary)
     assert bag(found) == by_all_pairs(rows, 4, 85)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, rows):
+    rows = list(enumerate(text for _, text in rows if len(text or "") < 10_000))
+    first_with = {shingles(text, 5): doc_id for doc_id, text in reversed(rows)}
+    first_with.pop(frozenset())
+    membership, links = jaccard_links(documents(spark, rows))
+    assert bag(membership.drop("n_shingles")) == Counter(
+        (doc_id, first_with.get(shingles(text, 5), doc_id)) for doc_id, text in rows
+    )
+    assert Counter((frozenset(link[:2]), link.jaccard) for link in links.collect()) == Counter(
+        (frozenset((first_with[a], first_with[b])), len(a & b) / len(a | b))
+        for a, b in combinations(first_with, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    )
+
+
 def test_crowded_buckets_of_common_words_lose_no_link(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(frames, "LANE_ROWS", 7)
     monkeypatch.setattr("nestflow.operators.joins.MAX_BROADCAST_BYTES", -1)
