@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from nestflow.functions.columns import all_of, is_true, let, with_column_once
-from nestflow.functions.json_values import END_MARK, in_frame, opens_object, parse_framed, typed
+from nestflow.functions.json_values import (
+    END_MARK,
+    in_frame,
+    is_json,
+    opens_object,
+    parse_framed,
+    typed,
+)
 from nestflow.functions.times import parse_instant
 from nestflow.schemas import TEXT, TIME, struct_of
 
@@ -47,10 +54,6 @@ def _is_whole(frame: Column) -> Column:
     return is_true(frame["fault"].isNull() & is_closed)
 
 
-def _is_json(text: Column) -> Column:
-    return let(_parse_framed_as(text, TEXT), _is_whole)
-
-
 def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column, Column]:
     """The rows with ``_parsed``, the value in it, and whether the text is that value and fits."""
     value = _value_in(F.col("_parsed"))
@@ -73,7 +76,7 @@ def bind_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame
         (parse_instant(raw[name]) if name in times else raw[name]).alias(name)
         for name in schema.names
     ]
-    is_object = is_clean | (opens_object(text) & _is_json(text))
+    is_object = is_clean | (opens_object(text) & is_json(text))
     rows = with_column_once(rows, "record", F.when(is_object, F.struct(*fields) if times else raw))
     times_fit = all_of(raw[name].isNull() | F.col("record")[name].isNotNull() for name in times)
     return rows.withColumn("fits", is_clean & times_fit).drop("_parsed")
@@ -87,7 +90,7 @@ def bind_arrays(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """
     rows, raw, is_clean = _parse(rows, text, ArrayType(schema))
     rows = with_column_once(rows, "records", F.when(is_clean & F.forall(raw, F.isnotnull), raw))
-    return rows.drop("_parsed").withColumn("is_json", F.isnotnull("records") | _is_json(text))
+    return rows.drop("_parsed").withColumn("is_json", F.isnotnull("records") | is_json(text))
 
 
 def with_json_paths(

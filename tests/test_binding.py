@@ -155,8 +155,8 @@ def test_a_text_cannot_close_the_binders_frame_itself(spark):
     assert set(bound.select("record", "fits").collect()) == {(None, False)}
 
 
-def test_a_string_of_over_twenty_million_characters_is_valid_json(spark):
-    text = F.concat(F.lit('{"text": "'), F.repeat(F.lit("x"), F.col("size")), F.lit('", "n": "1"}'))
+def test_a_string_of_over_twenty_million_characters_is_bound(spark):
+    text = F.concat(F.lit('{"text": "'), F.repeat(F.lit("x"), F.col("size")), F.lit('", "n": 1}'))
     rows = spark.range(1).selectExpr("int(id + 20000001) AS size")
     bound = bind_objects(rows, text, struct_of(text=TEXT, n=INT))
-    assert bound.select(F.length("record.text"), "fits").collect() == [(20_000_001, False)]
+    assert bound.select(F.length("record.text"), "fits").collect() == [(20_000_001, True)]
