@@ -2,17 +2,23 @@
 
 Intermediate results are written there as Parquet. Unlike cached blocks they outlive a lost
 executor, and their file sizes give Spark true statistics for its choice of join. Every caller
-gets a fresh folder, and nothing here is overwritten or removed.
+gets a fresh folder. Nothing is overwritten, and only :func:`temporary_stages` removes anything.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.session import runs_in_one_process
+from nestflow.storage import locate
+
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,10 +44,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/nestflow/{unique_name(label)}"
 
 
+def _new_stage(spark: SparkSession) -> str:
+    temporary = _TEMPORARY_FOLDER.get()
+    return f"{temporary}/{unique_name('stage')}" if temporary else new_folder(spark, "stage")
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[str]:
+    """Gather what a block materialises in a new folder, and remove that folder at its end.
+
+    Yields a path outside it, at which the block can materialise the result that it leaves behind.
+    """
+    result, address = _new_stage(spark), new_folder(spark, "temporary")
+    folder = locate(spark, address)
+    folder.make_folder()
+    token = _TEMPORARY_FOLDER.set(address)
+    try:
+        yield result
+    finally:
+        _TEMPORARY_FOLDER.reset(token)
+        folder.remove_folder()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them and return a scan of the stored copy."""
     spark = rows.sparkSession
-    path = path or new_folder(spark, "stage")
+    path = path or _new_stage(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -90,6 +90,10 @@ class HadoopPath:
         with closing(self._files.create(self._path)) as stream:
             stream.write(content)
 
+    def remove_folder(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+
     def rename(self, target: "HadoopPath") -> None:
         """Move the file or folder within its file system."""
         if not self._files.rename(self._path, target._path):
@@ -145,6 +149,9 @@ class ArrowPath:
         with self.open_to_write() as stream:
             stream.write(content)
 
+    def remove_folder(self) -> None:
+        self._files.delete_dir(self._path)
+
     def rename(self, target: "ArrowPath") -> None:
         self._files.move(self._path, target._path)
 

@@ -82,3 +82,12 @@ def test_a_client_without_a_jvm_reaches_the_sessions_object_store(monkeypatch):
         "force_virtual_addressing": False,
         "access_key": "made-up",
     }
+
+
+def test_temporary_stages_go_and_their_result_stays(spark, each_file_system):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_stages(spark) as path:
+        step = scratch.materialize(earlier.where("id > 0"))
+        result = scratch.materialize(step, path)
+    assert not any(storage.locate(spark, file).exists() for file in step.inputFiles())
+    assert (earlier.count(), result.count()) == (3, 2)
