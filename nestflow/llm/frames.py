@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share: stored stages, row keys and bucket joins."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,23 +28,23 @@ class Stored(NamedTuple):
     count: int
 
 
-def _store(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def _store(rows: DataFrame, path: str | None, **aggregates: Column) -> tuple[DataFrame, dict]:
     with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
-        return materialize_and_measure(rows, count=F.count("*"), **aggregates)
+        return materialize_and_measure(rows, path, count=F.count("*"), **aggregates)
 
 
-def store(rows: DataFrame) -> Stored:
+def store(rows: DataFrame, path: str | None = None) -> Stored:
     """Compute rows once and keep them where they outlive a lost executor."""
-    stored, measured = _store(rows)
+    stored, measured = _store(rows, path)
     return Stored(stored, measured["count"])
 
 
-def store_for_join(rows: DataFrame) -> Stored:
+def store_for_join(rows: DataFrame, path: str | None = None) -> Stored:
     """Like :func:`store`, and broadcast the rows if their measured size allows it.
 
     Larger ones are shuffled. As they come from a plain scan, Spark can then split hot keys.
     """
-    stored, measured = _store(rows, size=F.sum(row_bytes("*")))
+    stored, measured = _store(rows, path, size=F.sum(row_bytes("*")))
     return Stored(broadcast_if_small(stored, measured["size"]), measured["count"])
 
 

@@ -15,6 +15,7 @@ from nestflow.llm.frames import (
 )
 from nestflow.llm.set_join import similar_components, similar_pairs
 from nestflow.llm.shingles import size_and_probes, whole_set
+from nestflow.scratch import temporary_stages
 
 # Probe this many times the share of shingles that a document may have to itself.
 PROBE_MARGIN = 1.6
@@ -28,19 +29,20 @@ def _sizes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     probes = size_and_probes("text", width, PROBE_MARGIN * (100 - percent) / 100)
     probed = texts.select(*ROW_KEY, probes).withColumn("number", F.monotonically_increasing_id())
-    probed = store(probed).rows
-    own_shingles = (
-        probed.select("number", F.explode("probes").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
-        .where("holders = 1")
-        .groupBy("number")
-        .agg(F.count("*").alias("own"))
-    )
     size = F.col("n_shingles")
     may_link = (size > 0) & (100 * (size - F.zeroifnull("own")) >= percent * size)
-    counted = probed.drop("probes").join(own_shingles, "number", "left")
-    return store(counted.select(*ROW_KEY, "n_shingles", may_link.alias("may_link"))).rows
+    with temporary_stages(texts.sparkSession) as result:
+        probed = store(probed).rows
+        own_shingles = (
+            probed.select("number", F.explode("probes").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("number").alias("number"))
+            .where("holders = 1")
+            .groupBy("number")
+            .agg(F.count("*").alias("own"))
+        )
+        counted = probed.drop("probes").join(own_shingles, "number", "left")
+        return store(counted.select(*ROW_KEY, size, may_link.alias("may_link")), result).rows
 
 
 def _distinct_sets(
@@ -100,7 +102,9 @@ def jaccard_components(
     repeats another or has no id, and a group without any id has a null ``component_id``. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _per_document(*_groups(documents, width, percent, boundary), "component_id")
+    with temporary_stages(documents.sparkSession) as result:
+        alone, grouped = _groups(documents, width, percent, boundary)
+        return store(_per_document(alone, grouped, "component_id"), result).rows
 
 
 def jaccard_links(
@@ -127,10 +131,11 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     It is the one with the least id; nulls come last and ties go by a hash of the text. Rows
     without words all stay.
     """
-    _, grouped = _groups(documents, width, percent, None)
     leads = F.expr("row_id <=> leader.row_id AND row_hash = leader.row_hash").alias("leads")
-    counted = grouped.groupBy(*ROW_KEY, leads).count()
-    surplus = store_for_join(counted.where("NOT leads OR count > 1")).rows
+    with temporary_stages(documents.sparkSession) as result:
+        _, grouped = _groups(documents, width, percent, None)
+        counted = grouped.groupBy(*ROW_KEY, leads).count()
+        surplus = store_for_join(counted.where("NOT leads OR count > 1"), result).rows
     rows = boxed(documents)
     kept = attach(rows, surplus, "anti")
     if not (repeated := surplus.where("leads")).isEmpty():

@@ -25,6 +25,7 @@ from nestflow.llm.anchors import Anchoring
 from nestflow.llm.arrays import Ragged, text_slices
 from nestflow.llm.frames import ROW_KEY, attach, boxed, store, store_for_join, unboxed
 from nestflow.llm.suffix_sort import Suffixes, longest_matches
+from nestflow.scratch import temporary_stages
 
 # The most suffixes that are sorted as one bucket, and in how many ways a larger one is split.
 MAX_BUCKET = 2_000
@@ -204,7 +205,7 @@ def _unique_windows(texts: DataFrame, window: int, max_bucket: int) -> DataFrame
 
     counted = by_count.select(*ROW_KEY, F.inline(_ranges(F.col("bounds"))))
     by_sort = buckets.sortWithinPartitions("seed").mapInArrow(sort_buckets, counted.schema)
-    return store_for_join(_bounds_per_row(counted.unionByName(by_sort))).rows
+    return _bounds_per_row(counted.unionByName(by_sort))
 
 
 def _whole_characters(data: Column, span: Column) -> Column:
@@ -242,7 +243,9 @@ def remove_repeats(
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = with_column_once(boxed(documents), "bytes", content)
     rows = rows.withColumns({"has_text": F.isnotnull("text"), "size": F.length("bytes")})
-    unique = _unique_windows(rows.select(*ROW_KEY, "bytes", "size"), min_bytes, max_bucket)
+    with temporary_stages(documents.sparkSession) as result:
+        unique = _unique_windows(rows.select(*ROW_KEY, "bytes", "size"), min_bytes, max_bucket)
+        unique = store_for_join(unique, result).rows
 
     # A byte stays if all the windows over it are unique, and a text's ends have fewer of those.
     size, tail = F.col("size"), min_bytes - 1

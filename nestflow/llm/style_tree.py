@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from nestflow.llm.arrays import over_texts
 from nestflow.llm.dom import PROSE, TABLE_PARTS, Element, Page
 from nestflow.llm.frames import ROW_KEY, attach, row_key, store, store_for_join
+from nestflow.scratch import temporary_stages
 
 # On fewer pages than this, sameness may be chance, and a node counts as fully varied.
 MIN_PAGES = 3
@@ -188,7 +189,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.35) -> DataFra
 
     outline = over_texts(_page_branches, from_arrow_type(pa.list_(BRANCH)), "markup", "site")
     outlines = pages.select(*ROW_KEY, outline.alias("outline")).distinct()
-    branches = store(outlines.select(*ROW_KEY, F.inline("outline"))).rows
-    pruned = store_for_join(_pruned_nodes(branches, min_importance)).rows
+    with temporary_stages(pages.sparkSession) as result:
+        branches = store(outlines.select(*ROW_KEY, F.inline("outline"))).rows
+        pruned = store_for_join(_pruned_nodes(branches, min_importance), result).rows
     text = over_texts(_main_text, "string", "markup", "site", "pruned")
     return attach(pages, pruned).select(F.col("row_id").alias("page_id"), "url", text.alias("text"))

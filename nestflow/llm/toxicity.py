@@ -29,6 +29,7 @@ from nestflow.llm.frames import store, store_for_join
 from nestflow.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from nestflow.llm.logit_pairing import Sparse, fit_paired, sigmoid
 from nestflow.llm.words import Words, split_terms
+from nestflow.scratch import temporary_stages
 
 # The score from which a text counts as toxic.
 REJECT_FROM = 0.5
@@ -223,12 +224,13 @@ def fit_toxicity(
     several texts stands for the greatest, and copies of a text count once. A null text is empty.
     Other columns are ignored. With no toxic example, or no row at all, nothing scores 0.5 or more.
     """
-    sample, full_sizes = _sample(documents, labels, max_training_rows)
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    swapper = IdentitySwapper(identity_terms)
-    names = sorted({*_telling_features(sample, sizes, max_features), *swapper.places})
-    lot = F.xxhash64("text", "toxic").alias("lot")
-    vectors = sample.select(lot, "toxic", _paired_vectors(names, swapper)).toArrow().sort_by("lot")
+    swapper, lot = IdentitySwapper(identity_terms), F.xxhash64("text", "toxic").alias("lot")
+    with temporary_stages(documents.sparkSession):
+        sample, full_sizes = _sample(documents, labels, max_training_rows)
+        sizes = dict(sample.groupBy("toxic").count().collect())
+        names = sorted({*_telling_features(sample, sizes, max_features), *swapper.places})
+        vectors = sample.select(lot, "toxic", _paired_vectors(names, swapper))
+        vectors = vectors.toArrow().sort_by("lot")
 
     toxic = vectors["toxic"].to_numpy()
     share = {kind: full_sizes[kind] / sum(full_sizes.values()) / sizes[kind] for kind in sizes}
