@@ -7,13 +7,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
 SLICE_BYTES = 1 << 20
 
+# Spark's own default of 64 MB is held several times over, outside the heap, by every task.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 # What a row counts for in a slice besides its text, so that empty rows fill one too.
 ROW_BYTES = 256
 
@@ -109,6 +113,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
+def bound_arrow_batches() -> None:
+    """Let texts reach Python in small batches, unless the session has chosen their size."""
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def over_texts(
     compute: Callable[..., pa.Array], returns: DataType | str, *columns: Column | str
 ) -> Column:
@@ -118,6 +129,7 @@ def over_texts(
         parts = [compute(*(column[part] for column in batch)) for part in text_slices(batch[0])]
         return pa.concat_arrays(parts)
 
+    bound_arrow_batches()
     in_slices.__name__ = compute.__name__
     return F.arrow_udf(in_slices, returns)(*columns)
 

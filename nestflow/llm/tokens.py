@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nestflow.llm.arrays import Ragged, offsets_of, text_slices
+from nestflow.llm.arrays import Ragged, bound_arrow_batches, offsets_of, text_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -23,7 +23,7 @@ SPACE = bytes(byte in b" \t\n\r" for byte in range(256))
 OPENS_WORD = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
 # A task forgets the words it has seen once they take about this much memory.
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 150
 
 SLICE_BYTES = 2 << 20
@@ -62,9 +62,10 @@ class _TextEncoder:
 
     def ids_of(self, texts: list[str]) -> Ragged:
         """The ids of each text."""
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        rows = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(rows), self.id_type)
+        # An encoding takes some fifty times the memory of its ids, so only one is held at a time.
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(encode([text])[0].ids, self.id_type) for text in texts]
+        ids = np.concatenate([np.empty(0, self.id_type), *rows])
         return Ragged(ids, offsets_of([len(row) for row in rows]))
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -146,4 +147,5 @@ class Vocabulary:
                     ids = encoder.encode(texts[part]).to_binary()
                     yield pc.binary_join_element_wise(ids, end, no_gap).cast(pa.binary())
 
+        bound_arrow_batches()
         return token_ids(F.make_valid_utf8(text))
