@@ -142,18 +142,20 @@ def _split(pieces: DataFrame, window: int, reach: int) -> DataFrame:
 
 
 def _in_small_buckets(pieces: DataFrame, anchoring: Anchoring, max_bucket: int) -> DataFrame:
-    """Split crowded buckets. At worst a seed is a whole window, and its pieces merge into one."""
-    settled, reach, content = [], anchoring.reach, ("seed", "anchor", "bytes")
-    while reach > 1:
+    """Merge equal pieces, and split the buckets that are crowded even so.
+
+    At worst a seed becomes a whole window, and then all its pieces merge into one.
+    """
+    settled, reach = [], anchoring.reach
+    while True:
+        pieces = store(_merge_equal(pieces, "seed", "anchor", "bytes")).rows
         sizes = pieces.groupBy("seed").count()
         crowded = store_for_join(sizes.where(F.col("count") > max_bucket).select("seed"))
-        if not crowded.count:
-            break
+        if not crowded.count or reach == 1:
+            return reduce(DataFrame.unionByName, settled, pieces)
         settled.append(pieces.join(crowded.rows, "seed", "anti"))
         reach = math.ceil(reach / SPLIT_WAYS)
-        distinct = _merge_equal(pieces.join(crowded.rows, "seed", "semi"), *content)
-        pieces = store(_merge_equal(_split(distinct, anchoring.window, reach), *content)).rows
-    return reduce(DataFrame.unionByName, settled, pieces)
+        pieces = _split(pieces.join(crowded.rows, "seed", "semi"), anchoring.window, reach)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
