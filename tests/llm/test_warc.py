@@ -67,7 +67,7 @@ def test_small_payloads_are_all_responses(spark, tmp_path):
 
 def test_a_task_that_fails_midway_leaves_no_partial_archive(spark, tmp_path):
     @F.udf("string")
-    def fails_once(page_id: int) -> str:
+    def fails_once(page_id):
         if page_id == 11_000 and TaskContext.get().attemptNumber() == 0:
             raise OSError("staged loss of an executor")
         return "u"
