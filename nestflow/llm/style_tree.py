@@ -3,6 +3,7 @@
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003). The
 element trees of a host's pages merge into a site style tree. A node whose layout and text are the
 same on every page has no entropy and is template; one that differs on each carries the content.
+Pages that tell the same story count once, or else a much-copied article would look like template.
 
 The tree is a table with a row per node, made by aggregation, so no task ever holds a whole site.
 """
@@ -24,6 +25,11 @@ from nestflow.scratch import temporary_stages
 # On fewer pages than this, sameness may be chance, and a node counts as fully varied.
 MIN_PAGES = 3
 
+# Pages tell the same story if their headings of these ranks agree, and so do their longest blocks
+# up to this share of the text.
+STORY_HEADINGS = ("h1", "h2")
+STORY_SHARE = 0.8
+
 # The part that presentation plays in the importance of a node with children, beside its content.
 PRESENTATION_SHARE = 0.25
 
@@ -34,6 +40,7 @@ HEADLINED_SHARE = 0.3
 
 BRANCH = pa.struct(
     {
+        "story": pa.int64(),
         "node": pa.int64(),
         "parent": pa.int64(),
         "style": pa.int64(),
@@ -75,6 +82,19 @@ def _blocks(page: Page, pruned: Container[int] = ()) -> list[tuple[Element, str,
     return [block for block in page.blocks if block[0] not in gone]
 
 
+def _story(blocks: list[tuple[Element, str, int]]) -> int:
+    """A hash that copies of a page share, even if a time stamp or a teaser differs."""
+    telling = [text for element, text, _ in blocks if element.tag in STORY_HEADINGS]
+    texts = sorted((text for _, text, _ in blocks), key=len, reverse=True)
+    missing = STORY_SHARE * sum(map(len, texts))
+    for text in texts:
+        if missing <= 0:
+            break
+        telling.append(text)
+        missing -= len(text)
+    return xxhash.xxh3_64_intdigest("\n".join(telling).encode()) >> 1
+
+
 def _branches(page: Page) -> list[tuple]:
     """A ``BRANCH`` for each node with text in or below it. Its content is a sum of text hashes."""
     elements = {element.node: element for element in page.elements}
@@ -83,14 +103,15 @@ def _branches(page: Page) -> list[tuple]:
     def add(node: int, *amounts: int) -> None:
         totals[node] = tuple(map(sum, zip(totals[node], amounts)))
 
-    for element, text, linked in _blocks(page):
+    blocks = _blocks(page)
+    for element, text, linked in blocks:
         add(element.node, xxhash.xxh32_intdigest(text.encode()), len(text), linked)
     headlined = {element.node for element in _with_headline(page) if element}
     with_prose = {element.parent.node for element in elements.values() if element.tag == "p"}
     for node, element in elements.items():
         if element.tag in TABLE_PARTS and element.parent.node in with_prose:
             with_prose.add(node)
-    branches = []
+    branches, story = [], _story(blocks)
     for node, element in reversed(elements.items()):
         if node in totals and (parent := element.parent):
             add(parent.node, *totals[node])
@@ -99,7 +120,7 @@ def _branches(page: Page) -> list[tuple]:
             is_data_table = element.tag in TABLE_PARTS and parent.node in with_prose
             is_container = not (element.tag in PROSE or is_data_table or parent.in_article)
             marks = (is_container, node in headlined)
-            branches.append((node, parent.node, style, *totals[node], *marks))
+            branches.append((story, node, parent.node, style, *totals[node], *marks))
     return branches
 
 
@@ -125,14 +146,15 @@ def site_of(url: Column) -> Column:
 def style_tree(branches: DataFrame) -> DataFrame:
     """Each node's ``importance``, from 0 to 1, and its ``weight``: important characters per page.
 
-    Entropies are taken over the pages that have the node, to the base of their number.
+    Entropies are taken over the pages that have the node, to the base of their number. Pages of
+    one ``story`` count as one wherever they agree.
     """
-    facets = branches.selectExpr(
-        "node", "chars", "link_chars", "stack(2, true, style, false, content) AS (is_style, value)"
-    )
-    variants = facets.dropna(subset="value").groupBy("node", "is_style", "value")
-    variants = variants.agg(
-        F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    variant, sizes = ("node", "is_style", "value"), ("chars", "link_chars")
+    facets = branches.selectExpr("*", "stack(2, true, style, false, content) AS (is_style, value)")
+    per_story = facets.dropna(subset="value").groupBy(*variant, "story")
+    per_story = per_story.agg(*(F.max(name).alias(name) for name in sizes))
+    variants = per_story.groupBy(*variant).agg(
+        F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in sizes)
     )
 
     def total(amount: Column | str, is_style: bool = False) -> Column:
@@ -150,24 +172,20 @@ def style_tree(branches: DataFrame) -> DataFrame:
     prose = 1 - total("link_chars") / total("chars")
     importance = variety * F.when(F.bool_or("is_style"), 1).otherwise(prose)
     weight = variety * prose * total("chars") / total("pages")
-    return variants.groupBy("node").agg(
-        importance.alias("importance"), weight.alias("weight"), content.alias("content_entropy")
-    )
+    return variants.groupBy("node").agg(importance.alias("importance"), weight.alias("weight"))
 
 
 def _pruned_nodes(branches: DataFrame, min_importance: float) -> DataFrame:
     """For each page that has some, the nodes that are unimportant or dwarfed by a sibling."""
     judged = branches.join(store_for_join(style_tree(branches)).rows, "node")
-    page, siblings = Window.partitionBy(*ROW_KEY), Window.partitionBy(*ROW_KEY, "parent")
+    siblings = Window.partitionBy(*ROW_KEY, "parent")
     weight = F.col("weight")
     contends = F.isnotnull("style") & F.col("is_container")
     leader = F.max(F.when(contends, F.struct(weight, "has_headline"))).over(siblings)
     needed = F.when(leader["has_headline"], HEADLINED_SHARE).otherwise(DOMINANT_SHARE)
     leads = leader["weight"] > F.greatest(needed * F.sum(weight).over(siblings), weight)
     dwarfed = leads & F.col("is_container") & ~F.col("has_headline")
-    # A site of nothing but copies of one page does not show what its template is.
-    site_varies = F.max("content_entropy").over(page) > 1e-9
-    is_noise = site_varies & (F.col("importance") < min_importance) | dwarfed
+    is_noise = (F.col("importance") < min_importance) | dwarfed
     noise = judged.repartition(*ROW_KEY).withColumn("is_noise", is_noise).where("is_noise")
     return noise.groupBy(*ROW_KEY).agg(F.collect_list("node").alias("pruned"))
 
@@ -179,9 +197,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.35) -> DataFra
     is below ``min_importance`` or whose weight is dwarfed by a sibling's. The remaining blocks are
     decoded, their white space made single spaces, and joined by line ends in page order.
 
-    Null or empty HTML gives an empty text. A page without a host in its URL is a site of its own.
-    Repeated rows count once in the tree and get the same text; ids may be null. Other columns are
-    ignored, and an empty table gives no rows.
+    Null or empty HTML gives an empty text, as does a page that is all template. A page without a
+    host in its URL is a site of its own. Repeated rows and copies under other addresses count once
+    in the tree and get the same text; ids may be null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     markup = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("markup")
     site = F.coalesce(F.nullif(site_of(F.col("url")), F.lit("")), F.col("row_hash").cast("string"))

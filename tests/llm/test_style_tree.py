@@ -51,6 +51,29 @@ def test_each_site_loses_its_own_template(spark):
     assert extracted(spark, rows) == expected
 
 
+@pytest.mark.parametrize("stamp", ["Imprint", "Served at {}"])
+def test_a_much_copied_article_is_not_taken_for_template(spark, stamp):
+    rng = random.Random(4)
+    stories = [(prose(rng, 4), prose(rng, 80)) for _ in range(10)]
+    rows, expected = [], Counter()
+    for number, (title, body) in enumerate([stories[0]] * 90 + stories):
+        markup = LAYOUTS["plain"].format(title=title, body=f"<p>{body}</p>")
+        url = f"//a.example/?visit={number}"
+        rows.append((number, url, markup.replace("Imprint", stamp.format(number))))
+        expected[number, url, f"{title}\n{body}"] += 1
+    assert extracted(spark, rows) == expected
+
+
+def test_short_articles_lose_a_long_template_and_a_page_without_one_is_empty(spark):
+    rng = random.Random(5)
+    template = f"<div>{prose(rng, 400)}</div>"
+    stories = [(prose(rng, 3), prose(rng, 10)) for _ in range(6)]
+    pages = [template, *(f"{template}<div><h1>{title}</h1><p>{body}" for title, body in stories)]
+    texts = ["", *map("\n".join, stories)]
+    rows = [(number, "//a.example", markup) for number, markup in enumerate(pages)]
+    assert extracted(spark, rows) == Counter((*row[:2], text) for row, text in zip(rows, texts))
+
+
 def test_the_parts_of_an_article_all_stay(spark):
     long = prose(random.Random(2), 300)
     parts = f"<p>{long}</p><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre>x  y</pre>"
