@@ -15,6 +15,7 @@ TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset("article center details div fieldset hgroup main section".split())
 BLOCKS = PROSE | TABLE_PARTS | FURNITURE | CONTAINERS
+PHRASES = frozenset("a b em font i ins label small span strong sub sup time".split())
 
 # The start tags that end an open element whose end tag may be left out.
 ENDED_BY = {
@@ -41,13 +42,17 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+DESCRIBING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 
-# Words in a class, id or role by which authors mark what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    sponsor sponsored subscribe toolbar""".split()
+# Python refuses to convert a very long number, and eight digits are beyond Unicode already.
+LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
+# Words in a class, id or role by which authors mark adverts, and all that surrounds an article.
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies share sharing sidebar subscribe toolbar""".split()
 )
 
 
@@ -68,6 +73,10 @@ def _hashed(label: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(label.encode(), seed) >> 1
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Page:
     """``elements``, parents first, and ``blocks``: element, text and its characters in links."""
 
@@ -75,7 +84,7 @@ class Page:
         self.elements = [Element("body", _hashed(site))]
         self.blocks: list[tuple[Element, str, int]] = []
         self._open, self._open_tags = self.elements[:], Counter()
-        self._text, self._linked = [], 0
+        self._text, self._linked, self._muted = [], 0, []
 
         in_link = False
         parts = iter([None] * MARKUP.groups + MARKUP.split(markup))
@@ -88,19 +97,31 @@ class Page:
                 if slash or tag == "hr":
                     self._end(tag)
                     in_link = False
-            elif tag == "a":
-                in_link = not slash and "href" in attributes.lower()
+            elif tag in PHRASES:
+                self._phrase(tag, bool(slash), attributes)
+                if tag == "a":
+                    in_link = not slash and "href" in attributes.lower()
             elif tag == "br":
                 self._text.append(" ")
-            if text:
-                self._text.append(html.unescape(text))
+            if text and not self._muted:
+                self._text.append(_decoded(text))
                 self._linked += len(self._text[-1]) * in_link
         self._end_block()
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.blocks.append((self._open[-1], text, min(self._linked, len(text))))
-        self._text, self._linked = [], 0
+        self._text, self._linked, self._muted = [], 0, []
+
+    def _phrase(self, tag: str, is_end: bool, attributes: str) -> None:
+        """Mute an inline advert or hidden phrase up to its end tag, or else to the block's end."""
+        if tag in self._muted[:1]:
+            if is_end:
+                self._muted.pop()
+            else:
+                self._muted.append(tag)
+        elif not (self._muted or is_end or attributes.endswith("/")) and _is_unwanted(attributes):
+            self._muted.append(tag)
 
     def _end(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
@@ -133,3 +154,9 @@ def _describe(attributes: str) -> tuple[list[str], bool]:
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or INVISIBLE.search(values.get("style", "")) is not None
     return sorted({part.lower() for part in NAME_PART.findall(naming)}), hidden
+
+
+def _is_unwanted(attributes: str) -> bool:
+    """Whether a phrase is hidden or an advert. Other names, like "comment", also mark prose."""
+    names, hidden = _describe(attributes) if DESCRIBING.search(attributes) else ([], False)
+    return hidden or not ADVERT_NAMES.isdisjoint(names)

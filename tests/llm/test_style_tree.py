@@ -112,13 +112,22 @@ def test_the_sample_pages(spark, data_dir):
         ("<title>no</title><svg/><a title='a>b' href=x>yes</a><button>no</button>", ["yes"]),
         ("</div>a<div><p>b</div>c<script>never closed", ["a", "b", "c"]),
         ('a<div class="cut off', ["a"]),
+        ('a <span hidden>x<span>y</span>z</span><ins class="ad"><b>buy</b></ins>b', ["a b"]),
+        ('<p>a<i style="display: none">never closed<p>b<span hidden/>c', ["a", "bc"]),
+        ('<pre>x <span class="comment"># why</span></pre><img class="ad">y', ["x # why", "y"]),
     ],
 )
 def test_markup_becomes_blocks(markup, blocks):
     assert [text for _, text, _ in Page("site", markup).blocks] == blocks
 
 
+def test_character_references_may_have_any_length():
+    markup = f"&#{'0' * 5000}65;&#{'9' * 5000};&#{'0' * 5000};"
+    assert [text for _, text, _ in Page("site", markup).blocks] == ["A\ufffd\ufffd"]
+
+
 TOKENS = [*"<>/=\"' &x", "<a href", *"<p <div </div> <li> <td> <hr> <!-- <script".split()]
+TOKENS += ["<span hidden>", "<span>", "</span>"]
 
 
 @settings(deadline=None, database=None)
