@@ -11,6 +11,8 @@ VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
 FOLD = re.compile(r"\r\n[ \t]+")
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
+IS_CHUNKED = re.compile(rb"\ntransfer-encoding:.*chunked", re.IGNORECASE)
+CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 # Compressed bytes read at a time, and the longest header that is not taken for damage.
 READ_BYTES = 16 << 10
@@ -29,11 +31,27 @@ class Record(NamedTuple):
     headers: dict[str, str]
     block: bytes
 
-    def payload(self) -> bytes:
-        """The block, less the HTTP header if it is an HTTP message."""
+    def head_and_body(self) -> tuple[bytes, bytes]:
+        """The block's HTTP header, if it is an HTTP message, and the rest as it was sent."""
         if self.headers.get("content-type", "").lower().startswith("application/http"):
-            return self.block.partition(BLANK_LINE)[2]
-        return self.block
+            head, _, body = self.block.partition(BLANK_LINE)
+            return head, body
+        return b"", self.block
+
+    def payload(self) -> bytes:
+        """The block, less the header and chunk framing of an HTTP message."""
+        head, body = self.head_and_body()
+        return _unchunked(body) if IS_CHUNKED.search(head) else body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks joined, as far as they go. Some crawlers have joined them but kept the header."""
+    chunks, place, size = [], 0, None
+    while size != 0 and place < len(body) and (head := CHUNK_HEAD.match(body, place)):
+        size = int(head[1], 16)
+        chunks.append(body[head.end() : head.end() + size])
+        place = head.end() + size + len(b"\r\n")
+    return b"".join(chunks) if chunks else body
 
 
 def labelled_digest(content: bytes) -> str:
@@ -58,22 +76,26 @@ def _parse_head(head: bytes) -> dict[str, str]:
     return headers
 
 
-def _check_digest(stated: str | None, content: bytes, what: str) -> None:
+def _matches(stated: str | None, content: bytes) -> bool:
     if stated is None:
-        return
+        return True
     algorithm, _, value = stated.upper().rstrip("=").partition(":")
     digest = hashlib.new(algorithm.lower().replace("-", ""), content).digest()
-    if value != base64.b32encode(digest).decode().rstrip("=") and value != digest.hex().upper():
-        raise WarcError(f"the {what} does not match its digest")
+    return value in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
 
 
 def _verify(record: Record) -> None:
     headers = record.headers
-    _check_digest(headers.get("warc-block-digest"), record.block, "block")
+    if not _matches(headers.get("warc-block-digest"), record.block):
+        raise WarcError("the block does not match its digest")
     # These records state the digest of a payload that they do not hold, or not all of it.
     partial = "warc-truncated" in headers or "warc-segment-number" in headers
-    if headers.get("warc-type") != "revisit" and not partial:
-        _check_digest(headers.get("warc-payload-digest"), record.payload(), "payload")
+    if headers.get("warc-type") == "revisit" or partial:
+        return
+    # The standard digests a payload without its chunk framing, but many crawlers include it.
+    stated = headers.get("warc-payload-digest")
+    if not (_matches(stated, record.payload()) or _matches(stated, record.head_and_body()[1])):
+        raise WarcError("the payload does not match its digest")
 
 
 def _next_record(stream: BinaryIO, pending: bytes, offset: int) -> tuple[Record, bytes]:

@@ -129,3 +129,33 @@ def test_records_of_other_writers_in_reads_of_any_size(monkeypatch, read_bytes):
     records = list(read_records(io.BytesIO(GOOD + other + GOOD), "file"))
     assert [record.payload() for record in records] == [b"body", b"hi", b"body"]
     assert (records[1].headers["note"], records[2].offset) == ("a b", len(GOOD + other))
+
+
+CHUNKS = "2\r\nhi\r\nA;note=1\r\n everybody\r\n0\r\nAge: 1\r\n\r\n"
+
+
+def chunked_response(body: str, digested: str) -> io.BytesIO:
+    headers = {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{sha1(digested)}"}
+    block = f"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n{body}".encode()
+    return io.BytesIO(gzip_member(headers, block, 6))
+
+
+@pytest.mark.parametrize(
+    ("body", "digested", "payload"),
+    [
+        (CHUNKS, "hi everybody", b"hi everybody"),
+        (CHUNKS, CHUNKS, b"hi everybody"),
+        (CHUNKS[:20], CHUNKS[:20], b"hi ev"),
+        ("0\r\n\r\n", "", b""),
+        ("joined already", "joined already", b"joined already"),
+    ],
+    ids=range(5),
+)
+def test_a_chunked_response_gives_its_payload(body, digested, payload):
+    (record,) = read_records(chunked_response(body, digested), "file")
+    assert record.payload() == payload
+
+
+def test_a_chunked_response_is_verified_too():
+    with pytest.raises(WarcError, match="payload does not match"):
+        list(read_records(chunked_response(CHUNKS, "hi nobody"), "file"))
