@@ -20,6 +20,9 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 # The members of a bucket that one task holds at a time while others are compared with them.
 LANE_ROWS = 500
 
+# Shuffling a row into a bucket costs about as much as this many comparisons within one.
+ROW_COST = 10
+
 
 class Stored(NamedTuple):
     """A scan of rows in the shared folder, and their number."""

@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.columns import with_column_once
-from nestflow.llm.frames import Stored, lanes_for, meet_in_buckets, store, store_for_join
+from nestflow.llm.frames import ROW_COST, Stored, lanes_for, meet_in_buckets, store, store_for_join
 from nestflow.llm.shingles import SKETCH_WORDS
 from nestflow.operators.graph.components import link_to_least
 
-# Shuffling a row into a bucket costs about as much as this many comparisons within one.
-ROW_COST = 10
-
 
 def _enough_for_any_partner(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * F.col("size")

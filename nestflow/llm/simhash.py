@@ -5,6 +5,7 @@ See Charikar (2002), and Manku, Jain and Das Sarma, "Detecting Near-Duplicates f
 """
 
 from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.llm.arrays import over_texts
-from nestflow.llm.frames import LANE_ROWS, lanes_for, meet_in_buckets, store, store_for_join
+from nestflow.llm.frames import (
+    LANE_ROWS,
+    ROW_COST,
+    lanes_for,
+    meet_in_buckets,
+    store,
+    store_for_join,
+)
 from nestflow.llm.words import hash_words, split_terms
 
 BITS = 64
@@ -74,14 +82,34 @@ def table_masks(radius: int, key_blocks: int) -> list[int]:
     return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
 
 
-def near_fingerprints(rows: DataFrame, radius: int = 3, key_blocks: int = 2) -> DataFrame:
+def cheapest_key_blocks(n_fingerprints: int, radius: int) -> int:
+    """The blocks in a key that best trade more tables against chance meetings in their buckets.
+
+    With a fixed key, those meetings would grow with the square of the corpus.
+    """
+
+    def cost(key_blocks: int) -> float:
+        count = radius + key_blocks
+        by_chance = n_fingerprints / 2 ** (BITS * key_blocks / count)
+        return comb(count, key_blocks) * (ROW_COST + by_chance)
+
+    if not 0 <= radius < BITS:
+        raise ValueError("The radius must be 0 to 63 bits")
+    return min(range(1, BITS - radius + 1), key=cost)
+
+
+def near_fingerprints(
+    rows: DataFrame, radius: int = 3, key_blocks: int | None = None
+) -> DataFrame:
     """All pairs ``low`` < ``high`` of distinct ``fingerprint`` values, with their ``distance``.
 
     Copies count once and nulls not at all. More ``key_blocks`` mean more tables with emptier
-    buckets and change no result: take 3 beyond about a billion fingerprints.
+    buckets. They affect only speed, and by default are chosen by cost.
     """
+    distinct, count = store(rows.select("fingerprint").dropna().distinct())
+    if key_blocks is None:
+        key_blocks = cheapest_key_blocks(count, radius)
     masks = [F.lit(mask).cast("long") for mask in table_masks(radius, key_blocks)]
-    distinct = store(rows.select("fingerprint").dropna().distinct()).rows
     entries = distinct.withColumn("mask", F.explode(F.array(*masks))).withColumn(
         "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     )
@@ -98,7 +126,7 @@ def near_fingerprints(rows: DataFrame, radius: int = 3, key_blocks: int = 2) ->
     return pairs.select(low.alias("low"), high.alias("high"), distance.alias("distance"))
 
 
-def neighbourhoods(rows: DataFrame, radius: int = 3, key_blocks: int = 2) -> DataFrame:
+def neighbourhoods(rows: DataFrame, radius: int = 3, key_blocks: int | None = None) -> DataFrame:
     """For each distinct fingerprint of rows (``doc_id``, ``fingerprint``), what lies near it.
 
     ``n_near`` counts the other rows within the radius, copies and repeated rows included, and

@@ -9,7 +9,13 @@ import pytest
 import xxhash
 
 from nestflow.llm import frames
-from nestflow.llm.simhash import near_fingerprints, neighbourhoods, simhash
+from nestflow.llm.simhash import (
+    cheapest_key_blocks,
+    near_fingerprints,
+    neighbourhoods,
+    simhash,
+    table_masks,
+)
 from tests.llm.corpus import documents, prose, reworded, with_clashing_columns
 from tests.support import bag, frame
 
@@ -52,7 +58,7 @@ def test_an_edit_moves_a_fingerprint_far_less_than_another_text(spark):
     assert distance(found[0], found[1]) <= 3 and distance(found[0], found[2]) >= 15
 
 
-@pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 1), (3, 2), (5, 3)])
+@pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 1), (3, 2), (5, 3), (4, None)])
 def test_the_tables_find_each_near_pair_once(spark, monkeypatch, radius, key_blocks):
     monkeypatch.setattr(frames, "LANE_ROWS", 10)
     monkeypatch.setattr("nestflow.llm.simhash.LANE_ROWS", 10)
@@ -66,6 +72,16 @@ def test_the_tables_find_each_near_pair_once(spark, monkeypatch, radius, key_blo
     assert bag(found) == Counter(pair for pair in pairs if pair[2] <= radius)
 
 
+@pytest.mark.parametrize(
+    ("n_fingerprints", "n_tables"),
+    [(0, 4), (10**3, 4), (10**6, 10), (10**9, 20), (10**11, 35), (10**12, 56)],
+)
+def test_buckets_stay_small_however_large_the_corpus(n_fingerprints, n_tables):
+    masks = table_masks(3, cheapest_key_blocks(n_fingerprints, 3))
+    narrowest_key = min(distance(mask, 0) for mask in masks)
+    assert n_fingerprints / 2**narrowest_key < 50 and len(masks) == n_tables
+
+
 def test_neighbourhoods_count_copies(spark):
     rows = [(5, 0), (5, 0), (None, 0), (2, 0b111), (1, 0b1111), (None, -1), (0, None)]
     assert bag(neighbourhoods(fingerprints(spark, rows))) == Counter(
