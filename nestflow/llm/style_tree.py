@@ -144,10 +144,11 @@ def site_of(url: Column) -> Column:
 
 
 def style_tree(branches: DataFrame) -> DataFrame:
-    """Each node's ``importance``, from 0 to 1, and its ``weight``: important characters per page.
+    """Each node's ``variety`` and ``importance``, from 0 to 1, and its ``weight``.
 
-    Entropies are taken over the pages that have the node, to the base of their number. Pages of
-    one ``story`` count as one wherever they agree.
+    Variety is entropy over the pages that have the node, to the base of their number. Pages of one
+    ``story`` count as one wherever they agree. Importance also discounts links, and the weight is
+    the important characters per page.
     """
     variant, sizes = ("node", "is_style", "value"), ("chars", "link_chars")
     facets = branches.selectExpr("*", "stack(2, true, style, false, content) AS (is_style, value)")
@@ -172,7 +173,9 @@ def style_tree(branches: DataFrame) -> DataFrame:
     prose = 1 - total("link_chars") / total("chars")
     importance = variety * F.when(F.bool_or("is_style"), 1).otherwise(prose)
     weight = variety * prose * total("chars") / total("pages")
-    return variants.groupBy("node").agg(importance.alias("importance"), weight.alias("weight"))
+    return variants.groupBy("node").agg(
+        variety.alias("variety"), importance.alias("importance"), weight.alias("weight")
+    )
 
 
 def _pruned_nodes(branches: DataFrame, min_importance: float) -> DataFrame:
@@ -185,7 +188,9 @@ def _pruned_nodes(branches: DataFrame, min_importance: float) -> DataFrame:
     needed = F.when(leader["has_headline"], HEADLINED_SHARE).otherwise(DOMINANT_SHARE)
     leads = leader["weight"] > F.greatest(needed * F.sum(weight).over(siblings), weight)
     dwarfed = leads & F.col("is_container") & ~F.col("has_headline")
-    is_noise = (F.col("importance") < min_importance) | dwarfed
+    # A headline may be a link, or head many revisions. Only one that never changes names the site.
+    names_site = F.when(F.col("has_headline"), F.col("variety") < 1e-9)
+    is_noise = names_site.otherwise(F.col("importance") < min_importance) | dwarfed
     noise = judged.repartition(*ROW_KEY).withColumn("is_noise", is_noise).where("is_noise")
     return noise.groupBy(*ROW_KEY).agg(F.collect_list("node").alias("pruned"))
 

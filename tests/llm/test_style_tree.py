@@ -64,6 +64,17 @@ def test_a_much_copied_article_is_not_taken_for_template(spark, stamp):
     assert extracted(spark, rows) == expected
 
 
+@pytest.mark.parametrize("headline", ["{}", '<a href="/here">{}</a>'])
+def test_the_headline_of_many_revisions_stays_and_the_name_of_the_site_goes(spark, headline):
+    rng, rows, expected = random.Random(6), [], Counter()
+    for number, title in enumerate(["Often revised"] * 45 + [prose(rng, 4) for _ in range(5)]):
+        body = prose(rng, 60)
+        markup = f"<h1>Our site</h1><div><h1>{headline.format(title)}</h1><p>{body}"
+        rows.append((number, "//a.example", markup))
+        expected[number, "//a.example", f"{title}\n{body}"] += 1
+    assert extracted(spark, rows) == expected
+
+
 def test_short_articles_lose_a_long_template_and_a_page_without_one_is_empty(spark):
     rng = random.Random(5)
     template = f"<div>{prose(rng, 400)}</div>"
