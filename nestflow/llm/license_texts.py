@@ -97,6 +97,9 @@ FULL_TEXTS = {
     "MPL-2.0": MPL_HEADER,
 }
 
+# The headers of several paragraphs whose first one names the licence, and so is a notice itself.
+SELF_NAMING_HEADERS = ("Apache-2.0", "GPL-3.0-or-later")
+
 # What licences are called in prose, besides their identifiers.
 NAMES = {
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
@@ -145,4 +148,5 @@ def default_wordings() -> list[dict[str, str]]:
         # Without its space, "a GPL" would be taken for "AGPL".
         if article != "a" or not name.startswith("GPL")
     ]
+    notices += [(name, FULL_TEXTS[name].split("\n\n")[0]) for name in SELF_NAMING_HEADERS]
     return [{"license_id": license_id, "text": text} for license_id, text in texts + notices]

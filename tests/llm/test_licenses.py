@@ -46,6 +46,15 @@ def test_notices_are_found_anywhere_in_a_long_text(spark):
     ]
 
 
+def test_a_header_of_several_paragraphs_is_found_above_source_code(spark):
+    def source_file(license_id: str) -> str:
+        lines = ["Copyright 2031 Invented Ltd.", "", *FULL_TEXTS[license_id].splitlines()]
+        return "".join(f"# {line}\n" for line in lines) + "\nprint('hello')\n"
+
+    names = ["Apache-2.0", "GPL-3.0-or-later"]
+    assert scanned(spark, list(map(source_file, names))) == [(None, [name]) for name in names]
+
+
 def test_no_two_default_wordings_are_confused(spark):
     wordings = default_wordings()
     found = scanned(spark, [wording["text"] for wording in wordings])
