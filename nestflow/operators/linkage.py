@@ -1,8 +1,11 @@
 """Link place names to the registry within one edit, without comparing all pairs.
 
 A registered name is filed under itself and under each pattern with one character blanked. A served
-name asks for itself, and for what changing, adding or dropping any one character would make of it.
-Names thus meet only if they match, and many rows of one name meet as one.
+name that its state does not have asks for what changing, adding or dropping any one character would
+make of it. Names thus meet only if they match, and many rows of one name meet as one.
+
+Every join is a sort-merge join. Spark judges a table by its compressed files, and would broadcast
+a registry of a few megabytes that unfolds into millions of patterns.
 """
 
 from collections.abc import Callable
@@ -37,13 +40,18 @@ def _patterns(name: str, *edits: tuple[int, str]) -> Column:
 
 
 def _near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Each distinct ``name`` with every ``known_name`` that is 0 or 1 ``edits`` away."""
-    asked = asked.select("name").where("name != ''").distinct()
-    asked = asked.withColumn("pattern", _patterns("name", (1, BLANK), (0, BLANK), (1, "")))
-    known = known.select("known_name").distinct()
-    known = known.withColumn("pattern", _patterns("known_name", (1, BLANK)))
-    pairs = asked.join(known, "pattern").drop("pattern").distinct()
-    return pairs.withColumn("edits", F.levenshtein("name", "known_name", 1)).where("edits >= 0")
+    """Each distinct ``name`` with every ``known_name`` that is exactly one edit away."""
+    # A name has patterns in proportion to its length, so they carry its hash and not its text.
+    asked = asked.where("name != ''").select("name").distinct()
+    asked = materialize(asked).withColumn("key", F.xxhash64("name"))
+    known = known.select("known_name").distinct().withColumn("known_key", F.xxhash64("known_name"))
+    wanted = asked.repartition("key").select(
+        "key", _patterns("name", (1, BLANK), (0, BLANK), (1, "")).alias("pattern")
+    )
+    filed = known.select("known_key", _patterns("known_name", (1, BLANK)).alias("pattern"))
+    pairs = wanted.join(filed.hint("merge"), "pattern").drop("pattern").distinct()
+    pairs = pairs.join(asked.hint("merge"), "key").join(known.hint("merge"), "known_key")
+    return pairs.where(F.levenshtein("name", "known_name", 1) == 1).select("name", "known_name")
 
 
 def link_place_names(served: DataFrame, municipios: DataFrame) -> DataFrame:
@@ -63,7 +71,11 @@ def link_place_names(served: DataFrame, municipios: DataFrame) -> DataFrame:
     )
     holders = materialize(holders).where("known_name != ''")
 
-    matches = materialize(_near_names(places, holders)).join(holders, "known_name")
+    is_registered = F.expr("name = known_name AND uf_id <=> scope")
+    respelled = places.join(holders.hint("merge"), is_registered, "anti")
+    near = materialize(_near_names(respelled, holders)).join(holders.hint("merge"), "known_name")
+    exact = holders.withColumns({"name": F.col("known_name"), "edits": F.lit(0)})
+    matches = exact.unionByName(near.withColumn("edits", F.lit(1)))
     per_distance = matches.groupBy(F.col("name").alias("matched"), "scope", "edits").agg(
         F.sum("holders").alias("candidates"), F.min("municipio_id").alias("municipio_id")
     )
@@ -72,7 +84,8 @@ def link_place_names(served: DataFrame, municipios: DataFrame) -> DataFrame:
     )
     candidates = F.zeroifnull("nearest.candidates")
     outcome = F.when(candidates == 1, "linked").when(candidates > 1, "ambiguous")
-    return places.join(nearest, F.expr("name = matched AND uf_id <=> scope"), "left").select(
+    same_place = F.expr("name = matched AND uf_id <=> scope")
+    return places.join(nearest.hint("merge"), same_place, "left").select(
         "municipio_nome",
         "uf_id",
         outcome.otherwise("unmatched").alias("outcome"),

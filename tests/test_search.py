@@ -8,6 +8,7 @@ import pytest
 import regex
 
 from nestflow.jobs.indexes import TermIndex, ValueIndex
+from nestflow.operators import linkage
 from nestflow.operators.search import Keywords, keyword_search
 from nestflow.plans.search import (
     indexed_keyword_search,
@@ -15,6 +16,7 @@ from nestflow.plans.search import (
     place_name_linkage,
     place_name_search,
 )
+from nestflow.scratch import materialize
 from nestflow.sources.dataset import read_table
 from tests.odd_rows import NAMES
 from tests.support import bag, plan_text, table_rows, write_tables
@@ -122,3 +124,18 @@ def test_linkage_finds_every_name_within_one_edit(spark, tmp_path):
     served = [{"municipio_nome": name, "uf_id": state} for name, state in places]
     folder = write_tables(tmp_path, served_rows=served, municipios=registry)
     assert bag(place_name_linkage(spark, folder)) == {expected(*each): 1 for each in places}
+
+
+def test_linkage_broadcasts_nothing_however_small_its_files(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_text(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(linkage, "materialize", recorded)
+    served = [{"municipio_nome": "Itu", "uf_id": state} for state in (1, 2)]
+    folder = write_tables(tmp_path, served_rows=served, municipios=[(7, "Itu", 1), (8, "Itá", 2)])
+    linked = recorded(place_name_linkage(spark, folder))
+    assert bag(linked) == {("Itu", 1, "linked", 7, 0, 1): 1, ("Itu", 2, "linked", 8, 1, 1): 1}
+    assert not any("BroadcastExchange" in plan for plan in plans)
