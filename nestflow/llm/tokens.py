@@ -23,8 +23,10 @@ SPACE = bytes(byte in b" \t\n\r" for byte in range(256))
 OPENS_WORD = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
 # A task forgets the words it has seen once they take about this much memory.
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 150
+CACHE_BYTES = 24 << 20
+
+# Remembered words lie in Arrow arrays, since Python objects take five times the memory.
+KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 SLICE_BYTES = 2 << 20
 WORDS_PER_CALL = 256
@@ -50,6 +52,18 @@ def _cuts_between_words(definition: dict) -> bool:
     )
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in order, and where among them each text starts and the last ends."""
+    data, offsets = Ragged.of_bytes(texts)
+    raw = data.tobytes()
+    space, opens = (np.frombuffer(raw.translate(kind), bool) for kind in (SPACE, OPENS_WORD))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = space[:-1] & opens[1:]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Ragged(data, cuts).to_binary().dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 class _TextEncoder:
     """Gives each text to the tokenizer as it is."""
 
@@ -83,43 +97,40 @@ class _WordEncoder(_TextEncoder):
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(token.content.encode())
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.known = KNOWN_WORDS.empty_table()
 
-    def _learn(self, words: np.ndarray, at_once: int) -> np.ndarray:
+    def _learn(self, words: pa.Array, at_once: int) -> pa.Array:
         """Tokenize words in runs, and tell their ids apart again by the bytes that they cover."""
-        starts = range(0, len(words), at_once)
-        ids = self.ids_of([b"".join(words[at : at + at_once]).decode() for at in starts]).values
-        bounds = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        data, bounds = Ragged.of_bytes(words)
+        runs = Ragged(data, np.append(bounds[:-1:at_once], bounds[-1]))
+        ids = self.ids_of([run.tobytes().decode() for run in runs.rows()]).values
         cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), bounds)
-        encoded = Ragged(ids, cuts).to_binary().to_numpy(zero_copy_only=False)
-        self.known.update(zip(words, encoded))
-        self.known_bytes += bounds[-1] + ids.nbytes + CACHE_ENTRY_BYTES * len(words)
+        encoded = Ragged(ids, cuts).to_binary()
+        self.known = pa.concat_tables([self.known, pa.table([words, encoded], schema=KNOWN_WORDS)])
         return encoded
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        data, offsets = Ragged.of_bytes(texts)
-        raw = data.tobytes()
-        space, opens = (np.frombuffer(raw.translate(kind), bool) for kind in (SPACE, OPENS_WORD))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = space[:-1] & opens[1:]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        text_starts = np.searchsorted(cuts, offsets)
-        words = Ragged(data, cuts).to_binary().dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self.known.get, distinct), object, len(distinct))
-        new = ~encoded.astype(bool)
+    def _word_ids(self, words: pa.Array, opens_text: np.ndarray) -> pa.Array:
+        """The ids of each of some distinct words, from memory where possible."""
+        found = pc.index_in(self.known["word"], words)
+        places = [found.drop_null().to_numpy()]
+        encoded = self.known["ids"].filter(found.is_valid()).chunks
+        new = np.ones(len(words), bool)
+        new[places[0]] = False
         # A text's first word brings no space with it, so it cannot follow another in a run.
-        first = np.zeros(len(distinct), bool)
-        first[words.indices.to_numpy()[text_starts[text_starts < len(words)]]] = True
-        encoded[new & first] = self._learn(distinct[new & first], 1)
-        encoded[new & ~first] = self._learn(distinct[new & ~first], WORDS_PER_CALL)
+        for wanted, at_once in ((new & opens_text, 1), (new & ~opens_text, WORDS_PER_CALL)):
+            if wanted.any():
+                places.append(np.flatnonzero(wanted))
+                encoded.append(self._learn(words.filter(wanted), at_once))
+        encoded = pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
+        return encoded.take(np.argsort(np.concatenate(places)))
 
-        ids, ends = Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+    def encode(self, texts: pa.Array) -> Ragged:
+        if self.known.nbytes > CACHE_BYTES:
+            self.known = KNOWN_WORDS.empty_table()
+        words, text_starts = _cut_into_words(texts)
+        first = np.zeros(len(words.dictionary), bool)
+        first[words.indices.to_numpy()[text_starts[text_starts < len(words)]]] = True
+        ids, ends = Ragged.of_bytes(self._word_ids(words.dictionary, first).take(words.indices))
         return Ragged(ids.view(self.id_type), ends[text_starts] // self.id_type.itemsize)
 
 
@@ -140,11 +151,14 @@ class Vocabulary:
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = None
+            # Arrow keeps the memory that it has freed, also from a worker's earlier tasks.
+            encoder, pool = None, pa.default_memory_pool()
+            pool.release_unused()
             for texts in batches:
                 encoder = encoder or kind(definition, id_type)
                 for part in text_slices(texts, SLICE_BYTES):
                     ids = encoder.encode(texts[part]).to_binary()
+                    pool.release_unused()
                     yield pc.binary_join_element_wise(ids, end, no_gap).cast(pa.binary())
 
         bound_arrow_batches()

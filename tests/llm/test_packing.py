@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -124,3 +125,25 @@ PARTS = [*" \t\n\r\x0b\x1c\x85\xa0 　\x00aé'7.…漢😀", "  ", "s", "ll",
 def test_remembering_words_changes_no_id(tokenizer, word_encoder, texts):
     encoded = word_encoder.encode(pa.array(texts, pa.string()))
     assert [[*row, END] for row in encoded.rows()] == [ids_of(tokenizer, text) for text in texts]
+
+
+def test_remembered_words_take_little_more_memory_than_their_bytes():
+    encoder = tokens._WordEncoder(Path(tokens.default_tokenizer_path()).read_text(), PACKED_ID)
+    encoder.encode(pa.array(["warm up"]))
+    n_words = 30_000
+    texts = pa.array([" ".join(map(str, range(n_words)))])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * n_words
+
+
+def test_forgetting_words_changes_no_id(tokenizer, word_encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 2000)
+    rng = random.Random(4)
+    for text in (prose(rng, 30) for _ in range(20)):
+        assert [*word_encoder.encode(pa.array([text])).values, END] == ids_of(tokenizer, text)
