Build the term index without staging all postings

Symptom: search_index_build stored a scratch copy of all postings and scanned postings four times, and on 0.51 GB it was stopped at 2.35 GB of disk.
Evidence: On 0.10 GB it read 64.4 million rows for 15.9 million entries; the copy was read twice, once only so that the sort could pick its ranges.
Fix: Pick the ranges from the postings of one document in twenty, then send the postings of all documents straight into the sort. Both index tables keep their rows and their layout by range.
Effect: at 1 GB of input CPU 1324 -> 1399 s, shuffle 4.80 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.06 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 6816 -> 6068 s, shuffle 29.44 -> 29.50 GB, spill 0.00 -> 0.00 GB, read 26.90 -> 18.57 GB, longest task 67 -> 57 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 486 -> 476 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -4,10 +4,11 @@ A lookup's filter reaches the scan, which skips every page whose range of values
 its cost follows the matches and not the size of the indexed table.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.functions.columns import any_of
@@ -21,7 +22,58 @@ from nestflow.operators.search import (
     term_postings,
 )
 from nestflow.operators.skew import SaltedKey
-from nestflow.scratch import materialize
+from nestflow.scratch import materialize_and_count
+from nestflow.session import shuffle_partitions
+
+POSTING_ORDER = ("term", "doc_id")
+
+# The postings of one document in so many show where to cut a term index into even ranges.
+PILOT_ONE_IN = 20
+
+# So many of those postings are fetched for each range, and at most so many in all.
+KEYS_PER_RANGE = 1_000
+MAX_KEYS = 1_000_000
+
+# Where the session merges small partitions, fewer postings than this are not worth another file.
+MERGE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+MIN_RANGE_POSTINGS = 100_000
+
+
+def _cut_points(documents: DataFrame) -> list[dict]:
+    """The ``term`` and ``doc_id`` at which each range of postings but the first begins, in order.
+
+    They decide only which file a posting lies in, so an estimate is enough.
+    """
+    spark = documents.sparkSession
+    pilot = documents.where(F.xxhash64("doc_id", "text") % PILOT_ONE_IN == 0)
+    pilot, size = materialize_and_count(term_postings(pilot).select(*POSTING_ORDER))
+    ranges = shuffle_partitions(spark)
+    if spark.conf.get(MERGE_SETTING).lower() == "true":
+        ranges = min(ranges, math.ceil(size * PILOT_ONE_IN / MIN_RANGE_POSTINGS))
+    share = min(size, ranges * KEYS_PER_RANGE, MAX_KEYS) / max(size, 1)
+    keys = pilot.sample(share, seed=0).toArrow()
+    keys = keys.sort_by([(name, "ascending") for name in POSTING_ORDER], null_placement="at_start")
+    starts = {len(keys) * number // ranges for number in range(ranges)} - {0}
+    return keys.take(sorted(starts)).to_pylist() if starts else []
+
+
+def _sorted_in_ranges(postings: DataFrame, cuts: Sequence[dict]) -> DataFrame:
+    """Sort postings with one task per range.
+
+    ``orderBy`` would pass over all of them an extra time, to find cut points of its own.
+    """
+    key, key_type = F.struct(*POSTING_ORDER), postings.select(*POSTING_ORDER).schema.toNullable()
+
+    def range_among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        cut = F.struct(*map(F.lit, cuts[middle].values())).cast(key_type)
+        below, above = range_among(first, middle), range_among(middle + 1, last)
+        return F.when(key < cut, below).otherwise(above)
+
+    dealt = postings.repartitionById(len(cuts) + 1, range_among(0, len(cuts)))
+    return dealt.sortWithinPartitions(*POSTING_ORDER)
 
 
 @dataclass(frozen=True)
@@ -74,8 +126,8 @@ class TermIndex:
         Each file holds one range of terms, so a lookup skips the other files. The ranges go by
         document within a term, which spreads the commonest terms over several tasks and files.
         """
-        postings = materialize(term_postings(documents))
-        postings.orderBy("term", "doc_id").write.format("parquet").saveAsTable(self.table)
+        postings = _sorted_in_ranges(term_postings(documents), _cut_points(documents))
+        postings.write.format("parquet").saveAsTable(self.table)
         terms = count_by(self.spark.table(self.table), ["term"], "doc_count")
         terms.orderBy("term").write.format("parquet").saveAsTable(self.terms_table)
 

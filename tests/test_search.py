@@ -2,14 +2,19 @@
 
 import random
 import unicodedata
+from collections import Counter
 from functools import cache
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from nestflow import scratch
 from nestflow.jobs.indexes import TermIndex, ValueIndex
 from nestflow.operators import linkage
-from nestflow.operators.search import Keywords, keyword_search
+from nestflow.operators.search import Keywords, keyword_search, term_postings
 from nestflow.plans.search import (
     indexed_keyword_search,
     indexed_relevance_search,
@@ -19,7 +24,7 @@ from nestflow.plans.search import (
 from nestflow.scratch import materialize
 from nestflow.sources.dataset import read_table
 from tests.odd_rows import NAMES
-from tests.support import bag, plan_text, table_rows, write_tables
+from tests.support import bag, frame, plan_text, table_rows, write_tables
 
 
 @cache
@@ -92,6 +97,62 @@ def test_a_rare_term_lies_in_one_files_range_and_a_common_one_in_several(
     assert sum(low <= "the" <= high for low, high in ranges) > 2
 
 
+def test_the_index_is_built_without_staging_or_recomputing_all_postings(
+    spark, database, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    tokenized = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        tokenized.add(1)
+        return text
+
+    def counted_postings(documents):
+        return term_postings(documents.withColumn("text", counted("text")))
+
+    monkeypatch.setattr("nestflow.jobs.indexes.term_postings", counted_postings)
+    index = TermIndex(spark, f"{database}.postings")
+    index.build(spark.range(2000).selectExpr("id AS doc_id", "concat('the rare', id) AS text"))
+    assert spark.table(index.table).count() == 4000
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 400
+    assert 2000 <= tokenized.value < 2200
+
+
+def test_the_files_of_the_index_are_sorted_even_and_apart(spark, database, many_slices):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "concat('the é', id) AS text")
+    index = TermIndex(spark, f"{database}.postings")
+    index.build(documents)
+    files = sorted(
+        [(row["term"], row["doc_id"]) for row in pq.read_table(file).to_pylist()]
+        for file in spark.table(index.table).inputFiles()
+    )
+    assert all(keys == sorted(keys) for keys in files)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+    assert len(files) == 8 and max(map(len, files)) < 1.25 * 40_000 / 8
+
+
+@pytest.mark.parametrize("size", [0, 3, 600])
+def test_the_index_keeps_null_and_repeated_ids_in_any_range(spark, database, many_slices, size):
+    draw = random.Random(size)
+    vocabulary = ["a", "the", "thé", "z", "7", "漢", "ｚ", "\U0001d41a"]
+    documents = [
+        (draw.choice([None, None, 1, -n]), " ".join(draw.choices(vocabulary, k=n % 5)))
+        for n in range(size)
+    ]
+    documents += [*documents[:50], (None, None), (2, None), (3, "...")]
+    postings = [
+        (term, doc_id, words.count(term), words.index(term) + 1)
+        for doc_id, words in ((n, regex.findall(r"\w+", text or "")) for n, text in documents)
+        for term in set(words)
+    ]
+    holders = Counter(term for term, *_ in postings)
+    index = TermIndex(spark, f"{database}.postings")
+    index.build(frame(spark, documents, "doc_id long, text string"))
+    assert bag(index.entries()) == Counter((*each, holders[each[0]]) for each in postings)
+    assert bag(spark.table(index.terms_table)) == Counter(holders.items())
+
+
 def test_two_searches_share_one_build(spark, database, tmp_path, empty_dir):
     folder = write_tables(tmp_path, documents=[(1, "the cat"), (2, "a dog")])
     index = f"{database}.postings"
