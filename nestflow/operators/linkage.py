Narrow place names down before searching for respellings

Symptom: place_name_linkage wrote 220 MB of shuffle and read 230 MB for 20 MB of input.
Evidence: The whole registry went through the search for respellings, although only 7,663 served names needed it: 4.5 million blanked patterns took 72 MB, and ranking every registered name by distance took three more shuffles.
Fix: Settle exact names in one join, and let only names that agree outside one third of their length, in an allowed state, go on to patterns and totals. Every pair is still verified by edit distance, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 435 s, shuffle 2.41 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 336 -> 171 MB; at 6 GB of input CPU 2852 -> 1036 s, shuffle 14.54 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.32 GB, longest task 89 -> 13 s, peak JVM execution memory of a task 570 -> 344 MB; with hot keys, at 1 GB of input CPU 718 -> 445 s, shuffle 2.41 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 336 -> 171 MB.

@@ -1,57 +1,87 @@
 """Link place names to the registry within one edit, without comparing all pairs.
 
-A registered name is filed under itself and under each pattern with one character blanked. A served
-name that its state does not have asks for what changing, adding or dropping any one character would
-make of it. Names thus meet only if they match, and many rows of one name meet as one.
+One join settles the served names that are registered as they are. For the others, an edit lies in
+one part of the registered name and leaves the rest intact, so semi-joins first drop the parts of
+either side whose rest the other side lacks. What remains is filed under each pattern with one
+character of that part blanked. Names are thus paired only if they differ in one spot, however many
+of them begin or end alike, and many rows of one name meet as one.
 
 Every join is a sort-merge join. Spark judges a table by its compressed files, and would broadcast
 a registry of a few megabytes that unfolds into millions of patterns.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.functions.text import fold, words
 from nestflow.scratch import materialize
 
-# No folded name has this character.
-BLANK = "?"
+PLACE = ("municipio_nome", "uf_id")
+
+# Whether a served place may be linked to a municipality of this ``state``.
+IN_SCOPE = "uf_id IS NULL OR uf_id = state"
+
+# A name is shuffled once per part. More parts leave a longer rest, which fewer names share.
+PARTS = 3
 
 
 def _folded(name: str) -> Column:
     return F.array_join(words(fold(F.col(name))), " ")
 
 
-def _patterns(name: str, *edits: tuple[int, str]) -> Column:
-    """Hashes of a name, and of it with so many characters replaced by a text, at each place."""
+def _blanked(name: str, size: Column, start: Column, end: Column) -> Column:
+    """A hash of a name without what lies from ``start`` to ``end`` in a name of ``size``.
+
+    What follows is counted from the right, so the name may be longer or shorter in between.
+    """
+    return F.xxhash64(size, F.left(name, start), F.right(name, size - end))
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``part`` in which the edit may lie."""
+    return rows.withColumn("part", F.explode(F.lit(list(range(PARTS)))))
 
-    def edited(dropped: int, added: str) -> Callable[[Column], Column]:
-        return lambda kept: F.xxhash64(
-            F.concat(F.left(name, kept), F.lit(added), F.substr(name, kept + dropped + 1))
-        )
 
-    variants = [
-        F.transform(F.sequence(F.lit(0), F.length(name) - dropped), edited(dropped, added))
-        for dropped, added in edits
-    ]
-    return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(name)), *variants)))
+def _part_bounds(size: Column) -> list[Column]:
+    """Where the ``part`` starts and ends in a name of ``size``."""
+    return [(size * (F.col("part") + step) / PARTS).cast("int") for step in (0, 1)]
+
+
+def _patterns(name: str, size: Column) -> Column:
+    """Hashes of a name with one character blanked, at each place of its ``part``."""
+    start, end = _part_bounds(size)
+    places = F.when(start < end, F.sequence(start, end - 1))
+    return F.explode(F.transform(places, lambda at: _blanked(name, size, at, at + 1)))
+
+
+def _sharing(rows: DataFrame, rest: Column, others: DataFrame) -> DataFrame:
+    """The rows whose ``rest`` is that of one of the ``others`` in scope."""
+    is_shared = (rest == F.col("rest")) & F.expr(IN_SCOPE)
+    return rows.join(others.distinct().hint("merge"), is_shared, "semi")
 
 
 def _near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Each distinct ``name`` with every ``known_name`` that is exactly one edit away."""
+    """Each ``asked`` row with every ``known`` row in scope whose name is exactly one edit away."""
+    # An asked name is tried at each size that such a registered name can have.
+    sizes = F.explode(F.sequence(F.length("name") - 1, F.length("name") + 1))
+    tried = _in_parts(asked.select("name", "uf_id", sizes.alias("size")))
+    size, known_size = F.col("size"), F.length("known_name")
+    rest = _blanked("name", size, *_part_bounds(size))
+    known_rest = _blanked("known_name", known_size, *_part_bounds(known_size))
+    known = _sharing(_in_parts(known), known_rest, tried.select(rest.alias("rest"), "uf_id"))
+    known = materialize(known)
+    tried = _sharing(tried, rest, known.select(known_rest.alias("rest"), "state"))
+
     # A name has patterns in proportion to its length, so they carry its hash and not its text.
-    asked = asked.where("name != ''").select("name").distinct()
-    asked = materialize(asked).withColumn("key", F.xxhash64("name"))
-    known = known.select("known_name").distinct().withColumn("known_key", F.xxhash64("known_name"))
-    wanted = asked.repartition("key").select(
-        "key", _patterns("name", (1, BLANK), (0, BLANK), (1, "")).alias("pattern")
-    )
-    filed = known.select("known_key", _patterns("known_name", (1, BLANK)).alias("pattern"))
+    key, known_key = F.xxhash64("name").alias("key"), F.xxhash64("known_name").alias("known_key")
+    wanted = tried.select("name", "size", "part").distinct()
+    wanted = wanted.select(key, _patterns("name", size).alias("pattern"))
+    filed = known.select("known_name", "part").distinct()
+    filed = filed.select(known_key, _patterns("known_name", known_size).alias("pattern"))
     pairs = wanted.join(filed.hint("merge"), "pattern").drop("pattern").distinct()
-    pairs = pairs.join(asked.hint("merge"), "key").join(known.hint("merge"), "known_key")
-    return pairs.where(F.levenshtein("name", "known_name", 1) == 1).select("name", "known_name")
+    pairs = pairs.join(asked.select("*", key).hint("merge"), "key")
+    pairs = pairs.join(known.select("*", known_key).hint("merge"), "known_key").where(IN_SCOPE)
+    return pairs.where(F.levenshtein("name", "known_name", 1) == 1).drop("part").distinct()
 
 
 def link_place_names(served: DataFrame, municipios: DataFrame) -> DataFrame:
@@ -62,34 +92,35 @@ def link_place_names(served: DataFrame, municipios: DataFrame) -> DataFrame:
     which is the ``linked_id``, and else 'ambiguous' or 'unmatched'.
     """
     places = served.select("municipio_nome", "uf_id").distinct()
-    places = materialize(places.withColumn("name", _folded("municipio_nome")))
-    # Every municipality is counted under its own state, and under null for the whole country.
-    scopes = F.explode(F.array_distinct(F.array("uf_id", F.lit(None)))).alias("scope")
-    registry = municipios.select("municipio_id", _folded("nome").alias("known_name"), scopes)
-    holders = registry.groupBy("known_name", "scope").agg(
-        F.count("*").alias("holders"), F.min("municipio_id").alias("municipio_id")
+    places = places.withColumn("name", _folded("municipio_nome"))
+    registry = municipios.select(
+        "municipio_id", _folded("nome").alias("known_name"), F.col("uf_id").alias("state")
     )
+    first_id = F.min("municipio_id").alias("municipio_id")
+    holders = registry.groupBy("known_name", "state").agg(F.count("*").alias("holders"), first_id)
     holders = materialize(holders).where("known_name != ''")
 
-    is_registered = F.expr("name = known_name AND uf_id <=> scope")
-    respelled = places.join(holders.hint("merge"), is_registered, "anti")
-    near = materialize(_near_names(respelled, holders)).join(holders.hint("merge"), "known_name")
-    exact = holders.withColumns({"name": F.col("known_name"), "edits": F.lit(0)})
-    matches = exact.unionByName(near.withColumn("edits", F.lit(1)))
-    per_distance = matches.groupBy(F.col("name").alias("matched"), "scope", "edits").agg(
-        F.sum("holders").alias("candidates"), F.min("municipio_id").alias("municipio_id")
-    )
-    nearest = per_distance.groupBy("matched", "scope").agg(
-        F.min(F.struct("edits", "candidates", "municipio_id")).alias("nearest")
+    match = [*PLACE, "holders", "municipio_id", "edits"]
+    is_registered = F.expr("name = known_name") & F.expr(IN_SCOPE)
+    exact = places.join(holders.hint("merge"), is_registered, "left")
+    exact = exact.withColumn("edits", F.when(F.col("holders") > 0, 0))
+    exact = materialize(exact.select("name", *match))
+    respelled = materialize(exact.where("edits IS NULL AND name != ''").select("name", *PLACE))
+    near = _near_names(respelled, holders).withColumn("edits", F.lit(1))
+
+    # A place that is registered in its own state has one row, so only the others are totalled.
+    is_settled = F.expr("uf_id IS NOT NULL AND edits IS NOT NULL")
+    others = exact.where(~is_settled).select(*match).unionByName(near.select(*match))
+    others = others.groupBy(*PLACE).agg(
+        F.sum("holders").alias("holders"), first_id, F.min("edits").alias("edits")
     )
-    candidates = F.zeroifnull("nearest.candidates")
+    nearest = exact.where(is_settled).select(*match).unionByName(others)
+    candidates = F.zeroifnull("holders")
     outcome = F.when(candidates == 1, "linked").when(candidates > 1, "ambiguous")
-    same_place = F.expr("name = matched AND uf_id <=> scope")
-    return places.join(nearest.hint("merge"), same_place, "left").select(
-        "municipio_nome",
-        "uf_id",
+    return nearest.select(
+        *PLACE,
         outcome.otherwise("unmatched").alias("outcome"),
-        F.when(candidates == 1, F.col("nearest.municipio_id")).alias("linked_id"),
-        "nearest.edits",
+        F.when(candidates == 1, F.col("municipio_id")).alias("linked_id"),
+        "edits",
         candidates.alias("candidates"),
     )

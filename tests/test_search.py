@@ -22,6 +22,7 @@ from nestflow.plans.search import (
     place_name_search,
 )
 from nestflow.scratch import materialize
+from nestflow.session import session_settings
 from nestflow.sources.dataset import read_table
 from tests.odd_rows import NAMES
 from tests.support import bag, frame, plan_text, table_rows, write_tables
@@ -200,3 +201,101 @@ def test_linkage_broadcasts_nothing_however_small_its_files(spark, tmp_path, mon
     linked = recorded(place_name_linkage(spark, folder))
     assert bag(linked) == {("Itu", 1, "linked", 7, 0, 1): 1, ("Itu", 2, "linked", 8, 1, 1): 1}
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def link(spark, places, registry):
+    served = frame(spark, places, "municipio_nome string, uf_id int")
+    return linkage.link_place_names(served, frame(spark, registry, "municipios"))
+
+
+@pytest.fixture
+def linkage_plans(spark, monkeypatch):
+    """Link places, and give the plans of all steps as they ran."""
+    plans = []
+
+    def recorded(rows):
+        rows.collect()
+        plans.append(plan_text(rows))
+        return materialize(rows)
+
+    def run(places, registry):
+        recorded(link(spark, places, registry))
+        return "".join(plans)
+
+    monkeypatch.setattr(linkage, "materialize", recorded)
+    return run
+
+
+def shuffled_rows(plans: str) -> float:
+    counts = regex.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plans)
+    assert counts
+    return sum(map(float, counts))
+
+
+def test_linkage_shuffles_no_patterns_of_names_that_nothing_resembles(linkage_plans):
+    draw = random.Random(2)
+    names = ["".join(draw.choices("abcdefgh", k=30)) for _ in range(500)]
+    places = [(names[0], 1), (names[1][1:], 1), ("".join(names[:100]), 1)]
+    plans = linkage_plans(places, [(n, name, 1) for n, name in enumerate(names)])
+    assert shuffled_rows(plans) < 6 * len(names)
+
+
+def test_names_that_begin_alike_are_not_all_paired_nor_left_to_one_task(
+    spark, linkage_plans, many_slices
+):
+    draw = random.Random(3)
+    names = ["Distrito Municipal " + "".join(draw.choices("abcdefgh", k=8)) for _ in range(2000)]
+    split_early = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    places = [(name, 1) for name in names[:1000]]
+    with session_settings(spark, split_early):
+        plans = linkage_plans(places, [(n, name, 1) for n, name in enumerate(names[1000:])])
+    assert shuffled_rows(plans) < 50 * len(names)
+    assert "SortMergeJoin(skew=true) LeftSemi" in plans
+
+
+def test_linkage_finds_an_edit_at_any_place_of_a_name_of_any_size(spark):
+    alphabet = "ab\U0001d41ad漢fghijklmnopqrstuvw"
+    registry = [(size, alphabet[:size], size) for size in (1, 2, 3, 4, 5, 6, 7, 8, 23)]
+    places = {
+        (name[:at] + added + name[at + dropped :], state)
+        for _, name, state in registry
+        for dropped, added in ((0, "z"), (1, "z"), (1, ""))
+        for at in range(len(name) + 1 - dropped)
+    } - {("", 1)}
+    expected = {(name, state, "linked", state, 1, 1): 1 for name, state in places}
+    assert bag(link(spark, list(places), registry)) == expected
+
+
+def test_linkage_of_null_empty_and_repeated_rows(spark):
+    registry = [(1, "Itu", 1), (2, "Itú", 2), (3, "Ita", 1), (4, "Assis", None), (None, "Jau", 1)]
+    registry += [(5, "Lins", 1), (5, "Lins", 1), (6, None, 1), (7, "...", 1), (8, "X", 2)]
+    expected = [
+        ("ITU", 1, "linked", 1, 0, 1),
+        ("Itu", None, "ambiguous", None, 0, 2),
+        ("Itu", 3, "unmatched", None, None, 0),
+        ("Ituu", 1, "linked", 1, 1, 1),
+        ("Ito", None, "ambiguous", None, 1, 3),
+        ("Ita", 2, "linked", 2, 1, 1),
+        ("Ixyu", 1, "unmatched", None, None, 0),
+        ("Assis", None, "linked", 4, 0, 1),
+        ("Asis", None, "linked", 4, 1, 1),
+        ("Assis", 1, "unmatched", None, None, 0),
+        ("Jau", 1, "linked", None, 0, 1),
+        ("Jaun", 1, "linked", None, 1, 1),
+        ("Lins", 1, "ambiguous", None, 0, 2),
+        ("Lin", 1, "ambiguous", None, 1, 2),
+        ("Y", 1, "unmatched", None, None, 0),
+        ("...", 1, "unmatched", None, None, 0),
+        ("", 2, "unmatched", None, None, 0),
+        (None, 1, "unmatched", None, None, 0),
+        (None, None, "unmatched", None, None, 0),
+    ]
+    places = [row[:2] for row in expected]
+    assert bag(link(spark, places * 2, registry)) == Counter(expected)
+    assert bag(link(spark, places, []).select("outcome")) == {("unmatched",): len(places)}
+    assert bag(link(spark, [], registry)) == {}
